@@ -1,0 +1,59 @@
+"""Small bookkeeping files, on whichever file system Spark's Hadoop settings reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a local disk, HDFS or an object store. Nothing here deletes or overwrites."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def create(self) -> None:
+        """Make the folder if it does not exist."""
+        self._file_system.mkdirs(self._hadoop_path(self.path))
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an entry of that name."""
+        return self._file_system.exists(self._entry(name))
+
+    def names(self) -> list[str]:
+        """The entries that Spark would read, sorted; none if the folder does not exist."""
+        folder = self._hadoop_path(self.path)
+        if not self._file_system.exists(folder):
+            return []
+        listed = self._file_system.listStatus(folder)
+        names = (listed[index].getPath().getName() for index in range(len(listed)))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._file_system.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def add_text(self, name: str, text: str) -> None:
+        """Add a small UTF-8 file, which readers see whole or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._file_system.create(self._entry(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move_in(f"{self.path}/{draft}", name)
+
+    def move_in(self, source: str, name: str) -> None:
+        """Move a file or folder here, under a name that must be free."""
+        if self.has(name) or not self._file_system.rename(self._hadoop_path(source), self._entry(name)):
+            raise FileExistsError(f"cannot move {source} to {self.path}/{name}")
+
+    def _entry(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
