@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from demandyard.operators.star import Star
 NORMAL_MAD = Decimal("0.6745")
 SCORE_CUTOFF = Decimal("3.5")
 
+# Revenue has four decimal places.
+_SMALLEST_UNITS = 10_000
+
 
 def daily_revenue(star: Star, by: Sequence[str] = ("retailer_key",)) -> DataFrame:
     """The revenue of each group and day that has any."""
@@ -28,29 +32,19 @@ def revenue_anomalies(star: Star, by: Sequence[str] = ("retailer_key",), cutoff:
     ``mad`` is the median distance from the median; a group where it is 0 has no anomalies. Medians and the test
     are exact. A group has one row per day, so the calendar bounds what a task sorts.
     """
-    deviation = F.col("daily_revenue") - F.col("median_revenue")
-    days = _with_median(daily_revenue(star, by), by, "daily_revenue", "median_revenue")
-    days = _with_median(days.withColumn("distance", F.abs(deviation)), by, "distance", "mad")
-    is_anomaly = (F.col("mad") > 0) & (_narrow("distance") * F.lit(NORMAL_MAD) > F.col("mad") * F.lit(cutoff))
-    return days.where(is_anomaly).select(
+    group = Window.partitionBy(*by)
+    # Counted in its smallest unit, revenue is a whole number, which a double holds and halves without error.
+    days = daily_revenue(star, by).withColumn("amount", (F.col("daily_revenue") * _SMALLEST_UNITS).cast("double"))
+    deviation, spread = F.col("amount") - F.col("centre"), F.col("spread")
+    centred = days.withColumn("centre", F.median("amount").over(group))
+    scored = centred.withColumn("spread", F.median(F.abs(deviation)).over(group))
+
+    limit = Fraction(cutoff) / Fraction(NORMAL_MAD)
+    return scored.where((spread > 0) & (F.abs(deviation) * limit.denominator > spread * limit.numerator)).select(
         *by,
         "demand_date",
         "daily_revenue",
-        F.col("median_revenue").cast("double"),
-        F.col("mad").cast("double"),
-        (float(NORMAL_MAD) * ratio(deviation, F.col("mad"))).alias("score"),
+        (F.col("centre") / _SMALLEST_UNITS).alias("median_revenue"),
+        (spread / _SMALLEST_UNITS).alias("mad"),
+        (float(NORMAL_MAD) * ratio(deviation, spread)).alias("score"),
     )
-
-
-def _narrow(amount):
-    """An amount with room for two halvings, and few enough digits that Spark multiplies it without loss."""
-    return F.expr(f"cast({amount} AS decimal(31,6))")
-
-
-def _with_median(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
-    ordered = Window.partitionBy(*by).orderBy(value)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offset_from_middle = 2 * F.row_number().over(ordered) - F.count("*").over(whole) - 1
-    middle = rows.withColumn("middle", F.when(F.abs(offset_from_middle) <= 1, F.col(value)))
-    summed = middle.withColumn(name, F.min("middle").over(whole) + F.max("middle").over(whole))
-    return summed.withColumn(name, _narrow(f"{name} * 0.5")).drop("middle")

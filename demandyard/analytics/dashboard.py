@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from demandyard.functions.arithmetic import percent
 from demandyard.functions.dates import seconds_until
 from demandyard.measures.evaluation import aggregates_behind, evaluate_measures, roll_up
-from demandyard.operators.aggregates import Sum
+from demandyard.operators.aggregates import Count, Sum
 from demandyard.operators.frames import one_row
 from demandyard.operators.quality import completeness
 from demandyard.operators.slicers import Period
@@ -184,9 +184,9 @@ class Dashboard:
 
     def delivery_histogram(self, width: int = 1) -> DataFrame:
         """Facts per bin of ``width`` delivery days."""
+        counts = self.star.totals(["avg_delivery_days"], {"fact_rows": Count()}).dropna()
         bin_start = (F.floor(F.col("avg_delivery_days") / width) * width).cast("int")
-        timed = self.star.rows("avg_delivery_days").dropna()
-        return timed.groupBy(bin_start.alias("bin_start")).agg(F.count("*").alias("fact_rows"))
+        return counts.groupBy(bin_start.alias("bin_start")).agg(F.sum("fact_rows").alias("fact_rows"))
 
     def stock_by_category(self) -> DataFrame:
         """Stock summed over all days and retailers, per category and pack type."""

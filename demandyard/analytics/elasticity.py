@@ -16,16 +16,16 @@ def price_elasticity(star: Star, by: Sequence[str] = ("sku_key",)) -> DataFrame:
     A group needs two different prices and two different unit counts. The fit is an ordinary aggregate, so it is
     reduced before the shuffle.
     """
-    log_units, log_price = F.log("units_sold"), F.log(F.col("avg_price").cast("double"))
+    priced = star.where("units_sold > 0 AND avg_price > 0").rows(*by, "units_sold", "avg_price")
+    slope = F.regr_slope("log_units", "log_price")
     varies = (F.min("avg_price") < F.max("avg_price")) & (F.min("units_sold") < F.max("units_sold"))
     return (
-        star.where("units_sold > 0 AND avg_price > 0")
-        .rows(*by, "units_sold", "avg_price")
+        priced.selectExpr("*", "ln(units_sold) AS log_units", "ln(avg_price) AS log_price")
         .groupBy(*by)
         .agg(
             F.count("*").alias("observations"),
-            F.regr_slope(log_units, log_price).alias("elasticity"),
-            F.regr_intercept(log_units, log_price).alias("intercept"),
+            slope.alias("elasticity"),
+            (F.avg("log_units") - slope * F.avg("log_price")).alias("intercept"),
             varies.alias("varies"),
         )
         .where("varies")

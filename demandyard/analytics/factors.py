@@ -72,7 +72,7 @@ def _compared(star: Star, before: Period, after: Period) -> tuple[Star, Aggregat
         "revenue_before": Sum("revenue", where=before.condition()),
         "revenue_after": Sum("revenue", where=after.condition()),
     }
-    return star.where(f"({before.condition()}) OR ({after.condition()})"), aggregates
+    return star.during(before.spanning(after)).where(f"({before.condition()}) OR ({after.condition()})"), aggregates
 
 
 def _with_change(totals: DataFrame) -> DataFrame:

@@ -1,53 +1,84 @@
-"""Strict conversion of CSV text to typed values.
+"""Strict conversion of CSV text to typed values, as SQL expressions over SQL expressions.
 
 Spark's casts and CSV reader accept much that a feed must not hold: ``+1``, ``1e3``, padded numbers,
-``2025-1-5``, ``yes`` or a stray quote. Each value is therefore matched against its format before the cast.
+``2025-1-5``, ``yes`` or a stray quote. A value is therefore valid only if it also has its type's format.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import re
+from collections.abc import Iterable
 
-_NUMBER = r"-?[0-9]++(?:\.[0-9]++)?"
+# Possessive quantifiers never backtrack, so text of any length matches in linear time and constant stack.
+_FRACTION = "(?:[.][0-9]++)?"
+_PLAIN_FIELD = "[^,]*+"
+_QUOTABLE_FIELD = '"(?:[^"]++|"")*+"|[^,"]*+'
 
 # The text that each type accepts. The cast then decides whether a number fits and a day exists.
 _FORMATS = {
-    "int": r"-?[0-9]++",
-    "decimal": _NUMBER,
-    "double": _NUMBER,
-    "boolean": r"[01]",
-    "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "int": "-?[0-9]++",
+    "decimal": f"-?[0-9]++{_FRACTION}",
+    "double": f"-?[0-9]++{_FRACTION}",
+    "boolean": "[01]",
+    "date": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
 
-# Possessive quantifiers never backtrack, so a field of any length matches in linear time and constant stack.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+),'
+# Month and day of the days that every year has.
+_COMMON_DAYS = "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
 
 
-def convert(text: Column, data_type: str) -> Column:
-    """The typed value of a field, or null if the field is empty or not valid for the type."""
+def split_fields(line: str, quoted: bool) -> str:
+    """The fields of a line, as an array.
+
+    Unless fields may be ``quoted``, every comma separates. If they may, a field in double quotes can hold commas
+    and doubled quotes, and any other quote makes the result null.
+    """
+    plain = f"split({line}, ',', -1)"
+    if not quoted:
+        return plain
+    terminated, field = f"concat({line}, ',')", f"({_QUOTABLE_FIELD}),"
+    unquoted = """if(startswith(raw, '"'), replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)"""
+    return f"""CASE WHEN NOT contains({line}, '"') THEN {plain}
+        WHEN {_matches(terminated, f"(?:{field})*+")}
+        THEN transform(regexp_extract_all({terminated}, '{field}'), raw -> {unquoted}) END"""
+
+
+def is_valid(text: str, data_type: str) -> str:
+    """Whether a field is empty or a value of the type."""
     if data_type == "string":
-        return F.when(text != "", text)
-    accepted = _FORMATS[data_type.partition("(")[0]]
-    value = F.when(text.rlike(rf"\A{accepted}\z"), text.try_cast(data_type))
-    if data_type == "double":
-        # A double overflows to infinity instead of failing; adding zero turns -0.0 into 0.0.
-        return F.when(F.abs(value) < float("inf"), value + 0.0)
-    return value
+        return "true"
+    value = f"try_cast({text} AS {data_type})"
+    # A double overflows to infinity instead of failing.
+    fits = f"abs({value}) < double('inf')" if data_type == "double" else f"{value} IS NOT NULL"
+    return f"({text} = '' OR {_matches(text, _FORMATS[data_type.partition('(')[0]])} AND {fits})"
+
+
+def typed(text: str, data_type: str) -> str:
+    """The value of a valid field, null if it is empty."""
+    value = f"try_cast(if({text} = '', NULL, {text}) AS {data_type})"
+    # Adding zero makes 0.0 of -0.0, so that equal numbers are also written alike.
+    return f"({value} + 0)" if data_type == "double" else value
+
 
+def is_ordinary(line: str, data_types: Iterable[str], quoted: bool) -> str:
+    """Whether one match shows a line to be valid: its fields are all there and far from their types' limits.
 
-def split_plain(line: Column) -> Column:
-    """The fields of a line in which every comma separates and quotes are ordinary characters."""
-    return F.split(line, ",", -1)
+    Nearly every good line passes. One that does not may still be valid, which only ``is_valid`` can tell.
+    """
+    text = _QUOTABLE_FIELD if quoted else _PLAIN_FIELD
+    fields = (text if data_type == "string" else _safe_format(data_type) for data_type in data_types)
+    return _matches(line, ",".join(f"(?:{field})?+" for field in fields))
 
 
-def split_quoted(line: Column) -> Column:
-    """The fields of a line in which a field may be enclosed in quotes; null if a quote is misplaced."""
-    terminated = F.concat(line, F.lit(","))
-    fields = F.transform(F.regexp_extract_all(terminated, F.lit(_FIELD), 1), _unquote)
-    return F.when(~line.contains('"'), split_plain(line)).when(terminated.rlike(rf"\A(?:{_FIELD})*+\z"), fields)
+def _safe_format(data_type: str) -> str:
+    """A format whose every match is a value of the type."""
+    if data_type == "date":
+        return f"[1-9][0-9]{{3}}-(?:{_COMMON_DAYS})"
+    if data_type.startswith("decimal"):
+        precision, scale = map(int, re.findall("[0-9]+", data_type))
+        return f"-?[0-9]{{1,{precision - scale - 1}}}{_FRACTION}"
+    return {"int": "-?[0-9]{1,9}", "double": f"-?[0-9]{{1,300}}{_FRACTION}", "boolean": "[01]"}[data_type]
 
 
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A(?:{pattern})\z'"

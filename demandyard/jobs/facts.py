@@ -21,6 +21,7 @@ from demandyard.operators.facts import (
     months_of,
     new_facts,
     rejected_rows,
+    renumbered_facts,
     resolve_keys,
 )
 from demandyard.operators.joins import look_up_null_safe
@@ -51,7 +52,7 @@ def append_newer_facts(warehouse: Warehouse, staged: DataFrame, load: Load) -> i
 
 def reload_facts(warehouse: Warehouse, staged: DataFrame, load: Load) -> int:
     """Replace all stored facts by the loadable rows, numbered from 1."""
-    return warehouse.facts.replace(new_facts(_admit(warehouse, staged, load), load.time, last_key=0))
+    return warehouse.facts.replace(renumbered_facts(_admit(warehouse, staged, load), load.time))
 
 
 def refresh_months(warehouse: Warehouse, staged: DataFrame, load: Load, since: date) -> list[date]:
@@ -66,10 +67,11 @@ def refresh_months(warehouse: Warehouse, staged: DataFrame, load: Load, since: d
     return months
 
 
-def merge_facts(warehouse: Warehouse, staged: DataFrame, load: Load) -> None:
+def merge_facts(warehouse: Warehouse, staged: DataFrame, load: Load) -> int:
     """Add new and late rows once, replace the facts that the delivery corrects, and leave resent ones alone.
 
     A month is rewritten only if one of its facts is corrected; any other just gets its new facts appended.
+    Returns the number of facts added.
     """
     table = warehouse.facts
     delivered = _admit(warehouse, staged, load)
@@ -78,6 +80,7 @@ def merge_facts(warehouse: Warehouse, staged: DataFrame, load: Load) -> None:
     kept = look_up_null_safe(table.read(corrected_months), outdated, FACT_CONTENT, "left_anti")
     facts = new_facts(added, load.time, table.version().last_key)
     table.append(kept.unionByName(facts), replacing=corrected_months)
+    return added.count()
 
 
 def cleanse_demand(warehouse: Warehouse, staged: DataFrame, load: Load) -> DataFrame:

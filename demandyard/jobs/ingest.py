@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from demandyard.jobs.runs import Load, Outcome, Steps, run_steps
 from demandyard.operators.frames import literal_rows, union_all
-from demandyard.operators.parsing import accepted_rows, parse_lines, rejected_lines
+from demandyard.operators.parsing import rejected_lines, typed_rows
 from demandyard.session import side_by_side
 from demandyard.sources.feeds import Feed
 from demandyard.sources.landing import read_landing
@@ -23,10 +23,9 @@ def rejects_table(feed: Feed) -> str:
 
 def stage_feed(warehouse: Warehouse, lines: DataFrame, feed: Feed, load: Load) -> Outcome:
     """Replace the feed's staging table by its well-formed lines, and keep the others with their reasons."""
-    parsed = parse_lines(lines, feed)
     writes = (
-        lambda: warehouse.table(feed.table).replace(accepted_rows(parsed, feed)),
-        lambda: warehouse.record(rejects_table(feed), rejected_lines(parsed), load.id),
+        lambda: warehouse.table(feed.table).replace(typed_rows(lines, feed)),
+        lambda: warehouse.record(rejects_table(feed), rejected_lines(lines, feed), load.id),
     )
     staged, _ = side_by_side(warehouse.spark, lambda write: write(), writes)
     return Outcome(staged)
@@ -57,6 +56,6 @@ def ingest_feeds(warehouse: Warehouse, landing: str, feeds: Sequence[Feed], load
 
 def quarantine_bad_lines(warehouse: Warehouse, landing: str, feeds: Sequence[Feed], load: Load) -> DataFrame:
     """Check a delivery without staging it: store the lines that would be rejected, and return them."""
-    checked = (parse_lines(read_landing(warehouse.spark, landing, feed), feed) for feed in feeds)
-    warehouse.record("quarantine", union_all(map(rejected_lines, checked)), load.id)
+    rejected = (rejected_lines(read_landing(warehouse.spark, landing, feed), feed) for feed in feeds)
+    warehouse.record("quarantine", union_all(rejected), load.id)
     return warehouse.recorded("quarantine", load.id)

@@ -19,6 +19,14 @@ from demandyard.sources.feeds import STAR_FEEDS
 from demandyard.sources.warehouse import Warehouse
 from demandyard.status import OUTCOMES, SUCCESS
 
+# The ways in which a load can take staged demand into the fact table.
+FACT_LOADS = {
+    "append": facts.append_facts,
+    "newer": facts.append_newer_facts,
+    "merge": facts.merge_facts,
+    "reload": facts.reload_facts,
+}
+
 # For each table, the audit table with the lines or staged rows that were refused entry to it.
 _REJECTS = {
     **{feed.table: ingest.rejects_table(feed) for feed in STAR_FEEDS},
@@ -58,15 +66,16 @@ class LoadResult:
         return literal_rows(self.warehouse.spark, statuses.items(), "table_name string, status string")
 
 
-def star_phases(warehouse: Warehouse, load: Load) -> tuple[Steps, Steps]:
+def star_phases(warehouse: Warehouse, load: Load, fact_load: str = "append") -> tuple[Steps, Steps]:
     """The steps from filled staging tables to the star: both dimensions first, and then the facts."""
+    take_demand = FACT_LOADS[fact_load]
 
     def upsert(dimension: Dimension) -> Outcome:
         counts = dimensions.upsert_dimension(warehouse, dimension, warehouse.table(dimension.staging).read(), load)
         return Outcome(counts.inserted_rows + counts.updated_rows)
 
     def load_facts() -> Outcome:
-        return Outcome(facts.append_facts(warehouse, warehouse.table("stg_demand").read(), load))
+        return Outcome(take_demand(warehouse, warehouse.table("stg_demand").read(), load))
 
     return {f"upsert_{each.table}": partial(upsert, each) for each in DIMENSIONS}, {"load_facts": load_facts}
 
@@ -76,15 +85,17 @@ def load_from_staging(warehouse: Warehouse, load: Load) -> LoadResult:
     return _run_and_check(warehouse, "load_from_staging", load, *star_phases(warehouse, load))
 
 
-def run_nightly_load(spark: SparkSession, landing: str, location: str, load_time: datetime) -> LoadResult:
+def run_nightly_load(
+    spark: SparkSession, landing: str, location: str, load_time: datetime, fact_load: str = "append"
+) -> LoadResult:
     """Load the files in the folder ``landing`` into the warehouse at ``location``.
 
     The load time names the run. Call again with the same one to resume after a stop: finished steps are skipped
-    and no fact is loaded twice.
+    and no fact is loaded twice. ``fact_load`` is one of ``FACT_LOADS``.
     """
     warehouse, load = Warehouse(spark, location), Load.at(load_time)
     staging = ingest.ingest_steps(warehouse, landing, STAR_FEEDS, load)
-    return _run_and_check(warehouse, "nightly_load", load, staging, *star_phases(warehouse, load))
+    return _run_and_check(warehouse, "nightly_load", load, staging, *star_phases(warehouse, load, fact_load))
 
 
 def _run_and_check(warehouse: Warehouse, job_name: str, load: Load, *phases: Steps) -> LoadResult:

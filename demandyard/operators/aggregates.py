@@ -1,46 +1,48 @@
-"""Aggregates over facts that can be computed in parts and merged, so that they may run before a join."""
+"""Aggregates over facts that can be computed in parts and merged, so that they may run before a join.
+
+Distinct counts are exact and mergeable too. Days and surrogate keys are whole numbers, so 64 neighbours share
+one row as the bits of a mask: parts merge by OR, and the count is the number of set bits. That shuffles a
+fraction of what one row per value would. Where several columns are counted, each fact passes once through a
+lane for each, and only the first lane feeds the sums.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+
+# The columns that are counted in masks, each as a whole number.
+MASKED_COLUMNS = {"demand_date": "unix_date(demand_date)", "sku_key": "sku_key", "retailer_key": "retailer_key"}
 
 
 @dataclass(frozen=True)
-class Aggregate:
+class Aggregate(ABC):
     """An aggregate of the SQL expression ``value`` over the facts that pass the SQL condition ``where``."""
 
     value: str
     where: str = "true"
 
-    def whole(self) -> Column:
-        """The aggregate over fact rows."""
-        raise NotImplementedError
-
-    def part(self) -> Column:
-        """What a finer group of fact rows contributes."""
-        return self.whole()
+    @abstractmethod
+    def of_rows(self) -> str:
+        """The SQL aggregate over fact rows."""
 
-    def merged(self, part: str, part_type: DataType) -> Column:
-        """The aggregate over the contributions in column ``part``."""
-        raise NotImplementedError
-
-    def _values(self) -> Column:
-        return F.expr(f"if({self.where}, {self.value}, NULL)")
+    @abstractmethod
+    def of_parts(self, part: str) -> str:
+        """The SQL aggregate over a column ``part`` that holds results of ``of_rows``."""
 
 
 class Sum(Aggregate):
     """The sum of the non-null values, null without any."""
 
-    def whole(self) -> Column:
-        return F.sum(self._values())
+    def of_rows(self) -> str:
+        return f"sum({self.value})"
 
-    def merged(self, part: str, part_type: DataType) -> Column:
-        return F.sum(part).cast(part_type)
+    def of_parts(self, part: str) -> str:
+        return f"sum({part})"
 
 
 @dataclass(frozen=True)
@@ -49,77 +51,121 @@ class Count(Aggregate):
 
     value: str = "1"
 
-    def whole(self) -> Column:
-        return F.count(self._values())
+    def of_rows(self) -> str:
+        return f"count({self.value})"
 
-    def merged(self, part: str, part_type: DataType) -> Column:
-        return F.coalesce(F.sum(part), F.lit(0))
+    def of_parts(self, part: str) -> str:
+        return f"coalesce(sum({part}), 0)"
 
 
 class Max(Aggregate):
     """The highest non-null value."""
 
-    def whole(self) -> Column:
-        return F.max(self._values())
+    def of_rows(self) -> str:
+        return f"max({self.value})"
 
-    def merged(self, part: str, part_type: DataType) -> Column:
-        return F.max(part)
+    def of_parts(self, part: str) -> str:
+        return f"max({part})"
 
 
 class Min(Aggregate):
     """The lowest non-null value."""
 
-    def whole(self) -> Column:
-        return F.min(self._values())
+    def of_rows(self) -> str:
+        return f"min({self.value})"
 
-    def merged(self, part: str, part_type: DataType) -> Column:
-        return F.min(part)
+    def of_parts(self, part: str) -> str:
+        return f"min({part})"
 
 
 class Distinct(Aggregate):
-    """The exact number of distinct non-null values of one fact or dimension column.
-
-    Its parts must keep that column; each only says whether any of its facts passed the condition.
-    """
+    """The exact number of distinct non-null values of one fact or dimension column. Its parts are masks."""
 
-    def whole(self) -> Column:
-        return F.count_distinct(self._values())
+    def of_rows(self) -> str:
+        return "bit_or(shiftleft(1L, int(counted & 63)))"
 
-    def part(self) -> Column:
-        return F.bool_or(F.expr(self.where))
-
-    def merged(self, part: str, part_type: DataType) -> Column:
-        return F.count_distinct(F.when(F.col(part), F.col(self.value)))
+    def of_parts(self, part: str) -> str:
+        return f"bit_or({part})"
 
 
 Aggregates = Mapping[str, Aggregate]
 
 
 def counted_columns(aggregates: Aggregates) -> list[str]:
-    """The columns whose distinct values are counted, which parts must keep."""
-    return [aggregate.value for aggregate in aggregates.values() if isinstance(aggregate, Distinct)]
+    """The columns whose distinct values are counted, in the order of their lanes."""
+    return list(dict.fromkeys(each.value for each in aggregates.values() if isinstance(each, Distinct)))
 
 
 def aggregate_rows(rows: DataFrame, by: Sequence[str], aggregates: Aggregates) -> DataFrame:
     """One row per group of fact ``rows``, with the named aggregates."""
-    return _grouped(rows, by, [aggregate.whole().alias(name) for name, aggregate in aggregates.items()])
+    buckets = _grouped(_in_lanes(rows, aggregates), [*by, *_buckets(aggregates)], _row_columns(aggregates))
+    return _count_masks(buckets, by, aggregates)
 
 
 def aggregate_parts(rows: DataFrame, by: Sequence[str], aggregates: Aggregates) -> DataFrame:
-    """One row per group of fact ``rows``, with its contribution to each named aggregate."""
-    return _grouped(rows, by, [aggregate.part().alias(name) for name, aggregate in aggregates.items()])
+    """The contributions of each group of fact ``rows`` to the named aggregates, for ``merge_parts``.
+
+    A counted column that is not masked must be among ``by``, or be joined to the parts before they are merged.
+    """
+    blocks = ["lane", "block"] if counted_columns(aggregates) else []
+    return _grouped(_in_lanes(rows, aggregates), [*by, *blocks], _row_columns(aggregates))
+
+
+def merge_parts(parts: DataFrame, by: Sequence[str], aggregates: Aggregates) -> DataFrame:
+    """One row per group of ``parts``, with the named aggregates. Finished sums and counts are parts too."""
+    buckets = _grouped(parts, [*by, *_buckets(aggregates)], merged_columns(parts, aggregates))
+    return _count_masks(buckets, by, aggregates)
 
 
 def merged_columns(parts: DataFrame, aggregates: Aggregates) -> list[Column]:
     """The expressions that merge the contributions in ``parts``, keeping their names and types."""
-    schema = parts.schema
-    return [aggregate.merged(name, schema[name].dataType).alias(name) for name, aggregate in aggregates.items()]
+    types = dict(parts.dtypes)
+    return [F.expr(f"cast({each.of_parts(name)} AS {types[name]}) AS {name}") for name, each in aggregates.items()]
 
 
-def merge_parts(parts: DataFrame, by: Sequence[str], aggregates: Aggregates) -> DataFrame:
-    """One row per group of ``parts``, with the named aggregates."""
-    return _grouped(parts, by, merged_columns(parts, aggregates))
+def _in_lanes(rows: DataFrame, aggregates: Aggregates) -> DataFrame:
+    """Each row once per counted column, with that ``lane``, the number ``counted`` and its ``block`` of 64."""
+    numbers = [f"bigint({MASKED_COLUMNS.get(column, 0)})" for column in counted_columns(aggregates)]
+    if not numbers:
+        return rows
+    if len(numbers) == 1:
+        lanes = rows.selectExpr("*", "0 AS lane", f"{numbers[0]} AS counted")
+    else:
+        lanes = rows.selectExpr("*", f"posexplode(array({', '.join(numbers)})) AS (lane, counted)")
+    return lanes.selectExpr("*", "shiftright(counted, 6) AS block")
+
+
+def _row_columns(aggregates: Aggregates) -> list[Column]:
+    counted = counted_columns(aggregates)
+
+    def condition(aggregate: Aggregate) -> str:
+        lane = counted.index(aggregate.value) if isinstance(aggregate, Distinct) else 0
+        return f"lane = {lane} AND ({aggregate.where})" if counted else aggregate.where
+
+    return [F.expr(f"{each.of_rows()} FILTER (WHERE {condition(each)}) AS {name}") for name, each in aggregates.items()]
+
+
+def _buckets(aggregates: Aggregates) -> list[str]:
+    """What tells the masks of one group apart. A column that is not masked has a one-bit mask per value."""
+    counted = counted_columns(aggregates)
+    values = [
+        f"if(lane = {lane}, {column}, NULL) AS counted_{column}"
+        for lane, column in enumerate(counted)
+        if column not in MASKED_COLUMNS
+    ]
+    return ["lane", "block", *values] if counted else []
+
+
+def _count_masks(buckets: DataFrame, by: Sequence[str], aggregates: Aggregates) -> DataFrame:
+    if not counted_columns(aggregates):
+        return buckets
+    columns = dict(zip(aggregates, merged_columns(buckets, aggregates)))
+    for name, aggregate in aggregates.items():
+        if isinstance(aggregate, Distinct):
+            value = "block" if aggregate.value in MASKED_COLUMNS else f"counted_{aggregate.value}"
+            columns[name] = F.expr(f"coalesce(sum(bit_count({name})) FILTER (WHERE {value} IS NOT NULL), 0) AS {name}")
+    return _grouped(buckets, by, columns.values())
 
 
-def _grouped(rows: DataFrame, by: Sequence[str], columns: Sequence[Column]) -> DataFrame:
-    return rows.groupBy(*by).agg(*columns)
+def _grouped(rows: DataFrame, by: Sequence[str], columns: Iterable[Column]) -> DataFrame:
+    return rows.groupBy(*map(F.expr, by)).agg(*columns)

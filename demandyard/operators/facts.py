@@ -62,11 +62,18 @@ def reconcile(resolved: DataFrame) -> DataFrame:
 
 
 def new_facts(content: DataFrame, load_time: datetime, last_key: int) -> DataFrame:
-    """Whole facts, with keys above ``last_key``.
+    """Whole facts with unique keys above ``last_key``, to be written once.
 
-    Numbering sorts them by date and product, which is also the order they are best stored in.
+    Their one shuffle gathers each day's rows into well-sized files. Every task then numbers its rows in a range of
+    its own, which leaves gaps but needs no second pass.
     """
-    numbered = assign_surrogate_keys(content.select(*FACT_CONTENT), "fact_key", FACT_CONTENT, last_key)
+    key = (F.monotonically_increasing_id() + (last_key + 1)).alias("fact_key")
+    return content.hint("rebalance", "demand_date").select(key, *FACT_CONTENT, timestamp(load_time).alias("load_date"))
+
+
+def renumbered_facts(content: DataFrame, load_time: datetime) -> DataFrame:
+    """Whole facts with keys from 1 in the order of their content, so that every run gives the same keys."""
+    numbered = assign_surrogate_keys(content.select(*FACT_CONTENT), "fact_key", FACT_CONTENT)
     return numbered.withColumn("load_date", timestamp(load_time))
 
 

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key outside the 1,000 most frequent holds under 0.1% of the rows; adaptive execution evens out the rest.
-MAX_SALTED_KEYS = 1000
+from demandyard.session import shuffle_partitions
+
+# A frequent key holds more than 1/1,000 of the rows, so there are never more than 1,000 of them.
+MAX_FREQUENT_KEYS = 1000
 PROBE_FRACTION = 0.01
 
 
@@ -27,8 +29,9 @@ def look_up(
 ) -> DataFrame:
     """Join ``rows`` to ``members``, which hold each key at most once.
 
-    Members that fit the broadcast limit are broadcast. Otherwise both sides are shuffled, and each frequent
-    key is salted: its rows are spread over all shuffle partitions and its member is copied to each.
+    Members that fit the broadcast limit are broadcast. Otherwise the rows are split. Those of the few frequent
+    keys stay where they are and get just their members by broadcast; only the others are shuffled, so no task
+    receives a dominant key. ``rows`` is then read once for each part.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``probe`` stands in for ``rows`` in the
     search for frequent keys, where an earlier step with the same keys is cheaper to read.
@@ -36,17 +39,13 @@ def look_up(
     if fits_broadcast(members):
         return rows.join(F.broadcast(members), list(keys), how)
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = _frequent_key_hashes(rows if probe is None else probe, keys, share=0.5 / salts)
+    frequent = _frequent_key_hashes(rows if probe is None else probe, keys)
     if not frequent:
         return rows.join(members, list(keys), how)
 
     is_frequent = F.xxhash64(*keys).isin(frequent)
-    # The input partition makes a salt that parts exact copies and stays the same when a task is retried.
-    spread = rows.withColumn("salt", F.when(is_frequent, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(is_frequent, salts - 1).otherwise(0)
-    copied = members.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return spread.join(copied, [*keys, "salt"], how).drop("salt")
+    in_place = rows.where(is_frequent).join(F.broadcast(members.where(is_frequent)), list(keys), how)
+    return rows.where(~is_frequent).join(members, list(keys), how).unionByName(in_place)
 
 
 def look_up_null_safe(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -69,13 +68,14 @@ def attach_totals(groups: DataFrame, totals: DataFrame, keys: Sequence[str]) ->
     return groups.join(totals.withColumnsRenamed(renamed), same_group, "left").drop(*renamed.values())
 
 
-def _frequent_key_hashes(rows: DataFrame, keys: Sequence[str], share: float) -> list[int]:
-    """Hashes of the keys that hold more than ``share`` of the rows.
+def _frequent_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the frequent keys that would also fill more than half of a shuffle task on their own.
 
-    The estimate only decides which keys are spread. Every row is joined, whatever it finds.
+    The estimate only decides which way a key is joined. Every row is joined, whatever it finds.
     """
+    share = 1 / min(MAX_FREQUENT_KEYS, 2 * shuffle_partitions(rows.sparkSession))
     hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(PROBE_FRACTION, seed=0)
     most_frequent = hashes.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")
-    counts = dict(most_frequent.take(MAX_SALTED_KEYS + 1))
+    counts = dict(most_frequent.take(MAX_FREQUENT_KEYS + 1))
     probed = counts.pop(None, 0)
     return [key_hash for key_hash, count in counts.items() if count > share * probed]

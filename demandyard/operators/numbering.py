@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandyard.session import checkpoint
+from demandyard.session import checkpoint, shuffle_partitions
 
 # monotonically_increasing_id() keeps a row's position within its partition in the lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
@@ -19,16 +19,18 @@ def highest_key(rows: DataFrame, key: str) -> int:
     return rows.agg(F.max(key)).first()[0] or 0
 
 
-def assign_surrogate_keys(rows: DataFrame, key: str, order: Sequence[str], after: int = 0) -> DataFrame:
+def assign_surrogate_keys(
+    rows: DataFrame, key: str, order: Sequence[str], after: int = 0, ranges: int | None = None
+) -> DataFrame:
     """Put a column ``key`` in front that counts up from ``after + 1`` in ascending ``order``, nulls first.
 
-    The rows are sorted into ranges and numbered within each range; only the size of each range is collected.
-    The numbered ranges are checkpointed, so a lost executor cannot change a key.
+    The rows are sorted into ``ranges``, by default one per shuffle partition, and numbered within each; only the
+    size of each range is collected. The numbered ranges are checkpointed, so a lost executor cannot change a key.
     """
     # Ordering by input partition last lets a long run of equal rows span several ranges.
-    ranges = checkpoint(
+    numbered = checkpoint(
         rows.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(*order, "origin")
+        .repartitionByRange(ranges or shuffle_partitions(rows.sparkSession), *order, "origin")
         .sortWithinPartitions(*order)
         .select(
             *rows.columns,
@@ -36,7 +38,7 @@ def assign_surrogate_keys(rows: DataFrame, key: str, order: Sequence[str], after
             F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK).alias("position"),
         )
     )
-    sizes = dict(ranges.groupBy("range_id").count().collect())
+    sizes = dict(numbered.groupBy("range_id").count().collect())
     first_keys = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
     first_key = F.from_json(F.lit(str(list(first_keys))), "array<bigint>")[F.col("range_id")]
-    return ranges.select((first_key + F.col("position")).alias(key), *rows.columns)
+    return numbered.select((first_key + F.col("position")).alias(key), *rows.columns)

@@ -2,63 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from demandyard.functions.conversion import convert, split_plain, split_quoted
-from demandyard.functions.keys import is_blank
+from demandyard.functions.conversion import is_ordinary, is_valid, split_fields, typed
 from demandyard.operators.frames import labelled_union, literal_rows
 from demandyard.sources.feeds import Feed
 
 
-def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Convert the data lines of one feed: all but each file's first line and the blank ones.
+def typed_rows(lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+    """The feed's well-formed lines as typed rows, after the columns of ``lines`` named in ``keep``.
 
-    Every line gets the feed's columns, bound by position, and a ``reason`` that is null if it is well-formed:
-    ``bad_quoting``, ``field_count`` or ``bad_value``. With the last, ``column_name`` is the leftmost bad field.
+    Fields bind by position, whatever the header says. List columns are split into their entries.
     """
-    origin = ["file_name", "line_no", "feed", "line_text"]
-    split = split_quoted if feed.quoted else split_plain
-    text = {name: F.get("fields", index) for index, name in enumerate(feed.columns)}
-    typed = {name: convert(text[name], data_type) for name, data_type in feed.columns.items()}
-    failures = [
-        F.when((text[name] != "") & F.isnull(name), name)
-        for name, data_type in feed.columns.items()
-        if data_type != "string"
-    ]
-    complete = F.size("fields") == len(feed.columns)
-    reason = (
-        F.when(F.isnull("fields"), "bad_quoting")
-        .when(~complete, "field_count")
-        .when(F.isnotnull("column_name"), "bad_value")
-    )
+    values = {name: typed(f"get(fields, {at})", data_type) for at, (name, data_type) in enumerate(feed.columns.items())}
+    values |= {name: split_fields(values[name], quoted=False) for name in feed.lists}
     return (
-        lines.where((F.col("feed") == feed.name) & (F.col("line_no") != 1) & ~is_blank("line_text"))
-        .select(*origin, _computed_once({"fields": split(F.col("line_text"))}))
-        .select("*", _computed_once(typed))
-        .withColumn("column_name", F.when(complete, F.coalesce(*failures, F.lit(None).cast("string"))))
-        .select(*origin, *feed.columns, reason.alias("reason"), "column_name")
+        _data_lines(lines, feed)
+        .where(_is_well_formed(feed))
+        .selectExpr(*keep, f"{split_fields('line_text', feed.quoted)} AS fields")
+        .selectExpr(*keep, *(f"{value} AS {name}" for name, value in values.items()))
     )
 
 
-def accepted_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """The typed rows of the well-formed lines, with the feed's list columns split into their entries."""
-    columns = [split_plain(F.col(name)).alias(name) if name in feed.lists else name for name in feed.columns]
-    return parsed.where(F.isnull("reason")).select(*columns)
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The other lines as they landed, each with its place and reason."""
-    columns = ["file_name", "line_no", "feed", "reason", "column_name", "line_text"]
-    return parsed.where(F.isnotnull("reason")).select(*columns)
+def rejected_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's other data lines as they landed, each with its place and ``reason``.
 
-
-def read_feed(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The typed rows of one feed's well-formed lines."""
-    return accepted_rows(parse_lines(lines, feed), feed)
+    The reason is ``bad_quoting``, ``field_count`` or ``bad_value``. With the last, ``column_name`` is the leftmost
+    field that is not valid.
+    """
+    return (
+        _data_lines(lines, feed)
+        .where(f"NOT {_is_well_formed(feed)}")
+        .selectExpr("*", f"{_fault(feed)} AS fault")
+        .selectExpr("file_name", "line_no", "feed", "fault[0] AS reason", "fault[1] AS column_name", "line_text")
+    )
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -87,10 +68,21 @@ def _cells(rows: DataFrame) -> DataFrame:
     return columns.select("column_name", F.explode("entries").alias("value"))
 
 
-def _computed_once(columns: Mapping[str, Column]) -> Column:
-    """The columns as the output of a one-row generator.
+def _data_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    return lines.where(f"feed = '{feed.name}' AND line_no <> 1 AND rtrim(line_text) <> ''")
 
-    Catalyst copies a projected expression into every filter that uses it, which here would split each line
-    dozens of times. It does not look through a generator.
-    """
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+def _is_well_formed(feed: Feed) -> str:
+    return f"({is_ordinary('line_text', feed.columns.values(), feed.quoted)} OR {_fault(feed)} IS NULL)"
+
+
+def _fault(feed: Feed) -> str:
+    """The reason and column for which a line is rejected, null if it is not. The lambda lets it be split once."""
+    bad_values = " ".join(
+        f"WHEN NOT {is_valid(f'fields[{at}]', data_type)} THEN array('bad_value', '{name}')"
+        for at, (name, data_type) in enumerate(feed.columns.items())
+    )
+    return f"""transform(array({split_fields("line_text", feed.quoted)}), fields -> CASE
+        WHEN fields IS NULL THEN array('bad_quoting', NULL)
+        WHEN size(fields) <> {len(feed.columns)} THEN array('field_count', NULL)
+        {bad_values} END)[0]"""

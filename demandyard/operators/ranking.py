@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandyard.operators.joins import attach_totals, look_up
-from demandyard.session import checkpoint
+from demandyard.session import materialize
 
 # A band spans 0.1% of its values' size. The whole range of a 38-digit decimal has under 180,000 bands.
 _BANDS_PER_LOG_UNIT = 1024
@@ -54,7 +54,7 @@ def with_ranks(
     once, so checkpoint it if it is costly.
     """
     values = rows.unpivot([*groups, *filter(None, [weight])], list(ranks.values()), "ranked_by", "value")
-    table = checkpoint(standings(values, [*groups, "ranked_by"], "value", weight))
+    table = materialize(standings(values, [*groups, "ranked_by"], "value", weight))
     value_type = table.schema["value"].dataType
 
     def place(column: str) -> Column:

@@ -26,6 +26,11 @@ class Period:
         """The whole calendar month around ``day``."""
         return cls(day.replace(day=1), month_end(day))
 
+    def spanning(self, other: Period) -> Period:
+        """The shortest period that holds both."""
+        first = self.first and other.first and min(self.first, other.first)
+        return Period(first, self.last and other.last and max(self.last, other.last))
+
     def condition(self) -> str:
         """A SQL condition on facts. It names ``month_start`` as well, so that whole partitions are skipped."""
         tests = []

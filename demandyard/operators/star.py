@@ -8,7 +8,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandyard.operators.aggregates import Aggregates, aggregate_parts, aggregate_rows, counted_columns, merge_parts
+from demandyard.operators.aggregates import (
+    MASKED_COLUMNS,
+    Aggregates,
+    aggregate_parts,
+    aggregate_rows,
+    counted_columns,
+    merge_parts,
+)
 from demandyard.operators.joins import fits_broadcast, look_up
 from demandyard.operators.slicers import Period, Slicers
 from demandyard.schemas import DIMENSIONS, FACT_GRAIN, PRODUCTS, RETAILERS, STAR_TABLES, TABLES, Dimension
@@ -112,11 +119,13 @@ class Star:
         facts = self._sliced_facts()
         columns = [*by, *counted_columns(aggregates)]
         lookups = self._lookups(columns)
-        grain = {name for name in columns if owner_of(name) is None} | {dimension.key for dimension in lookups}
+        join_keys = {dimension.key for dimension in lookups}
+        grain = join_keys | {name for name in columns if owner_of(name) is None}
         if grain.issuperset(FACT_GRAIN) or all(map(fits_broadcast, lookups.values())):
             return aggregate_rows(self._joined(facts, lookups, probe=facts), by, aggregates)
 
-        parts = aggregate_parts(facts, sorted(grain), aggregates)
+        only_counted = MASKED_COLUMNS.keys() - {*by, *join_keys}
+        parts = aggregate_parts(facts, sorted(grain - only_counted), aggregates)
         if grain.issuperset(dimension.key for dimension in DIMENSIONS):
             return merge_parts(self._joined(parts, lookups, probe=facts), by, aggregates)
         [(dimension, members)] = lookups.items()

@@ -131,3 +131,17 @@ PRICE_ELASTICITY = """
     FROM (SELECT * FROM fact_demand WHERE units_sold > 0 AND avg_price > 0)
     GROUP BY sku_key
     HAVING count(DISTINCT avg_price) > 1 AND count(DISTINCT units_sold) > 1"""
+
+HIGH_SALES_THRESHOLD = """
+    SELECT min(revenue) FROM (
+        SELECT revenue FROM fact_demand
+        WHERE revenue IS NOT NULL AND demand_date < DATE '2025-01-01'
+        QUALIFY 10 * count(*) OVER (ORDER BY revenue) >= 9 * count(*) OVER ())"""
+
+# The facts that the high sales model scores, without their probabilities.
+HIGH_SALES_LABELS = f"""
+    SELECT * FROM (
+        SELECT fact_key, revenue > ({HIGH_SALES_THRESHOLD}) AS is_high
+        FROM fact_demand
+        WHERE demand_date >= DATE '2025-01-01')
+    WHERE is_high IS NOT NULL"""

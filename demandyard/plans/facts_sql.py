@@ -4,6 +4,7 @@ from demandyard.plans.dimensions_sql import LOAD_TIME, USUAL_PACK_TYPE, compared
 from demandyard.schemas import FACT_GRAIN, MEASURE_COLUMNS, PRODUCTS, RETAILERS
 
 _CONTENT = ", ".join([*FACT_GRAIN, *MEASURE_COLUMNS])
+_CONTENT_ORDER = ", ".join(f"{name} NULLS FIRST" for name in (*FACT_GRAIN, *MEASURE_COLUMNS))
 _LOADABLE = "demand_date IS NOT NULL AND sku_key IS NOT NULL AND retailer_key IS NOT NULL"
 _MONTH = "date_trunc('month', demand_date)::DATE"
 _LAST_KEY = "(SELECT coalesce(max(fact_key), 0) FROM fact_demand)"
@@ -26,11 +27,8 @@ def loadable(staged: str = "stg_demand", skus: str = "dim_sku", retailers: str =
     return f"SELECT {_CONTENT} FROM ({_resolved(staged, skus, retailers)}) WHERE {_LOADABLE}"
 
 
-def _numbered(content: str, after: str = _LAST_KEY) -> str:
-    order = ", ".join(f"{name} NULLS FIRST" for name in (*FACT_GRAIN, *MEASURE_COLUMNS))
-    return f"""
-    SELECT {after} + row_number() OVER (ORDER BY {order}) AS fact_key, *, {LOAD_TIME} AS load_date
-    FROM ({content})"""
+def _new_facts(content: str, key: str = "NULL::BIGINT") -> str:
+    return f"SELECT {key} AS fact_key, *, {LOAD_TIME} AS load_date FROM ({content})"
 
 
 RESOLVE_FACT_KEYS = loadable()
@@ -62,22 +60,21 @@ CLEANSED_DEMAND_LOAD = f"""
         FROM stg_demand)
     SELECT DISTINCT * FROM ({loadable("repaired")})"""
 
-LOAD_FACTS = f"SELECT * FROM fact_demand UNION ALL {_numbered(loadable())}"
+RELOAD_FACTS = _new_facts(loadable(), f"row_number() OVER (ORDER BY {_CONTENT_ORDER})")
 
-LOAD_FACTS_INCREMENTAL = _numbered(
-    f"{loadable()} AND coalesce(demand_date > (SELECT max(demand_date) FROM fact_demand), true)"
-)
+# In the next three, the key of a new fact depends on the task that wrote it and is null here.
+FACTS_AFTER_APPEND = f"SELECT * FROM fact_demand UNION ALL {_new_facts(loadable())}"
 
-RELOAD_FACTS = _numbered(loadable(), after="0")
+NEWER_FACTS = _new_facts(f"{loadable()} AND coalesce(demand_date > (SELECT max(demand_date) FROM fact_demand), true)")
 
-MERGE_CHANGED_FACTS = f"""
+FACTS_AFTER_MERGE = f"""
     WITH delivered AS ({loadable()})
     SELECT * FROM fact_demand ANTI JOIN delivered USING (demand_date, sku_key, retailer_key)
     UNION ALL
     SELECT * FROM fact_demand f SEMI JOIN delivered d
         ON {" AND ".join(f"f.{name} IS NOT DISTINCT FROM d.{name}" for name in (*FACT_GRAIN, *MEASURE_COLUMNS))}
     UNION ALL
-    {_numbered(f"SELECT * FROM delivered EXCEPT SELECT {_CONTENT} FROM fact_demand")}"""
+    {_new_facts(f"SELECT * FROM delivered EXCEPT SELECT {_CONTENT} FROM fact_demand")}"""
 
 REFRESH_FACT_MONTHS = f"""
     WITH batch AS (

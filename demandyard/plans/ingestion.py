@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandyard.jobs.ingest import ingest_feeds, quarantine_bad_lines
 from demandyard.jobs.runs import Load
-from demandyard.operators.parsing import profile_columns, read_feed
+from demandyard.operators.parsing import profile_columns, typed_rows
 from demandyard.plans.defaults import NEXT_LOAD, new_warehouse
 from demandyard.sources import feeds
 from demandyard.sources.landing import read_landing
@@ -14,22 +14,22 @@ from demandyard.sources.landing import read_landing
 
 def ingest_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of the product files, typed."""
-    return _typed_rows(spark, data_dir, feeds.SKU_FEED)
+    return _read_feed(spark, data_dir, feeds.SKU_FEED)
 
 
 def ingest_retailers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of the retailer files, typed."""
-    return _typed_rows(spark, data_dir, feeds.RETAILER_FEED)
+    return _read_feed(spark, data_dir, feeds.RETAILER_FEED)
 
 
 def ingest_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of the daily demand files, typed."""
-    return _typed_rows(spark, data_dir, feeds.DEMAND_FEED)
+    return _read_feed(spark, data_dir, feeds.DEMAND_FEED)
 
 
 def ingest_customer_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of the order and satisfaction files, unquoted and typed."""
-    return _typed_rows(spark, data_dir, feeds.CUSTOMER_EXPERIENCE_FEED)
+    return _read_feed(spark, data_dir, feeds.CUSTOMER_EXPERIENCE_FEED)
 
 
 def conversion_errors(spark: SparkSession, data_dir: str, load: Load = NEXT_LOAD) -> DataFrame:
@@ -51,5 +51,5 @@ def ingest_auxiliary_files(spark: SparkSession, data_dir: str, load: Load = NEXT
     return profile.join(counts, "feed").select(*columns)
 
 
-def _typed_rows(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
-    return read_feed(read_landing(spark, data_dir, feed), feed)
+def _read_feed(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
+    return typed_rows(read_landing(spark, data_dir, feed), feed)

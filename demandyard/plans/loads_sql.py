@@ -3,15 +3,15 @@
 from demandyard.plans.dimensions_sql import accepted_rows, merged_dimension
 from demandyard.plans.facts_sql import loadable
 from demandyard.plans.ingestion_sql import INGEST_DEMAND, INGEST_RETAILERS, INGEST_SKUS, INGEST_TO_STAGING
-from demandyard.schemas import FACT_GRAIN, MEASURE_COLUMNS, PRODUCTS, RETAILERS
+from demandyard.schemas import PRODUCTS, RETAILERS
 
-INITIAL_WAREHOUSE_BUILD = f"""
+# Without fact keys, which depend on the task that wrote a fact.
+INITIAL_FACTS = f"""
     WITH skus AS ({merged_dimension(PRODUCTS, "(FROM dim_sku WHERE false)", "stg_skus")}),
     retailers AS ({merged_dimension(RETAILERS, "(FROM dim_retailer WHERE false)", "stg_retailers")})
-    SELECT row_number() OVER (
-            ORDER BY {", ".join(f"f.{name} NULLS FIRST" for name in (*FACT_GRAIN, *MEASURE_COLUMNS))}) AS fact_key,
-        sku_key, retailer_key, demand_date, upper(rtrim(sku, ' ')) AS sku, upper(rtrim(pack_type, ' ')) AS pack_type,
-        upper(rtrim(retailer_id, ' ')) AS retailer_id, category, us_region, units_sold, revenue
+    SELECT sku_key, retailer_key, demand_date, upper(rtrim(sku, ' ')) AS sku,
+        upper(rtrim(pack_type, ' ')) AS pack_type, upper(rtrim(retailer_id, ' ')) AS retailer_id,
+        category, us_region, units_sold, revenue
     FROM ({loadable("stg_demand", "skus", "retailers")}) f
     JOIN skus USING (sku_key)
     JOIN retailers USING (retailer_key)"""

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from demandyard.analytics.monitoring import monitored_jobs
 from demandyard.plans.defaults import copied_warehouse, new_warehouse
-from demandyard.schemas import TABLES, ddl
 from demandyard.sources.extract import read_table
 from demandyard.sources.feeds import DEMAND_FEED, RETAILER_FEED
 from demandyard.sources.landing import read_landing, watch_landing
@@ -22,7 +21,7 @@ from demandyard.streaming.summary import stream_daily_summary, summary_table
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed demand files into an empty fact table, and return it."""
     warehouse = copied_warehouse(spark, data_dir, "dim_sku", "dim_retailer")
-    warehouse.facts.create_if_missing(ddl(TABLES["fact_demand"]))
+    warehouse.facts.create_if_missing()
     replay(
         read_landing(spark, data_dir, DEMAND_FEED),
         _file_date(),

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -39,13 +39,19 @@ class Version:
 class Table:
     """A stored table. A ``monthly`` one is partitioned by the month of ``demand_date``.
 
+    If a ``schema`` is declared, all rows are written in it; otherwise the last replacement sets the columns. If a
+    ``key`` column is named, the table remembers its highest value.
+
     A change may carry a ``load_id``. The table takes each id once, so a step that is repeated after a crash
     adds nothing. Every change returns the number of rows that it wrote, or that the first one with its id wrote.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str | None = None, monthly: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | None = None, key: str | None = None, monthly: bool = False
+    ) -> None:
         self.spark = spark
         self.path = path
+        self._schema = schema
         self._key = key
         self._monthly = monthly
         self._versions = Folder(spark, f"{path}/versions")
@@ -59,14 +65,14 @@ class Table:
         """Whether the table was ever written."""
         return bool(self._versions.names())
 
-    def create_if_missing(self, schema: str) -> None:
-        """Create the table without rows, unless it exists."""
+    def create_if_missing(self) -> None:
+        """Create the table with its declared schema, unless it exists."""
         if not self.exists():
-            self.clear(schema)
+            self.clear()
 
-    def clear(self, schema: str) -> None:
-        """Start the table anew, with these columns and no rows, loads or keys."""
-        self._announce(Version(self.version().number + 1, StructType.fromDDL(schema).jsonValue()))
+    def clear(self) -> None:
+        """Start the table anew, with its declared schema and no rows, loads or keys."""
+        self._announce(Version(self.version().number + 1, StructType.fromDDL(self._schema).jsonValue()))
 
     def months(self) -> list[date]:
         """The months that a monthly table has rows of."""
@@ -88,15 +94,14 @@ class Table:
     def replace(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Make ``rows`` the table's whole content."""
         current = self.version()
-        return self._publish(rows, Version(current.number, loads=current.loads), load_id)
+        declared = self._schema and StructType.fromDDL(self._schema).jsonValue()
+        return self._publish(rows, Version(current.number, declared, loads=current.loads), load_id)
 
     def append(self, rows: DataFrame, load_id: str | None = None, replacing: Collection[date] = ()) -> int:
         """Add ``rows``. The stored rows of the months in ``replacing`` leave the table in the same step."""
         current = self.version()
-        if current.schema is not None:
-            rows = rows.to(StructType.fromJson(current.schema))
         kept = [folder for folder in current.folders if not replacing or _month_of(folder) not in replacing]
-        return self._publish(rows, Version(current.number, None, kept, current.loads, current.last_key), load_id)
+        return self._publish(rows, replace(current, folders=kept), load_id)
 
     def superseded_folders(self) -> list[str]:
         """The data folders outside the current version, which may be removed once no job reads or writes them."""
@@ -108,6 +113,8 @@ class Table:
     def _publish(self, rows: DataFrame, base: Version, load_id: str | None) -> int:
         if load_id in base.loads:
             return base.loads[load_id]
+        if base.schema is not None:
+            rows = rows.to(StructType.fromJson(base.schema))
 
         write = f"write=w{uuid.uuid4().hex}"
         observation = Observation()

@@ -23,10 +23,11 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """A table of the star, or else of staging."""
+        schema = ddl(TABLES[name]) if name in TABLES else None
         if name not in STAR_TABLES:
-            return Table(self.spark, f"{self.root}/staging/{name}")
+            return Table(self.spark, f"{self.root}/staging/{name}", schema)
         key = next(iter(TABLES[name]))
-        return Table(self.spark, f"{self.root}/star/{name}", key, monthly=name == "fact_demand")
+        return Table(self.spark, f"{self.root}/star/{name}", schema, key, monthly=name == "fact_demand")
 
     @property
     def facts(self) -> Table:
@@ -38,13 +39,13 @@ class Warehouse:
         """The facts that were moved out of the current table for their age."""
         return Table(self.spark, f"{self.root}/star/fact_demand_archive", monthly=True)
 
-    def gold(self, name: str, monthly: bool = False) -> Table:
+    def gold(self, name: str, schema: str | None = None, monthly: bool = False) -> Table:
         """A summary or dataset that is published for reports."""
-        return Table(self.spark, f"{self.root}/gold/{name}", monthly=monthly)
+        return Table(self.spark, f"{self.root}/gold/{name}", schema, monthly=monthly)
 
-    def audit(self, name: str) -> Table:
+    def audit(self, name: str, schema: str | None = None) -> Table:
         """A record of rejected input, check results or alerts."""
-        return Table(self.spark, f"{self.root}/audit/{name}")
+        return Table(self.spark, f"{self.root}/audit/{name}", schema)
 
     def record(self, name: str, rows: DataFrame, load_id: str) -> int:
         """Add a load's rows to an audit table, once, with the load's id in a last column."""
@@ -61,7 +62,7 @@ class Warehouse:
     def create_tables(self) -> None:
         """Create the three staging and three star tables, empty and typed, in place of any that exist."""
         for name in (*STAGING_TABLES, *STAR_TABLES):
-            self.table(name).clear(ddl(TABLES[name]))
+            self.table(name).clear()
 
     def import_tables(self, extract: str, *names: str) -> None:
         """Fill the named staging or star tables with copies of an extract's."""

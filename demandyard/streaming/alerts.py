@@ -16,7 +16,7 @@ _SCHEMA = "instance_id bigint, job_name string, started_at timestamp_ntz, error_
 
 def alerts_table(warehouse: Warehouse) -> Table:
     """One row per failed run, for whatever delivers the alerts."""
-    return warehouse.audit("job_failure_alerts")
+    return warehouse.audit("job_failure_alerts", _SCHEMA)
 
 
 def stream_failure_alerts(
@@ -24,7 +24,7 @@ def stream_failure_alerts(
 ) -> StreamingQuery:
     """Append the failed runs of ``jobs`` in a stream of history rows to the alert table. Nothing is sent."""
     table = alerts_table(warehouse)
-    table.create_if_missing(_SCHEMA)
+    table.create_if_missing()
 
     def raise_alerts(batch: DataFrame, load: Load) -> None:
         table.append(failed_runs(jobs, batch), load.id)

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from demandyard.jobs.facts import append_facts
 from demandyard.jobs.ingest import rejects_table
 from demandyard.jobs.runs import Load
-from demandyard.operators.parsing import accepted_rows, parse_lines, rejected_lines
+from demandyard.operators.parsing import rejected_lines, typed_rows
+from demandyard.session import checkpoint
 from demandyard.sources.feeds import DEMAND_FEED
 from demandyard.sources.landing import number_lines
 from demandyard.sources.warehouse import Warehouse
@@ -27,6 +28,6 @@ def stream_facts(warehouse: Warehouse, lines: DataFrame, interval: str | None =
 
 def load_demand_lines(warehouse: Warehouse, lines: DataFrame, load: Load) -> int:
     """Append one batch of lines, keep what is rejected, and return the number of facts."""
-    parsed = parse_lines(number_lines(lines), DEMAND_FEED)
-    warehouse.record(rejects_table(DEMAND_FEED), rejected_lines(parsed), load.id)
-    return append_facts(warehouse, accepted_rows(parsed, DEMAND_FEED), load)
+    lines = number_lines(lines)
+    warehouse.record(rejects_table(DEMAND_FEED), rejected_lines(lines, DEMAND_FEED), load.id)
+    return append_facts(warehouse, checkpoint(typed_rows(lines, DEMAND_FEED)), load)

@@ -12,7 +12,7 @@ from demandyard.functions.keys import has_natural_key, match_key
 from demandyard.jobs.ingest import rejects_table
 from demandyard.jobs.runs import Load
 from demandyard.operators.dimensions import member_keys, merge_members
-from demandyard.operators.parsing import parse_lines, rejected_lines
+from demandyard.operators.parsing import rejected_lines, typed_rows
 from demandyard.schemas import RETAILER_COLUMNS, RETAILERS
 from demandyard.sources.feeds import RETAILER_FEED
 from demandyard.sources.landing import number_lines
@@ -34,23 +34,24 @@ def merge_retailer_lines(warehouse: Warehouse, lines: DataFrame, load: Load) ->
     A retailer that was stored before the stream saw it keeps the spelling of its id. One that the stream
     brought in follows its newest line in that too, so the result does not depend on the order of arrival.
     """
-    parsed = parse_lines(number_lines(lines), RETAILER_FEED)
-    warehouse.record(rejects_table(RETAILER_FEED), rejected_lines(parsed), load.id)
+    lines = number_lines(lines)
+    warehouse.record(rejects_table(RETAILER_FEED), rejected_lines(lines, RETAILER_FEED), load.id)
 
     dimension = warehouse.table(RETAILERS.table)
     stored = dimension.read()
-    newest = _remember_newest_lines(warehouse, parsed, stored, load)
+    newest = _remember_newest_lines(warehouse, lines, stored, load)
     winners = newest.where(F.col("line.load_id") == load.id).select("line.member.*", "brought_in")
     merged = merge_members(stored, winners, RETAILERS, load.time, dimension.version().last_key, respell="brought_in")
     dimension.replace(merged.drop("action"), load.id)
 
 
-def _remember_newest_lines(warehouse: Warehouse, parsed: DataFrame, stored: DataFrame, load: Load) -> DataFrame:
+def _remember_newest_lines(warehouse: Warehouse, lines: DataFrame, stored: DataFrame, load: Load) -> DataFrame:
     """Update and return the stream's state: each id's newest line, and whether the stream brought the id in."""
     match = RETAILERS.match_columns
     member = F.struct(*RETAILER_COLUMNS).alias("member")
     candidates = (
-        parsed.where(F.isnull("reason") & has_natural_key(RETAILERS))
+        typed_rows(lines, RETAILER_FEED, keep=["file_name", "line_no"])
+        .where(has_natural_key(RETAILERS))
         .withColumns(match_key(RETAILERS))
         .groupBy(*match)
         .agg(F.max(F.struct("file_name", "line_no", F.lit(load.id).alias("load_id"), member)).alias("line"))

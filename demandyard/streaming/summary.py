@@ -26,7 +26,7 @@ _SCHEMA = """demand_date date, category string, us_region string, fact_rows bigi
 
 def summary_table(warehouse: Warehouse) -> Table:
     """Totals and quality counters per day, category and region."""
-    return warehouse.gold("live_daily_summary", monthly=True)
+    return warehouse.gold("live_daily_summary", _SCHEMA, monthly=True)
 
 
 def stream_daily_summary(warehouse: Warehouse, facts: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -34,7 +34,7 @@ def stream_daily_summary(warehouse: Warehouse, facts: DataFrame, interval: str |
 
     The stored summary is the only state. A fact of any age can be counted, and no state store grows with time.
     """
-    summary_table(warehouse).create_if_missing(_SCHEMA)
+    summary_table(warehouse).create_if_missing()
     return start_stream(warehouse, "daily_summary", facts, partial(add_to_summary, warehouse), interval)
 
 

@@ -41,3 +41,8 @@ def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
+
+
+def tuples(rows: DataFrame, columns: str = "*") -> list[tuple]:
+    """The space-separated ``columns`` of all rows, sorted with nulls last."""
+    return as_tuples(rows.select(*columns.split()).toArrow())
