@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandyard.functions.arithmetic import percent
@@ -95,9 +95,10 @@ class Dashboard:
     def top_skus(self, places: int = 5) -> DataFrame:
         """The known product codes with the most revenue, over all their pack types."""
         known = self._summary("sku_key").where("in_dim_sku")
-        order = [F.desc("total_revenue"), F.asc_nulls_last("category"), F.asc_nulls_last("sku")]
-        best = roll_up(known, ["total_revenue"], ["category", "sku"], self.today).orderBy(*order).limit(places)
-        return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+        order = F.expr("struct(total_revenue IS NULL, -total_revenue, category IS NULL, category, sku, total_revenue)")
+        best = roll_up(known, ["total_revenue"], ["category", "sku"], self.today).orderBy(order).limit(places)
+        listed = best.select(F.posexplode(F.sort_array(F.collect_list(order))).alias("index", "entry"))
+        return listed.selectExpr("index + 1 AS place", "entry.category", "entry.sku", "entry.total_revenue")
 
     def revenue_by_channel(self) -> DataFrame:
         """Revenue, units and share of all revenue per channel."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandyard.operators.aggregates import Count
-from demandyard.operators.ranking import exact_percentile
+from demandyard.operators.ranking import exact_percentiles
 from demandyard.operators.star import Star
 from demandyard.session import checkpoint
 
@@ -78,22 +78,24 @@ def fit_high_sales_model(training: Star, fraction: float = 0.9) -> HighSalesMode
     attributes and outcome become one weighted example, so each iteration reads those and not the facts.
     """
     valued = training.where("revenue IS NOT NULL")
-    threshold = exact_percentile(valued.rows("revenue"), "revenue", fraction).first().nearest
-    if threshold is None:
+    percentile = exact_percentiles(valued.rows("revenue"), "revenue", [fraction]).first()
+    if percentile is None:
         return None
 
+    threshold = percentile.nearest
     outcomes = {"high": Count(where=f"revenue > {threshold:f}"), "usual": Count(where=f"revenue <= {threshold:f}")}
     counts = valued.totals(ATTRIBUTES, outcomes).unpivot(list(ATTRIBUTES), list(outcomes), "outcome", "facts")
     examples = checkpoint(counts.where("facts > 0"))
 
-    features = [*_category_features(examples), *(Feature(name, term) for name in NUMERIC for term in ("log", "missing"))]
+    features = _category_features(examples) + [Feature(name, term) for name in NUMERIC for term in ("log", "missing")]
     labelled = examples.select(
         array_to_vector(F.array(*(feature.value() for feature in features))).alias("features"),
         (F.col("outcome") == "high").cast("double").alias("label"),
         "facts",
     )
     fitted = LogisticRegression(weightCol="facts", regParam=REGULARIZATION, tol=1e-4, family="binomial").fit(labelled)
-    return HighSalesModel(threshold, fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())), examples)
+    weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
+    return HighSalesModel(threshold, fitted.intercept, weights, examples)
 
 
 def _category_features(examples: DataFrame) -> list[Feature]:

@@ -34,10 +34,9 @@ ARCHIVE_AFTER_MONTHS = 24
 
 def append_facts(warehouse: Warehouse, staged: DataFrame, load: Load) -> int:
     """Append one fact per loadable row, even if it repeats a stored fact, and return how many."""
-    stored = warehouse.facts.version()
-    if load.id in stored.loads:
-        return stored.loads[load.id]
-    facts = new_facts(_admit(warehouse, staged, load), load.time, stored.last_key)
+    if (appended := warehouse.facts.rows_of(load.id)) is not None:
+        return appended
+    facts = new_facts(_admit(warehouse, staged, load), load.time, warehouse.facts.version().last_key)
     return warehouse.facts.append(facts, load.id)
 
 

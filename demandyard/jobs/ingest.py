@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from demandyard.jobs.runs import Load, Outcome, Steps, run_steps
 from demandyard.operators.frames import literal_rows, union_all
 from demandyard.operators.parsing import rejected_lines, typed_rows
 from demandyard.session import side_by_side
 from demandyard.sources.feeds import Feed
-from demandyard.sources.landing import read_landing
+from demandyard.sources.landing import count_files, read_landing
 from demandyard.sources.warehouse import Warehouse
 
 
@@ -21,23 +21,17 @@ def rejects_table(feed: Feed) -> str:
     return f"rejected_{feed.name}_lines"
 
 
-def stage_feed(warehouse: Warehouse, lines: DataFrame, feed: Feed, load: Load) -> Outcome:
+def stage_feed(warehouse: Warehouse, landing: str, feed: Feed, load: Load) -> Outcome:
     """Replace the feed's staging table by its well-formed lines, and keep the others with their reasons."""
-    writes = (
-        lambda: warehouse.table(feed.table).replace(typed_rows(lines, feed)),
-        lambda: warehouse.record(rejects_table(feed), rejected_lines(lines, feed), load.id),
-    )
-    staged, _ = side_by_side(warehouse.spark, lambda write: write(), writes)
+    lines = read_landing(warehouse.spark, landing, feed)
+    staged = warehouse.table(feed.table).replace(typed_rows(lines, feed), load.id)
+    warehouse.record(rejects_table(feed), rejected_lines(lines, feed), load.id)
     return Outcome(staged)
 
 
 def ingest_steps(warehouse: Warehouse, landing: str, feeds: Sequence[Feed], load: Load) -> Steps:
     """One step per feed that stages its files in the ``landing`` folder."""
-
-    def step(feed: Feed):
-        return lambda: stage_feed(warehouse, read_landing(warehouse.spark, landing, feed), feed, load)
-
-    return {f"ingest_{feed.name}": step(feed) for feed in feeds}
+    return {f"ingest_{feed.name}": partial(stage_feed, warehouse, landing, feed, load) for feed in feeds}
 
 
 def ingest_feeds(warehouse: Warehouse, landing: str, feeds: Sequence[Feed], load: Load) -> DataFrame:
@@ -46,8 +40,8 @@ def ingest_feeds(warehouse: Warehouse, landing: str, feeds: Sequence[Feed], load
     run_steps(warehouse.log, "ingest", load.id, [ingest_steps(warehouse, landing, feeds, load)])
 
     def counts(feed: Feed) -> tuple[str, str, int, int, int]:
-        files = read_landing(spark, landing, feed).select("file_name").distinct().count()
-        rejected = warehouse.audit(rejects_table(feed)).version().loads[load.id]
+        files = count_files(spark, landing, feed)
+        rejected = warehouse.audit(rejects_table(feed)).rows_of(load.id)
         return feed.name, feed.table, files, warehouse.table(feed.table).read().count(), rejected
 
     schema = "feed string, table_name string, file_count bigint, row_count bigint, rejected_rows bigint"

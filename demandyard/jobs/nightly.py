@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandyard.functions.arithmetic import or_zero
 from demandyard.jobs import dimensions, facts, ingest, quality
 from demandyard.jobs.runs import Load, Outcome, Steps, run_steps
 from demandyard.operators.frames import labelled_union, literal_rows, union_all
@@ -50,16 +49,18 @@ class LoadResult:
             rows = self.warehouse.table(name).read()
             stored[name] = rows.selectExpr("1 AS stored", *({"revenue"} & set(rows.columns)))
             refused[name] = self.warehouse.recorded(_REJECTS[name], self.load.id).selectExpr("1 AS refused")
-        everything = [self._statuses(), labelled_union("table_name", stored), labelled_union("table_name", refused)]
-        return union_all(everything).groupBy("table_name").agg(
-            or_zero(F.sum("stored")).alias("row_count"),
-            or_zero(F.sum("refused")).alias("rejected_rows"),
-            F.sum("revenue").alias("revenue"),
-            F.max("status").alias("status"),
+        counts = (
+            union_all(labelled_union("table_name", tables) for tables in (stored, refused))
+            .groupBy("table_name")
+            .agg(F.sum("stored"), F.sum("refused"), F.sum("revenue"))
+            .toDF("table_name", "row_count", "rejected_rows", "revenue")
         )
+        listed = self._statuses().join(counts, "table_name", "left").fillna(0, ["row_count", "rejected_rows"])
+        return listed.select(*counts.columns, "status")
 
     def _statuses(self) -> DataFrame:
-        gates = dict(self.warehouse.recorded(quality.GATES_TABLE, self.load.id).select("check_name", "status").collect())
+        results = self.warehouse.recorded(quality.GATES_TABLE, self.load.id)
+        gates = dict(results.select("check_name", "status").collect())
         statuses = dict.fromkeys(_REJECTS, SUCCESS)
         for check in GATES:
             statuses[check.table] = max(statuses[check.table], gates[check.name], key=OUTCOMES.index)
@@ -71,11 +72,12 @@ def star_phases(warehouse: Warehouse, load: Load, fact_load: str = "append") ->
     take_demand = FACT_LOADS[fact_load]
 
     def upsert(dimension: Dimension) -> Outcome:
-        counts = dimensions.upsert_dimension(warehouse, dimension, warehouse.table(dimension.staging).read(), load)
+        staged = _staged(warehouse, dimension.staging, load)
+        counts = dimensions.upsert_dimension(warehouse, dimension, staged, load)
         return Outcome(counts.inserted_rows + counts.updated_rows)
 
     def load_facts() -> Outcome:
-        return Outcome(take_demand(warehouse, warehouse.table("stg_demand").read(), load))
+        return Outcome(take_demand(warehouse, _staged(warehouse, "stg_demand", load), load))
 
     return {f"upsert_{each.table}": partial(upsert, each) for each in DIMENSIONS}, {"load_facts": load_facts}
 
@@ -98,6 +100,14 @@ def run_nightly_load(
     return _run_and_check(warehouse, "nightly_load", load, staging, *star_phases(warehouse, load, fact_load))
 
 
+def _staged(warehouse: Warehouse, name: str, load: Load) -> DataFrame:
+    """A staging table, unless another load has refilled it since this one stopped."""
+    table = warehouse.table(name)
+    if (filled_by := table.version().last_load) not in (None, load.id):
+        raise RuntimeError(f"{name} now holds load {filled_by}; run the delivery of {load.id} as a new load")
+    return table.read()
+
+
 def _run_and_check(warehouse: Warehouse, job_name: str, load: Load, *phases: Steps) -> LoadResult:
     checks = {"quality_gates": partial(quality.check_warehouse, warehouse, load)}
     return LoadResult(warehouse, load, run_steps(warehouse.log, job_name, load.id, [*phases, checks]))

@@ -19,7 +19,7 @@ from demandyard.measures.kinds import Dataflow, Formula, Measure, Total
 from demandyard.measures.periods import earlier_revenue
 from demandyard.operators.aggregates import Count, Distinct, Max, Min, Sum
 from demandyard.operators.joins import attach_totals
-from demandyard.operators.ranking import exact_percentile
+from demandyard.operators.ranking import exact_percentiles
 from demandyard.operators.slicers import Period
 from demandyard.operators.star import DATE_COLUMNS, Star, columns_of
 from demandyard.schemas import PRODUCTS, RETAILERS, TABLES, Dimension
@@ -79,7 +79,7 @@ def _add_product_ranks(groups: DataFrame, star: Star, by: Sequence[str]) -> Data
 
 
 def _add_revenue_threshold(groups: DataFrame, star: Star, _by: Sequence[str]) -> DataFrame:
-    threshold = exact_percentile(star.fact_demand, "revenue", 0.9).select("interpolated")
+    threshold = exact_percentiles(star.fact_demand, "revenue", [0.9]).select("interpolated")
     return groups.withColumn("top10_revenue_threshold", threshold.scalar())
 
 

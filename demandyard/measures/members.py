@@ -20,7 +20,7 @@ _REVENUE = {"revenue": Sum("revenue")}
 
 # For each attribute, the measures that give its alphabetically last visible value and that value's revenue.
 LAST_MEMBERS = {
-    "category": ("last_category", "category_revenue"),
+    "category": ("last_category", "revenue_by_category_top"),
     "channel": ("last_channel", "channel_revenue"),
     "us_region": ("last_region", "region_revenue"),
 }

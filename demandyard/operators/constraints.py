@@ -1,4 +1,4 @@
-"""The rules that staged rows must keep to enter the warehouse, counted before any load."""
+"""The rules that rows of the warehouse must keep. Parquet enforces none, so they are counted instead."""
 
 from __future__ import annotations
 
@@ -9,68 +9,81 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandyard.functions.arithmetic import or_zero
-from demandyard.functions.keys import has_natural_key, match_key
-from demandyard.operators.dimensions import member_keys
-from demandyard.operators.frames import union_all
-from demandyard.schemas import PRODUCTS, RETAILERS, Dimension
+from demandyard.functions.keys import match_form
+from demandyard.operators.frames import labelled_union, union_all
+from demandyard.schemas import PRODUCTS, RETAILERS
+
+Key = tuple[str, ...]
 
 
 @dataclass(frozen=True)
 class Rules:
-    """Required columns, longest texts, and the natural keys that must be unique or known to their dimension."""
+    """A table's required columns, longest texts and unique keys, and its foreign keys by the table they refer to."""
 
-    not_null: tuple[str, ...] = ()
+    not_null: tuple[str, ...]
     max_length: Mapping[str, int] = field(default_factory=dict)
-    unique: tuple[Dimension, ...] = ()
-    foreign_keys: tuple[Dimension, ...] = ()
-
+    unique: tuple[Key, ...] = ()
+    foreign_keys: Mapping[str, Key] = field(default_factory=dict)
+
+
+# The longest text that each column may hold, in characters and without trailing spaces.
+PRODUCT_LENGTHS = {"sku": 50, "pack_type": 100, "brand": 200, "segment": 200, "category": 200}
+RETAILER_LENGTHS = {
+    "retailer_id": 50,
+    "customer_id": 50,
+    "customer_name": 300,
+    "us_region": 100,
+    "channel": 100,
+    "account_status": 50,
+}
 
-# The warehouse's rules for each staging table. Lengths are in characters, without trailing spaces.
 STAGING_RULES = {
-    "stg_skus": Rules(
-        not_null=("sku", "pack_type"),
-        max_length={"sku": 50, "pack_type": 100, "brand": 200, "segment": 200, "category": 200},
-        unique=(PRODUCTS,),
+    "stg_skus": Rules(PRODUCTS.natural_key, PRODUCT_LENGTHS, unique=(PRODUCTS.natural_key,)),
+    "stg_retailers": Rules(RETAILERS.natural_key, RETAILER_LENGTHS, unique=(RETAILERS.natural_key,)),
+    "stg_demand": Rules(
+        ("demand_date",), foreign_keys={"dim_sku": PRODUCTS.natural_key, "dim_retailer": RETAILERS.natural_key}
+    ),
+}
+
+STAR_RULES = {
+    "dim_sku": Rules(("sku_key", "sku", "pack_type"), PRODUCT_LENGTHS, unique=(("sku_key",), PRODUCTS.natural_key)),
+    "dim_retailer": Rules(
+        ("retailer_key", "retailer_id"), RETAILER_LENGTHS, unique=(("retailer_key",), RETAILERS.natural_key)
     ),
-    "stg_retailers": Rules(
-        not_null=("retailer_id",),
-        max_length={
-            "retailer_id": 50,
-            "customer_id": 50,
-            "customer_name": 300,
-            "us_region": 100,
-            "channel": 100,
-            "account_status": 50,
-        },
-        unique=(RETAILERS,),
+    "fact_demand": Rules(
+        ("fact_key", "demand_date", "sku_key", "retailer_key"),
+        unique=(("fact_key",),),
+        foreign_keys={"dim_sku": ("sku_key",), "dim_retailer": ("retailer_key",)},
     ),
-    "stg_demand": Rules(not_null=("demand_date",), foreign_keys=(PRODUCTS, RETAILERS)),
 }
 
 
-def count_violations(rows: DataFrame, rules: Rules, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per rule with the number of ``rows`` that break it. ``dimensions`` are the stored ones by name.
+def count_violations(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules]) -> DataFrame:
+    """One row per table and rule, with the number of rows that break it.
 
-    A key rule is listed under the key's first column and skips keys with a null part. Keys are counted before
-    they are looked up, so a frequent key is one row in the join.
+    ``tables`` must also hold those that foreign keys refer to. A key rule is listed under the key's first column,
+    compares text like a natural key and skips keys with a null part. Keys are counted before they are looked up,
+    so a frequent key is one row in the join.
     """
-    row_tests = {("not_null", name): F.isnull(name) for name in rules.not_null} | {
-        ("max_length", name): F.length(F.rtrim(name)) > longest for name, longest in rules.max_length.items()
-    }
-    results = [_listed(rows, {rule: F.count_if(test) for rule, test in row_tests.items()})] if row_tests else []
-    for dimension in rules.unique:
-        surplus = or_zero(F.sum(F.col("count") - 1))
-        results.append(_listed(_key_counts(rows, dimension), {("unique", dimension.natural_key[0]): surplus}))
-    for dimension in rules.foreign_keys:
-        known = member_keys(dimensions[dimension.table], dimension)
-        unknown = _key_counts(rows, dimension).join(known, dimension.match_columns, "left_anti")
-        results.append(_listed(unknown, {("foreign_key", dimension.natural_key[0]): or_zero(F.sum("count"))}))
+    return labelled_union("table_name", {name: _violations(tables[name], rules[name], tables) for name in rules})
+
+
+def _violations(rows: DataFrame, rules: Rules, tables: Mapping[str, DataFrame]) -> DataFrame:
+    tests = {("not_null", name): F.isnull(name) for name in rules.not_null}
+    tests |= {("max_length", name): F.length(F.rtrim(name)) > longest for name, longest in rules.max_length.items()}
+    results = [_listed(rows, {rule: F.count_if(test) for rule, test in tests.items()})]
+    for key in rules.unique:
+        results.append(_listed(_key_counts(rows, key), {("unique", key[0]): or_zero(F.sum(F.col("count") - 1))}))
+    for parent, key in rules.foreign_keys.items():
+        unknown = _key_counts(rows, key).join(_key_counts(tables[parent], key), list(key), "left_anti")
+        results.append(_listed(unknown, {("foreign_key", key[0]): or_zero(F.sum("count"))}))
     return union_all(results)
 
 
-def _key_counts(rows: DataFrame, dimension: Dimension) -> DataFrame:
-    keyed = rows.where(has_natural_key(dimension)).withColumns(match_key(dimension))
-    return keyed.groupBy(*dimension.match_columns).count()
+def _key_counts(rows: DataFrame, key: Key) -> DataFrame:
+    keys = rows.select(*key).dropna()
+    compared = [match_form(name).alias(name) if data_type == "string" else name for name, data_type in keys.dtypes]
+    return keys.groupBy(*compared).count()
 
 
 def _listed(rows: DataFrame, counts: Mapping[tuple[str, str], Column]) -> DataFrame:

@@ -15,7 +15,7 @@ from demandyard.operators.dimensions import member_keys
 from demandyard.operators.joins import look_up
 from demandyard.operators.numbering import assign_surrogate_keys
 from demandyard.schemas import FACT_GRAIN, MEASURE_COLUMNS, PRODUCTS, RETAILERS, TABLES
-from demandyard.session import materialize
+from demandyard.session import materialize, shuffle_partitions
 
 # What a fact says, apart from its key and load time.
 FACT_CONTENT = (*FACT_GRAIN, *MEASURE_COLUMNS)
@@ -71,10 +71,15 @@ def new_facts(content: DataFrame, load_time: datetime, last_key: int) -> DataFra
     return content.hint("rebalance", "demand_date").select(key, *FACT_CONTENT, timestamp(load_time).alias("load_date"))
 
 
+def number_in_order(content: DataFrame, last_key: int) -> DataFrame:
+    """Put a ``fact_key`` in front that counts up from ``last_key + 1`` in the order of all columns."""
+    ranges = shuffle_partitions(content.sparkSession)
+    return assign_surrogate_keys(content, "fact_key", content.columns, last_key, ranges)
+
+
 def renumbered_facts(content: DataFrame, load_time: datetime) -> DataFrame:
     """Whole facts with keys from 1 in the order of their content, so that every run gives the same keys."""
-    numbered = assign_surrogate_keys(content.select(*FACT_CONTENT), "fact_key", FACT_CONTENT)
-    return numbered.withColumn("load_date", timestamp(load_time))
+    return number_in_order(content.select(*FACT_CONTENT), last_key=0).withColumn("load_date", timestamp(load_time))
 
 
 def find_changes(stored: DataFrame, delivered: DataFrame) -> FactChanges:

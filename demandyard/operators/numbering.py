@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandyard.session import checkpoint, shuffle_partitions
+from demandyard.session import checkpoint
 
 # monotonically_increasing_id() keeps a row's position within its partition in the lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
@@ -24,13 +24,17 @@ def assign_surrogate_keys(
 ) -> DataFrame:
     """Put a column ``key`` in front that counts up from ``after + 1`` in ascending ``order``, nulls first.
 
-    The rows are sorted into ``ranges``, by default one per shuffle partition, and numbered within each; only the
-    size of each range is collected. The numbered ranges are checkpointed, so a lost executor cannot change a key.
+    The rows are sorted into ranges and numbered within each; only the size of each range is collected. The
+    numbered ranges are checkpointed, so a lost executor cannot change a key.
+
+    Spark sizes the ranges by their compressed bytes, in which copies of one row weigh next to nothing. Where there
+    may be many, fix the number of ``ranges`` instead.
     """
     # Ordering by input partition last lets a long run of equal rows span several ranges.
+    division = [*([ranges] if ranges else []), *order, "origin"]
     numbered = checkpoint(
         rows.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(ranges or shuffle_partitions(rows.sparkSession), *order, "origin")
+        .repartitionByRange(*division)
         .sortWithinPartitions(*order)
         .select(
             *rows.columns,

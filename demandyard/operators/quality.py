@@ -11,17 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandyard.functions.arithmetic import mean, or_zero, ratio
-from demandyard.functions.keys import is_blank, match_form, match_key
+from demandyard.functions.keys import is_blank, match_form
 from demandyard.operators.frames import labelled_union, one_row
-from demandyard.operators.joins import look_up
+from demandyard.operators.joins import fits_broadcast, look_up
 from demandyard.operators.star import Star
-from demandyard.schemas import FACT_GRAIN, MEASURE_COLUMNS, PRODUCTS, Dimension
+from demandyard.schemas import FACT_GRAIN, MEASURE_COLUMNS, PRODUCTS, RETAILERS, Dimension
 from demandyard.session import materialize
 from demandyard.status import FAILED, SUCCESS, WARNING
 
 # A price is a mismatch when it is further than this share of the list price away from it.
 PRICE_TOLERANCE = Decimal("0.5")
 
+_MISSING_FLAGS = {PRODUCTS: "missing_sku", RETAILERS: "missing_retailer"}
+_IS_ORPHAN = "missing_sku OR missing_retailer"
+
 
 class Check(NamedTuple):
     """A test on one count of ``quality_counts``: the table it is about and whether it is critical or a warning."""
@@ -54,34 +57,29 @@ ALERTS = (
 )
 
 
-def quality_counts(star: Star) -> DataFrame:
-    """One row with table sizes, blank and duplicate keys, orphans, anomalies and the latest date.
-
-    Each table is read once.
-    """
-    products = (
-        star.dim_sku.groupBy(*match_key(PRODUCTS).values())
-        .agg(F.count("*").alias("copies"), F.count_if(is_blank("sku")).alias("blank"))
-        .agg(
-            or_zero(F.sum("copies")).alias("dim_sku_rows"),
-            or_zero(F.sum("blank")).alias("missing_sku"),
-            F.count_if(F.col("copies") > 1).alias("duplicate_sku_keys"),
-        )
-    )
+def gate_counts(star: Star) -> DataFrame:
+    """One row with table sizes, blank keys, orphans, negative units and the latest date: all that gates need."""
+    products = star.dim_sku.agg(F.count("*").alias("dim_sku_rows"), F.count_if(is_blank("sku")).alias("missing_sku"))
     retailers = star.dim_retailer.agg(
         F.count("*").alias("dim_retailer_rows"), F.count_if(is_blank("retailer_id")).alias("missing_retailer_id")
     )
-    facts = star.rows("demand_date", "units_sold", "avg_price", "list_price", "in_dim_sku", "in_dim_retailer").agg(
+    facts = _with_missing_members(star).agg(
         F.count("*").alias("fact_rows"),
-        F.count_if(F.isnull("in_dim_sku") | F.isnull("in_dim_retailer")).alias("orphan_facts"),
+        F.count_if(F.expr(_IS_ORPHAN)).alias("orphan_facts"),
         F.count_if(F.col("units_sold") < 0).alias("negative_units"),
-        F.count_if(_is_mispriced(PRICE_TOLERANCE)).alias("price_mismatches"),
         F.max("demand_date").alias("max_fact_date"),
     )
+    return one_row([products, retailers, facts])
+
+
+def quality_counts(star: Star) -> DataFrame:
+    """``gate_counts`` together with the duplicate product keys and price mismatches."""
+    duplicates = duplicate_natural_keys(star.dim_sku, PRODUCTS).agg(F.count("*").alias("duplicate_sku_keys"))
+    mismatches = price_mismatches(star).agg(F.count("*").alias("price_mismatches"))
     sizes = ["dim_sku_rows", "dim_retailer_rows", "fact_rows"]
     keys = ["missing_sku", "missing_retailer_id", "duplicate_sku_keys", "orphan_facts"]
     values = ["negative_units", "price_mismatches", "max_fact_date"]
-    return one_row([products, retailers, facts]).select(*sizes, *keys, *values)
+    return one_row([gate_counts(star), duplicates, mismatches]).select(*sizes, *keys, *values)
 
 
 def evaluate_gates(counts: DataFrame) -> DataFrame:
@@ -119,10 +117,8 @@ def compose_alerts(counts: DataFrame, now: datetime) -> DataFrame:
 
 def orphan_facts(star: Star) -> DataFrame:
     """The facts whose product or retailer is missing, each once, with a flag for either."""
-    columns = ["fact_key", *FACT_GRAIN, "revenue"]
-    flags = [F.isnull("in_dim_sku").alias("missing_sku"), F.isnull("in_dim_retailer").alias("missing_retailer")]
-    flagged = star.rows(*columns, "in_dim_sku", "in_dim_retailer").select(*columns, *flags)
-    return flagged.where("missing_sku OR missing_retailer")
+    orphans = _with_missing_members(star).where(_IS_ORPHAN)
+    return orphans.select("fact_key", *FACT_GRAIN, "revenue", *_MISSING_FLAGS.values())
 
 
 def price_mismatches(star: Star, tolerance: Decimal = PRICE_TOLERANCE) -> DataFrame:
@@ -183,6 +179,23 @@ def completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
     return counts.withColumn("percent_non_null", mean(100 * F.col("filled_cells"), F.col("total_cells")))
 
 
+def _with_missing_members(star: Star) -> DataFrame:
+    """The facts with a flag for each dimension row that they lack.
+
+    A dimension beyond the broadcast limit is compared with the facts' distinct keys instead. That leaves only the
+    unknown keys to look up, and in a sound warehouse there are none, so the facts are not shuffled.
+    """
+    facts = flagged = star.fact_demand
+    for dimension, flag in _MISSING_FLAGS.items():
+        keys = getattr(star, dimension.table).select(dimension.key)
+        lists_known_keys = fits_broadcast(keys)
+        if not lists_known_keys:
+            keys = materialize(facts.select(dimension.key).distinct().join(keys, dimension.key, "left_anti"))
+        flagged = look_up(flagged, keys.withColumn(flag, F.lit(True)), [dimension.key], probe=facts)
+        flagged = flagged.withColumn(flag, F.isnull(flag) if lists_known_keys else F.isnotnull(flag))
+    return flagged
+
+
 def _price_gap() -> Column:
     return F.abs(F.col("avg_price") - F.col("list_price"))
 

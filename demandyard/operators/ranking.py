@@ -51,7 +51,7 @@ def with_ranks(
     """Add one rank column per entry of ``ranks``, which maps its name to the column to rank by.
 
     The highest value of a group has rank 1; ties share a rank and leave a gap. ``rows`` is read more than
-    once, so checkpoint it if it is costly.
+    once, so materialize it if it is costly.
     """
     values = rows.unpivot([*groups, *filter(None, [weight])], list(ranks.values()), "ranked_by", "value")
     table = materialize(standings(values, [*groups, "ranked_by"], "value", weight))
@@ -68,47 +68,48 @@ def with_ranks(
     return ranked
 
 
-def exact_percentile(rows: DataFrame, value: str, fraction: float) -> DataFrame:
-    """One row with the number of non-null ``values`` and two readings of their percentile.
+def exact_percentiles(rows: DataFrame, value: str, fractions: Sequence[float]) -> DataFrame:
+    """One row per ``fraction`` with the number of non-null ``values`` and two readings of that percentile.
 
     ``interpolated`` lies at position ``fraction * (values - 1)`` of the sorted values, between its two
-    neighbours. ``nearest`` is the lowest value that at least ``fraction`` of the values do not exceed.
+    neighbours. ``nearest`` is the lowest value that at least ``fraction`` of the values do not exceed. There are
+    no rows without values.
 
-    A first pass counts the rows of each band. The second keeps only the bands around the position, so next
-    to nothing is shuffled.
+    A first pass counts the rows of each band. The second keeps only the bands around each position, so next to
+    nothing is shuffled.
     """
-    if not 0 <= fraction <= 1:
-        raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
-    share = F.lit(Decimal(str(fraction)))
-    position = share * (F.col("values") - 1)
+    if not all(0 <= fraction <= 1 for fraction in fractions):
+        raise ValueError(f"fractions must lie between 0 and 1, unlike {fractions}")
+    exact_fractions = F.lit([Decimal(str(fraction)) for fraction in set(fractions)])
+    position = F.col("fraction") * (F.col("values") - 1)
 
     def holds(index: Column) -> Column:
         return (F.col("below") <= index) & (index < F.col("below") + F.col("ties"))
 
+    def value_at(index: Column) -> Column:
+        return F.max(F.when(holds(index), F.col("value")))
+
     banded = rows.where(F.col(value).isNotNull()).select(F.col(value).alias("value"), _band(value).alias("band"))
-    at_most_two_bands = (
+    two_bands_per_fraction = (
         banded.groupBy("band")
         .agg(F.count("*").alias("ties"))
-        .withColumns({"below": _rows_before([], F.asc("band")), "values": F.sum("ties").over(Window.partitionBy())})
+        .withColumn("fraction", F.explode(exact_fractions))
+        .withColumn("below", _rows_before(["fraction"], F.asc("band")))
+        .withColumn("values", F.sum("ties").over(Window.partitionBy("fraction")))
         .where(holds(F.floor(position)) | holds(F.ceil(position)))
         .drop("ties")
     )
-    neighbours = (
-        banded.join(F.broadcast(at_most_two_bands), "band")
-        .groupBy("band", "below", "values", "value")
-        .agg(F.count("*").alias("ties"))
-        .withColumn("below", F.col("below") + _rows_before(["band"], F.asc("value")))
-    )
-
-    def value_at(index: Column) -> Column:
-        return F.max(F.when(holds(index), F.col("value")))
-
     lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-    step = F.max(position - F.floor(position))
-    return neighbours.agg(
-        F.coalesce(F.max("values"), F.lit(0)).alias("values"),
-        (lower + step * (upper - lower)).cast("double").alias("interpolated"),
-        value_at(F.greatest(F.ceil(share * F.col("values")) - 1, F.lit(0))).alias("nearest"),
+    return (
+        banded.join(F.broadcast(two_bands_per_fraction), "band")
+        .groupBy("fraction", "values", "band", "below", "value")
+        .agg(F.count("*").alias("ties"))
+        .withColumn("below", F.col("below") + _rows_before(["fraction", "band"], F.asc("value")))
+        .groupBy("fraction", "values")
+        .agg(
+            (lower + (position - F.floor(position)) * (upper - lower)).cast("double").alias("interpolated"),
+            value_at(F.expr("greatest(ceil(fraction * values) - 1, 0)")).alias("nearest"),
+        )
     )
 
 

@@ -27,6 +27,7 @@ CALENDAR = {
     "sales_year": "year(demand_date)",
 }
 DATE_COLUMNS = ("demand_date", *CALENDAR)
+_BOUNDED_COLUMNS = {*DATE_COLUMNS, "promotion_flag"}
 
 # Dimension columns that share their name with a fact column go by another one in the star.
 _RENAMED = {
@@ -126,14 +127,15 @@ class Star:
 
         only_counted = MASKED_COLUMNS.keys() - {*by, *join_keys}
         parts = aggregate_parts(facts, sorted(grain - only_counted), aggregates)
-        if grain.issuperset(dimension.key for dimension in DIMENSIONS):
+        if len(grain - _BOUNDED_COLUMNS) > 1:
             return merge_parts(self._joined(parts, lookups, probe=facts), by, aggregates)
+        # No key has more parts than the calendar has days, so none needs a way of its own.
         [(dimension, members)] = lookups.items()
         return merge_parts(parts.join(members, dimension.key, self._join_type(dimension)), by, aggregates)
 
     def _dated_facts(self) -> DataFrame:
-        stored = self.fact_demand.columns
-        return self.fact_demand.selectExpr("*", *(f"{sql} AS {name}" for name, sql in CALENDAR.items() if name not in stored))
+        derived = [f"{sql} AS {name}" for name, sql in CALENDAR.items() if name not in self.fact_demand.columns]
+        return self.fact_demand.selectExpr("*", *derived)
 
     def _sliced_facts(self) -> DataFrame:
         facts = self._dated_facts()

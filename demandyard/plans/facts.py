@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from demandyard.jobs import facts as fact_jobs
 from demandyard.jobs.runs import Load
-from demandyard.operators import numbering
-from demandyard.operators.facts import loadable_rows, monthly_summary, reconcile, rejected_rows, resolve_keys
+from demandyard.operators.facts import (
+    loadable_rows,
+    monthly_summary,
+    number_in_order,
+    reconcile,
+    rejected_rows,
+    resolve_keys,
+)
 from demandyard.operators.frames import labelled_union
+from demandyard.operators.numbering import highest_key
 from demandyard.plans.defaults import NEXT_LOAD, TODAY, copied_warehouse
 from demandyard.schemas import FACT_GRAIN, STAR_TABLES
 from demandyard.sources.extract import read_table
@@ -34,10 +41,8 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loadable rows, numbered above the highest stored key by date, product, retailer and revenue."""
-    order = [*FACT_GRAIN, "revenue"]
-    rows = loadable_rows(_resolved(spark, data_dir)).select(*order)
-    last_key = numbering.highest_key(read_table(spark, data_dir, "fact_demand"), "fact_key")
-    return numbering.assign_surrogate_keys(rows, "fact_key", order, last_key)
+    rows = loadable_rows(_resolved(spark, data_dir)).select(*FACT_GRAIN, "revenue")
+    return number_in_order(rows, highest_key(read_table(spark, data_dir, "fact_demand"), "fact_key"))
 
 
 def cleansed_demand_load(spark: SparkSession, data_dir: str, load: Load = NEXT_LOAD) -> DataFrame:

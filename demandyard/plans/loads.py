@@ -61,9 +61,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, load: Load = NEX
 
     targets = {"upsert_dim_sku": "dim_sku", "upsert_dim_retailer": "dim_retailer", "load_facts": "fact_demand"}
     sizes = row_counts({step: second.table(name).read() for step, name in targets.items()})
-    return (
-        second.log.read(load.id)
-        .where(F.col("status") == SUCCESS)
-        .join(sizes.toDF("step_name", "table_rows"), "step_name")
-        .select("step_name", "attempt", "status", "row_count", "table_rows", "execution_start_time", "execution_end_time")
+    finished = second.log.read(load.id).where(F.col("status") == SUCCESS)
+    return finished.join(sizes.toDF("step_name", "table_rows"), "step_name").select(
+        "step_name", "attempt", "status", "row_count", "table_rows", "execution_start_time", "execution_end_time"
     )

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from demandyard.measures import evaluation, members
-from demandyard.operators.ranking import exact_percentile
+from demandyard.operators.ranking import exact_percentiles
 from demandyard.operators.slicers import Period, Slicers
 from demandyard.plans.defaults import TODAY
 from demandyard.sources.extract import read_star, read_table
@@ -122,7 +122,7 @@ def mom_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_revenue_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per brand and account status, the alphabetically last category, channel and region and their revenue."""
     cells = members.last_member_revenues(read_star(spark, data_dir), ["brand", "account_status"])
-    return cells.withColumnRenamed("revenue", "revenue_by_cat")
+    return cells.withColumnsRenamed({"revenue": "revenue_by_cat", "revenue_by_category_top": "category_revenue"})
 
 
 def top_category_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,8 +163,10 @@ def regional_sku_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_decile_revenue_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact revenue above which a fact belongs to the top tenth."""
-    percentile = exact_percentile(read_table(spark, data_dir, "fact_demand"), "revenue", 0.9)
-    return percentile.selectExpr("values AS valued_facts", "interpolated AS top10_revenue_threshold")
+    percentile = exact_percentiles(read_table(spark, data_dir, "fact_demand"), "revenue", [0.9])
+    return percentile.selectExpr(
+        "coalesce(max(values), 0) AS valued_facts", "max(interpolated) AS top10_revenue_threshold"
+    )
 
 
 def _unsliced(

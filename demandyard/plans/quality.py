@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandyard.jobs.quality import record_alerts, record_gates
 from demandyard.jobs.runs import Load
 from demandyard.operators import quality
-from demandyard.operators.constraints import STAGING_RULES, count_violations
+from demandyard.operators.constraints import STAGING_RULES, STAR_RULES, count_violations
 from demandyard.operators.frames import labelled_union
 from demandyard.plans.defaults import NOW, new_warehouse
 from demandyard.schemas import DIMENSIONS, STAGING_TABLES, STAR_TABLES
@@ -24,7 +24,7 @@ def quality_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gates(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Log and return each gate's count and status, and whether the run as a whole succeeded."""
-    return record_gates(new_warehouse(spark), quality_check_report(spark, data_dir), Load.at(now))
+    return record_gates(new_warehouse(spark), quality.gate_counts(read_star(spark, data_dir)), Load.at(now))
 
 
 def quality_alerts(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -44,9 +44,12 @@ def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many staged rows break each required, length, unique and foreign key rule of the warehouse."""
-    tables = _tables(spark, data_dir, [*STAGING_RULES, "dim_sku", "dim_retailer"])
-    counts = {name: count_violations(tables[name], rules, tables) for name, rules in STAGING_RULES.items()}
-    return labelled_union("table_name", counts)
+    return count_violations(_tables(spark, data_dir, [*STAGING_TABLES, "dim_sku", "dim_retailer"]), STAGING_RULES)
+
+
+def warehouse_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows of the star break its required, length, primary, unique and foreign key rules."""
+    return count_violations(_tables(spark, data_dir, STAR_TABLES), STAR_RULES)
 
 
 def duplicate_natural_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,15 @@ def _key_rules(dimension: Dimension) -> list[str]:
     ]
 
 
+def _stored_key_rules(dimension: Dimension) -> list[str]:
+    natural, key = compared_key(dimension), dimension.key
+    return [
+        _violations(dimension.table, "unique", key, f"count({key}) - count(DISTINCT {key})"),
+        _violations(dimension.table, "unique", dimension.natural_key[0], f"count(*) - count(DISTINCT {natural})"),
+        _violations("fact_demand", "foreign_key", key, "count(*)") + f" ANTI JOIN {dimension.table} USING ({key})",
+    ]
+
+
 def _row_counts(tables: tuple[str, ...]) -> str:
     return " UNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in tables)
 
@@ -102,6 +111,20 @@ CONSTRAINT_VIOLATIONS = " UNION ALL ".join(
     ]
 )
 
+WAREHOUSE_CONSTRAINT_VIOLATIONS = " UNION ALL ".join(
+    [
+        *_not_null("dim_sku", "sku_key", "sku", "pack_type"),
+        *_not_null("dim_retailer", "retailer_key", "retailer_id"),
+        *_not_null("fact_demand", "fact_key", "demand_date", "sku_key", "retailer_key"),
+        *_max_length("dim_sku", sku=50, pack_type=100, brand=200, segment=200, category=200),
+        *_max_length("dim_retailer", retailer_id=50, customer_id=50, customer_name=300),
+        *_max_length("dim_retailer", us_region=100, channel=100, account_status=50),
+        _violations("fact_demand", "unique", "fact_key", "count(fact_key) - count(DISTINCT fact_key)"),
+        *_stored_key_rules(PRODUCTS),
+        *_stored_key_rules(RETAILERS),
+    ]
+)
+
 DUPLICATE_NATURAL_KEYS = """
     SELECT table_name, upper(rtrim(id, ' ')) AS natural_id, upper(rtrim(pack, ' ')) AS pack_type, count(*) AS cnt
     FROM (

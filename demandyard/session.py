@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from demandyard.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -72,10 +74,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     The folder made for them is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
+    folder = Folder(spark, shared_folder(spark)).new_scratch_path()
     rows.write.parquet(folder)
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -53,7 +53,7 @@ class ExecutionLog:
     def read(self, run_id: str | None = None) -> DataFrame:
         """The entries of one run, or of all runs."""
         path = self.path if run_id is None else self._run_path(run_id)
-        if not Folder(self.spark, path).names():
+        if Folder(self.spark, path).last_name() is None:
             return literal_rows(self.spark, [], _SCHEMA)
         entries = self.spark.read.schema(_SCHEMA).json(path, recursiveFileLookup=True, mode="FAILFAST")
         return entries if run_id is None else entries.where(F.col("run_id") == run_id)

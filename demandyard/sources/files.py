@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a local disk, HDFS or an object store. Nothing here deletes or overwrites."""
+    """A folder on a local disk, HDFS or an object store. Nothing here overwrites a file."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def new_scratch_path(self) -> str:
+        """An unused path in this folder. What is written there is removed when the application ends."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self._file_system.mkdirs(self._entry(name))
+        self._file_system.deleteOnExit(self._entry(name))
+        return f"{self.path}/{name}/rows"
+
     def create(self) -> None:
         """Make the folder if it does not exist."""
         self._file_system.mkdirs(self._hadoop_path(self.path))
@@ -25,12 +34,12 @@ class Folder:
 
     def names(self) -> list[str]:
         """The entries that Spark would read, sorted; none if the folder does not exist."""
-        folder = self._hadoop_path(self.path)
-        if not self._file_system.exists(folder):
-            return []
-        listed = self._file_system.listStatus(folder)
-        names = (listed[index].getPath().getName() for index in range(len(listed)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return [status.getPath().getName() for status in self._listing()]
+
+    def last_name(self) -> str | None:
+        """The last of ``names``, found without fetching the others."""
+        listing = self._listing()
+        return listing[-1].getPath().getName() if listing else None
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -55,5 +64,8 @@ class Folder:
         if self.has(name) or not self._file_system.rename(self._hadoop_path(source), self._entry(name)):
             raise FileExistsError(f"cannot move {source} to {self.path}/{name}")
 
-    def _entry(self, name: str):
+    def _listing(self) -> Sequence[JavaObject]:
+        return self._file_system.globStatus(self._entry("[^_.]*")) or []
+
+    def _entry(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")

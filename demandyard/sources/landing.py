@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from demandyard.operators.joins import look_up
 from demandyard.schemas import TABLES, ddl
+from demandyard.session import checkpoint, materialize
 from demandyard.sources.extract import read_table
 from demandyard.sources.feeds import Feed
 from demandyard.sources.files import Folder
@@ -17,9 +19,12 @@ from demandyard.sources.files import Folder
 
 def read_landing(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """One feed's lines: from the folder's ``landing_lines.parquet`` if there is one, else from its CSV files."""
-    if Folder(spark, folder).has("landing_lines.parquet"):
-        return read_table(spark, folder, "landing_lines").where(F.col("feed") == feed.name)
-    return number_lines(_located(spark.read.text(folder, pathGlobFilter=_file_pattern(feed)), feed))
+    return number_lines(_as_landed(spark, folder, feed))
+
+
+def count_files(spark: SparkSession, folder: str, feed: Feed) -> int:
+    """The number of files that one feed's lines came in."""
+    return _as_landed(spark, folder, feed).select("file_name").distinct().count()
 
 
 def watch_landing(
@@ -42,22 +47,29 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """Give lines that were just read from text files their ``line_no``; captured lines already have one.
 
     A large file is read in blocks by many tasks, each in file order. A line's number is its position in its
-    block plus the lines of the blocks before it, so no file has to pass through a single task.
+    block plus the lines of the blocks before it, so no file has to pass through a single task. Block borders
+    move with the size of the cluster, so the files are read once, into a checkpoint.
     """
     if "line_no" in lines.columns:
         return lines
     block = ["file_name", "block_start"]
-    positioned = lines.withColumn("position", F.monotonically_increasing_id())
+    positioned = checkpoint(lines.withColumn("position", F.monotonically_increasing_id()))
     lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start")) - F.col("lines")
-    shifts = (
+    shifts = materialize(
         positioned.groupBy(*block)
         .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
         .select(*block, (lines_before + 1 - F.col("first_position")).alias("shift"))
     )
-    numbered = positioned.join(shifts, block).withColumn("line_no", F.col("position") + F.col("shift"))
+    numbered = look_up(positioned, shifts, block).withColumn("line_no", F.col("position") + F.col("shift"))
     return numbered.select(*TABLES["landing_lines"])
 
 
+def _as_landed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    if Folder(spark, folder).has("landing_lines.parquet"):
+        return read_table(spark, folder, "landing_lines").where(F.col("feed") == feed.name)
+    return _located(spark.read.text(folder, pathGlobFilter=_file_pattern(feed)), feed)
+
+
 def _file_pattern(feed: Feed) -> str:
     return f"{feed.name}_[0-9]*.csv"
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -33,6 +34,7 @@ class Version:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
+    last_load: str | None = None
     last_key: int = 0
 
 
@@ -58,12 +60,12 @@ class Table:
 
     def version(self) -> Version:
         """The newest published version; number 0 if the table was never written."""
-        names = self._versions.names()
-        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else Version()
+        newest = self._versions.last_name()
+        return Version(**json.loads(self._versions.read_text(newest))) if newest else Version()
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
-        return bool(self._versions.names())
+        return self._versions.last_name() is not None
 
     def create_if_missing(self) -> None:
         """Create the table with its declared schema, unless it exists."""
@@ -74,6 +76,10 @@ class Table:
         """Start the table anew, with its declared schema and no rows, loads or keys."""
         self._announce(Version(self.version().number + 1, StructType.fromDDL(self._schema).jsonValue()))
 
+    def rows_of(self, load_id: str) -> int | None:
+        """The number of rows that a load wrote, if the table has taken it."""
+        return self.version().loads.get(load_id)
+
     def months(self) -> list[date]:
         """The months that a monthly table has rows of."""
         return sorted({_month_of(folder) for folder in self.version().folders})
@@ -103,6 +109,14 @@ class Table:
         kept = [folder for folder in current.folders if not replacing or _month_of(folder) not in replacing]
         return self._publish(rows, replace(current, folders=kept), load_id)
 
+    def compact(self) -> int:
+        """Rewrite the rows that appends have scattered over several folders, month by month in a monthly table."""
+        current = self.version()
+        if not self._monthly:
+            return self._publish(self.read().hint("rebalance"), replace(current, folders=[]), None)
+        scattered = [month for month, pieces in Counter(map(_month_of, current.folders)).items() if pieces > 1]
+        return self.append(self.read(scattered).hint("rebalance", "demand_date"), replacing=scattered)
+
     def superseded_folders(self) -> list[str]:
         """The data folders outside the current version, which may be removed once no job reads or writes them."""
         live = set(self.version().folders)
@@ -131,6 +145,7 @@ class Table:
             schema=rows.schema.toNullable().jsonValue(),
             folders=base.folders + (self._folders_of(write) if written["rows"] else []),
             loads=base.loads if load_id is None else {**base.loads, load_id: written["rows"]},
+            last_load=load_id,
             last_key=max(base.last_key, written["key"] or 0),
         )
         self._announce(version)

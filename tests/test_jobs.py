@@ -8,8 +8,10 @@ from demandyard import Load, run_nightly_load
 from demandyard.cli import main
 from demandyard.jobs import facts
 from demandyard.jobs.dimensions import upsert_dimension
+from demandyard.jobs.ingest import ingest_feeds
 from demandyard.jobs.runs import Outcome, run_steps
 from demandyard.schemas import RETAILERS
+from demandyard.sources.feeds import STAR_FEEDS
 from tests.comparing import tuples
 from tests.crashing import Crash, crash_on
 from tests.extracts import frame, records
@@ -150,7 +152,19 @@ def test_nightly_load_resumes_after_a_crash_without_loading_twice(spark, warehou
         (2, "load_facts", "Success"),
         (2, "quality_gates", "Warning"),
     ]
-    assert tuples(warehouse.recorded("quality_alerts", FIRST.id), "check_name severity") == [("negative_units", "Warning")]
+    alerts = warehouse.recorded("quality_alerts", FIRST.id)
+    assert tuples(alerts, "check_name severity") == [("negative_units", "Warning")]
+
+
+def test_a_load_is_not_resumed_from_the_staging_of_a_later_one(spark, warehouse, landing, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        crash_on(patch, "replace", warehouse.table("dim_sku"))
+        run_nightly_load(spark, landing, warehouse.root, FIRST.time)
+    counts = ingest_feeds(warehouse, landing, STAR_FEEDS, SECOND)
+    assert tuples(counts, "feed file_count row_count") == [("demand", 1, 3), ("retailers", 1, 1), ("skus", 1, 1)]
+
+    with pytest.raises(RuntimeError, match=SECOND.id):
+        run_nightly_load(spark, landing, warehouse.root, FIRST.time)
 
 
 def test_a_reported_failure_ends_the_run_and_is_tried_again(warehouse):

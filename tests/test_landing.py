@@ -6,7 +6,8 @@ from tests.comparing import tuples
 
 
 def test_lines_keep_their_numbers_when_files_are_split_into_blocks(spark, tmp_path):
-    files = {f"demand_2025010{day}_a.csv": [f"line {number} ü" * (number % 4) for number in range(900)] for day in (1, 2)}
+    texts = [f"line {number} ü" * (number % 4) for number in range(1800)]
+    files = {"demand_20250101_a.csv": texts[:900], "demand_20250102_a.csv": texts[900:]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
     session = spark.newSession()

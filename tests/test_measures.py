@@ -100,7 +100,7 @@ OVERALL = {
     "top_retailer_name": "Acme",
     "top_retailer_revenue": 160,
     "last_category": "Yogurt",
-    "category_revenue": 140,
+    "revenue_by_category_top": 140,
     "last_channel": "Retail",
     "channel_revenue": 100,
     "last_region": "South",
@@ -125,7 +125,8 @@ def test_every_measure_over_all_facts(star):
 
 
 def test_an_unsold_product_outranks_one_with_returns(star):
-    assert measured(star, " ".join(RANKS), "sku_key") == [(1, 1, 2, 0), (2, 4, 4, 1), (3, 2, 1, 1 / 3), (4, 3, 3, 2 / 3)]
+    ranks = measured(star, " ".join(RANKS), "sku_key")
+    assert ranks == [(1, 1, 2, 0), (2, 4, 4, 1), (3, 2, 1, 1 / 3), (4, 3, 3, 2 / 3)]
 
 
 def test_product_slicers_apply_after_ranking_and_other_slicers_before(star):
@@ -156,7 +157,8 @@ def test_stock_range_and_threshold_ignore_slicers_and_groups(star):
 
 
 def test_last_member_is_chosen_under_the_slicers_and_totalled_without_them(star):
-    assert measured(star, "total_revenue last_category category_revenue", pack_type="Carton") == [(160, "Milk", 140)]
+    names = "total_revenue last_category revenue_by_category_top"
+    assert measured(star, names, pack_type="Carton") == [(160, "Milk", 140)]
     assert measured(star, "region_revenue", "us_region") == [("Midwest", 60), ("South", 220)]
 
 
@@ -195,6 +197,12 @@ def test_dashboard_datasets_follow_the_slicers(star):
     assert tuples(dashboard.delivery_histogram(width=2)) == [(4, 1), (6, 1)]
 
 
+def test_the_star_can_be_queried_in_sql(star):
+    star.create_views()
+    milk = "SELECT sum(revenue) FROM fact_demand JOIN dim_sku USING (sku_key) WHERE category = 'Milk'"
+    assert star.spark.sql(milk).first() == (140,)
+
+
 def test_mistakes_are_named(spark):
     star = star_of(spark, FACTS)
     with pytest.raises(KeyError, match="total_revenu"):

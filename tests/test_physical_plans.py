@@ -55,7 +55,8 @@ def test_slicers_reach_the_scans(spark, sample_dir, explain):
 
 
 def test_facts_are_aggregated_before_they_meet_a_large_dimension(shuffling_spark, sample_dir, explain):
-    steps = re.findall(r"^\(\d+\) (\w+)", explain(reports.sales_summary_by_sku(shuffling_spark, sample_dir)), re.MULTILINE)
+    plan = explain(reports.sales_summary_by_sku(shuffling_spark, sample_dir))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
     assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("SortMergeJoin")
 
 

@@ -41,10 +41,12 @@ def data_dir(request):
 @pytest.fixture(scope="module")
 def result(data_dir, awkward_dir, spark, shuffling_spark):
     session = shuffling_spark if data_dir == awkward_dir else spark
+
+    def run(query):
+        return query(session, data_dir).toArrow()
+
     with ThreadPoolExecutor(6) as pool:
-        running = {
-            name: pool.submit(lambda query: query(session, data_dir).toArrow(), query) for name, query in QUERIES.items()
-        }
+        running = {name: pool.submit(run, query) for name, query in QUERIES.items()}
         yield lambda name: running[name].result()
 
 
@@ -114,7 +116,8 @@ def test_distinct_estimates_are_within_five_percent(result, data_dir):
     def by_period(table):
         return {(row["category"], row["period_level"], row["period_start"]): row for row in table.to_pylist()}
 
-    estimates, truths = by_period(result("approx_distinct_rollup")), by_period(run_sql(data_dir, reports_sql.EXACT_DISTINCT_ROLLUP))
+    estimates = by_period(result("approx_distinct_rollup"))
+    truths = by_period(run_sql(data_dir, reports_sql.EXACT_DISTINCT_ROLLUP))
     assert estimates.keys() == truths.keys()
     for period, truth in truths.items():
         assert estimates[period]["fact_rows"] == truth["fact_rows"]

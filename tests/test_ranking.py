@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from demandyard.operators.frames import literal_rows
 from demandyard.operators.numbering import assign_surrogate_keys
-from demandyard.operators.ranking import exact_percentile, with_ranks
+from demandyard.operators.ranking import exact_percentiles, with_ranks
 from tests.comparing import tuples
 
 
@@ -41,7 +41,8 @@ def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
 @pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
 def test_ranks_count_the_higher_values_of_the_group(request, session):
     values = [(at, ["a", "b", None][at % 3], amount, at % 7) for at, amount in enumerate(amounts(600))]
-    rows = literal_rows(request.getfixturevalue(session), values, "id int, kind string, amount decimal(28,4), units int")
+    schema = "id int, kind string, amount decimal(28,4), units int"
+    rows = literal_rows(request.getfixturevalue(session), values, schema)
 
     def rank(row, position):
         return 1 + sum(other[1] == row[1] and other[position] > row[position] for other in values)
@@ -50,15 +51,17 @@ def test_ranks_count_the_higher_values_of_the_group(request, session):
     assert tuples(ranked, "id by_amount by_units") == [(row[0], rank(row, 2), rank(row, 3)) for row in values]
 
 
-@pytest.mark.parametrize(("count", "fraction"), [(1, 0.9), (2, 0.9), (10, 0.9), (11, 0.9), (500, 0.5), (77, 0), (77, 1)])
-def test_percentile_equals_that_of_the_sorted_values(spark, count, fraction):
-    values, share = sorted(amounts(count)), Fraction(str(fraction))
+@pytest.mark.parametrize("count", [1, 2, 10, 11, 77, 500])
+def test_percentiles_equal_those_of_the_sorted_values(spark, count):
+    values = sorted(amounts(count))
     rows = literal_rows(spark, [(value,) for value in [*values, None]], "amount decimal(18,4)")
-    position = share * (count - 1)
-    lower, upper = Fraction(values[math.floor(position)]), Fraction(values[math.ceil(position)])
 
-    found = exact_percentile(rows, "amount", fraction).first()
+    found = exact_percentiles(rows, "amount", [0, 0.5, 0.9, 1]).collect()
 
-    assert found["values"] == count
-    assert found.interpolated == pytest.approx(float(lower + position % 1 * (upper - lower)), rel=1e-14)
-    assert found.nearest == values[max(math.ceil(share * count) - 1, 0)]
+    assert len(found) == 4
+    for fraction, counted, interpolated, nearest in found:
+        position = Fraction(fraction) * (count - 1)
+        lower, upper = Fraction(values[math.floor(position)]), Fraction(values[math.ceil(position)])
+        assert counted == count
+        assert interpolated == pytest.approx(float(lower + position % 1 * (upper - lower)), rel=1e-14)
+        assert nearest == values[max(math.ceil(fraction * count) - 1, 0)]

@@ -80,6 +80,21 @@ def test_superseded_folders_are_listed_but_kept(table, rows):
     assert not any(folder in file for file in table.read().inputFiles())
 
 
+def test_compacting_gathers_scattered_months_and_remembers_their_loads(table, rows):
+    table.append(rows((6, FEBRUARY)), "night-1")
+    content, january_files = tuples(table.read()), table.read([JANUARY]).inputFiles()
+    assert table.compact() == 2
+    table.append(rows((6, FEBRUARY)), "night-1")
+    assert tuples(table.read()) == content and len(table.version().folders) == 2
+    assert table.read([JANUARY]).inputFiles() == january_files
+
+
+def test_rows_are_written_in_the_declared_schema(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "declared"), "amount decimal(8,2), id bigint")
+    table.replace(spark.range(1).selectExpr("int(id) AS id", "5 AS amount"))
+    assert table.read().dtypes == [("amount", "decimal(8,2)"), ("id", "bigint")]
+
+
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path / "missing")).read()
