@@ -43,13 +43,8 @@ class IsolationForest:
 def fit_isolation_forest(
     rows: DataFrame, value: str, row_key: Sequence[str], trees: int = 100, sample_size: int = 256, seed: int = 0
 ) -> IsolationForest:
-    """Grow ``trees`` trees, each on ``sample_size`` values of the column ``value``.
-
-    The samples come from the rows with the lowest hash of ``row_key``. That is a uniform draw from the whole
-    table which does not depend on its order or partitioning.
-    """
-    drawn = rows.where(F.isnotnull(value)).orderBy(F.xxhash64(F.lit(seed), *row_key), *row_key)
-    pool = np.sort(drawn.limit(trees * sample_size).select(F.col(value).cast("double")).toArrow()[0].to_numpy())
+    """Grow ``trees`` trees, each on ``sample_size`` values of the column ``value``. ``row_key`` identifies a row."""
+    pool = _draw(rows.where(F.isnotnull(value)), value, row_key, trees * sample_size, seed)
     size = min(sample_size, len(pool))
     if size < 2:
         return IsolationForest([-math.inf, 0.0, math.inf], [ANOMALY_ABOVE, ANOMALY_ABOVE])
@@ -65,6 +60,17 @@ def fit_isolation_forest(
     return IsolationForest([*starts.tolist(), math.inf], scores.tolist())
 
 
+def _draw(rows: DataFrame, value: str, row_key: Sequence[str], size: int, seed: int) -> np.ndarray:
+    """The sorted values of the ``size`` rows with the lowest hash: a uniform draw, whatever the partitioning.
+
+    A limit on the hash first leaves about twice as many rows, so that tasks do not each hand in ``size`` of them.
+    """
+    lot = F.xxhash64(F.lit(seed), *row_key) / 2.0**64 + 0.5
+    candidates = rows.where(lot * rows.count() <= 2 * size + 100)
+    drawn = candidates.orderBy(lot, *row_key).limit(size).select(F.col(value).cast("double"))
+    return np.sort(drawn.toArrow()[0].to_numpy())
+
+
 def _grow(values: np.ndarray, depth: int, height: int, random: np.random.Generator) -> tuple[list, list]:
     """A tree over sorted values, as its cuts from left to right and the path length of each leaf between them."""
     if depth == height or len(values) < 2 or values[0] == values[-1]:

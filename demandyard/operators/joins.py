@@ -75,7 +75,6 @@ def _frequent_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """
     share = 1 / min(MAX_FREQUENT_KEYS, 2 * shuffle_partitions(rows.sparkSession))
     hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(PROBE_FRACTION, seed=0)
-    most_frequent = hashes.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")
-    counts = dict(most_frequent.take(MAX_FREQUENT_KEYS + 1))
-    probed = counts.pop(None, 0)
-    return [key_hash for key_hash, count in counts.items() if count > share * probed]
+    counts = hashes.groupBy("key_hash").count()
+    frequent = counts.where(F.col("count") > counts.agg(F.sum("count") * share).scalar())
+    return sorted(key_hash for key_hash, _ in frequent.collect())

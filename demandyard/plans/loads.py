@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from demandyard.functions.keys import match_form
 from demandyard.jobs.nightly import load_from_staging, run_nightly_load, star_phases
-from demandyard.jobs.runs import Load, Outcome, run_steps
+from demandyard.jobs.runs import Load, Outcome, Steps, run_steps
 from demandyard.operators.quality import row_counts
 from demandyard.plans.defaults import NEXT_LOAD, copied_warehouse, new_warehouse
 from demandyard.schemas import STAGING_TABLES, STAR_TABLES
@@ -47,17 +47,17 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, load: Load = NEX
     with the first but the stored warehouse.
     """
     first = copied_warehouse(spark, data_dir, *STAGING_TABLES, *STAR_TABLES)
-    upserts, fact_steps = star_phases(first, load)
+    *upserts, last = _one_by_one(first, load)
 
     def load_facts_and_stop() -> Outcome:
-        fact_steps["load_facts"]()
+        last["load_facts"]()
         raise _Stopped("stopped on purpose after the facts were written")
 
     with suppress(_Stopped):
-        run_steps(first.log, "restart_drill", load.id, [upserts, {"load_facts": load_facts_and_stop}])
+        run_steps(first.log, "restart_drill", load.id, [*upserts, {"load_facts": load_facts_and_stop}])
 
     second = Warehouse(spark, first.root)
-    run_steps(second.log, "restart_drill", load.id, star_phases(second, load))
+    run_steps(second.log, "restart_drill", load.id, _one_by_one(second, load))
 
     targets = {"upsert_dim_sku": "dim_sku", "upsert_dim_retailer": "dim_retailer", "load_facts": "fact_demand"}
     sizes = row_counts({step: second.table(name).read() for step, name in targets.items()})
@@ -65,3 +65,8 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, load: Load = NEX
     return finished.join(sizes.toDF("step_name", "table_rows"), "step_name").select(
         "step_name", "attempt", "status", "row_count", "table_rows", "execution_start_time", "execution_end_time"
     )
+
+
+def _one_by_one(warehouse: Warehouse, load: Load) -> list[Steps]:
+    """Products, retailers and facts, each as a phase of its own."""
+    return [{name: step} for phase in star_phases(warehouse, load) for name, step in phase.items()]
