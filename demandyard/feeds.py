@@ -21,6 +21,11 @@ class Feed:
         """The staging table that the feed fills."""
         return f"stg_{self.name}"
 
+    @property
+    def rejects_table(self) -> str:
+        """The audit table that keeps the feed's rejected lines."""
+        return f"rejected_{self.name}_lines"
+
 
 SKU_FEED = Feed("skus", TABLES["stg_skus"])
 RETAILER_FEED = Feed("retailers", TABLES["stg_retailers"])

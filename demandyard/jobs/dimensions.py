@@ -26,18 +26,13 @@ class UpsertCounts(NamedTuple):
     row_count: int
 
 
-def rejects_table(dimension: Dimension) -> str:
-    """The audit table that keeps the staged rows a dimension refused."""
-    return f"rejected_{dimension.staging}"
-
-
 def upsert_dimension(warehouse: Warehouse, dimension: Dimension, staged: DataFrame, load: Load) -> UpsertCounts:
     """Validate ``staged``, keep the rejected rows with their reasons and merge the rest.
 
     The merged dimension replaces the stored one in a single step, so a failure leaves it as it was.
     """
     accepted, rejected = validate_members(staged, dimension)
-    rejected_rows = warehouse.record(rejects_table(dimension), rejected, load.id)
+    rejected_rows = warehouse.record(dimension.rejects_table, rejected, load.id)
 
     table = warehouse.table(dimension.table)
     merged = merge_members(table.read(), accepted, dimension, load.time, table.version().last_key)

@@ -6,7 +6,7 @@ Staged rows that cannot be loaded are kept in the audit table ``rejected_stg_dem
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from demandyard.operators.facts import (
 )
 from demandyard.operators.joins import look_up_null_safe
 from demandyard.session import checkpoint
+from demandyard.sources.tables import Table
 from demandyard.sources.warehouse import Warehouse
 
 REJECTS_TABLE = "rejected_stg_demand"
@@ -34,19 +35,15 @@ ARCHIVE_AFTER_MONTHS = 24
 
 def append_facts(warehouse: Warehouse, staged: DataFrame, load: Load) -> int:
     """Append one fact per loadable row, even if it repeats a stored fact, and return how many."""
-    if (appended := warehouse.facts.rows_of(load.id)) is not None:
-        return appended
-    facts = new_facts(_admit(warehouse, staged, load), load.time, warehouse.facts.version().last_key)
-    return warehouse.facts.append(facts, load.id)
+    return _append(warehouse, warehouse.facts, staged, load)
 
 
 def append_newer_facts(warehouse: Warehouse, staged: DataFrame, load: Load) -> int:
     """Append only the rows dated after the latest stored fact. Late rows are missed; ``merge_facts`` takes them."""
-    latest_month = warehouse.facts.read(months=warehouse.facts.months()[-1:])
-    latest = latest_month.agg(F.max("demand_date")).first()[0]
-    if latest is not None:
-        staged = staged.where(F.isnull("demand_date") | (F.col("demand_date") > latest))
-    return append_facts(warehouse, staged, load)
+    table = warehouse.facts
+    latest = table.read(table.months()[-1:]).agg(F.max("demand_date")).first()[0]
+    newer = staged if latest is None else _not_before(staged, latest + timedelta(days=1))
+    return _append(warehouse, table, newer, load)
 
 
 def reload_facts(warehouse: Warehouse, staged: DataFrame, load: Load) -> int:
@@ -59,10 +56,10 @@ def refresh_months(warehouse: Warehouse, staged: DataFrame, load: Load, since: d
 
     The delivery must hold these months whole. Older staged rows change nothing.
     """
-    recent = staged.where(F.isnull("demand_date") | (F.col("demand_date") >= since.replace(day=1)))
-    batch = _admit(warehouse, recent, load)
+    table = warehouse.facts
+    batch = _admit(warehouse, _not_before(staged, since.replace(day=1)), load)
     months = months_of(batch)
-    warehouse.facts.append(new_facts(batch, load.time, warehouse.facts.version().last_key), replacing=months)
+    table.append(new_facts(batch, load.time, table.version().last_key), replacing=months)
     return months
 
 
@@ -95,20 +92,31 @@ def archive_facts(warehouse: Warehouse, today: date, months: int = ARCHIVE_AFTER
     The archive is written first and skips facts that it already has. A run that stops between the two writes
     therefore loses nothing, and the next one doubles nothing.
     """
+    current, archive = warehouse.facts, warehouse.archive
     cutoff = add_months(today, -months)
-    affected = [month for month in warehouse.facts.months() if month < cutoff]
-    old = warehouse.facts.read(affected).where(F.col("demand_date") < cutoff)
-    if warehouse.archive.exists():
-        archived = warehouse.archive.read(affected)
+    affected = [month for month in current.months() if month < cutoff]
+    old = current.read(affected).where(F.col("demand_date") < cutoff)
+    if archive.exists():
+        archived = archive.read(affected)
         old = old.join(archived, [old[name].eqNullSafe(archived[name]) for name in old.columns], "left_anti")
-    moved = warehouse.archive.append(old)
+    moved = archive.append(old)
 
     split_month = [month for month in affected if month == cutoff.replace(day=1)]
-    younger = warehouse.facts.read(split_month).where(F.col("demand_date") >= cutoff)
-    warehouse.facts.append(younger, replacing=affected)
+    current.append(current.read(split_month).where(F.col("demand_date") >= cutoff), replacing=affected)
     return moved
 
 
+def _append(warehouse: Warehouse, table: Table, staged: DataFrame, load: Load) -> int:
+    if (appended := table.rows_of(load.id)) is not None:
+        return appended
+    return table.append(new_facts(_admit(warehouse, staged, load), load.time, table.version().last_key), load.id)
+
+
+def _not_before(staged: DataFrame, first: date) -> DataFrame:
+    """The staged rows from a day on. Undated rows stay, so that they are recorded as rejected."""
+    return staged.where(F.isnull("demand_date") | (F.col("demand_date") >= first))
+
+
 def _admit(warehouse: Warehouse, staged: DataFrame, load: Load) -> DataFrame:
     """Look up the keys once, record the rows that are refused and return the content of the others."""
     dimensions = (warehouse.table(name).read() for name in ("dim_sku", "dim_retailer"))

@@ -7,25 +7,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from demandyard.feeds import Feed
 from demandyard.jobs.runs import Load, Outcome, Steps, run_steps
 from demandyard.operators.frames import literal_rows, union_all
 from demandyard.operators.parsing import rejected_lines, typed_rows
 from demandyard.session import side_by_side
-from demandyard.sources.feeds import Feed
 from demandyard.sources.landing import count_files, read_landing
 from demandyard.sources.warehouse import Warehouse
 
 
-def rejects_table(feed: Feed) -> str:
-    """The audit table that keeps a feed's rejected lines."""
-    return f"rejected_{feed.name}_lines"
-
-
 def stage_feed(warehouse: Warehouse, landing: str, feed: Feed, load: Load) -> Outcome:
     """Replace the feed's staging table by its well-formed lines, and keep the others with their reasons."""
     lines = read_landing(warehouse.spark, landing, feed)
     staged = warehouse.table(feed.table).replace(typed_rows(lines, feed), load.id)
-    warehouse.record(rejects_table(feed), rejected_lines(lines, feed), load.id)
+    warehouse.record(feed.rejects_table, rejected_lines(lines, feed), load.id)
     return Outcome(staged)
 
 
@@ -41,7 +36,7 @@ def ingest_feeds(warehouse: Warehouse, landing: str, feeds: Sequence[Feed], load
 
     def counts(feed: Feed) -> tuple[str, str, int, int, int]:
         files = count_files(spark, landing, feed)
-        rejected = warehouse.audit(rejects_table(feed)).rows_of(load.id)
+        rejected = warehouse.audit(feed.rejects_table).rows_of(load.id)
         return feed.name, feed.table, files, warehouse.table(feed.table).read().count(), rejected
 
     schema = "feed string, table_name string, file_count bigint, row_count bigint, rejected_rows bigint"

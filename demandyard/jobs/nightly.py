@@ -9,12 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandyard.feeds import STAR_FEEDS
 from demandyard.jobs import dimensions, facts, ingest, quality
 from demandyard.jobs.runs import Load, Outcome, Steps, run_steps
 from demandyard.operators.frames import labelled_union, literal_rows, union_all
 from demandyard.operators.quality import GATES
 from demandyard.schemas import DIMENSIONS, STAGING_TABLES, STAR_TABLES, Dimension
-from demandyard.sources.feeds import STAR_FEEDS
 from demandyard.sources.warehouse import Warehouse
 from demandyard.status import OUTCOMES, SUCCESS
 
@@ -28,8 +28,8 @@ FACT_LOADS = {
 
 # For each table, the audit table with the lines or staged rows that were refused entry to it.
 _REJECTS = {
-    **{feed.table: ingest.rejects_table(feed) for feed in STAR_FEEDS},
-    **{dimension.table: dimensions.rejects_table(dimension) for dimension in DIMENSIONS},
+    **{feed.table: feed.rejects_table for feed in STAR_FEEDS},
+    **{dimension.table: dimension.rejects_table for dimension in DIMENSIONS},
     "fact_demand": facts.REJECTS_TABLE,
 }
 
@@ -47,7 +47,7 @@ class LoadResult:
         stored, refused = {}, {}
         for name in (*STAGING_TABLES, *STAR_TABLES):
             rows = self.warehouse.table(name).read()
-            stored[name] = rows.selectExpr("1 AS stored", *({"revenue"} & set(rows.columns)))
+            stored[name] = rows.selectExpr("1 AS stored", "revenue" if "revenue" in rows.columns else "NULL AS revenue")
             refused[name] = self.warehouse.recorded(_REJECTS[name], self.load.id).selectExpr("1 AS refused")
         counts = (
             union_all(labelled_union("table_name", tables) for tables in (stored, refused))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from demandyard.feeds import Feed
 from demandyard.functions.conversion import is_ordinary, is_valid, split_fields, typed
 from demandyard.operators.frames import labelled_union, literal_rows
-from demandyard.sources.feeds import Feed
 
 
 def typed_rows(lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandyard import feeds
 from demandyard.jobs.ingest import ingest_feeds, quarantine_bad_lines
 from demandyard.jobs.runs import Load
 from demandyard.operators.parsing import profile_columns, typed_rows
 from demandyard.plans.defaults import NEXT_LOAD, new_warehouse
-from demandyard.sources import feeds
 from demandyard.sources.landing import read_landing
 
 

@@ -1,6 +1,6 @@
 """The results of the ingestion queries in DuckDB's SQL."""
 
-from demandyard.sources import feeds
+from demandyard import feeds
 
 # The text that each type accepts.
 _FORMATS = {

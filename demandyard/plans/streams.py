@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandyard.analytics.monitoring import monitored_jobs
+from demandyard.feeds import DEMAND_FEED, RETAILER_FEED
 from demandyard.plans.defaults import copied_warehouse, new_warehouse
 from demandyard.sources.extract import read_table
-from demandyard.sources.feeds import DEMAND_FEED, RETAILER_FEED
 from demandyard.sources.landing import read_landing, watch_landing
 from demandyard.streaming.alerts import alerts_table, stream_failure_alerts
 from demandyard.streaming.batches import watch_table

@@ -1,12 +1,12 @@
 """What the streams leave in their tables, in DuckDB's SQL."""
 
+from demandyard.feeds import RETAILER_FEED
 from demandyard.plans.dimensions_sql import compared_key
 from demandyard.plans.facts_sql import loadable
 from demandyard.plans.ingestion_sql import INGEST_DEMAND, parsed_lines
 from demandyard.plans.measures_sql import STAR
 from demandyard.plans.monitoring_sql import MONITORED_HISTORY
 from demandyard.schemas import RETAILERS
-from demandyard.sources.feeds import RETAILER_FEED
 
 # Without fact keys and load times, which depend on the batches.
 STREAMED_FACTS = loadable(f"({INGEST_DEMAND})")

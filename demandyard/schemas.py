@@ -112,6 +112,11 @@ class Dimension:
         """The staged columns outside the natural key, in table order."""
         return [name for name in TABLES[self.staging] if name not in self.natural_key]
 
+    @property
+    def rejects_table(self) -> str:
+        """The audit table that keeps the staged rows that the dimension refused."""
+        return f"rejected_{self.staging}"
+
     @property
     def match_columns(self) -> list[str]:
         """Names of the working columns that hold the natural key in its compared form."""

@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from demandyard.sources.files import Folder
+from demandyard.files import Folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

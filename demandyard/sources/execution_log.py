@@ -11,8 +11,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandyard.files import Folder
 from demandyard.operators.frames import literal_rows
-from demandyard.sources.files import Folder
 
 _SCHEMA = """run_id string, job_name string, step_name string, attempt int, status string,
     execution_start_time timestamp_ntz, execution_end_time timestamp_ntz, duration_seconds double,

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from demandyard.feeds import Feed
+from demandyard.files import Folder
 from demandyard.operators.joins import look_up
 from demandyard.schemas import TABLES, ddl
 from demandyard.session import checkpoint, materialize
 from demandyard.sources.extract import read_table
-from demandyard.sources.feeds import Feed
-from demandyard.sources.files import Folder
 
 
 def read_landing(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:

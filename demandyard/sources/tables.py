@@ -4,7 +4,7 @@ Overwriting a Parquet folder in place destroys the old rows before the new ones
 overwritten while it is read. So Spark writes every change to a new folder, and one small version file then
 says which folders make up the table. A failed write changes nothing, and readers keep the version they opened.
 
-One writer per table is assumed. Superseded folders stay until the storage's retention rules remove them.
+Superseded folders stay until the storage's retention rules remove them.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from demandyard.files import Folder
 from demandyard.operators.frames import literal_rows
-from demandyard.sources.files import Folder
 
 MONTH = "month_start"
 
@@ -46,6 +46,9 @@ class Table:
 
     A change may carry a ``load_id``. The table takes each id once, so a step that is repeated after a crash
     adds nothing. Every change returns the number of rows that it wrote, or that the first one with its id wrote.
+
+    A ``Table`` object keeps the version that it first saw, plus its own changes. If another job publishes in the
+    meantime, its next change fails rather than undo that job's work or reuse its keys.
     """
 
     def __init__(
@@ -57,15 +60,18 @@ class Table:
         self._key = key
         self._monthly = monthly
         self._versions = Folder(spark, f"{path}/versions")
+        self._version: Version | None = None
 
     def version(self) -> Version:
-        """The newest published version; number 0 if the table was never written."""
-        newest = self._versions.last_name()
-        return Version(**json.loads(self._versions.read_text(newest))) if newest else Version()
+        """The version in hand; number 0 if the table was never written."""
+        if self._version is None:
+            newest = self._versions.last_name()
+            self._version = Version(**json.loads(self._versions.read_text(newest))) if newest else Version()
+        return self._version
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
-        return self._versions.last_name() is not None
+        return self.version().number > 0
 
     def create_if_missing(self) -> None:
         """Create the table with its declared schema, unless it exists."""
@@ -85,7 +91,7 @@ class Table:
         return sorted({_month_of(folder) for folder in self.version().folders})
 
     def read(self, months: Collection[date] | None = None, with_month: bool = False) -> DataFrame:
-        """The rows as they are now. A monthly table can be cut to ``months`` or show its partition column."""
+        """The table's rows. A monthly table can be cut to ``months`` or show its partition column."""
         version = self.version()
         if version.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
@@ -118,8 +124,8 @@ class Table:
         return self.append(self.read(scattered).hint("rebalance", "demand_date"), replacing=scattered)
 
     def superseded_folders(self) -> list[str]:
-        """The data folders outside the current version, which may be removed once no job reads or writes them."""
-        live = set(self.version().folders)
+        """The data folders outside the newest version, which may be removed once no job reads or writes them."""
+        live = set(Table(self.spark, self.path).version().folders)
         writes = Folder(self.spark, f"{self.path}/data").names()
         stored = [folder for write in writes for folder in self._folders_of(write)]
         return [f"{self.path}/data/{folder}" for folder in stored if folder not in live]
@@ -153,6 +159,7 @@ class Table:
 
     def _announce(self, version: Version) -> None:
         self._versions.add_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._version = version
 
     def _folders_of(self, write: str) -> list[str]:
         if not self._monthly:

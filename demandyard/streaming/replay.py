@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from demandyard.files import Folder
 from demandyard.session import new_folder
-from demandyard.sources.files import Folder
 
 DELIVERIES = 3
 

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from demandyard.feeds import RETAILER_FEED
 from demandyard.functions.keys import has_natural_key, match_key
-from demandyard.jobs.ingest import rejects_table
 from demandyard.jobs.runs import Load
 from demandyard.operators.dimensions import member_keys, merge_members
 from demandyard.operators.parsing import rejected_lines, typed_rows
 from demandyard.schemas import RETAILER_COLUMNS, RETAILERS
-from demandyard.sources.feeds import RETAILER_FEED
 from demandyard.sources.landing import number_lines
 from demandyard.sources.warehouse import Warehouse
 from demandyard.streaming.batches import start_stream
@@ -35,7 +34,7 @@ def merge_retailer_lines(warehouse: Warehouse, lines: DataFrame, load: Load) ->
     brought in follows its newest line in that too, so the result does not depend on the order of arrival.
     """
     lines = number_lines(lines)
-    warehouse.record(rejects_table(RETAILER_FEED), rejected_lines(lines, RETAILER_FEED), load.id)
+    warehouse.record(RETAILER_FEED.rejects_table, rejected_lines(lines, RETAILER_FEED), load.id)
 
     dimension = warehouse.table(RETAILERS.table)
     stored = dimension.read()

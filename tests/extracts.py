@@ -14,8 +14,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from demandyard import Star
+from demandyard.feeds import FEEDS, Feed
 from demandyard.schemas import MEASURE_COLUMNS, TABLES, ddl
-from demandyard.sources.feeds import FEEDS, Feed
 
 _ARROW_TYPES = {
     "string": pa.string(),

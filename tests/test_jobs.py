@@ -6,12 +6,12 @@ import pytest
 
 from demandyard import Load, run_nightly_load
 from demandyard.cli import main
+from demandyard.feeds import STAR_FEEDS
 from demandyard.jobs import facts
 from demandyard.jobs.dimensions import upsert_dimension
 from demandyard.jobs.ingest import ingest_feeds
 from demandyard.jobs.runs import Outcome, run_steps
 from demandyard.schemas import RETAILERS
-from demandyard.sources.feeds import STAR_FEEDS
 from tests.comparing import tuples
 from tests.crashing import Crash, crash_on
 from tests.extracts import frame, records

@@ -1,6 +1,6 @@
 """Reading real CSV files from a landing folder."""
 
-from demandyard.sources.feeds import DEMAND_FEED, SKU_FEED
+from demandyard.feeds import DEMAND_FEED, SKU_FEED
 from demandyard.sources.landing import read_landing
 from tests.comparing import tuples
 

@@ -11,8 +11,8 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pytest
 
+from demandyard.feeds import FEEDS, REGION_MAPPING_FEED, Feed
 from demandyard.operators.parsing import rejected_lines, typed_rows
-from demandyard.sources.feeds import FEEDS, REGION_MAPPING_FEED, Feed
 from tests.comparing import tuples
 from tests.extracts import awkward_lines, frame, landed
 

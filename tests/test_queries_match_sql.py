@@ -58,8 +58,9 @@ def without_new_keys(table: pa.Table, key: str, stored_in: str, data_dir: str) -
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(name, result, data_dir):
+def test_query_equals_its_statement(name, result, data_dir, sample_dir):
     assert_same_rows(result(name), run_sql(data_dir, STATEMENTS[name]))
+    assert result(name).num_rows or data_dir != sample_dir, "an empty result on the sample would prove nothing"
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from demandyard import Load
-from demandyard.sources.feeds import DEMAND_FEED, RETAILER_FEED
+from demandyard.feeds import DEMAND_FEED, RETAILER_FEED
 from demandyard.sources.landing import watch_landing
 from demandyard.streaming.alerts import alerts_table, stream_failure_alerts
 from demandyard.streaming.batches import watch_table

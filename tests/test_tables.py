@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from demandyard.files import Folder
 from demandyard.operators.frames import literal_rows
-from demandyard.sources.files import Folder
 from demandyard.sources.tables import Table
 from tests.comparing import tuples
 
@@ -62,8 +62,9 @@ def test_a_failed_write_changes_nothing(spark, table, change):
     )
     with pytest.raises(PySparkException):
         change(table, failing)
-    assert table.version() == before
-    assert table.read().count() == 2
+    reopened = Table(spark, table.path)
+    assert table.version() == reopened.version() == before
+    assert reopened.read().count() == 2
 
 
 def test_a_table_can_be_replaced_from_itself_while_a_reader_keeps_its_version(table):
@@ -73,6 +74,13 @@ def test_a_table_can_be_replaced_from_itself_while_a_reader_keeps_its_version(ta
     assert tuples(opened, "id") == [(1,), (5,)]
 
 
+def test_the_second_of_two_overlapping_writers_fails(spark, table, rows):
+    Table(spark, table.path, key="id", monthly=True).append(rows((6, MARCH)))
+    with pytest.raises(FileExistsError):
+        table.append(rows((6, JANUARY)))
+    assert tuples(Table(spark, table.path).read().where("id = 6")) == [(6, MARCH)]
+
+
 def test_superseded_folders_are_listed_but_kept(table, rows):
     table.append(rows((9, FEBRUARY)), replacing=[FEBRUARY])
     [folder] = table.superseded_folders()
