@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 from demandyard.functions.arithmetic import ratio
 from demandyard.operators.aggregates import Sum
 from demandyard.operators.star import Star
+from demandyard.schemas import REVENUE_UNITS
 
 # The median absolute deviation of a standard normal distribution, and the usual limit for the score.
 NORMAL_MAD = Decimal("0.6745")
 SCORE_CUTOFF = Decimal("3.5")
 
-# Revenue has four decimal places.
-_SMALLEST_UNITS = 10_000
-
 
 def daily_revenue(star: Star, by: Sequence[str] = ("retailer_key",)) -> DataFrame:
     """The revenue of each group and day that has any."""
@@ -34,7 +32,7 @@ def revenue_anomalies(star: Star, by: Sequence[str] = ("retailer_key",), cutoff:
     """
     group = Window.partitionBy(*by)
     # Counted in its smallest unit, revenue is a whole number, which a double holds and halves without error.
-    days = daily_revenue(star, by).withColumn("amount", (F.col("daily_revenue") * _SMALLEST_UNITS).cast("double"))
+    days = daily_revenue(star, by).withColumn("amount", (F.col("daily_revenue") * REVENUE_UNITS).cast("double"))
     deviation, spread = F.col("amount") - F.col("centre"), F.col("spread")
     centred = days.withColumn("centre", F.median("amount").over(group))
     scored = centred.withColumn("spread", F.median(F.abs(deviation)).over(group))
@@ -44,7 +42,7 @@ def revenue_anomalies(star: Star, by: Sequence[str] = ("retailer_key",), cutoff:
         *by,
         "demand_date",
         "daily_revenue",
-        (F.col("centre") / _SMALLEST_UNITS).alias("median_revenue"),
-        (spread / _SMALLEST_UNITS).alias("mad"),
+        (F.col("centre") / REVENUE_UNITS).alias("median_revenue"),
+        (spread / REVENUE_UNITS).alias("mad"),
         (float(NORMAL_MAD) * ratio(deviation, spread)).alias("score"),
     )

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from demandyard.functions.dates import enclosing_periods
 from demandyard.operators.star import Star
+from demandyard.schemas import MEASURE_COLUMNS, REVENUE_UNITS
 
 # 2^14 HyperLogLog registers take at most 16 KB and give a standard error of 0.8%.
 SKETCH_BITS = 14
 
-# A quantile summary of this accuracy is at most 0.05% of the rows off in rank.
-QUANTILE_ACCURACY = 2000
+# A KLL quantile sketch of this size is under 0.1% of the rows off in rank, with 99% confidence.
+QUANTILE_SKETCH_SIZE = 4096
 
 _SKETCHED_KEYS = {"retailers": "retailer_key", "skus": "sku_key"}
 
@@ -40,7 +41,12 @@ def roll_up_sketches(sketches: DataFrame, by: Sequence[str] = ("category",)) ->
 
 
 def approximate_revenue_threshold(star: Star, by: Sequence[str] = ("category",), fraction: float = 0.9) -> DataFrame:
-    """Per group, a fact's revenue that about ``fraction`` of the group's revenues do not exceed, in one pass."""
-    threshold = F.percentile_approx("revenue", fraction, QUANTILE_ACCURACY)
+    """Per group, a fact's revenue that about ``fraction`` of the group's revenues do not exceed, in one pass.
+
+    The sketch holds revenue as whole numbers of its smallest unit, so that it returns a stored value to the digit.
+    """
+    sketch = F.kll_sketch_agg_bigint((F.col("revenue") * REVENUE_UNITS).cast("bigint"), QUANTILE_SKETCH_SIZE)
+    units = F.kll_sketch_get_quantile_bigint(sketch, F.lit(float(fraction)))
+    threshold = (units.cast("decimal(18,0)") / REVENUE_UNITS).cast(MEASURE_COLUMNS["revenue"])
     valued = star.where("revenue IS NOT NULL").rows(*by, "revenue")
     return valued.groupBy(*by).agg(F.count("*").alias("valued_facts"), threshold.alias("approx_threshold"))

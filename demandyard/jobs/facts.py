@@ -6,12 +6,12 @@ Staged rows that cannot be loaded are kept in the audit table ``rejected_stg_dem
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandyard.functions.dates import add_months
+from demandyard.functions.dates import add_months, month_end
 from demandyard.jobs.runs import Load
 from demandyard.operators.cleansing import repair_demand_keys
 from demandyard.operators.facts import (
@@ -42,7 +42,7 @@ def append_newer_facts(warehouse: Warehouse, staged: DataFrame, load: Load) -> i
     """Append only the rows dated after the latest stored fact. Late rows are missed; ``merge_facts`` takes them."""
     table = warehouse.facts
     latest = table.read(table.months()[-1:]).agg(F.max("demand_date")).first()[0]
-    newer = staged if latest is None else _not_before(staged, latest + timedelta(days=1))
+    newer = staged if latest is None else _dated_after(staged, latest)
     return _append(warehouse, table, newer, load)
 
 
@@ -57,7 +57,7 @@ def refresh_months(warehouse: Warehouse, staged: DataFrame, load: Load, since: d
     The delivery must hold these months whole. Older staged rows change nothing.
     """
     table = warehouse.facts
-    batch = _admit(warehouse, _not_before(staged, since.replace(day=1)), load)
+    batch = _admit(warehouse, _dated_after(staged, month_end(add_months(since, -1))), load)
     months = months_of(batch)
     table.append(new_facts(batch, load.time, table.version().last_key), replacing=months)
     return months
@@ -112,9 +112,9 @@ def _append(warehouse: Warehouse, table: Table, staged: DataFrame, load: Load) -
     return table.append(new_facts(_admit(warehouse, staged, load), load.time, table.version().last_key), load.id)
 
 
-def _not_before(staged: DataFrame, first: date) -> DataFrame:
-    """The staged rows from a day on. Undated rows stay, so that they are recorded as rejected."""
-    return staged.where(F.isnull("demand_date") | (F.col("demand_date") >= first))
+def _dated_after(staged: DataFrame, day: date) -> DataFrame:
+    """The staged rows after a day. Undated rows stay, so that they are recorded as rejected."""
+    return staged.where(F.isnull("demand_date") | (F.col("demand_date") > day))
 
 
 def _admit(warehouse: Warehouse, staged: DataFrame, load: Load) -> DataFrame:

@@ -13,9 +13,9 @@ from demandyard.functions.dates import timestamp
 from demandyard.functions.keys import match_key
 from demandyard.operators.dimensions import member_keys
 from demandyard.operators.joins import look_up
-from demandyard.operators.numbering import assign_surrogate_keys
+from demandyard.operators.numbering import assign_surrogate_keys, in_ranges
 from demandyard.schemas import FACT_GRAIN, MEASURE_COLUMNS, PRODUCTS, RETAILERS, TABLES
-from demandyard.session import materialize, shuffle_partitions
+from demandyard.session import checkpoint, materialize, shuffle_partitions
 
 # What a fact says, apart from its key and load time.
 FACT_CONTENT = (*FACT_GRAIN, *MEASURE_COLUMNS)
@@ -64,11 +64,13 @@ def reconcile(resolved: DataFrame) -> DataFrame:
 def new_facts(content: DataFrame, load_time: datetime, last_key: int) -> DataFrame:
     """Whole facts with unique keys above ``last_key``, to be written once.
 
-    Their one shuffle gathers each day's rows into well-sized files. Every task then numbers its rows in a range of
-    its own, which leaves gaps but needs no second pass.
+    One shuffle gathers neighbouring days, so that each task writes few and large files. Every task then numbers
+    its rows in a span of its own, which leaves gaps but needs no second pass.
     """
+    if (tasks := content.rdd.getNumPartitions()) > 1:
+        content = in_ranges(content, FACT_GRAIN, tasks)
     key = (F.monotonically_increasing_id() + (last_key + 1)).alias("fact_key")
-    return content.hint("rebalance", "demand_date").select(key, *FACT_CONTENT, timestamp(load_time).alias("load_date"))
+    return content.select(key, *FACT_CONTENT, timestamp(load_time).alias("load_date"))
 
 
 def number_in_order(content: DataFrame, last_key: int) -> DataFrame:
@@ -88,7 +90,7 @@ def find_changes(stored: DataFrame, delivered: DataFrame) -> FactChanges:
     Content that is on both sides was only resent and is in neither result. Null equals null.
     """
     restated = look_up(stored, delivered.select(*FACT_GRAIN).distinct(), FACT_GRAIN, "left_semi")
-    one_sided = materialize(
+    one_sided = checkpoint(
         restated.select(*FACT_CONTENT, F.lit(True).alias("is_stored"))
         .unionByName(delivered.select(*FACT_CONTENT, F.lit(False).alias("is_stored")))
         .groupBy(*FACT_CONTENT)
@@ -97,7 +99,7 @@ def find_changes(stored: DataFrame, delivered: DataFrame) -> FactChanges:
     )
     return FactChanges(
         added=one_sided.where("only_delivered").select(*FACT_CONTENT),
-        outdated=one_sided.where("only_stored").select(*FACT_CONTENT),
+        outdated=materialize(one_sided.where("only_stored").select(*FACT_CONTENT)),
     )
 
 

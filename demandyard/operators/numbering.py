@@ -19,29 +19,29 @@ def highest_key(rows: DataFrame, key: str) -> int:
     return rows.agg(F.max(key)).first()[0] or 0
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """The rows in partitions of about equal size that follow each other in ``order``.
+
+    Equal rows are told apart by their input partition, so a long run of copies spans several ranges, and a retried
+    task sends each row the same way. Unless the number of ``ranges`` is fixed, Spark then merges ranges by their
+    compressed size, in which copies weigh next to nothing.
+    """
+    marked = rows.withColumn("origin", F.spark_partition_id())
+    division = [*order, "origin"]
+    return marked.repartitionByRange(*([ranges, *division] if ranges else division)).drop("origin")
+
+
 def assign_surrogate_keys(
     rows: DataFrame, key: str, order: Sequence[str], after: int = 0, ranges: int | None = None
 ) -> DataFrame:
     """Put a column ``key`` in front that counts up from ``after + 1`` in ascending ``order``, nulls first.
 
-    The rows are sorted into ranges and numbered within each; only the size of each range is collected. The
+    The rows are sorted ``in_ranges`` and numbered within each; only the size of each range is collected. The
     numbered ranges are checkpointed, so a lost executor cannot change a key.
-
-    Spark sizes the ranges by their compressed bytes, in which copies of one row weigh next to nothing. Where there
-    may be many, fix the number of ``ranges`` instead.
     """
-    # Ordering by input partition last lets a long run of equal rows span several ranges.
-    division = [*([ranges] if ranges else []), *order, "origin"]
-    numbered = checkpoint(
-        rows.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(*division)
-        .sortWithinPartitions(*order)
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias("range_id"),
-            F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK).alias("position"),
-        )
-    )
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    ordered = in_ranges(rows, order, ranges).sortWithinPartitions(*order)
+    numbered = checkpoint(ordered.withColumns({"range_id": F.spark_partition_id(), "position": position}))
     sizes = dict(numbered.groupBy("range_id").count().collect())
     first_keys = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
     first_key = F.from_json(F.lit(str(list(first_keys))), "array<bigint>")[F.col("range_id")]

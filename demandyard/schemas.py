@@ -47,6 +47,9 @@ MEASURE_COLUMNS: Columns = {
     "avg_delivery_days": "decimal(8,3)",
 }
 
+# Revenue has four decimal places, so this many times a revenue is a whole number.
+REVENUE_UNITS = 10_000
+
 # A fact is meant to be the only one of its day, product and retailer. Nothing enforces that.
 FACT_GRAIN = ("demand_date", "sku_key", "retailer_key")
 

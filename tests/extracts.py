@@ -33,7 +33,9 @@ _DAYS = [
     *(date(2025, 6, 18) - timedelta(days=back) for back in (0, 2, 3, 9, 10, 17, 18, 32, 33, 48, 49, 62, 63, 78, 79)),
     *(date(2025, 1, 1), date(2025, 2, 28), date(2024, 12, 31), date(2024, 6, 30), date(2024, 5, 2)),
     *(date(2024, 2, 29), date(2024, 1, 1), date(2023, 6, 15), date(2023, 6, 16), date(1969, 12, 31)),
+    *(date.min, date.max),
 ]
+_EXTREMES = ["99999999999999.9999", "-99999999999999.9999", "12345678901234.5677"]
 _TIMES = [datetime(2025, 6, 15), datetime(2025, 6, 14, 23, 59, 59, 999999), datetime(2025, 6, 16, 3, 0, 1, 500000)]
 
 # The values that each column is drawn from. Few values make for many ties and repeats.
@@ -54,8 +56,8 @@ _VALUES = {
     "units_sold": [-5, 0, 1, 1, 5, 19, 20, 100, 2147483647],
     "delivered_qty": [0, 5, 19, 95, 380, -5, 2147483647],
     "stock_available": [0, -7, 3, 4, 50, 80, 200],
-    "avg_price": ["0", "-1", "1", "2", "3", "3.000001", "10", "999999.999999"],
-    "revenue": ["0", "-100", "100", "100", "90", "95", "105", "0.0001", "20", "400", "9999999999.9999"],
+    "avg_price": ["0", "-1", "1", "2", "3", "3.000001", "10", "999999.999999", "999999999999.999999"],
+    "revenue": ["0", "-100", "100", "100", "90", "95", "105", "0.0001", "20", "400", "9999999999.9999", *_EXTREMES],
     "avg_delivery_days": ["-0.5", "2.999", "3", "3.999", "4", "5", "5.001"],
     "description": ["Loads a table", ""],
     "step_id": [-1, 0, 0, 1, 2],

@@ -89,6 +89,10 @@ def test_incremental_load_skips_late_rows_and_appends_nothing_the_second_time(st
     assert [facts.append_newer_facts(stocked, staged, load) for load in (FIRST, SECOND)] == [2, 0]
 
 
+def test_nothing_is_newer_than_the_last_day_of_the_calendar(stocked, demand):
+    assert [facts.append_newer_facts(stocked, demand((date.max, 1)), load) for load in (FIRST, SECOND)] == [1, 0]
+
+
 def test_reloading_twice_gives_the_same_rows(stocked, demand):
     for _ in range(2):
         facts.reload_facts(stocked, demand((JULY, 9), (JULY, 8)), FIRST)
