@@ -9,9 +9,10 @@ from datetime import datetime
 from demandyard.functions.dates import utc_now
 from demandyard.jobs.facts import ARCHIVE_AFTER_MONTHS, archive_facts
 from demandyard.jobs.nightly import FACT_LOADS, run_nightly_load
-from demandyard.jobs.publishing import refresh_dashboards
+from demandyard.jobs.publishing import publish_reports, refresh_dashboards
 from demandyard.jobs.quality import GATES_TABLE, check_warehouse
 from demandyard.jobs.runs import Load
+from demandyard.plans.listing import ready_made_queries
 from demandyard.schemas import STAR_TABLES
 from demandyard.session import build_session
 from demandyard.sources.warehouse import Warehouse
@@ -21,11 +22,12 @@ from demandyard.status import FAILED
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
-    return options.command(Warehouse(build_session(), options.warehouse), options)
+    return options.command(options)
 
 
-def _init(warehouse: Warehouse, options: Namespace) -> int:
+def _init(options: Namespace) -> int:
     """Create the star tables that do not exist yet, empty or from an extract."""
+    warehouse = _warehouse(options)
     missing = [name for name in STAR_TABLES if not warehouse.table(name).exists()]
     if options.extract:
         warehouse.import_tables(options.extract, *missing)
@@ -35,53 +37,77 @@ def _init(warehouse: Warehouse, options: Namespace) -> int:
     return 0
 
 
-def _load(warehouse: Warehouse, options: Namespace) -> int:
+def _load(options: Namespace) -> int:
     """Load the landed files. Give the same time again to resume a load that stopped."""
     print(f"Load time: {options.time.isoformat()}", flush=True)
-    result = run_nightly_load(warehouse.spark, options.landing, warehouse.root, options.time, options.facts)
+    result = run_nightly_load(build_session(), options.landing, options.warehouse, options.time, options.facts)
     result.summary().orderBy("table_name").show()
     return 0 if result.succeeded else 1
 
 
-def _check(warehouse: Warehouse, options: Namespace) -> int:
+def _check(options: Namespace) -> int:
     """Run the quality gates and record alerts."""
+    warehouse = _warehouse(options)
     run = Load(f"check-{options.time.isoformat()}", options.time)
     outcome = check_warehouse(warehouse, run)
     warehouse.recorded(GATES_TABLE, run.id).show()
     return 1 if outcome.status == FAILED else 0
 
 
-def _refresh(warehouse: Warehouse, options: Namespace) -> int:
-    """Publish the dashboard datasets."""
-    counts = refresh_dashboards(warehouse, warehouse.star(), options.time)
-    counts.show(counts.count(), truncate=False)
+def _refresh(options: Namespace) -> int:
+    """Publish the dashboard datasets, the standing reports and the daily aggregate."""
+    warehouse = _warehouse(options)
+    star = warehouse.star()
+    datasets = {name: rows for name, _, rows in refresh_dashboards(warehouse, star, options.time).collect()}
+    for name, rows in (datasets | publish_reports(warehouse, star, options.time.date())).items():
+        print(f"{name}: {rows} rows")
     return 0
 
 
-def _archive(warehouse: Warehouse, options: Namespace) -> int:
+def _archive(options: Namespace) -> int:
     """Move old facts to the archive table."""
-    print(f"Archived facts: {archive_facts(warehouse, options.time.date(), options.months)}")
+    print(f"Archived facts: {archive_facts(_warehouse(options), options.time.date(), options.months)}")
     return 0
 
 
+def _query(options: Namespace) -> int:
+    """Run a ready-made query on an extract, and show or store its result."""
+    result = ready_made_queries()[options.name](build_session(), options.extract)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+    return 0
+
+
+def _warehouse(options: Namespace) -> Warehouse:
+    return Warehouse(build_session(), options.warehouse)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="demandyard", description=__doc__)
     commands = parser.add_subparsers(required=True)
+    stored, timed = ArgumentParser(add_help=False), ArgumentParser(add_help=False)
+    stored.add_argument("--warehouse", required=True, help="the warehouse folder")
+    now = utc_now().replace(microsecond=0)
+    timed.add_argument("--time", type=datetime.fromisoformat, default=now, help="default: now, in UTC")
 
-    def add(name: str, command: Callable[[Warehouse, Namespace], int], timed: bool = True) -> ArgumentParser:
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    def add(name: str, command: Callable[[Namespace], int], *shared_options: ArgumentParser) -> ArgumentParser:
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=shared_options)
         subparser.set_defaults(command=command)
-        subparser.add_argument("--warehouse", required=True, help="the warehouse folder")
-        if timed:
-            now = utc_now().replace(microsecond=0)
-            subparser.add_argument("--time", type=datetime.fromisoformat, default=now, help="default: now, in UTC")
         return subparser
 
-    add("init", _init, timed=False).add_argument("--extract", help="a folder with one <table>.parquet per table")
-    load = add("load", _load)
+    extract_help = "a folder with one <table>.parquet per table"
+    add("init", _init, stored).add_argument("--extract", help=extract_help)
+    load = add("load", _load, stored, timed)
     load.add_argument("--landing", required=True, help="the folder with this delivery's files")
     load.add_argument("--facts", choices=FACT_LOADS, default="append", help="how demand enters the fact table")
-    add("check", _check)
-    add("refresh", _refresh)
-    add("archive", _archive).add_argument("--months", type=int, default=ARCHIVE_AFTER_MONTHS, help="the age to keep")
+    add("check", _check, stored, timed)
+    add("refresh", _refresh, stored, timed)
+    archive = add("archive", _archive, stored, timed)
+    archive.add_argument("--months", type=int, default=ARCHIVE_AFTER_MONTHS, help="the age up to which facts stay")
+    query = add("query", _query)
+    query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of %(choices)s")
+    query.add_argument("--extract", required=True, help=extract_help)
+    query.add_argument("--output", help="a new folder to store the whole result in, as Parquet")
     return parser

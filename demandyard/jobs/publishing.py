@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from demandyard.analytics import reports, summaries
 from demandyard.analytics.dashboard import PAGES, Dashboard
 from demandyard.operators.frames import literal_rows
 from demandyard.operators.star import Star
@@ -20,6 +21,18 @@ def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
+def publish_reports(warehouse: Warehouse, star: Star, today: date) -> dict[str, int]:
+    """Publish the three standing reports and the daily aggregate, and return the rows that each holds."""
+    tables = {
+        "sales_summary_by_sku": reports.sales_summary_by_sku(star),
+        "regional_performance": reports.regional_performance(star),
+        "category_trends": reports.category_trends(star, today),
+        "daily_aggregate": summaries.daily_aggregate(star),
+    }
+    counts = side_by_side(warehouse.spark, lambda name: warehouse.gold(name).replace(tables[name]), tables)
+    return dict(zip(tables, counts))
+
+
 def refresh_dashboards(warehouse: Warehouse, star: Star, now: datetime) -> DataFrame:
     """Publish every dataset of every page as its own table, and return the number of rows that each holds."""
     dashboard = Dashboard(star, now)

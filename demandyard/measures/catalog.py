@@ -24,6 +24,8 @@ from demandyard.operators.slicers import Period
 from demandyard.operators.star import DATE_COLUMNS, Star, columns_of
 from demandyard.schemas import PRODUCTS, RETAILERS, TABLES, Dimension
 
+Dataflows = dict[str, Dataflow]
+
 # A delivery is slow when it takes more than this many days.
 SLOW_DELIVERY_DAYS = 5
 
@@ -36,25 +38,29 @@ def _revenue_during(period: Callable[[date], Period]) -> Total:
     return Total(Sum("revenue"), DATE_COLUMNS, lambda today: period(today).condition())
 
 
-def _per_group(totals: Callable[[Star, Sequence[str]], DataFrame], *names: str) -> Callable:
-    """Add the columns ``names`` of a table that has at most one row per group."""
-    return lambda groups, star, by: attach_totals(groups, totals(star, by).select(*by, *names), by)
+def _per_group(totals: Callable[[Star, Sequence[str]], DataFrame], *names: str, zero: bool = False) -> Dataflows:
+    """Columns of a table with at most one row per group. A group without a row gets null, or else ``zero``."""
+
+    def add(groups: DataFrame, star: Star, by: Sequence[str]) -> DataFrame:
+        return attach_totals(groups, totals(star, by).select(*by, *names), by).fillna(0, list(names) if zero else [])
+
+    return dict.fromkeys(names, Dataflow(add))
 
 
-def _months_earlier(name: str, months: int) -> dict[str, Dataflow]:
-    return {name: Dataflow(_per_group(partial(earlier_revenue, months=months, name=name), name))}
+def _months_earlier(name: str, months: int) -> Dataflows:
+    return _per_group(partial(earlier_revenue, months=months, name=name), name)
 
 
-def _top_member(column: str, label: str) -> dict[str, Dataflow]:
-    names = (f"top_{label}_name", f"top_{label}_revenue")
-    return dict.fromkeys(names, Dataflow(_per_group(partial(members.top_member, column=column, label=label), *names)))
+def _top_member(column: str, label: str) -> Dataflows:
+    leaders = partial(members.top_member, column=column, label=label)
+    return _per_group(leaders, f"top_{label}_name", f"top_{label}_revenue")
 
 
-def _last_member(column: str) -> dict[str, Dataflow]:
+def _last_member(column: str) -> Dataflows:
     return dict.fromkeys(members.LAST_MEMBERS[column], Dataflow(partial(members.with_last_member, column=column)))
 
 
-def _of_members(dimension: Dimension, **aggregates: str) -> dict[str, Dataflow]:
+def _of_members(dimension: Dimension, **aggregates: str) -> Dataflows:
     """SQL aggregates of a dimension alone, under its own slicers and grouping columns. Empty counts are 0."""
 
     def add(groups: DataFrame, star: Star, by: Sequence[str]) -> DataFrame:
@@ -66,10 +72,6 @@ def _of_members(dimension: Dimension, **aggregates: str) -> dict[str, Dataflow]:
     return dict.fromkeys(aggregates, Dataflow(add, dimension))
 
 
-def _add_active_retailers(groups: DataFrame, star: Star, by: Sequence[str]) -> DataFrame:
-    return attach_totals(groups, members.active_retailers(star, by), by).fillna(0, ["active_retailers"])
-
-
 def _add_product_ranks(groups: DataFrame, star: Star, by: Sequence[str]) -> DataFrame:
     if "sku_key" not in by:
         raise ValueError("product ranks need sku_key among the grouping columns")
@@ -175,9 +177,9 @@ _RETAILER_BASE = {
         channel_diversity="count(DISTINCT struct(channel))",
         regional_diversity="count(DISTINCT struct(us_region))",
     ),
-    "active_retailers": Dataflow(_add_active_retailers),
+    **_per_group(members.revenue_concentration, "revenue_concentration", zero=True),
+    **_per_group(members.active_retailers, "active_retailers", zero=True),
     "inactive_retailers": Formula(lambda known, active: known - active, ("retailer_count", "active_retailers")),
-    "revenue_concentration": Dataflow(_per_group(members.revenue_concentration, "revenue_concentration"), RETAILERS),
 }
 
 _STANDINGS = {

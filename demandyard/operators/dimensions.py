@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandyard.functions.dates import timestamp
 from demandyard.functions.keys import has_natural_key, match_key
 from demandyard.operators.joins import look_up
-from demandyard.operators.numbering import assign_surrogate_keys, highest_key
+from demandyard.operators.numbering import assign_surrogate_keys
 from demandyard.schemas import TABLES, Dimension
 from demandyard.session import checkpoint
 
@@ -59,14 +59,14 @@ def merge_members(
     members: DataFrame,
     dimension: Dimension,
     load_time: datetime,
-    last_key: int | None = None,
+    last_key: int,
     respell: str = "false",
 ) -> DataFrame:
     """The whole dimension after merging ``members``, which hold each natural key once.
 
     A matched row keeps its surrogate key and takes all attributes, nulls included. It keeps the spelling of
     its natural key too, unless its member passes the SQL condition ``respell``. An unmatched member gets a
-    key above ``last_key``, by default the highest stored one. Both are stamped with ``load_time``.
+    key above ``last_key``. Both are stamped with ``load_time``.
 
     The extra column ``action`` is ``inserted``, ``updated`` or ``untouched``.
     """
@@ -85,8 +85,7 @@ def merge_members(
     kept = look_up(stored.withColumns(match_key(dimension)), updates, match).withColumns(changes)
 
     unknown = incoming.join(member_keys(stored, dimension), match, "left_anti")
-    after = highest_key(stored, dimension.key) if last_key is None else last_key
-    inserted = assign_surrogate_keys(unknown.select(*match, *staged_columns), dimension.key, match, after)
+    inserted = assign_surrogate_keys(unknown.select(*match, *staged_columns), dimension.key, match, last_key)
     inserted = inserted.withColumns({"load_date": timestamp(load_time), "action": F.lit("inserted")})
 
     columns = [*TABLES[dimension.table], "action"]
@@ -124,5 +123,5 @@ def _keyed(rows: DataFrame, dimension: Dimension) -> DataFrame:
     return rows.where(has_natural_key(dimension)).withColumns(match_key(dimension))
 
 
-def _overwritten(columns: Sequence[str], condition: str) -> dict:
+def _overwritten(columns: Sequence[str], condition: str) -> dict[str, Column]:
     return {name: F.expr(f"if({condition}, update.{name}, {name})") for name in columns}

@@ -192,4 +192,10 @@ def test_command_line_from_an_empty_folder_to_published_datasets(tmp_path, landi
     assert main(["refresh", *location, "--time", "2025-07-01T03:00"]) == 0
     assert main(["archive", *location, "--time", "2025-08-31", "--months", "1"]) == 0
     printed = capsys.readouterr().out
-    assert "Created: nothing" in printed and "data_completeness" in printed and "Archived facts: 2" in printed
+    for line in ("Created: nothing", "data_completeness: 3 rows", "daily_aggregate: 1 rows", "Archived facts: 2"):
+        assert line in printed
+
+
+def test_command_line_stores_the_result_of_a_ready_made_query(spark, tmp_path, landing):
+    assert main(["query", "conversion_errors", "--extract", landing, "--output", str(tmp_path / "errors")]) == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "errors")), "line_no reason") == [(3, "field_count")]

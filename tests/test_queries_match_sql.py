@@ -7,25 +7,17 @@ side by side, since each leaves most cores idle.
 from __future__ import annotations
 
 import importlib
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from demandyard import plans
 from demandyard.plans import analysis_sql, facts_sql, loads_sql, reports_sql, streams_sql
+from demandyard.plans.listing import ready_made_queries
 from tests.comparing import assert_same_rows, run_sql
 
-AREAS = [module.name.removesuffix("_sql") for module in pkgutil.iter_modules(plans.__path__) if "_sql" in module.name]
-QUERIES = {
-    name: function
-    for area in AREAS
-    for name, function in inspect.getmembers(importlib.import_module(f"demandyard.plans.{area}"), inspect.isfunction)
-    if function.__module__ == f"demandyard.plans.{area}" and not name.startswith("_")
-}
+QUERIES = ready_made_queries()
 STATEMENTS = {
     name: statement
     for name, function in QUERIES.items()
