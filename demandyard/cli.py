@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from demandyard.functions.dates import utc_now
 from demandyard.jobs.facts import ARCHIVE_AFTER_MONTHS, archive_facts
@@ -80,6 +80,11 @@ def _query(options: Namespace) -> int:
     return 0
 
 
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
@@ -90,7 +95,7 @@ def _parser() -> ArgumentParser:
     stored, timed = ArgumentParser(add_help=False), ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="the warehouse folder")
     now = utc_now().replace(microsecond=0)
-    timed.add_argument("--time", type=datetime.fromisoformat, default=now, help="default: now, in UTC")
+    timed.add_argument("--time", type=_utc_time, default=now, help="in UTC unless it has an offset; default: now")
 
     def add(name: str, command: Callable[[Namespace], int], *shared_options: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=shared_options)
@@ -99,7 +104,9 @@ def _parser() -> ArgumentParser:
 
     extract_help = "a folder with one <table>.parquet per table"
     add("init", _init, stored).add_argument("--extract", help=extract_help)
-    load = add("load", _load, stored, timed)
+    load = add("load", _load, stored)
+    # There is no default, because a retry under a new time would load the same files again.
+    load.add_argument("--time", type=_utc_time, required=True, help="names the load; in UTC unless it has an offset")
     load.add_argument("--landing", required=True, help="the folder with this delivery's files")
     load.add_argument("--facts", choices=FACT_LOADS, default="append", help="how demand enters the fact table")
     add("check", _check, stored, timed)

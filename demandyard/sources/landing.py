@@ -75,8 +75,9 @@ def _file_pattern(feed: Feed) -> str:
 
 
 def _located(text: DataFrame, feed: Feed) -> DataFrame:
+    # Spark reports the name as part of a URI, in which a plus sign stands for itself.
     return text.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.lit(feed.name).alias("feed"),
         F.col("value").alias("line_text"),

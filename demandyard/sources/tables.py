@@ -18,7 +18,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from demandyard.files import Folder
 from demandyard.operators.frames import literal_rows
@@ -96,12 +96,13 @@ class Table:
         if version.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         schema = StructType.fromJson(version.schema)
+        if with_month:
+            schema.add(MONTH, DateType())
         folders = [folder for folder in version.folders if months is None or _month_of(folder) in months]
         if not folders:
             return literal_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
-        return rows.drop("write") if with_month else rows.select(*schema.names)
+        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).select(*schema.names)
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Make ``rows`` the table's whole content."""

@@ -187,11 +187,12 @@ def test_command_line_from_an_empty_folder_to_published_datasets(tmp_path, landi
     location = ["--warehouse", str(tmp_path / "new")]
     assert main(["init", *location]) == 0
     assert main(["check", *location]) == 1
-    assert main(["load", *location, "--landing", landing, "--facts", "merge", "--time", "2025-07-01T02:00"]) == 0
+    assert main(["load", *location, "--landing", landing, "--facts", "merge", "--time", "2025-07-01T04:00+02"]) == 0
     assert main(["init", *location]) == 0
     assert main(["refresh", *location, "--time", "2025-07-01T03:00"]) == 0
     assert main(["archive", *location, "--time", "2025-08-31", "--months", "1"]) == 0
     printed = capsys.readouterr().out
+    assert "Load time: 2025-07-01T02:00:00\n" in printed
     for line in ("Created: nothing", "data_completeness: 3 rows", "daily_aggregate: 1 rows", "Archived facts: 2"):
         assert line in printed
 

@@ -22,11 +22,12 @@ def test_lines_keep_their_numbers_when_files_are_split_into_blocks(spark, tmp_pa
 
 
 def test_only_the_files_of_the_feed_are_read(spark, tmp_path):
-    (tmp_path / "skus_20250101_a.csv").write_bytes(b"\xef\xbb\xbfheader\r\nfirst\r\nlast")
+    (tmp_path / "skus_20250101_south + 5%.csv").write_bytes(b"\xef\xbb\xbfheader\r\nfirst\r\nlast")
     for other in ("demand_20250101_a.csv", "skus_notes.csv", "skus_20250101_a.csv.part"):
         (tmp_path / other).write_text("other\n")
     lines = read_landing(spark, str(tmp_path), SKU_FEED)
     assert tuples(lines, "line_no line_text") == [(1, "header"), (2, "first"), (3, "last")]
+    assert lines.first().file_name == "skus_20250101_south + 5%.csv"
 
 
 def test_a_feed_without_files_has_no_lines(spark, tmp_path):
