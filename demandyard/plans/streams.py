@@ -9,9 +9,8 @@ from demandyard.analytics.monitoring import monitored_jobs
 from demandyard.feeds import DEMAND_FEED, RETAILER_FEED
 from demandyard.plans.defaults import copied_warehouse, new_warehouse
 from demandyard.sources.extract import read_table
-from demandyard.sources.landing import read_landing, watch_landing
+from demandyard.sources.landing import read_landing, watch_landing, watch_table
 from demandyard.streaming.alerts import alerts_table, stream_failure_alerts
-from demandyard.streaming.batches import watch_table
 from demandyard.streaming.facts import stream_facts
 from demandyard.streaming.replay import replay
 from demandyard.streaming.retailers import stream_retailers

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from demandyard.feeds import Feed
 from demandyard.files import Folder
@@ -32,15 +33,16 @@ def watch_landing(
 ) -> DataFrame:
     """A stream of one feed's lines from newly landed CSV files, or from Parquet files if they are ``captured``.
 
-    Pass each batch through ``number_lines``.
+    A file is read once, so it must be whole when it gets its name. Pass each batch through ``number_lines``.
     """
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if captured:
-        lines = reader.schema(ddl(TABLES["landing_lines"])).parquet(folder, recursiveFileLookup=True)
-        return lines.where(F.col("feed") == feed.name)
-    return _located(reader.text(folder, pathGlobFilter=_file_pattern(feed)), feed)
+        return watch_table(spark, folder, "landing_lines", files_per_batch).where(F.col("feed") == feed.name)
+    return _located(_new_files(spark, files_per_batch).text(folder, pathGlobFilter=_file_pattern(feed)), feed)
+
+
+def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the rows in newly landed Parquet files, which have the columns of ``table``."""
+    return _new_files(spark, files_per_batch).schema(ddl(TABLES[table])).parquet(folder, recursiveFileLookup=True)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -70,6 +72,12 @@ def _as_landed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return _located(spark.read.text(folder, pathGlobFilter=_file_pattern(feed)), feed)
 
 
+def _new_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark silently skips a file that was last modified a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def _file_pattern(feed: Feed) -> str:
     return f"{feed.name}_[0-9]*.csv"
 

@@ -60,7 +60,10 @@ class Warehouse:
         return Star(self.facts.read(with_month=True), self.table("dim_sku").read(), self.table("dim_retailer").read())
 
     def create_tables(self) -> None:
-        """Create the three staging and three star tables, empty and typed, in place of any that exist."""
+        """Create the three staging and three star tables, empty and typed, in place of any that exist.
+
+        The execution log stays, so a load that it shows as finished needs a new id to run again.
+        """
         for name in (*STAGING_TABLES, *STAR_TABLES):
             self.table(name).clear()
 

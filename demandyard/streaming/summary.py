@@ -44,5 +44,6 @@ def add_to_summary(warehouse: Warehouse, facts: DataFrame, load: Load) -> None:
     additions = checkpoint(star.totals(DAILY_GRAIN, _TOTALS))
     months = months_of(additions)
     table = summary_table(warehouse)
-    merged = merge_parts(table.read(months).unionByName(additions), DAILY_GRAIN, _TOTALS)
-    table.append(merged.repartitionByRange(*DAILY_GRAIN), load.id, replacing=months)
+    # One shuffle serves both the merge and the layout of the files.
+    parts = table.read(months).unionByName(additions).repartitionByRange(*DAILY_GRAIN)
+    table.append(merge_parts(parts, DAILY_GRAIN, _TOTALS), load.id, replacing=months)

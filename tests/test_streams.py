@@ -1,5 +1,6 @@
 """Streams over real files: restarts, replayed batches and files that arrive out of order. All lines are made up."""
 
+import os
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -8,9 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from demandyard import Load
 from demandyard.feeds import DEMAND_FEED, RETAILER_FEED
-from demandyard.sources.landing import watch_landing
+from demandyard.sources.landing import watch_landing, watch_table
 from demandyard.streaming.alerts import alerts_table, stream_failure_alerts
-from demandyard.streaming.batches import watch_table
 from demandyard.streaming.facts import stream_facts
 from demandyard.streaming.retailers import merge_retailer_lines, stream_retailers
 from demandyard.streaming.summary import stream_daily_summary, summary_table
@@ -59,6 +59,27 @@ def test_demand_files_load_once_across_a_crash(spark, warehouse, inbox, monkeypa
     assert tuples(rejected, "file_name line_no column_name") == [("demand_20250708_a.csv", 4, "demand_date")]
 
 
+def test_a_file_that_lands_with_an_old_modification_time_is_loaded(spark, warehouse, inbox):
+    for units, modified in ((1, datetime(2025, 7, 1)), (2, datetime(2020, 1, 1))):
+        file = inbox / f"demand_2025070{units}_a.csv"
+        file.write_text(f"header\n2025-06-30,A,Each,R1,,,{units},,,,,,,,")
+        os.utime(file, (modified.timestamp(), modified.timestamp()))
+        stream_facts(warehouse, watch_landing(spark, str(inbox), DEMAND_FEED)).awaitTermination()
+    assert tuples(warehouse.facts.read(), "units_sold") == [(1,), (2,)]
+
+
+def test_a_running_stream_takes_a_backlog_in_batches_of_the_given_size(spark, warehouse, inbox):
+    for units in (1, 2):
+        (inbox / f"demand_2025070{units}_a.csv").write_text(f"header\n2025-06-30,A,Each,R1,,,{units},,,,,,,,")
+    lines = watch_landing(spark, str(inbox), DEMAND_FEED, files_per_batch=1)
+    stream = stream_facts(warehouse, lines, interval="1 second")
+    try:
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert warehouse.facts.version().loads == {"fact_load-0": 1, "fact_load-1": 1}
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)], ids=["in order", "older file last"])
 def test_the_newest_retailer_line_stands_in_any_order_of_arrival(spark, warehouse, order):
     files = [
