@@ -95,6 +95,7 @@ class Dashboard:
     def top_skus(self, places: int = 5) -> DataFrame:
         """The known product codes with the most revenue, over all their pack types."""
         known = self._summary("sku_key").where("in_dim_sku")
+        # One sortable value per entry: falling revenue, then category and code, with nulls last.
         order = F.expr("struct(total_revenue IS NULL, -total_revenue, category IS NULL, category, sku, total_revenue)")
         best = roll_up(known, ["total_revenue"], ["category", "sku"], self.today).orderBy(order).limit(places)
         listed = best.select(F.posexplode(F.sort_array(F.collect_list(order))).alias("index", "entry"))

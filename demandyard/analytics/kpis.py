@@ -68,20 +68,21 @@ def kpi_status(star: Star, by: Sequence[str] = ("us_region",), baseline_days: in
         _share("promo_share", "coalesce(promoted, 0)", "coalesce(revenue, 0)"),
     ]
     days = star.totals([*by, "demand_date"], _DAILY_TOTALS).withColumns(history)
-    return days.select(*by, "demand_date", F.inline(F.array(*kpis)))
+    readings = days.select(*by, "demand_date", F.inline(F.array(*kpis)))
+    return readings.withColumn("status", _grade()).drop("dividend", "divisor")
 
 
 def history_band(star: Star, measure: str = "total_revenue", by: Sequence[str] = ("channel",)) -> DataFrame:
     """Each day's ``measure``, the share of its group's other days that are lower, and the colour for that."""
     days = evaluate_measures(star, [measure], [*by, "demand_date"]).where(F.isnotnull(measure))
+    ranked = days.withColumn("history_rank", F.percent_rank().over(Window.partitionBy(*by).orderBy(measure)))
     rank = F.col("history_rank")
-    return days.withColumn("history_rank", F.percent_rank().over(Window.partitionBy(*by).orderBy(measure))).withColumn(
-        "band", F.when(rank > GREEN_ABOVE, "green").when(rank < RED_BELOW, "red").otherwise("yellow")
-    )
+    band = F.when(rank > GREEN_ABOVE, "green").when(rank < RED_BELOW, "red").otherwise("yellow")
+    return ranked.withColumn("band", band)
 
 
 def _against_baseline(kpi: str) -> Column:
-    return _graded(
+    return _reading(
         kpi,
         value=kpi,
         dividend=f"cast({kpi} AS decimal(28,4)) * {kpi}_days * 100",
@@ -92,11 +93,11 @@ def _against_baseline(kpi: str) -> Column:
 
 def _mean(kpi: str) -> Column:
     value = f"try_divide(double({kpi}_sum), {kpi}_count)"
-    return _graded(kpi, value, dividend=f"{kpi}_sum", divisor=f"{kpi}_count")
+    return _reading(kpi, value, dividend=f"{kpi}_sum", divisor=f"{kpi}_count")
 
 
 def _share(kpi: str, part: str, whole: str) -> Column:
-    return _graded(
+    return _reading(
         kpi,
         value=f"coalesce(try_divide(double({part}) * 100, double({whole})), 0)",
         dividend=f"{part} * 100 * int(sign({whole}))",
@@ -104,18 +105,21 @@ def _share(kpi: str, part: str, whole: str) -> Column:
     )
 
 
-def _graded(kpi: str, value: str, dividend: str, divisor: str, baseline: str = "NULL") -> Column:
-    """One KPI's columns, from SQL expressions.
-
-    The grade is that of ``dividend / divisor``. The limit is multiplied instead, so that a value exactly on a
-    limit is not pushed across it by floating-point error.
-    """
-    status = F.when(F.expr(f"({dividend}) IS NULL OR ({divisor}) IS NULL"), None)
-    for grade, test in KPI_BANDS[kpi]._asdict().items():
-        status = status.when(F.expr(f"({dividend}) {test} * ({divisor})"), grade)
+def _reading(kpi: str, value: str, dividend: str, divisor: str, baseline: str = "NULL") -> Column:
+    """One KPI's value and baseline, and the exact fraction that it is graded by, all from SQL expressions."""
     return F.struct(
         F.lit(kpi).alias("kpi"),
-        F.expr(value).cast("double").alias("kpi_value"),
-        F.expr(baseline).cast("double").alias("baseline"),
-        status.otherwise("watch").alias("status"),
+        F.expr(f"double({value}) AS kpi_value"),
+        F.expr(f"double({baseline}) AS baseline"),
+        F.expr(f"cast({dividend} AS decimal(34,4)) AS dividend"),
+        F.expr(f"cast({divisor} AS decimal(34,4)) AS divisor"),
     )
+
+
+def _grade() -> Column:
+    """The grade of a reading. Limits are multiplied by its divisor, so no float error pushes it across one."""
+    grade = F.when(F.isnull("dividend") | F.isnull("divisor"), None)
+    for kpi, bands in KPI_BANDS.items():
+        for name, test in bands._asdict().items():
+            grade = grade.when(F.expr(f"kpi = '{kpi}' AND dividend {test} * divisor"), name)
+    return grade.otherwise("watch")

@@ -60,8 +60,9 @@ def evaluate_measures(
 def aggregates_behind(names: Sequence[str], today: date, catalog: Catalog = MEASURES) -> dict[str, Aggregate]:
     """The aggregates that a summary table must hold, under these names, for ``roll_up`` to give the measures."""
     needed = _building_blocks(names, catalog)
-    if unfit := [name for name, measure in needed.items() if isinstance(measure, Dataflow)]:
-        raise ValueError(f"these measures cannot be rolled up from a summary: {', '.join(unfit)}")
+    for name, measure in needed.items():
+        if isinstance(measure, Dataflow) or isinstance(measure.aggregate, Distinct):
+            raise ValueError(f"{name} cannot be rolled up from a summary")
     return {name: measure.on(today) for name, measure in needed.items()}
 
 
@@ -69,6 +70,9 @@ def roll_up(
     summary: DataFrame, names: Sequence[str], by: Sequence[str], today: date, catalog: Catalog = MEASURES
 ) -> DataFrame:
     """The measures at a coarser grain of a summary table, without going back to the facts."""
+    for name, measure in _building_blocks(names, catalog).items():
+        if isinstance(measure, Total) and set(by) & set(measure.ignores):
+            raise ValueError(f"{name} ignores one of the grouping columns; use evaluate_measures")
     totals = merge_parts(summary, by, aggregates_behind(names, today, catalog))
     return totals.select(*by, *(_expression(name, catalog).alias(name) for name in names))
 

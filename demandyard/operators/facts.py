@@ -15,7 +15,7 @@ from demandyard.operators.dimensions import member_keys
 from demandyard.operators.joins import look_up
 from demandyard.operators.numbering import assign_surrogate_keys, in_ranges
 from demandyard.schemas import FACT_GRAIN, MEASURE_COLUMNS, PRODUCTS, RETAILERS, TABLES
-from demandyard.session import checkpoint, materialize, shuffle_partitions
+from demandyard.session import checkpoint, materialize
 
 # What a fact says, apart from its key and load time.
 FACT_CONTENT = (*FACT_GRAIN, *MEASURE_COLUMNS)
@@ -74,8 +74,11 @@ def new_facts(content: DataFrame, load_time: datetime, last_key: int) -> DataFra
 
 
 def number_in_order(content: DataFrame, last_key: int) -> DataFrame:
-    """Put a ``fact_key`` in front that counts up from ``last_key + 1`` in the order of all columns."""
-    ranges = shuffle_partitions(content.sparkSession)
+    """Put a ``fact_key`` in front that counts up from ``last_key + 1`` in the order of all columns.
+
+    ``content`` is read twice, so checkpoint it if it is costly.
+    """
+    ranges = max(content.rdd.getNumPartitions(), content.sparkSession.sparkContext.defaultParallelism)
     return assign_surrogate_keys(content, "fact_key", content.columns, last_key, ranges)
 
 

@@ -21,6 +21,7 @@ from demandyard.operators.frames import labelled_union
 from demandyard.operators.numbering import highest_key
 from demandyard.plans.defaults import NEXT_LOAD, TODAY, copied_warehouse
 from demandyard.schemas import FACT_GRAIN, STAR_TABLES
+from demandyard.session import checkpoint
 from demandyard.sources.extract import read_table
 
 
@@ -41,7 +42,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loadable rows, numbered above the highest stored key by date, product, retailer and revenue."""
-    rows = loadable_rows(_resolved(spark, data_dir)).select(*FACT_GRAIN, "revenue")
+    rows = checkpoint(loadable_rows(_resolved(spark, data_dir)).select(*FACT_GRAIN, "revenue"))
     return number_in_order(rows, highest_key(read_table(spark, data_dir, "fact_demand"), "fact_key"))
 
 

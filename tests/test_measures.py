@@ -6,6 +6,7 @@ import pytest
 
 from demandyard import MEASURES, Dashboard, Period, Slicers, evaluate_measures
 from demandyard.functions.arithmetic import percent
+from demandyard.measures.evaluation import roll_up
 from demandyard.measures.kinds import Formula, Total
 from demandyard.operators.aggregates import Sum
 from tests.comparing import tuples
@@ -211,6 +212,12 @@ def test_mistakes_are_named(spark):
         evaluate_measures(star, ["revenue_rank"], ["brand"])
 
 
+@pytest.mark.parametrize("name", ["unique_days", "top_sku_name", "max_stock_level"])
+def test_a_measure_that_does_not_add_up_is_not_rolled_up(spark, name):
+    with pytest.raises(ValueError, match=name):
+        roll_up(spark.range(1), [name], ["brand"], TODAY)
+
+
 @pytest.fixture(scope="module")
 def calendar_star(spark):
     days = ["2024-02-29", "2025-01-31", "2025-02-15", "2025-02-28", "2025-03-15", "2025-03-31", "2025-04-30"]

@@ -1,15 +1,20 @@
 """Properties of the physical plans that results on small data cannot show."""
 
 import re
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from demandyard import Dashboard, Period, Slicers, evaluate_measures
 from demandyard.analytics.reports import category_trends
+from demandyard.operators.joins import fits_broadcast
+from demandyard.operators.quality import orphan_facts
 from demandyard.plans import dashboards, facts, ingestion, measures, quality, reports
 from demandyard.plans.defaults import NOW, TODAY, copied_warehouse
 from demandyard.schemas import STAR_TABLES
+from tests.comparing import tuples
+from tests.extracts import records, star_of
 
 
 @pytest.fixture
@@ -60,6 +65,18 @@ def test_facts_are_aggregated_before_they_meet_a_large_dimension(shuffling_spark
     assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("SortMergeJoin")
 
 
+def test_orphans_of_a_large_dimension_are_found_without_shuffling_the_facts(spark, explain):
+    sales = records("fact_key sku_key retailer_key", (1, 5, 1), (2, -1, 1), (3, 5, 2))
+    small = star_of(spark, sales, retailers=records("retailer_key", (1,)))
+    star = replace(small, dim_sku=spark.range(2_000_000).toDF("sku_key"))
+    assert not fits_broadcast(star.dim_sku)
+
+    orphans = orphan_facts(star)
+
+    assert "hashpartitioning" not in explain(orphans)
+    assert tuples(orphans, "fact_key missing_sku missing_retailer") == [(2, True, False), (3, False, True)]
+
+
 def test_date_filters_skip_whole_months_of_a_warehouse(spark, awkward_dir, explain):
     star = copied_warehouse(spark, awkward_dir, *STAR_TABLES).star()
     sliced = evaluate_measures(star, ["total_revenue"], slicers=Slicers(Period(date(2025, 5, 17))))
