@@ -70,6 +70,15 @@ def _archive(options: Namespace) -> int:
     return 0
 
 
+def _compact(options: Namespace) -> int:
+    """Gather the fact months that appends have scattered, and list the folders that are no longer in use."""
+    facts = _warehouse(options).facts
+    print(f"Rewritten facts: {facts.compact()}")
+    for folder in facts.superseded_folders():
+        print(f"No longer in use: {folder}")
+    return 0
+
+
 def _query(options: Namespace) -> int:
     """Run a ready-made query on an extract, and show or store its result."""
     result = ready_made_queries()[options.name](build_session(), options.extract)
@@ -113,6 +122,7 @@ def _parser() -> ArgumentParser:
     add("refresh", _refresh, stored, timed)
     archive = add("archive", _archive, stored, timed)
     archive.add_argument("--months", type=int, default=ARCHIVE_AFTER_MONTHS, help="the age up to which facts stay")
+    add("compact", _compact, stored)
     query = add("query", _query)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--extract", required=True, help=extract_help)

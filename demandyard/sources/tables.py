@@ -151,7 +151,7 @@ class Table:
             number=base.number + 1,
             schema=rows.schema.toNullable().jsonValue(),
             folders=base.folders + (self._folders_of(write) if written["rows"] else []),
-            loads=base.loads if load_id is None else {**base.loads, load_id: written["rows"]},
+            loads=base.loads if load_id is None else _with_load(base.loads, load_id, written["rows"]),
             last_load=load_id,
             last_key=max(base.last_key, written["key"] or 0),
         )
@@ -168,5 +168,11 @@ class Table:
         return [f"{write}/{month}" for month in Folder(self.spark, f"{self.path}/data/{write}").names()]
 
 
+def _with_load(loads: dict[str, int], load_id: str, rows: int) -> dict[str, int]:
+    """Add a load. A stream replays only its last batch, so an id ``<stream>#<number>`` replaces the one before."""
+    stream = load_id.partition("#")[0]
+    return {other: count for other, count in loads.items() if not other.startswith(f"{stream}#")} | {load_id: rows}
+
+
 def _month_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition(f"{MONTH}=")[2])

@@ -23,10 +23,9 @@ def stream_failure_alerts(
     warehouse: Warehouse, jobs: DataFrame, history: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Append the failed runs of ``jobs`` in a stream of history rows to the alert table. Nothing is sent."""
-    table = alerts_table(warehouse)
-    table.create_if_missing()
+    alerts_table(warehouse).create_if_missing()
 
     def raise_alerts(batch: DataFrame, load: Load) -> None:
-        table.append(failed_runs(jobs, batch), load.id)
+        alerts_table(warehouse).append(failed_runs(jobs, batch), load.id)
 
     return start_stream(warehouse, "job_failure_alerts", history, raise_alerts, interval)

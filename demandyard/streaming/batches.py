@@ -26,7 +26,7 @@ def start_stream(
     """
 
     def take(batch: DataFrame, number: int) -> None:
-        take_batch(batch, Load(f"{name}-{number}", utc_now()))
+        take_batch(batch, Load(f"{name}#{number}", utc_now()))
 
     writer = stream.writeStream.foreachBatch(take).option("checkpointLocation", f"{warehouse.root}/streams/{name}")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -191,8 +191,9 @@ def test_command_line_from_an_empty_folder_to_published_datasets(tmp_path, landi
     assert main(["init", *location]) == 0
     assert main(["refresh", *location, "--time", "2025-07-01T03:00"]) == 0
     assert main(["archive", *location, "--time", "2025-08-31", "--months", "1"]) == 0
+    assert main(["compact", *location]) == 0
     printed = capsys.readouterr().out
-    assert "Load time: 2025-07-01T02:00:00\n" in printed
+    assert "Load time: 2025-07-01T02:00:00\n" in printed and printed.count("No longer in use") == 1
     for line in ("Created: nothing", "data_completeness: 3 rows", "daily_aggregate: 1 rows", "Archived facts: 2"):
         assert line in printed
 

@@ -77,7 +77,8 @@ def test_a_running_stream_takes_a_backlog_in_batches_of_the_given_size(spark, wa
         stream.processAllAvailable()
     finally:
         stream.stop()
-    assert warehouse.facts.version().loads == {"fact_load-0": 1, "fact_load-1": 1}
+    assert tuples(warehouse.facts.read().groupBy("load_date").count(), "count") == [(1,), (1,)]
+    assert warehouse.facts.version().loads == {"fact_load#1": 1}
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)], ids=["in order", "older file last"])

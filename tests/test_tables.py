@@ -54,6 +54,13 @@ def test_a_load_is_taken_once(table, rows):
     assert table.read().count() == 3
 
 
+def test_only_the_last_batch_of_each_stream_is_remembered(table, rows):
+    for load_id in ("night-1", "files#0", "other#0", "files#1", "files#1"):
+        table.append(rows((6, MARCH)), load_id)
+    assert table.version().loads == {"night-1": 1, "other#0": 1, "files#1": 1}
+    assert table.read([MARCH]).count() == 4
+
+
 @pytest.mark.parametrize("change", [Table.append, Table.replace])
 def test_a_failed_write_changes_nothing(spark, table, change):
     before = table.version()
