@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from demandyard.functions.arithmetic import or_zero, truncated_mean
 from demandyard.functions.dates import from_packed_digits, seconds_until
 from demandyard.operators.aggregates import Count, Max, Min, Sum, aggregate_parts, merge_parts
-from demandyard.operators.joins import look_up
+from demandyard.operators.joins import KeyProbe, look_up
 
 LOAD_JOB_PATTERN = "ETL_%"
 
@@ -106,7 +106,7 @@ def step_durations(jobs: DataFrame, history: DataFrame) -> DataFrame:
         "max_duration_seconds": Max("duration_seconds"),
     }
     steps = history.where("step_id > 0")
-    parts = _named(jobs, aggregate_parts(steps, ["job_id", "step_name"], aggregates), probe=steps)
+    parts = _named(jobs, aggregate_parts(steps, ["job_id", "step_name"], aggregates), KeyProbe(steps, ["job_id"]))
     return merge_parts(parts, ["job_name", "step_name"], aggregates).select(
         "job_name",
         "step_name",
@@ -117,7 +117,7 @@ def step_durations(jobs: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _named(jobs: DataFrame, rows: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+def _named(jobs: DataFrame, rows: DataFrame, probe: KeyProbe | None = None) -> DataFrame:
     return look_up(rows, jobs.select("job_id", "job_name"), ["job_id"], "inner", probe)
 
 

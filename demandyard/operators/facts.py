@@ -12,7 +12,7 @@ from demandyard.functions.arithmetic import or_zero
 from demandyard.functions.dates import timestamp
 from demandyard.functions.keys import match_key
 from demandyard.operators.dimensions import member_keys
-from demandyard.operators.joins import look_up
+from demandyard.operators.joins import KeyProbe, look_up
 from demandyard.operators.numbering import assign_surrogate_keys, in_ranges
 from demandyard.schemas import FACT_GRAIN, MEASURE_COLUMNS, PRODUCTS, RETAILERS, TABLES
 from demandyard.session import checkpoint, materialize
@@ -35,9 +35,10 @@ class FactChanges(NamedTuple):
 def resolve_keys(staged: DataFrame, dim_sku: DataFrame, dim_retailer: DataFrame) -> DataFrame:
     """Add ``sku_key`` and ``retailer_key`` to every staged row; null where the dimension has no match."""
     keyed = staged.withColumns({**match_key(PRODUCTS), **match_key(RETAILERS)})
+    probe = KeyProbe(keyed, PRODUCTS.match_columns, RETAILERS.match_columns)
     resolved = keyed
     for dimension, stored in ((PRODUCTS, dim_sku), (RETAILERS, dim_retailer)):
-        resolved = look_up(resolved, member_keys(stored, dimension), dimension.match_columns, probe=keyed)
+        resolved = look_up(resolved, member_keys(stored, dimension), dimension.match_columns, probe=probe)
     return resolved.select(*staged.columns, PRODUCTS.key, RETAILERS.key)
 
 

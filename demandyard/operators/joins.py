@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandyard.operators.frames import literal_rows
 from demandyard.session import shuffle_partitions
 
-# A frequent key holds more than 1/1,000 of the rows, so there are never more than 1,000 of them.
-MAX_FREQUENT_KEYS = 1000
 PROBE_FRACTION = 0.01
+# A key that the probe meets less often than this says nothing about its share.
+_MIN_SIGHTINGS = 10
+# A frequent key is cut into pieces of about a quarter of a task's fair load.
+_PIECES_PER_TASK = 4
+_CANDIDATES_PER_SALT = 8
+_KEY_HASH, _SALTS, _SALT = "_look_up_hash", "_look_up_salts", "_look_up_salt"
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -25,32 +31,84 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= broadcast_limit(rows.sparkSession)
 
 
+class KeyProbe:
+    """Finds the frequent values of one or more keys of ``rows``, in one pass and only once a lookup needs them.
+
+    A value is frequent if it would fill more than half of a shuffle task, so there are at most two for each task.
+    The estimate only decides how a key is spread. Every row is joined, whatever it finds.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]) -> None:
+        self._rows = rows
+        self._keys = [tuple(key) for key in keys]
+        self._salts: list[dict[int, list[int]]] | None = None
+        self._lock = Lock()
+
+    def salts(self, key: Sequence[str]) -> dict[int, list[int]]:
+        """By the hash of each frequent value of ``key``, salts that send its rows to different tasks."""
+        with self._lock:
+            if self._salts is None:
+                self._salts = self._search()
+        return self._salts[self._keys.index(tuple(key))]
+
+    def _search(self) -> list[dict[int, list[int]]]:
+        tasks = shuffle_partitions(self._rows.sparkSession)
+        columns = list(dict.fromkeys(name for key in self._keys for name in key))
+        hashes = F.posexplode(F.array(*(F.xxhash64(*key) for key in self._keys))).alias("key_no", _KEY_HASH)
+        counts = (
+            self._rows.select(*columns)
+            .sample(PROBE_FRACTION, seed=0)
+            .select(*columns, hashes)
+            .groupBy("key_no", _KEY_HASH)
+            .agg(F.count("*").alias("sightings"), *(F.first(name).alias(name) for name in columns))
+        )
+        fair_load = counts.agg(F.sum("sightings") / (tasks * len(self._keys))).scalar()
+        frequent = counts.withColumn("load", F.col("sightings") / fair_load).where(
+            (F.col("load") > 0.5) & (F.col("sightings") >= _MIN_SIGHTINGS)
+        )
+        pieces = F.least(F.ceil(F.col("load") * _PIECES_PER_TASK), F.lit(tasks)).cast("int")
+        candidates = F.sequence(F.lit(0), pieces * _CANDIDATES_PER_SALT)
+        targets = F.array(*(_tasks_of_salts(key, candidates, tasks) for key in self._keys))[F.col("key_no")]
+
+        found: list[dict[int, list[int]]] = [{} for _ in self._keys]
+        for key_no, key_hash, wanted, task_of_salt in frequent.select("key_no", _KEY_HASH, pieces, targets).collect():
+            salt_of_task = {task: salt for salt, task in enumerate(task_of_salt)}
+            found[key_no][key_hash] = list(salt_of_task.values())[:wanted]
+        return found
+
+
 def look_up(
     rows: DataFrame,
     members: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    probe: DataFrame | None = None,
+    probe: KeyProbe | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``members``, which hold each key at most once.
+    """Join ``rows`` to ``members``, which hold each key at most once. The plan reads either side once.
 
-    Members that fit the broadcast limit are broadcast. Otherwise the rows are split. Those of the few frequent
-    keys stay where they are and get just their members by broadcast; only the others are shuffled, so no task
-    receives a dominant key. ``rows`` is then read once for each part.
+    Members that fit the broadcast limit are broadcast. Otherwise the rows of each frequent key are dealt over
+    several salts and only that key's member is copied to them, so no task receives a dominant key. A row's salt
+    follows from the partition that it comes from: exact copies spread, and a retried task deals the same way.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``probe`` stands in for ``rows`` in the
-    search for frequent keys, where an earlier step with the same keys is cheaper to read.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Pass a ``probe`` to share the search for
+    frequent keys between lookups, or to make it on an earlier step that is cheaper to read.
     """
     if fits_broadcast(members):
         return rows.join(F.broadcast(members), list(keys), how)
 
-    frequent = _frequent_key_hashes(rows if probe is None else probe, keys)
-    if not frequent:
+    salts = (probe or KeyProbe(rows, keys)).salts(keys)
+    if not salts:
         return rows.join(members, list(keys), how)
 
-    is_frequent = F.xxhash64(*keys).isin(frequent)
-    in_place = rows.where(is_frequent).join(F.broadcast(members.where(is_frequent)), list(keys), how)
-    return rows.where(~is_frequent).join(members, list(keys), how).unionByName(in_place)
+    table = F.broadcast(literal_rows(rows.sparkSession, salts.items(), f"{_KEY_HASH} long, {_SALTS} array<int>"))
+    choices = F.coalesce(_SALTS, F.array(F.lit(0)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        with_choices = side.withColumn(_KEY_HASH, F.xxhash64(*keys)).join(table, _KEY_HASH, "left")
+        return with_choices.withColumn(_SALT, salt).drop(_KEY_HASH, _SALTS)
+
+    dealt = salted(rows, choices[F.spark_partition_id() % F.size(choices)])
+    return dealt.join(salted(members, F.explode(choices)), [*keys, _SALT], how).drop(_SALT)
 
 
 def look_up_null_safe(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -73,13 +131,6 @@ def attach_totals(groups: DataFrame, totals: DataFrame, keys: Sequence[str]) ->
     return groups.join(totals.withColumnsRenamed(renamed), same_group, "left").drop(*renamed.values())
 
 
-def _frequent_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the frequent keys that would also fill more than half of a shuffle task on their own.
-
-    The estimate only decides which way a key is joined. Every row is joined, whatever it finds.
-    """
-    share = 1 / min(MAX_FREQUENT_KEYS, 2 * shuffle_partitions(rows.sparkSession))
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(PROBE_FRACTION, seed=0)
-    counts = hashes.groupBy("key_hash").count()
-    frequent = counts.where(F.col("count") > counts.agg(F.sum("count") * share).scalar())
-    return sorted(key_hash for key_hash, _ in frequent.collect())
+def _tasks_of_salts(key: Sequence[str], salts: Column, tasks: int) -> Column:
+    """The shuffle task that the key reaches with each salt."""
+    return F.transform(salts, lambda salt: F.pmod(F.hash(*key, salt), F.lit(tasks)))

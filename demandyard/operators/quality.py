@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from demandyard.functions.arithmetic import mean, or_zero, ratio
 from demandyard.functions.keys import is_blank, match_form
 from demandyard.operators.frames import labelled_union, one_row
-from demandyard.operators.joins import broadcast_limit, fits_broadcast, look_up
+from demandyard.operators.joins import KeyProbe, broadcast_limit, fits_broadcast, look_up
 from demandyard.operators.star import Star
 from demandyard.schemas import FACT_GRAIN, MEASURE_COLUMNS, PRODUCTS, RETAILERS, Dimension
 from demandyard.session import materialize
@@ -187,12 +187,13 @@ def _with_missing_members(star: Star) -> DataFrame:
     switched off they would be shuffled all the same, and the extra pass is saved.
     """
     facts = flagged = star.fact_demand
+    probe = KeyProbe(facts, [PRODUCTS.key], [RETAILERS.key])
     for dimension, flag in _MISSING_FLAGS.items():
         keys = getattr(star, dimension.table).select(dimension.key)
         lists_known_keys = fits_broadcast(keys) or broadcast_limit(star.spark) < 0
         if not lists_known_keys:
             keys = materialize(facts.select(dimension.key).distinct().join(keys, dimension.key, "left_anti"))
-        flagged = look_up(flagged, keys.withColumn(flag, F.lit(True)), [dimension.key], probe=facts)
+        flagged = look_up(flagged, keys.withColumn(flag, F.lit(True)), [dimension.key], probe=probe)
         flagged = flagged.withColumn(flag, F.isnull(flag) if lists_known_keys else F.isnotnull(flag))
     return flagged
 

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandyard.operators.joins import attach_totals, look_up
+from demandyard.operators.joins import KeyProbe, attach_totals, look_up
 from demandyard.session import materialize
 
 # A band spans 0.1% of its values' size. The whole range of a 38-digit decimal has under 180,000 bands.
@@ -64,7 +64,7 @@ def with_ranks(
     for name, column in ranks.items():
         places = table.where(F.col("ranked_by") == column).select(place("value"), (F.col("ahead") + 1).alias(name))
         placed = ranked.select("*", place(column))
-        ranked = look_up(placed, places, ["place"], probe=rows.select(place(column))).drop("place")
+        ranked = look_up(placed, places, ["place"], probe=KeyProbe(rows.select(place(column)), ["place"])).drop("place")
     return ranked
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from demandyard.operators.aggregates import (
     counted_columns,
     merge_parts,
 )
-from demandyard.operators.joins import fits_broadcast, look_up
+from demandyard.operators.joins import KeyProbe, fits_broadcast, look_up
 from demandyard.operators.slicers import Period, Slicers
 from demandyard.schemas import DIMENSIONS, FACT_GRAIN, PRODUCTS, RETAILERS, STAR_TABLES, TABLES, Dimension
 
@@ -62,6 +62,7 @@ class Star:
     dim_retailer: DataFrame
     slicers: Slicers = Slicers()
     required: frozenset[Dimension] = frozenset()
+    _probes: dict[int, KeyProbe] = field(default_factory=dict, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -108,7 +109,7 @@ class Star:
     def rows(self, *columns: str) -> DataFrame:
         """One row per sliced fact, with the named fact, calendar and dimension columns."""
         facts = self._sliced_facts()
-        return self._joined(facts, self._lookups(columns), probe=facts).select(*columns)
+        return self._joined(facts, self._lookups(columns), facts).select(*columns)
 
     def totals(self, by: Sequence[str], aggregates: Aggregates) -> DataFrame:
         """One row per group of sliced facts, with the named aggregates.
@@ -123,12 +124,12 @@ class Star:
         join_keys = {dimension.key for dimension in lookups}
         grain = join_keys | {name for name in columns if owner_of(name) is None}
         if grain.issuperset(FACT_GRAIN) or all(map(fits_broadcast, lookups.values())):
-            return aggregate_rows(self._joined(facts, lookups, probe=facts), by, aggregates)
+            return aggregate_rows(self._joined(facts, lookups, facts), by, aggregates)
 
         only_counted = MASKED_COLUMNS.keys() - {*by, *join_keys}
         parts = aggregate_parts(facts, sorted(grain - only_counted), aggregates)
         if len(grain - _BOUNDED_COLUMNS) > 1:
-            return merge_parts(self._joined(parts, lookups, probe=facts), by, aggregates)
+            return merge_parts(self._joined(parts, lookups, facts), by, aggregates)
         # No key has more parts than the calendar has days, so none needs a way of its own.
         [(dimension, members)] = lookups.items()
         return merge_parts(parts.join(members, dimension.key, self._join_type(dimension)), by, aggregates)
@@ -160,7 +161,9 @@ class Star:
                 lookups[dimension] = self.members(dimension).select(dimension.key, *wanted)
         return lookups
 
-    def _joined(self, rows: DataFrame, lookups: Mapping[Dimension, DataFrame], probe: DataFrame) -> DataFrame:
+    def _joined(self, rows: DataFrame, lookups: Mapping[Dimension, DataFrame], facts: DataFrame) -> DataFrame:
+        """``rows`` with their members. All lookups on the same ``facts`` share one search for frequent keys."""
+        probe = self._probes.setdefault(facts.semanticHash(), KeyProbe(facts, *([dim.key] for dim in DIMENSIONS)))
         for dimension, members in lookups.items():
             rows = look_up(rows, members, [dimension.key], self._join_type(dimension), probe)
         return rows
