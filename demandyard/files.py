@@ -17,6 +17,10 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with the scheme of its file system, for readers that do not know Hadoop's default."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def new_scratch_path(self) -> str:
         """An unused path in this folder. What is written there is removed when the application ends."""
         name = f"scratch-{uuid.uuid4().hex}"
@@ -50,11 +54,15 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
-        """Add a small UTF-8 file, which readers see whole or not at all."""
+        """Add a small UTF-8 file."""
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file, which readers see whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._file_system.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move_in(f"{self.path}/{draft}", name)
