@@ -2,8 +2,9 @@
 
 Texts are compared by the exact cosine of their TF-IDF vectors. A toxic text differs from a clean one in a few words
 out of hundreds, which a cosine over all words does not see. So the vectors keep the words that the labels depend on,
-as is usual for nearest neighbours on text (Yang and Pedersen, 1997). The neighbours vote, the near ones most, and a
-logistic curve fitted on left-out examples turns the vote into a probability (Platt, 1999).
+as is usual for nearest neighbours on text (Yang and Pedersen, 1997). One more term counts all words, so that a single
+telling word weighs little in a long text. The neighbours vote, the near ones most, and a logistic curve fitted on
+left-out examples turns the vote into a probability (Platt, 1999).
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from demandyard.llm.columns import text_of, with_fields
 from demandyard.llm.labelled import labelled_sample, sigmoid
 from demandyard.llm.workers import prepare_workers
 
+# The first term of every vocabulary is the empty word, for which each word counts.
+ANY_WORD = 0
 _FOLDS = 5
 _TEXTS_AT_ONCE = 500
 # Added to each distance, so that an identical example has a large vote but not the only one.
@@ -76,7 +79,7 @@ class ToxicityModel:
         """The score of each text, with the examples and words behind it."""
         vectors = unit_vectors(term_counts(texts, self.vocabulary), self.idf)
         near = Neighbours.find(self.index, vectors, self.k)
-        found = near.cosines > 0
+        found, telling = near.cosines > 0, vectors.where(vectors.terms != ANY_WORD)
         examples = near.examples[found]
         evidence = [self.ids.take(examples), pa.array(self.labels[examples], pa.int32()), near.cosines[found]]
         fields = {
@@ -84,7 +87,7 @@ class ToxicityModel:
             "evidence": lists(
                 offsets_of(found.sum(axis=1)), pa.StructArray.from_arrays(evidence, ["example_id", "label", "cosine"])
             ),
-            "matched_words": lists(vectors.offsets(), self.vocabulary.take(vectors.terms).cast(pa.string())),
+            "matched_words": lists(telling.offsets(), self.vocabulary.take(telling.terms).cast(pa.string())),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -93,7 +96,7 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     label_col: str = "toxic",
-    k: int = 9,
+    k: int = 15,
     max_examples: int = 6000,
     max_bytes: int = 32 << 20,
     words_per_example: int = 3,
@@ -112,7 +115,8 @@ def fit_toxicity_model(
     """
     sample = labelled_sample(docs, labels, label_col, max_examples, max_bytes, id_col, text_col)
     toxic = sample.labels == 1
-    words = _words(sample.texts.filter(toxic))[0].unique().sort()
+    words = _words(sample.texts.filter(toxic))[0].unique()
+    words = pa.concat_arrays([pa.array([b""], words.type), words]).sort()
     counts = _sample_counts(sample.texts, words)
 
     # The first vocabulary is that of all examples. Each other leaves out the fold that it is then tried on.
@@ -139,7 +143,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """Add ``score``, the probability that a whole text is toxic, with its ``evidence`` and ``matched_words``.
 
     The evidence lists the nearest examples with their ``example_id``, ``label`` and ``cosine``. Equally near ones
-    come in an order fixed by their texts. A null or empty text, like any without a word of the model, has no
+    come in an order fixed by their texts. A text without words, such as a null or empty one, has no
     evidence and the lowest score. Equal texts score equally, no rows give no rows, and nothing is shuffled.
     """
     prepare_workers(docs.sparkSession)
@@ -157,8 +161,11 @@ def term_counts(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
     """How often each text has each word of the vocabulary. Words are runs of letters and digits, in lower case."""
     words, offsets = _words(texts)
     terms = pc.index_in(words, vocabulary).fill_null(-1).to_numpy()
-    known, width = terms >= 0, max(1, len(vocabulary))
+    known, width = terms >= 0, len(vocabulary)
     cells, counts = np.unique(owners(offsets)[known] * width + terms[known], return_counts=True)
+    worded = np.flatnonzero(np.diff(offsets))
+    firsts = np.searchsorted(cells, worded * width + ANY_WORD)
+    cells, counts = np.insert(cells, firsts, worded * width), np.insert(counts, firsts, np.diff(offsets)[worded])
     return SparseRows(len(texts), *(part.astype(np.int32) for part in (*np.divmod(cells, width), counts)))
 
 
@@ -186,7 +193,7 @@ def _telling_words(
     counts: SparseRows, toxic: np.ndarray, teaches: np.ndarray, per_example: int, min_association: float
 ) -> np.ndarray:
     """Mark the words that the toxic examples among those marked ``teaches`` name as their most telling."""
-    n_words = counts.terms.max(initial=-1) + 1
+    n_words = counts.terms.max(initial=ANY_WORD) + 1
     in_toxic = counts.where((teaches & toxic)[counts.rows])
     toxic_texts = np.bincount(in_toxic.terms, minlength=n_words)
     clean_texts = np.bincount(counts.terms[(teaches & ~toxic)[counts.rows]], minlength=n_words)
@@ -195,7 +202,7 @@ def _telling_words(
     named = in_toxic.where(strength[in_toxic.terms] >= min_association)
     strongest_first = named.terms[np.lexsort((-strength[named.terms], named.rows))]
     ranks = np.arange(len(named.rows)) - named.offsets()[named.rows]
-    return np.bincount(strongest_first[ranks < per_example], minlength=n_words) > 0
+    return np.bincount(np.append(strongest_first[ranks < per_example], ANY_WORD), minlength=n_words) > 0
 
 
 def _association(toxic_texts: np.ndarray, clean_texts: np.ndarray) -> np.ndarray:
