@@ -78,7 +78,8 @@ class BlockFeatures(NamedTuple):
     next_words: int
     next_link_density: float
     is_heading: bool
-    blocks_from_headline: int
+    is_headline: bool
+    before_headline: bool
     in_article: bool
     in_furniture: bool
     in_core: bool
@@ -106,7 +107,8 @@ def page_blocks(html: str) -> tuple[list[str], list[BlockFeatures]]:
             after.words,
             after.link_density,
             block.element.tag in _HEADINGS,
-            max(-1, min(1, number - headline)),
+            number == headline,
+            number < headline,
             block.element.article,
             block.element.furniture,
             core.holds(number),
@@ -140,7 +142,7 @@ class _BlockReader(HTMLParser):
         inline = tag in _INLINE or tag in _UNREAD
         if tag == "a":
             self.handle_endtag("a")
-        elif not inline and not self._open[-1][0].unread:
+        elif not inline and not self._in_unread_tag():
             self.handle_endtag("p")
             if tag in _ENDED_BY.get(self._open[-1][1].tag, ()):
                 self.handle_endtag(self._open[-1][1].tag)
@@ -174,6 +176,9 @@ class _BlockReader(HTMLParser):
         while self._open:
             self._close_innermost()
 
+    def _in_unread_tag(self) -> bool:
+        return self._open[-1][0].unread and any(self._open_tags[tag] for tag in _UNREAD)
+
     def _handle_void(self, tag: str) -> None:
         """A line break is white space. Two in a row end a block, as a rule does."""
         if tag == "hr" or (tag == "br" and self._after_break):

@@ -10,10 +10,12 @@ from collections.abc import Callable
 from random import Random
 
 _FILLER = "the harbour board met on a wet morning and agreed to mend both piers before winter storms return".split()
+# Words of notices that an article may use as well.
+_MISLEADING = ("all rights reserved", "newsletter", "privacy policy")
 _STYLES = ("tags", "classes", "bare", "flat")
 
 
-def example_pages(count: int = 240, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(count: int = 400, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page and its main text, one block a line."""
     random = Random(seed)
     return [_Page(random, _STYLES[number % len(_STYLES)]).write() for number in range(count)]
@@ -38,16 +40,19 @@ class _Page:
         if parts and marked and self._random.random() < 0.3:
             parts = [self._region("header", "entry-header", parts[0])]
         outside = parts.pop() if parts and self._style == "bare" and self._random.random() < 0.3 else ""
-        parts.append(self._content("p", 1 if marked else 25, 60))
+        if marked and self._random.random() < 0.15:
+            parts.insert(0, self._content("p", 1, 20))
+            self._main_text.reverse()
+        parts.append(self._content("p", 1 if marked else 25, self._random.choice([8, 60]) if marked else 60))
         for _ in range(self._random.randint(0, 7)):
             parts.append(self._passage(marked))
-            if self._style != "flat" and self._random.random() < 0.15:
-                inserts = [self._advert, self._form, self._comments] if marked else []
+            if self._style != "flat" and self._random.random() < 0.2:
+                inserts = [self._advert, self._form, self._comments, self._link_list, self._sidebar] if marked else []
                 parts.append(self._random.choice([self._breadcrumbs, *inserts])())
         return outside + self._region(self._random.choice(["article", "main"]), "post", "".join(parts))
 
     def _passage(self, marked: bool) -> str:
-        match self._random.randrange(8):
+        match self._random.randrange(9):
             case 0:
                 return self._content("h2", 1, 7) + self._content("p", 15, 90)
             case 1:
@@ -61,12 +66,18 @@ class _Page:
                 return f'<p>{before} <a href="/">{link}</a></p>'
             case 4:
                 return self._content("blockquote", 8, 40)
+            case 5 if self._style != "flat":
+                self._main_text.append(f"{self._words(0, 30)} {self._random.choice(_MISLEADING)}".strip())
+                return f"<p>{self._main_text[-1]}</p>"
+            case 6 if marked:
+                return f'{self._content("p", 5, 40)}<p><a href="/">{self._content("b", 1, 12)}</a></p>'
             case _:
                 return self._content("p", 10, 140)
 
     def _masthead(self) -> str:
         name = self._random.choice([self._link(1, 3), self._words(1, 3).upper()])
-        return self._region("header", "masthead", f"<div>{name}</div><div>{self._aside(3, 9)}</div>")
+        tag = self._random.choice(["div", "h1"]) if self._style in ("tags", "classes") else "div"
+        return self._region("header", "masthead", f"<{tag}>{name}</{tag}><div>{self._aside(3, 9)}</div>")
 
     def _menu(self) -> str:
         items = "".join(f"<li>{self._link(1, 2)}</li>" for _ in range(self._random.randint(3, 7)))

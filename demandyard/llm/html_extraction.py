@@ -21,8 +21,8 @@ from demandyard.llm.html_blocks import BlockFeatures, page_blocks
 from demandyard.llm.html_examples import example_pages
 from demandyard.llm.workers import prepare_workers
 
-MAX_DEPTH = 9
-MIN_LEAF_BLOCKS = 4
+MAX_DEPTH = 10
+MIN_LEAF_BLOCKS = 8
 
 
 def extract_main_text(pages: DataFrame, tree: DecisionTree | None = None, html_col: str = "html") -> DataFrame:
