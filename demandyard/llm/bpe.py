@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cache, cached_property
 from itertools import batched, pairwise
 from pathlib import Path
@@ -93,6 +93,14 @@ class ByteBpe:
         offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
         return cut_bytes(data, token_offsets[offsets]).cast(pa.binary())
 
+    def round_trip(self, texts: pa.Array, with_offsets: bool) -> pa.StructArray:
+        """The fields of ``encode``, followed by the ids as packed bytes and by the bytes that they decode to."""
+        encoded = self.encode(texts, with_offsets)
+        ids = encoded.field("token_ids")
+        packed = cut_bytes(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy()).cast(pa.binary())
+        names = [*encoded.type.names, "packed_ids", "decoded_bytes"]
+        return pa.StructArray.from_arrays([*encoded.flatten(), packed, self.decode(ids)], names)
+
     @cached_property
     def _token_bytes(self) -> pa.Array:
         """The bytes of each id, followed by those that stand in for an unknown one."""
@@ -143,17 +151,20 @@ def encode(docs: DataFrame, vocabulary: ByteBpe, text_col: str = "text", with_of
     """Add the ``token_ids`` of each whole text. A null or empty text has none, and no text is a special token.
 
     With offsets, ``token_starts`` and ``token_ends`` give the code points that each token covers, from 0 and with
-    the end excluded. A character that is split over several tokens is covered by each of them.
+    the end excluded. A character that is split over several tokens is covered by each of them. Equal texts get equal
+    ids, no rows give no rows, and nothing is shuffled.
     """
-    prepare_workers(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    fields = ["token_ids", "token_starts", "token_ends"] if with_offsets else ["token_ids"]
+    return _with_tokens(docs, vocabulary, ByteBpe.encode, text_col, with_offsets)
 
-    @F.arrow_udf(", ".join(f"{name} array<int>" for name in fields))
-    def tokens(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts, with_offsets)
 
-    return with_fields(docs, tokens(text_of(text_col)))
+def round_trip(docs: DataFrame, vocabulary: ByteBpe, text_col: str = "text", with_offsets: bool = True) -> DataFrame:
+    """``encode`` and decode again in the same pass, which takes one Python worker for each task instead of two.
+
+    Also adds ``packed_ids``, the ids as the little-endian 32-bit numbers that training loaders read, and
+    ``decoded_bytes``, what the ids decode to.
+    """
+    extras = "packed_ids binary", "decoded_bytes binary"
+    return _with_tokens(docs, vocabulary, ByteBpe.round_trip, text_col, with_offsets, *extras)
 
 
 def decode(rows: DataFrame, vocabulary: ByteBpe, ids_col: str = "token_ids") -> DataFrame:
@@ -173,6 +184,25 @@ def decode(rows: DataFrame, vocabulary: ByteBpe, ids_col: str = "token_ids") ->
     return decoded.withColumn("decoded_text", text_of("decoded_bytes"))
 
 
+def _with_tokens(
+    docs: DataFrame,
+    vocabulary: ByteBpe,
+    method: Callable[[ByteBpe, pa.Array, bool], pa.StructArray],
+    text_col: str,
+    with_offsets: bool,
+    *extra_fields: str,
+) -> DataFrame:
+    prepare_workers(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    names = ["token_ids", "token_starts", "token_ends"] if with_offsets else ["token_ids"]
+
+    @F.arrow_udf(", ".join([*(f"{name} array<int>" for name in names), *extra_fields]))
+    def tokens(texts: pa.Array) -> pa.Array:
+        return method(shared.value, texts, with_offsets)
+
+    return with_fields(docs, tokens(text_of(text_col)))
+
+
 def _spelled(token: bytes) -> str:
     return "".join(CHARACTER_OF_BYTE[byte] for byte in token)
 

@@ -8,15 +8,11 @@ from __future__ import annotations
 import math
 import os
 from datetime import UTC, datetime
-from hashlib import sha256
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandyard.llm import bpe
-from demandyard.llm.arrays import offsets_of
 from demandyard.llm.byte_network import ByteNetwork
 from demandyard.llm.html_extraction import extract_main_text
 from demandyard.llm.license_rules import FAMILY_RULES, RULES
@@ -50,17 +46,10 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the bytes that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_digest(id_lists: pa.Array) -> pa.Array:
-        ids, offsets = id_lists.flatten().to_numpy().astype("<u4"), offsets_of(id_lists.value_lengths().to_numpy())
-        return pa.array([sha256(ids[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())
-
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.decode(bpe.encode(docs, vocabulary()), vocabulary()).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
         F.coalesce(F.array_max("token_ends"), F.lit(0)).cast("long").alias("n_chars_covered"),
     )
