@@ -48,14 +48,12 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's id, source, token ids and their number, and whether the ids decode to its text again."""
-    vocabulary = queries.vocabulary()
-    encoded = bpe.encode(docs.select("doc_id", "source", "text"), vocabulary, with_offsets=False)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(docs, queries.vocabulary(), with_offsets=False).select(
         "doc_id",
         "source",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded_text") == text_of("text")).alias("decodes_to_text"),
+        (F.col("decoded_bytes") == text_of("text").cast("binary")).alias("decodes_to_text"),
     )
 
 
