@@ -2,9 +2,10 @@
 
 Texts are compared by the exact cosine of their TF-IDF vectors. A toxic text differs from a clean one in a few words
 out of hundreds, which a cosine over all words does not see. So the vectors keep the words that the labels depend on,
-as is usual for nearest neighbours on text (Yang and Pedersen, 1997). One more term counts all words, so that a single
-telling word weighs little in a long text. The neighbours vote, the near ones most, and a logistic curve fitted on
-left-out examples turns the vote into a probability (Platt, 1999).
+as is usual for nearest neighbours on text (Yang and Pedersen, 1997). One more term stands for all other words and
+weighs as much as a typical telling one. That makes clean texts neighbours of each other, without letting a long text
+water its insults down. The neighbours vote, the near ones most, and a logistic curve fitted on left-out examples turns
+the vote into a probability (Platt, 1999).
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from demandyard.llm.columns import text_of, with_fields
 from demandyard.llm.labelled import labelled_sample, sigmoid
 from demandyard.llm.workers import prepare_workers
 
-# The first term of every vocabulary is the empty word, for which each word counts.
+# The first term of every vocabulary is the empty word. Each text with any word has it once.
 ANY_WORD = 0
 _FOLDS = 5
 _TEXTS_AT_ONCE = 500
@@ -127,6 +128,8 @@ def fit_toxicity_model(
     counts = counts.where(used[counts.terms])
     counts, words, choices = counts._replace(terms=used.cumsum()[counts.terms] - 1), words.filter(used), choices[:, used]
     idf = _inverse_document_frequencies(docs, words, text_col)
+    if len(words) > 1:
+        idf[ANY_WORD] = idf[counts.terms[counts.terms != ANY_WORD]].mean()
 
     shares = np.zeros(len(toxic))
     for teaches, chosen in zip(teachers[1:], choices[1:]):
@@ -162,10 +165,8 @@ def term_counts(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
     words, offsets = _words(texts)
     terms = pc.index_in(words, vocabulary).fill_null(-1).to_numpy()
     known, width = terms >= 0, len(vocabulary)
-    cells, counts = np.unique(owners(offsets)[known] * width + terms[known], return_counts=True)
-    worded = np.flatnonzero(np.diff(offsets))
-    firsts = np.searchsorted(cells, worded * width + ANY_WORD)
-    cells, counts = np.insert(cells, firsts, worded * width), np.insert(counts, firsts, np.diff(offsets)[worded])
+    found = [owners(offsets)[known] * width + terms[known], np.flatnonzero(np.diff(offsets)) * width + ANY_WORD]
+    cells, counts = np.unique(np.concatenate(found), return_counts=True)
     return SparseRows(len(texts), *(part.astype(np.int32) for part in (*np.divmod(cells, width), counts)))
 
 
