@@ -69,7 +69,7 @@ class _Block(NamedTuple):
 
 
 class BlockFeatures(NamedTuple):
-    """What is known of a block. The page's core is the element that holds most of its running text."""
+    """What is known of a block. The core holds most of the running text, and a flat page does not set it apart."""
 
     words: int
     link_density: float
@@ -83,7 +83,7 @@ class BlockFeatures(NamedTuple):
     in_article: bool
     in_furniture: bool
     in_core: bool
-    core_is_whole_page: bool
+    page_is_flat: bool
     reads_as_notice: bool
 
 
@@ -110,9 +110,9 @@ def page_blocks(html: str) -> tuple[list[str], list[BlockFeatures]]:
             number == headline,
             number < headline,
             block.element.article,
-            block.element.furniture,
+            block.element.furniture and number != headline,
             core.holds(number),
-            core.end_block - core.first_block == len(blocks),
+            core.end_block - core.first_block == len(blocks) and not core.article,
             block.words <= _LONGEST_NOTICE and bool(_NOTICE_WORDS.search(block.text.lower())),
         )
         for number, (before, block, after) in enumerate(zip([edge, *blocks], blocks, [*blocks[1:], edge]))

@@ -29,7 +29,8 @@ class _Page:
 
     def write(self) -> tuple[str, str]:
         above = self._some(self._cookie_notice, self._masthead, self._menu, self._breadcrumbs, self._advert)
-        below = self._some(self._link_list, self._comments, self._sidebar, self._form, self._advert, self._footer)
+        extras = [self._link_list, self._comments, self._sidebar, self._form, self._advert, self._menu]
+        below = self._some(*self._random.sample(extras, len(extras)), self._footer)
         if self._random.random() < 0.1:
             above = below = ""
         return f"<html><body>{above}{self._article()}{below}</body></html>", "\n".join(self._main_text)
