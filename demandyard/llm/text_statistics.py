@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,20 +41,35 @@ def text_statistics(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal phrases side by side, so the time grows as n log n with the length of the text."""
-    count = F.size(words) - (PHRASE_WORDS - 1)
-    phrases = F.arrays_zip(*(F.slice(words, first + 1, count) for first in range(PHRASE_WORDS)))
-    numbered = F.transform(phrases, lambda phrase, start: F.struct(phrase.alias("phrase"), start.alias("start")))
-    return let(let(F.sort_array(numbered), _starts_of_repeats), _covered_words)
+    """Sorting brings equal phrases side by side, so the time grows as n log n with the length of the text.
+
+    Numbers sort far faster than texts. So all phrases are first sorted as one number each, with a short hash above
+    their start, and only those that share their hash are sorted again by their words.
+    """
+
+    def phrase(start: Column) -> Column:
+        return F.concat_ws(" ", *(words[start + step] for step in range(PHRASE_WORDS)))
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(phrase(start).alias("phrase"), start.alias("start"))
+
+    starts = F.sequence(F.lit(0), F.size(words) - PHRASE_WORDS)
+    numbers = F.transform(starts, lambda start: F.shiftleft(F.crc32(phrase(start)), 32).bitwiseOR(start))
+    candidates = F.transform(_repeats(numbers, lambda number: F.shiftright(number, 32)), spelled)
+    return let(F.sort_array(_repeats(candidates, lambda candidate: candidate["phrase"])["start"]), _covered_words)
+
 
+def _repeats(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key`` with another. Their order must go by the key first."""
 
-def _starts_of_repeats(ordered: Column) -> Column:
-    def repeats(entry: Column, at: Column) -> Column:
-        return (entry["phrase"] == F.get(ordered, at - 1)["phrase"]) | (
-            entry["phrase"] == F.get(ordered, at + 1)["phrase"]
-        )
+    def with_equal_neighbour(ordered: Column) -> Column:
+        last_but_one = F.sequence(F.lit(0), F.greatest(F.size(ordered) - 2, F.lit(0)))
+        firsts = F.filter(last_but_one, lambda at: key(F.get(ordered, at)) == key(F.get(ordered, at + 1)))
+        places = F.array_distinct(F.flatten(F.transform(firsts, lambda at: F.array(at, at + 1))))
+        return F.transform(places, lambda at: ordered[at])
 
-    return F.sort_array(F.filter(ordered, repeats)["start"])
+    return let(F.sort_array(items), with_equal_neighbour)
 
 
 def _covered_words(starts: Column) -> Column:
