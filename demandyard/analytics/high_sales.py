@@ -1,63 +1,117 @@
-"""A logistic model of which product, retailer and promotion attributes make a fact one of the highest in revenue."""
+"""A logistic model of which product, retailer and promotion attributes make a fact one of the highest in revenue.
+
+A categorical attribute enters as one number: how far the share of high facts with its value lies from the overall
+share. Those shares are a table that is joined on, so every value counts, however many there are.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandyard.operators.aggregates import Count
+from demandyard.operators.joins import KeyProbe, look_up
 from demandyard.operators.ranking import exact_percentiles
 from demandyard.operators.star import Star
-from demandyard.session import checkpoint
+from demandyard.session import materialize
 
 CATEGORICAL = ("promotion_flag", "category", "pack_type", "us_region", "channel")
 NUMERIC = ("list_price", "n_stores")
 ATTRIBUTES = (*CATEGORICAL, *NUMERIC)
 
-# An attribute's most frequent values get a weight each. Rarer and unseen ones share a weight of 0.
-WEIGHTED_VALUES = 64
+# The attribute whose plain share of high facts the model has to beat.
+BASELINE = "pack_type"
+# A value's share is smoothed with this many facts at the overall share.
+PRIOR_FACTS = 2
 REGULARIZATION = 1e-4
+FOLDS = 3
+_SCORE_DECIMALS = 4
 
 
 class Feature(NamedTuple):
-    """One input of the model: whether a category is ``term``, or an amount's ``log`` or that it is ``missing``."""
+    """One input of the model: a category's ``evidence``, or an amount's ``log`` or that it is ``missing``."""
 
     attribute: str
-    term: str | None
+    term: str
 
     def value(self) -> Column:
         """The feature as a number that is never null."""
-        column = F.col(self.attribute)
         if self.attribute in CATEGORICAL:
-            return column.cast("string").eqNullSafe(self.term).cast("double")
-        log = F.log(column.cast("double"))
+            return F.col(f"{self.attribute}_evidence")
+        log = F.log(F.col(self.attribute).cast("double"))
         return log.isNull().cast("double") if self.term == "missing" else F.coalesce(log, F.lit(0.0))
 
 
+_FEATURES = (
+    *(Feature(name, "evidence") for name in CATEGORICAL),
+    *(Feature(name, term) for name in NUMERIC for term in ("log", "missing")),
+)
+
+
+@dataclass(frozen=True)
+class ValueCounts:
+    """The training ``facts`` and ``high`` facts of every ``attribute`` and ``value``, as one count per fold."""
+
+    table: DataFrame
+    overall_share: float
+
+    @classmethod
+    def of(cls, examples: DataFrame, overall_share: float) -> ValueCounts:
+        """Count the weighted examples."""
+        values = examples.select("fold", "is_high", "facts", *(_value_of(name).alias(name) for name in CATEGORICAL))
+
+        def per_fold(test: str) -> Column:
+            return F.array(*(F.expr(f"sum(if(fold = {fold} AND {test}, facts, 0))") for fold in range(FOLDS)))
+
+        counts = F.struct(per_fold("is_high").alias("high"), per_fold("true").alias("facts")).alias("counts")
+        cells = values.unpivot(["fold", "is_high", "facts"], list(CATEGORICAL), "attribute", "value")
+        return cls(materialize(cells.groupBy("attribute", "value").agg(counts)), overall_share)
+
+    def attach(self, rows: DataFrame, own_fold: Column | None = None) -> DataFrame:
+        """Add each category's ``_share`` of high facts and its ``_evidence``, both 0 for a value that was never seen.
+
+        A training example leaves out its ``own_fold``, so that a rare value does not predict the facts it came from.
+        """
+        rows = rows.withColumns({f"{name}_value": _value_of(name) for name in CATEGORICAL})
+        probe = KeyProbe(rows, *([f"{name}_value"] for name in CATEGORICAL))
+        for name in CATEGORICAL:
+            known = self.table.where(F.col("attribute") == name).selectExpr(f"value AS {name}_value", "counts")
+            high, facts = (_sum_without(F.col("counts")[kind], own_fold) for kind in ("high", "facts"))
+            smoothed = (high + PRIOR_FACTS * self.overall_share) / (facts + PRIOR_FACTS)
+            derived = {
+                f"{name}_share": high / F.greatest(facts, F.lit(1)),
+                f"{name}_evidence": _logit(smoothed) - _logit(F.lit(self.overall_share)),
+            }
+            rows = look_up(rows, known, [f"{name}_value"], probe=probe).withColumns(derived).drop("counts")
+        return rows
+
+
 @dataclass(frozen=True)
 class HighSalesModel:
-    """The revenue above which a fact is high, the fitted log-odds, and the examples they were learned from."""
+    """The revenue above which a fact is high, what was counted and fitted, and the examples it was learned from.
+
+    Without ``weights``, the chance is simply the share of high facts with the same value of ``BASELINE``.
+    """
 
     threshold: Decimal
-    intercept: float
-    weights: Mapping[Feature, float]
+    counts: ValueCounts
     examples: DataFrame
+    intercept: float = 0.0
+    weights: Mapping[Feature, float] | None = None
 
     def score(self, star: Star) -> DataFrame:
         """For every fact with revenue, whether it is high and the chance of that by its attributes alone."""
-        log_odds = sum(map(self._contribution, ATTRIBUTES), F.lit(self.intercept))
-        return star.where("revenue IS NOT NULL").rows("fact_key", "revenue", *ATTRIBUTES).select(
-            "fact_key",
-            (F.col("revenue") > F.lit(self.threshold)).alias("is_high"),
-            (1 / (1 + F.exp(-log_odds))).alias("probability"),
-        )
+        facts = self.counts.attach(star.where("revenue IS NOT NULL").rows("fact_key", "revenue", *ATTRIBUTES))
+        is_high = F.col("revenue") > F.lit(self.threshold)
+        return facts.select("fact_key", is_high.alias("is_high"), self._probability().alias("probability"))
 
     def influences(self) -> DataFrame:
         """How far each attribute moves the log-odds: the standard deviation of its part over the training facts."""
@@ -66,8 +120,24 @@ class HighSalesModel:
         influence = F.expr(f"sqrt(greatest({variance}, 0))").alias("influence")
         return parts.unpivot("facts", list(ATTRIBUTES), "attribute", "part").groupBy("attribute").agg(influence)
 
+    def area_under_curve(self) -> float:
+        """The area under the ROC curve of the examples, each scored by the counts of the other folds."""
+        bins = self.examples.groupBy(F.round(self._probability(), _SCORE_DECIMALS))
+        counts = bins.agg(F.expr("sum(if(is_high, facts, 0))"), F.expr("sum(if(is_high, 0, facts))")).collect()
+        won = all_high = usual_below = 0
+        for _, high, usual in sorted(counts):
+            won += high * (usual_below + usual / 2)
+            all_high, usual_below = all_high + high, usual_below + usual
+        return won / (all_high * usual_below)
+
+    def _probability(self) -> Column:
+        if not self.weights:
+            return F.col(f"{BASELINE}_share")
+        return 1 / (1 + F.exp(-sum(map(self._contribution, ATTRIBUTES), F.lit(self.intercept))))
+
     def _contribution(self, attribute: str) -> Column:
-        terms = (feature.value() * weight for feature, weight in self.weights.items() if feature.attribute == attribute)
+        weights = {Feature(BASELINE, "evidence"): 1.0} if self.weights is None else self.weights
+        terms = (feature.value() * weight for feature, weight in weights.items() if feature.attribute == attribute)
         return sum(terms, F.lit(0.0))
 
 
@@ -75,37 +145,55 @@ def fit_high_sales_model(training: Star, fraction: float = 0.9) -> HighSalesMode
     """Learn from the facts with revenue; there is no model without any.
 
     A fact is high if its revenue is above the lowest that ``fraction`` of them do not exceed. Facts with equal
-    attributes and outcome become one weighted example, so each iteration reads those and not the facts.
+    attributes, fold and outcome become one weighted example, so each iteration reads those and not the facts. If all
+    attributes together do not clearly beat ``BASELINE`` alone, the others are noise and are left out.
     """
     valued = training.where("revenue IS NOT NULL")
     percentile = exact_percentiles(valued.rows("revenue"), "revenue", [fraction]).first()
     if percentile is None:
         return None
 
-    threshold = percentile.nearest
-    outcomes = {"high": Count(where=f"revenue > {threshold:f}"), "usual": Count(where=f"revenue <= {threshold:f}")}
-    counts = valued.totals(ATTRIBUTES, outcomes).unpivot(list(ATTRIBUTES), list(outcomes), "outcome", "facts")
-    examples = checkpoint(counts.where("facts > 0"))
+    examples = materialize(_weighted_examples(valued, percentile.nearest))
+    high = examples.where("is_high").agg(F.sum("facts")).first()[0] or 0
+    counts = ValueCounts.of(examples, (high + 0.5) / (percentile["values"] + 1))
+    baseline = HighSalesModel(percentile.nearest, counts, materialize(counts.attach(examples, F.col("fold"))))
+    if not high:
+        return replace(baseline, weights={})
 
-    features = _category_features(examples) + [Feature(name, term) for name in NUMERIC for term in ("log", "missing")]
-    labelled = examples.select(
-        array_to_vector(F.array(*(feature.value() for feature in features))).alias("features"),
-        (F.col("outcome") == "high").cast("double").alias("label"),
+    labelled = baseline.examples.select(
+        array_to_vector(F.array(*(feature.value() for feature in _FEATURES))).alias("features"),
+        F.col("is_high").cast("double").alias("label"),
         "facts",
     )
-    fitted = LogisticRegression(weightCol="facts", regParam=REGULARIZATION, tol=1e-4, family="binomial").fit(labelled)
-    weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
-    return HighSalesModel(threshold, fitted.intercept, weights, examples)
-
-
-def _category_features(examples: DataFrame) -> list[Feature]:
-    as_text = examples.select("facts", *(F.col(name).cast("string") for name in CATEGORICAL))
-    by_frequency = Window.partitionBy("attribute").orderBy(F.desc("facts"), "term")
-    frequent = (
-        as_text.unpivot("facts", list(CATEGORICAL), "attribute", "term")
-        .groupBy("attribute", "term")
-        .agg(F.sum("facts").alias("facts"))
-        .select("attribute", F.row_number().over(by_frequency).alias("place"), "term")
-        .where(F.col("place") <= WEIGHTED_VALUES)
-    )
-    return [Feature(attribute, term) for attribute, _, term in sorted(frequent.collect())]
+    regression = LogisticRegression(weightCol="facts", regParam=REGULARIZATION, standardization=False, tol=1e-4)
+    fitted = regression.fit(labelled)
+    weights = dict(zip(_FEATURES, fitted.coefficients.toArray().tolist()))
+    model = replace(baseline, intercept=fitted.intercept, weights=weights)
+    # The standard error of such an area is at most this.
+    chance_gain = 0.5 / math.sqrt(high)
+    return model if model.area_under_curve() > baseline.area_under_curve() + chance_gain else baseline
+
+
+def _weighted_examples(valued: Star, threshold: Decimal) -> DataFrame:
+    cells = {f"facts_{fold}_{is_high}": (fold, is_high) for fold in range(FOLDS) for is_high in (True, False)}
+    counts = {
+        name: Count(where=f"pmod(xxhash64(fact_key), {FOLDS}) = {fold} AND (revenue > {threshold:f}) = {is_high}")
+        for name, (fold, is_high) in cells.items()
+    }
+    stacked = ", ".join(f"{fold}, {is_high}, {name}" for name, (fold, is_high) in cells.items())
+    unfolded = f"stack({len(cells)}, {stacked}) AS (fold, is_high, facts)"
+    return valued.totals(ATTRIBUTES, counts).selectExpr(*ATTRIBUTES, unfolded).where("facts > 0")
+
+
+def _value_of(attribute: str) -> Column:
+    """An attribute as a join key in which null is a value like any other."""
+    return F.struct(F.col(attribute).cast("string").alias("text"))
+
+
+def _sum_without(counts: Column, fold: Column | None) -> Column:
+    total = sum(counts[at] for at in range(FOLDS))
+    return F.coalesce(total if fold is None else total - counts[fold], F.lit(0))
+
+
+def _logit(share: Column) -> Column:
+    return F.log(share / (1 - share))
