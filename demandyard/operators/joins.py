@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandyard.operators.frames import literal_rows
-from demandyard.session import shuffle_partitions
+from demandyard.session import materialize, shuffle_partitions
 
 PROBE_FRACTION = 0.01
 # A key that the probe meets less often than this says nothing about its share.
@@ -31,6 +31,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= broadcast_limit(rows.sparkSession)
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Whether every table behind ``rows`` is within the broadcast limit, so that no key can overload a task."""
+    tables, limit = rows._jdf.queryExecution().analyzed().collectLeaves(), broadcast_limit(rows.sparkSession)
+    return all(int(str(tables.apply(at).stats().sizeInBytes())) <= limit for at in range(tables.size()))
+
+
 class KeyProbe:
     """Finds the frequent values of one or more keys of ``rows``, in one pass and only once a lookup needs them.
 
@@ -121,14 +127,18 @@ def look_up_null_safe(rows: DataFrame, members: DataFrame, keys: Sequence[str],
 def attach_totals(groups: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of ``totals``, one row per value of ``keys``, to aggregated ``groups``.
 
-    Null is a key value like any other. Without keys the single total is read as a scalar subquery.
+    Null is a key value like any other. Without keys the single total is read as a scalar subquery. Totals of large
+    tables are stored first, so that ``look_up`` goes by their real size; if they are too many to broadcast the groups
+    are stored too, so that the search for a dominant key does not compute them twice.
     """
-    values = [name for name in totals.columns if name not in keys]
     if not keys:
-        return groups.withColumns({name: totals.select(name).scalar() for name in values})
-    renamed = {key: f"{key}_of_total" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return groups.join(totals.withColumnsRenamed(renamed), same_group, "left").drop(*renamed.values())
+        return groups.withColumns({name: totals.select(name).scalar() for name in totals.columns})
+    if reads_little(groups):
+        renamed = {key: f"{key}_of_total" for key in keys}
+        same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+        return groups.join(totals.withColumnsRenamed(renamed), same_group, "left").drop(*renamed.values())
+    totals = materialize(totals)
+    return look_up_null_safe(groups if fits_broadcast(totals) else materialize(groups), totals, keys)
 
 
 def _tasks_of_salts(key: Sequence[str], salts: Column, tasks: int) -> Column:

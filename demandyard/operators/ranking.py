@@ -1,8 +1,8 @@
 """Exact ranks and percentiles that never sort a whole group in one task.
 
-Equal values are first collapsed into one counted row, which takes care of ties of any size. The distinct
-values then fall into narrow bands on a logarithmic scale. A running total over the bands, of which there is a
-fixed maximum, gives each band its starting rank, and every band is ordered on its own.
+Equal values are first collapsed into one counted row, which takes care of ties of any size. The distinct values are
+then cut into ranges of about equal size, however closely they cluster. A running total over the ranges gives each
+its starting rank, and every range is ordered on its own.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandyard.operators.joins import KeyProbe, attach_totals, look_up
+from demandyard.operators.joins import KeyProbe, look_up, look_up_null_safe, reads_little
 from demandyard.session import materialize
 
 # A band spans 0.1% of its values' size. The whole range of a 38-digit decimal has under 180,000 bands.
@@ -26,23 +26,18 @@ def standings(rows: DataFrame, groups: Sequence[str], value: str, weight: str |
     ``ties`` have this value, ``ahead`` have a higher one and ``peers`` is the number of all of them.
     A row counts ``weight`` times if such a column is named.
     """
-    levels = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*groups, value)
-        .agg(F.sum(weight or F.lit(1)).alias("ties"))
-        .withColumn("band", _band(value))
-    )
-    bands = levels.groupBy(*groups, "band").agg(F.sum("ties").alias("ties"))
-    band_starts = bands.select(
-        *groups,
-        "band",
-        _rows_before(groups, F.desc("band")).alias("band_start"),
-        F.sum("ties").over(Window.partitionBy(*groups)).alias("peers"),
-    )
-    ordered = levels.withColumn("ahead", _rows_before([*groups, "band"], F.desc(value)))
-    return attach_totals(ordered, band_starts, [*groups, "band"]).select(
-        *groups, value, "ties", (F.col("band_start") + F.col("ahead")).alias("ahead"), "peers"
-    )
+    levels = rows.where(F.isnotnull(value)).groupBy(*groups, value).agg(F.sum(weight or F.lit(1)).alias("ties"))
+    peers = F.sum("ties").over(Window.partitionBy(*groups)).alias("peers")
+    if reads_little(rows):
+        return levels.select("*", _rows_before(groups, F.desc(value)).alias("ahead"), peers)
+
+    # The borders of the ranges come from a sample, so the rows are stored for both uses to see the same ones.
+    ranged = materialize(levels.repartitionByRange(*groups, value).withColumn("range", F.spark_partition_id()))
+    ranges = ranged.groupBy(*groups, "range").agg(F.sum("ties").alias("ties"))
+    starts = ranges.select(*groups, "range", _rows_before(groups, F.desc("range")).alias("range_start"), peers)
+    ahead = F.col("range_start") + _rows_before([*groups, "range"], F.desc(value))
+    placed = look_up_null_safe(ranged, materialize(starts), [*groups, "range"])
+    return placed.select(*groups, value, "ties", ahead.alias("ahead"), "peers")
 
 
 def with_ranks(
@@ -75,8 +70,8 @@ def exact_percentiles(rows: DataFrame, value: str, fractions: Sequence[float]) -
     neighbours. ``nearest`` is the lowest value that at least ``fraction`` of the values do not exceed. There are
     no rows without values.
 
-    A first pass counts the rows of each band. The second keeps only the bands around each position, so next to
-    nothing is shuffled.
+    A first pass counts the rows in narrow bands on a logarithmic scale. The second ranks only the bands around each
+    position, so unless the values crowd into those, next to nothing is shuffled.
     """
     if not all(0 <= fraction <= 1 for fraction in fractions):
         raise ValueError(f"fractions must lie between 0 and 1, unlike {fractions}")
@@ -100,11 +95,10 @@ def exact_percentiles(rows: DataFrame, value: str, fractions: Sequence[float]) -
         .drop("ties")
     )
     lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+    near = banded.join(F.broadcast(two_bands_per_fraction), "band")
     return (
-        banded.join(F.broadcast(two_bands_per_fraction), "band")
-        .groupBy("fraction", "values", "band", "below", "value")
-        .agg(F.count("*").alias("ties"))
-        .withColumn("below", F.col("below") + _rows_before(["fraction", "band"], F.asc("value")))
+        standings(near, ["fraction", "values", "below"], "value")
+        .withColumn("below", F.expr("below + peers - ahead - ties"))
         .groupBy("fraction", "values")
         .agg(
             (lower + (position - F.floor(position)) * (upper - lower)).cast("double").alias("interpolated"),

@@ -54,3 +54,14 @@ def test_totals_attach_to_null_groups_and_to_all_groups(spark):
     totals = literal_rows(spark, [("a", 1), (None, 2)], "name string, total int")
     assert tuples(attach_totals(groups, totals, ["name"])) == [("a", 1), ("b", None), (None, 2)]
     assert tuples(attach_totals(groups, totals.agg(F.sum("total").alias("total")), []), "total") == [(3,)] * 3
+
+
+def test_totals_reach_a_dominant_group_in_many_tasks(shuffling_spark):
+    session = shuffling_spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.files.minPartitionNum", "16")
+    attached = attach_totals(skewed(session), members(session), ["key"])
+    tasks = attached.select("*", F.spark_partition_id().alias("task")).where("key = 7 AND attribute = 14")
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) > 30_000 and max(sizes) < 30_000 / 4

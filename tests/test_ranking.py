@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from demandyard.operators.frames import literal_rows
 from demandyard.operators.numbering import assign_surrogate_keys
-from demandyard.operators.ranking import exact_percentiles, with_ranks
+from demandyard.operators.ranking import exact_percentiles, standings, with_ranks
 from tests.comparing import tuples
 
 
@@ -51,8 +51,21 @@ def test_ranks_count_the_higher_values_of_the_group(request, session):
     assert tuples(ranked, "id by_amount by_units") == [(row[0], rank(row, 2), rank(row, 3)) for row in values]
 
 
-@pytest.mark.parametrize("count", [1, 2, 10, 11, 77, 500])
-def test_percentiles_equal_those_of_the_sorted_values(spark, count):
+def test_tightly_clustered_values_are_ranked_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    close = session.range(10**9, 10**9 + 40_000).toDF("value")
+    ranked = standings(close, [], "value").withColumn("task", F.spark_partition_id()).toPandas()
+    assert (ranked.value + ranked.ahead == 10**9 + 39_999).all() and ranked.task.value_counts().max() < 40_000 / 4
+
+
+@pytest.mark.parametrize(
+    ("session", "count"), [*(("spark", count) for count in (1, 2, 10, 11, 77, 500)), ("shuffling_spark", 500)]
+)
+def test_percentiles_equal_those_of_the_sorted_values(request, session, count):
+    spark = request.getfixturevalue(session)
     values = sorted(amounts(count))
     rows = literal_rows(spark, [(value,) for value in [*values, None]], "amount decimal(18,4)")
 
