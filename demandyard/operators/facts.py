@@ -13,7 +13,7 @@ from demandyard.functions.dates import timestamp
 from demandyard.functions.keys import match_key
 from demandyard.operators.dimensions import member_keys
 from demandyard.operators.joins import KeyProbe, look_up
-from demandyard.operators.numbering import assign_surrogate_keys, in_ranges
+from demandyard.operators.numbering import assign_surrogate_keys, in_ranges, position_in_task
 from demandyard.schemas import FACT_GRAIN, MEASURE_COLUMNS, PRODUCTS, RETAILERS, TABLES
 from demandyard.session import checkpoint, materialize
 
@@ -65,12 +65,12 @@ def reconcile(resolved: DataFrame) -> DataFrame:
 def new_facts(content: DataFrame, load_time: datetime, last_key: int) -> DataFrame:
     """Whole facts with unique keys above ``last_key``, to be written once.
 
-    One shuffle gathers neighbouring days, so that each task writes few and large files. Every task then numbers
-    its rows in a span of its own, which leaves gaps but needs no second pass.
+    One shuffle gathers neighbouring days, so that each task writes few and large files. The tasks then take the keys
+    in turn. That needs no second pass, and leaves gaps only as far as the tasks differ in size.
     """
-    if (tasks := content.rdd.getNumPartitions()) > 1:
-        content = in_ranges(content, FACT_GRAIN, tasks)
-    key = (F.monotonically_increasing_id() + (last_key + 1)).alias("fact_key")
+    tasks = max(1, content.rdd.getNumPartitions())
+    content = in_ranges(content, FACT_GRAIN, tasks) if tasks > 1 else content.coalesce(1)
+    key = (position_in_task() * tasks + F.spark_partition_id() + (last_key + 1)).alias("fact_key")
     return content.select(key, *FACT_CONTENT, timestamp(load_time).alias("load_date"))
 
 

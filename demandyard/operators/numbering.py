@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandyard.session import checkpoint
@@ -14,6 +14,11 @@ from demandyard.session import checkpoint
 _POSITION_MASK = (1 << 33) - 1
 
 
+def position_in_task() -> Column:
+    """The number of rows that come before a row in its partition."""
+    return F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+
+
 def highest_key(rows: DataFrame, key: str) -> int:
     """The highest key in use, 0 if there are no rows."""
     return rows.agg(F.max(key)).first()[0] or 0
@@ -39,9 +44,8 @@ def assign_surrogate_keys(
     The rows are sorted ``in_ranges`` and numbered within each; only the size of each range is collected. The
     numbered ranges are checkpointed, so a lost executor cannot change a key.
     """
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     ordered = in_ranges(rows, order, ranges).sortWithinPartitions(*order)
-    numbered = checkpoint(ordered.withColumns({"range_id": F.spark_partition_id(), "position": position}))
+    numbered = checkpoint(ordered.withColumns({"range_id": F.spark_partition_id(), "position": position_in_task()}))
     sizes = dict(numbered.groupBy("range_id").count().collect())
     first_keys = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
     first_key = F.from_json(F.lit(str(list(first_keys))), "array<bigint>")[F.col("range_id")]
