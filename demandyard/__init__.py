@@ -1,6 +1,6 @@
 """A demand warehouse for consumer goods on Spark: loading, quality checks, measures and dashboard datasets."""
 
-from demandyard.analytics.dashboard import Dashboard
+from demandyard.analytics.dashboard import Click, Dashboard
 from demandyard.jobs.nightly import run_nightly_load
 from demandyard.jobs.runs import Load
 from demandyard.measures.catalog import MEASURES
@@ -13,6 +13,7 @@ from demandyard.sources.warehouse import Warehouse
 
 __all__ = [
     "MEASURES",
+    "Click",
     "Dashboard",
     "Load",
     "Period",

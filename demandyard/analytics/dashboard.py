@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandyard.analytics.summaries import REGIONAL_TREND_DAYS, REVENUE_TREND_DAYS
 from demandyard.functions.arithmetic import percent
 from demandyard.functions.dates import seconds_until
 from demandyard.measures.evaluation import aggregates_behind, evaluate_measures, roll_up
 from demandyard.operators.aggregates import Count, Sum
 from demandyard.operators.frames import one_row
 from demandyard.operators.quality import completeness
-from demandyard.operators.slicers import Period
+from demandyard.operators.slicers import Period, Slicers
 from demandyard.operators.star import Star
 from demandyard.schemas import DIMENSIONS
 from demandyard.session import checkpoint, materialize, side_by_side
@@ -53,6 +56,20 @@ _SUMMARIES = {
     "demand_date": (*_SALES, "total_pallets_shipped", *_SUPPLY, *_SUSPECTS),
 }
 
+# The datasets that are rolled up from each of them.
+_READERS = {
+    "sku_key": ("overview_cards", "top_skus", "stock_by_category", *set(PAGES["sku"]) - {"price_vs_demand"}),
+    "retailer_key": ("revenue_by_channel", "revenue_by_region", "stores_vs_revenue", "top_retailers"),
+    "demand_date": ("revenue_trend", "supply_chain_cards", "pallets_trend", "quality_cards"),
+}
+
+
+class Click(NamedTuple):
+    """The members that a user selected in one visual. They filter the other visuals of its page, but not itself."""
+
+    visual: str
+    members: Slicers
+
 
 class Dashboard:
     """The datasets of a star, under its slicers, as of ``now``.
@@ -68,10 +85,10 @@ class Dashboard:
         self.today = now.date()
         self._shared: dict[str, DataFrame] = {}
 
-    def share_summaries(self) -> None:
-        """Compute the three summaries now, so that the datasets need not each read the facts."""
-        stored = side_by_side(self.star.spark, lambda key: materialize(self._totals(key)), _SUMMARIES)
-        self._shared = dict(zip(_SUMMARIES, stored))
+    def share_summaries(self, datasets: Collection[str] | None = None) -> None:
+        """Compute now the summaries that several of ``datasets``, by default all, would each read the facts for."""
+        keys = [key for key, readers in _READERS.items() if datasets is None or len(set(readers) & set(datasets)) > 1]
+        self._shared = dict(zip(keys, side_by_side(self.star.spark, lambda key: materialize(self._totals(key)), keys)))
 
     def dataset(self, name: str) -> DataFrame:
         """The dataset of that name in ``PAGES``, with its default settings."""
@@ -87,7 +104,7 @@ class Dashboard:
             F.count("*").alias("active_skus"),
         )
 
-    def revenue_trend(self, days: int = 30) -> DataFrame:
+    def revenue_trend(self, days: int = REVENUE_TREND_DAYS) -> DataFrame:
         """Revenue and units of each recent day."""
         recent = Period.last_days(self.today, days).condition()
         return self._totals("demand_date").where(recent).select("demand_date", *_SALES)
@@ -136,16 +153,16 @@ class Dashboard:
         return self._rolled_up("sku_key", ["total_revenue"], "shelf_life_days")
 
     def promotion_effectiveness(self) -> DataFrame:
-        """Revenue with and without promotion per product code. Both override a promotion slicer."""
+        """Revenue with and without promotion per product code. A promotion slicer has no effect on it."""
         if self.star.slicers.promotion_flag is not None:
-            return evaluate_measures(self.star, _PROMOTION, ["sku"])
+            return Dashboard(self.star.ignoring(["promotion_flag"]), self.now).promotion_effectiveness()
         return self._rolled_up("sku_key", _PROMOTION, "sku")
 
     def revenue_by_region(self) -> DataFrame:
         """Revenue per region."""
         return self._rolled_up("retailer_key", ["total_revenue"], "us_region")
 
-    def regional_trends(self, days: int = 60) -> DataFrame:
+    def regional_trends(self, days: int = REGIONAL_TREND_DAYS) -> DataFrame:
         """Revenue per recent day and region."""
         recent = self.star.during(Period.last_days(self.today, days))
         return recent.totals(["demand_date", "us_region"], {"total_revenue": Sum("revenue")})
@@ -220,3 +237,19 @@ class Dashboard:
             if dimension.key == key:
                 return self._totals(key).join(self.star.members(dimension), key, "left")
         return self._totals(key)
+
+
+def page_datasets(star: Star, now: datetime, page: str, click: Click | None = None) -> dict[str, DataFrame]:
+    """The datasets of one of ``PAGES``, under the star's slicers and a click in one of them."""
+    if click and click.visual not in PAGES[page]:
+        raise KeyError(f"page {page!r} has no visual named {click.visual!r}")
+    by_slicers = defaultdict(list)
+    for name in PAGES[page]:
+        by_slicers[star.slicers.narrowed(click.members) if click and name != click.visual else star.slicers].append(name)
+
+    datasets = {}
+    for slicers, names in by_slicers.items():
+        dashboard = Dashboard(star.sliced(slicers), now)
+        dashboard.share_summaries(names)
+        datasets |= {name: dashboard.dataset(name) for name in names}
+    return datasets

@@ -6,17 +6,21 @@ Subtotals are merged from the finest level, so the facts are aggregated once and
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandyard.functions.dates import enclosing_periods
 from demandyard.operators.aggregates import Count, Sum, merge_parts, merged_columns
+from demandyard.operators.slicers import Period
 from demandyard.operators.star import Star
 
 DAILY_GRAIN = ("demand_date", "category", "us_region")
 CUBE_COLUMNS = ("sales_year", "category", "us_region", "channel")
 DATE_LEVELS = ("total", "year", "quarter", "month", "day")
+REVENUE_TREND_DAYS = 30
+REGIONAL_TREND_DAYS = 60
 
 SALES_TOTALS = {"fact_rows": Count(), "units": Sum("units_sold"), "revenue": Sum("revenue")}
 
@@ -36,6 +40,23 @@ def daily_aggregate(star: Star) -> DataFrame:
     return star.totals(DAILY_GRAIN, _DAILY_TOTALS)
 
 
+def daily_datasets(summary: DataFrame, today: date) -> dict[str, DataFrame]:
+    """The dashboard datasets that follow from a stored ``daily_aggregate`` alone. It must have ``month_start``."""
+    names = {"revenue": "total_revenue", "units": "total_units_sold", "pallets": "total_pallets_shipped"}
+
+    def rolled_up(by: Sequence[str], totals: Sequence[str], days: int | None = None) -> DataFrame:
+        period = Period() if days is None else Period.last_days(today, days)
+        aggregates = {name: _DAILY_TOTALS[name] for name in totals}
+        return merge_parts(summary.where(period.condition()), by, aggregates).withColumnsRenamed(names)
+
+    return {
+        "revenue_trend": rolled_up(["demand_date"], ["revenue", "units"], REVENUE_TREND_DAYS),
+        "revenue_by_region": rolled_up(["us_region"], ["revenue"]),
+        "regional_trends": rolled_up(["demand_date", "us_region"], ["revenue"], REGIONAL_TREND_DAYS),
+        "pallets_trend": rolled_up(["demand_date"], ["pallets"]),
+    }
+
+
 def sales_cube(star: Star, columns: Sequence[str] = CUBE_COLUMNS) -> DataFrame:
     """Totals for every subset of ``columns``.
 

@@ -31,6 +31,11 @@ class Period:
         first = self.first and other.first and min(self.first, other.first)
         return Period(first, self.last and other.last and max(self.last, other.last))
 
+    def within(self, other: Period) -> Period:
+        """The days that both hold."""
+        firsts, lasts = filter(None, (self.first, other.first)), filter(None, (self.last, other.last))
+        return Period(max(firsts, default=None), min(lasts, default=None))
+
     def condition(self) -> str:
         """A SQL condition on facts. It names ``month_start`` as well, so that whole partitions are skipped."""
         tests = []
@@ -41,31 +46,38 @@ class Period:
         return " AND ".join(tests) or "true"
 
 
+# The values that pass a slicer on a product or retailer column.
+Members = Sequence[str | int | None]
+
+
 @dataclass(frozen=True)
 class Slicers:
-    """Ten optional filters, each named for its column.
+    """Optional filters, each named for its column.
 
-    A fact must pass all that are set, by having one of the listed values. Text compares exactly; a null or a
-    missing dimension row passes no slicer that is set.
+    A fact must pass all that are set, by having one of the listed values. Text compares exactly. A null, which is
+    also what a missing dimension row gives, passes only where ``None`` is listed.
     """
 
     demand_date: Period | None = None
     promotion_flag: bool | None = None
-    us_region: Sequence[str] | None = None
-    channel: Sequence[str] | None = None
-    retailer_id: Sequence[str] | None = None
-    account_status: Sequence[str] | None = None
-    category: Sequence[str] | None = None
-    brand: Sequence[str] | None = None
-    sku: Sequence[str] | None = None
-    pack_type: Sequence[str] | None = None
+    us_region: Members | None = None
+    channel: Members | None = None
+    retailer_id: Members | None = None
+    account_status: Members | None = None
+    category: Members | None = None
+    brand: Members | None = None
+    sku: Members | None = None
+    pack_type: Members | None = None
+    segment: Members | None = None
+    shelf_life_days: Members | None = None
+    customer_name: Members | None = None
 
     def __post_init__(self) -> None:
         for name, choice in self.chosen().items():
             if not isinstance(choice, (Period, bool)):
-                object.__setattr__(self, name, (choice,) if isinstance(choice, str) else tuple(choice))
+                object.__setattr__(self, name, (choice,) if isinstance(choice, (str, int)) else tuple(choice))
 
-    def chosen(self) -> dict[str, Period | bool | Sequence[str]]:
+    def chosen(self) -> dict[str, Period | bool | Members]:
         """The slicers that are set, by column."""
         choices = {field.name: getattr(self, field.name) for field in fields(self)}
         return {name: choice for name, choice in choices.items() if choice is not None}
@@ -73,3 +85,14 @@ class Slicers:
     def without(self, columns: Collection[str]) -> Slicers:
         """These slicers with those on ``columns`` cleared."""
         return replace(self, **{name: None for name in self.chosen() if name in columns})
+
+    def narrowed(self, other: Slicers) -> Slicers:
+        """The slicers that pass what both these and ``other`` pass."""
+        own, more = self.chosen(), other.chosen()
+        both = own | more
+        for name in own.keys() & more.keys() - {"promotion_flag"}:
+            is_period = name == "demand_date"
+            both[name] = own[name].within(more[name]) if is_period else [one for one in own[name] if one in more[name]]
+        if {self.promotion_flag, other.promotion_flag} == {True, False}:
+            both["demand_date"] = Period(date.max, date.min)
+        return Slicers(**both)

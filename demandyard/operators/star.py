@@ -17,7 +17,7 @@ from demandyard.operators.aggregates import (
     merge_parts,
 )
 from demandyard.operators.joins import KeyProbe, fits_broadcast, look_up
-from demandyard.operators.slicers import Period, Slicers
+from demandyard.operators.slicers import Members, Period, Slicers
 from demandyard.schemas import DIMENSIONS, FACT_GRAIN, PRODUCTS, RETAILERS, STAR_TABLES, TABLES, Dimension
 
 # Columns derived from the date of a fact, by which facts can be grouped.
@@ -54,7 +54,8 @@ class Star:
     """Three tables and the slicers that are set on them.
 
     Queries name the columns they need, and only the dimensions behind those columns are joined. A fact whose
-    dimension row is missing keeps null attributes, unless that dimension is sliced or ``required``.
+    dimension row is missing keeps null attributes, and is left out only if they fail a slicer or the dimension is
+    ``required``.
     """
 
     fact_demand: DataFrame
@@ -100,11 +101,7 @@ class Star:
 
     def members(self, dimension: Dimension) -> DataFrame:
         """The rows of a dimension that pass its own slicers, with or without facts."""
-        members = getattr(self, dimension.table).withColumnsRenamed(_RENAMED[dimension])
-        members = members.withColumn(f"in_{dimension.table}", F.lit(True))
-        for name, values in self._slicers_on(dimension).items():
-            members = members.where(F.col(name).isin(list(values)))
-        return members
+        return self._all_members(dimension).where(self._passes_slicers(dimension))
 
     def rows(self, *columns: str) -> DataFrame:
         """One row per sliced fact, with the named fact, calendar and dimension columns."""
@@ -132,7 +129,8 @@ class Star:
             return merge_parts(self._joined(parts, lookups, facts), by, aggregates)
         # No key has more parts than the calendar has days, so none needs a way of its own.
         [(dimension, members)] = lookups.items()
-        return merge_parts(parts.join(members, dimension.key, self._join_type(dimension)), by, aggregates)
+        joined = parts.join(members, dimension.key, self._join_type(dimension))
+        return merge_parts(_without_sliced_out(joined), by, aggregates)
 
     def _dated_facts(self) -> DataFrame:
         derived = [f"{sql} AS {name}" for name, sql in CALENDAR.items() if name not in self.fact_demand.columns]
@@ -146,18 +144,36 @@ class Star:
             facts = facts.where(F.col("promotion_flag") == self.slicers.promotion_flag)
         return facts
 
-    def _slicers_on(self, dimension: Dimension) -> dict[str, Sequence[str]]:
+    def _all_members(self, dimension: Dimension) -> DataFrame:
+        members = getattr(self, dimension.table).withColumnsRenamed(_RENAMED[dimension])
+        return members.withColumn(f"in_{dimension.table}", F.lit(True))
+
+    def _slicers_on(self, dimension: Dimension) -> dict[str, Members]:
         return {name: values for name, values in self.slicers.chosen().items() if owner_of(name) == dimension}
 
+    def _passes_slicers(self, dimension: Dimension) -> Column:
+        passes = F.lit(True)
+        for name, values in self._slicers_on(dimension).items():
+            listed = F.col(name).isin([value for value in values if value is not None])
+            passes &= listed | F.isnull(name) if None in values else listed
+        return passes
+
     def _join_type(self, dimension: Dimension) -> str:
-        return "inner" if dimension in self.required or self._slicers_on(dimension) else "left"
+        orphans_pass = all(None in values for values in self._slicers_on(dimension).values())
+        return "left" if orphans_pass and dimension not in self.required else "inner"
 
     def _lookups(self, columns: Sequence[str]) -> dict[Dimension, DataFrame]:
-        """The dimensions that supply one of ``columns`` or filter the facts, cut down to what is needed."""
+        """The dimensions that supply one of ``columns`` or filter the facts, cut down to what is needed.
+
+        Where orphans pass the slicers, members that fail them stay as ``sliced_out``, to tell their facts from orphans.
+        """
         lookups = {}
         for dimension in DIMENSIONS:
             wanted = [name for name in dict.fromkeys(columns) if owner_of(name) == dimension]
-            if wanted or self._join_type(dimension) == "inner":
+            if self._join_type(dimension) == "left" and self._slicers_on(dimension):
+                sliced_out = (~self._passes_slicers(dimension).eqNullSafe(True)).alias("sliced_out")
+                lookups[dimension] = self._all_members(dimension).select(dimension.key, *wanted, sliced_out)
+            elif wanted or self._join_type(dimension) == "inner":
                 lookups[dimension] = self.members(dimension).select(dimension.key, *wanted)
         return lookups
 
@@ -165,5 +181,9 @@ class Star:
         """``rows`` with their members. All lookups on the same ``facts`` share one search for frequent keys."""
         probe = self._probes.setdefault(facts.semanticHash(), KeyProbe(facts, *([dim.key] for dim in DIMENSIONS)))
         for dimension, members in lookups.items():
-            rows = look_up(rows, members, [dimension.key], self._join_type(dimension), probe)
+            rows = _without_sliced_out(look_up(rows, members, [dimension.key], self._join_type(dimension), probe))
         return rows
+
+
+def _without_sliced_out(joined: DataFrame) -> DataFrame:
+    return joined.where("sliced_out IS NOT TRUE").drop("sliced_out") if "sliced_out" in joined.columns else joined
