@@ -87,13 +87,15 @@ def success_rates(jobs: DataFrame, history: DataFrame) -> DataFrame:
         "total_runs": Count(),
     }
     runs = aggregate_parts(history.where(_IS_OUTCOME), ["job_id"], counts)
+    listed = jobs.join(runs, "job_id", "left")
+    return listed.select("job_name", *(or_zero(name).alias(name) for name in counts), success_rate())
+
+
+def success_rate() -> Column:
+    """``successful_runs`` as a percentage of ``total_runs`` to two places, or 0 without runs."""
     # Whole-number division takes a half upwards exactly; a decimal quotient would already be cut short.
-    hundredths = F.expr("(20000 * successful_runs + total_runs) div (2 * total_runs)")
-    return jobs.join(runs, "job_id", "left").select(
-        "job_name",
-        *(or_zero(name).alias(name) for name in counts),
-        (or_zero(hundredths).cast("decimal(5,0)") / 100).cast("decimal(5,2)").alias("success_rate_percent"),
-    )
+    hundredths = F.expr("(20000 * successful_runs + total_runs) div nullif(2 * total_runs, 0)")
+    return (or_zero(hundredths).cast("decimal(5,0)") / 100).cast("decimal(5,2)").alias("success_rate_percent")
 
 
 def step_durations(jobs: DataFrame, history: DataFrame) -> DataFrame:

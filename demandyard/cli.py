@@ -1,20 +1,30 @@
-"""The warehouse jobs as commands, for a scheduler to call. The exit code is 1 if a critical quality gate fires."""
+"""The warehouse jobs as commands, for a scheduler to call.
+
+The exit code is 1 if a delivery lacks a feed or a critical quality gate fires. Every job writes to the execution log.
+"""
 
 from __future__ import annotations
 
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
+from demandyard.analytics.health import job_health
 from demandyard.functions.dates import utc_now
+from demandyard.jobs.deliveries import load_waiting_deliveries
 from demandyard.jobs.facts import ARCHIVE_AFTER_MONTHS, archive_facts
+from demandyard.jobs.ingest import IncompleteDelivery
+from demandyard.jobs.kpis import refresh_kpis
+from demandyard.jobs.night import run_night
 from demandyard.jobs.nightly import FACT_LOADS, run_nightly_load
-from demandyard.jobs.publishing import publish_reports, refresh_dashboards
+from demandyard.jobs.publishing import publish_reports, refresh_dashboards, refresh_summaries
 from demandyard.jobs.quality import GATES_TABLE, check_warehouse
-from demandyard.jobs.runs import Load
+from demandyard.jobs.runs import Load, Outcome, run_job
 from demandyard.plans.listing import ready_made_queries
 from demandyard.schemas import STAR_TABLES
 from demandyard.session import build_session
+from demandyard.sources.landing import Delivery
 from demandyard.sources.warehouse import Warehouse
 from demandyard.status import FAILED
 
@@ -22,7 +32,11 @@ from demandyard.status import FAILED
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
-    return options.command(options)
+    try:
+        return options.command(options)
+    except IncompleteDelivery as error:
+        print(f"Nothing was loaded: {error}", file=sys.stderr)
+        return 1
 
 
 def _init(options: Namespace) -> int:
@@ -45,40 +59,69 @@ def _load(options: Namespace) -> int:
     return 0 if result.succeeded else 1
 
 
+def _catch_up(options: Namespace) -> int:
+    """Load the landed files month by month, skipping the months that are already loaded."""
+    report = load_waiting_deliveries(build_session(), options.landing, options.warehouse, options.time)
+    report.show(report.count())
+    return 0 if all(delivery.loaded and delivery.gate_status != FAILED for delivery in report.collect()) else 1
+
+
+def _night(options: Namespace) -> int:
+    """Load and check the landed files, then archive old facts and update the daily summary."""
+    warehouse = _warehouse(options)
+    delivery = Delivery(warehouse.spark, options.landing)
+    return 0 if run_night(warehouse, delivery, Load.at(options.time), options.time.date()) else 1
+
+
 def _check(options: Namespace) -> int:
     """Run the quality gates and record alerts."""
     warehouse = _warehouse(options)
     run = Load(f"check-{options.time.isoformat()}", options.time)
-    outcome = check_warehouse(warehouse, run)
+    outcome = run_job(warehouse.log, "quality_gates", lambda: check_warehouse(warehouse, run))
     warehouse.recorded(GATES_TABLE, run.id).show()
     return 1 if outcome.status == FAILED else 0
 
 
 def _refresh(options: Namespace) -> int:
-    """Publish the dashboard datasets, the standing reports and the daily aggregate."""
-    warehouse = _warehouse(options)
-    star = warehouse.star()
-    datasets = {name: rows for name, _, rows in refresh_dashboards(warehouse, star, options.time).collect()}
-    for name, rows in (datasets | publish_reports(warehouse, star, options.time.date())).items():
-        print(f"{name}: {rows} rows")
+    """Update the daily summary, and publish the dashboard datasets, the standing reports and the KPIs."""
+    warehouse, now = _warehouse(options), options.time
+
+    def refresh() -> Outcome:
+        star, written = warehouse.star(), refresh_summaries(warehouse, now)
+        written |= {name: rows for name, _, rows in refresh_dashboards(warehouse, star, now, skip=written).collect()}
+        written |= publish_reports(warehouse, star, now.date()) | refresh_kpis(warehouse, now)
+        for name, rows in written.items():
+            print(f"{name}: {rows} rows")
+        return Outcome(sum(written.values()))
+
+    run_job(warehouse.log, "refresh", refresh)
     return 0
 
 
 def _archive(options: Namespace) -> int:
     """Move old facts to the archive table."""
-    print(f"Archived facts: {archive_facts(_warehouse(options), options.time.date(), options.months)}")
+    warehouse, today = _warehouse(options), options.time.date()
+    moved = run_job(warehouse.log, "archive_old_facts", lambda: Outcome(archive_facts(warehouse, today, options.months)))
+    print(f"Archived facts: {moved.row_count}")
     return 0
 
 
 def _compact(options: Namespace) -> int:
     """Gather the fact months that appends have scattered, and list the folders that are no longer in use."""
-    facts = _warehouse(options).facts
-    print(f"Rewritten facts: {facts.compact()}")
-    for folder in facts.superseded_folders():
+    warehouse = _warehouse(options)
+    rewritten = run_job(warehouse.log, "compact_facts", lambda: Outcome(warehouse.facts.compact()))
+    print(f"Rewritten facts: {rewritten.row_count}")
+    for folder in warehouse.facts.superseded_folders():
         print(f"No longer in use: {folder}")
     return 0
 
 
+def _health(options: Namespace) -> int:
+    """Show each job's runs, success rate, last status, rows and durations."""
+    job_health(_warehouse(options).log.read()).orderBy("job_name").show(truncate=False)
+    return 0
+
+
 def _query(options: Namespace) -> int:
     """Run a ready-made query on an extract, and show or store its result."""
     result = ready_made_queries()[options.name](build_session(), options.extract)
@@ -95,7 +138,7 @@ def _utc_time(text: str) -> datetime:
 
 
 def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.warehouse)
+    return Warehouse(build_session(), options.warehouse, options.output)
 
 
 def _parser() -> ArgumentParser:
@@ -103,6 +146,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True)
     stored, timed = ArgumentParser(add_help=False), ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="the warehouse folder")
+    stored.add_argument("--output", help="the folder of the published tables; default: published, in the warehouse")
     now = utc_now().replace(microsecond=0)
     timed.add_argument("--time", type=_utc_time, default=now, help="in UTC unless it has an offset; default: now")
 
@@ -113,16 +157,19 @@ def _parser() -> ArgumentParser:
 
     extract_help = "a folder with one <table>.parquet per table"
     add("init", _init, stored).add_argument("--extract", help=extract_help)
-    load = add("load", _load, stored)
-    # There is no default, because a retry under a new time would load the same files again.
-    load.add_argument("--time", type=_utc_time, required=True, help="names the load; in UTC unless it has an offset")
-    load.add_argument("--landing", required=True, help="the folder with this delivery's files")
+    load, night = add("load", _load, stored), add("night", _night, stored)
+    for run in (load, night):
+        # There is no default, because a retry under a new time would load the same files again.
+        run.add_argument("--time", type=_utc_time, required=True, help="names the load; in UTC unless it has an offset")
+    for run in (load, night, add("catch-up", _catch_up, stored, timed)):
+        run.add_argument("--landing", required=True, help="the folder with the landed files")
     load.add_argument("--facts", choices=FACT_LOADS, default="append", help="how demand enters the fact table")
     add("check", _check, stored, timed)
     add("refresh", _refresh, stored, timed)
     archive = add("archive", _archive, stored, timed)
     archive.add_argument("--months", type=int, default=ARCHIVE_AFTER_MONTHS, help="the age up to which facts stay")
     add("compact", _compact, stored)
+    add("health", _health, stored)
     query = add("query", _query)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--extract", required=True, help=extract_help)

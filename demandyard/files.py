@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -21,11 +22,15 @@ class Folder:
         """The path with the scheme of its file system, for readers that do not know Hadoop's default."""
         return self._file_system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
 
-    def new_scratch_path(self) -> str:
-        """An unused path in this folder. What is written there is removed when the application ends."""
+    def new_scratch_path(self, cleanup: ExitStack | None = None) -> str:
+        """A path in a new subfolder, which is removed when ``cleanup`` closes or else when the application ends."""
         name = f"scratch-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(self._entry(name))
-        self._file_system.deleteOnExit(self._entry(name))
+        scratch = self._entry(name)
+        self._file_system.mkdirs(scratch)
+        if cleanup is None:
+            self._file_system.deleteOnExit(scratch)
+        else:
+            cleanup.callback(self._file_system.delete, scratch, True)
         return f"{self.path}/{name}/rows"
 
     def create(self) -> None:
@@ -57,6 +62,10 @@ class Folder:
         """Add a small UTF-8 file."""
         self.add_bytes(name, text.encode())
 
+    def add_numbered(self, text: str) -> None:
+        """Add a small UTF-8 file under the next number, so that it has the ``last_name``."""
+        self.add_text(f"{int(self.last_name() or 0) + 1:010d}", text)
+
     def add_bytes(self, name: str, content: bytes) -> None:
         """Add a small file, which readers see whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"

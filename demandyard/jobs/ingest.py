@@ -10,41 +10,67 @@ from pyspark.sql import DataFrame
 from demandyard.feeds import Feed
 from demandyard.jobs.runs import Load, Outcome, Steps, run_steps
 from demandyard.operators.frames import literal_rows, union_all
-from demandyard.operators.parsing import rejected_lines, typed_rows
-from demandyard.session import side_by_side
-from demandyard.sources.landing import count_files, read_landing
+from demandyard.operators.parsing import parse_lines
+from demandyard.sources.landing import Delivery
 from demandyard.sources.warehouse import Warehouse
 
+ALERTS_TABLE = "delivery_alerts"
+_ALERT = "missing_feeds string, severity string, subject string, body string, raised_at timestamp_ntz, load_id string"
 
-def stage_feed(warehouse: Warehouse, landing: str, feed: Feed, load: Load) -> Outcome:
+
+class IncompleteDelivery(Exception):
+    """A delivery has no file for one of its feeds."""
+
+
+def check_delivery(warehouse: Warehouse, delivery: Delivery, feeds: Sequence[Feed], load: Load) -> Outcome:
+    """Make sure that each feed has a file, even if it has no data lines. If not, record an alert once and raise."""
+    missing = ",".join(sorted(name for name, files in delivery.file_counts(feeds).items() if not files))
+    if missing:
+        message = f"no file arrived for: {missing}"
+        alert = (missing, "Critical", "DW Alert: Critical", f"Load {load.id} failed: {message}", load.time, str(load.id))
+        warehouse.audit(ALERTS_TABLE).append(literal_rows(warehouse.spark, [alert], _ALERT), f"{load.id}: {message}")
+        raise IncompleteDelivery(message)
+    return Outcome(0)
+
+
+def stage_feed(warehouse: Warehouse, delivery: Delivery, feed: Feed, load: Load) -> Outcome:
     """Replace the feed's staging table by its well-formed lines, and keep the others with their reasons."""
-    lines = read_landing(warehouse.spark, landing, feed)
-    staged = warehouse.table(feed.table).replace(typed_rows(lines, feed), load.id)
-    warehouse.record(feed.rejects_table, rejected_lines(lines, feed), load.id)
+    rows, rejected = parse_lines(delivery.lines(feed), feed)
+    staged = warehouse.table(feed.table).replace(rows, load.id)
+    warehouse.record(feed.rejects_table, rejected, load.id)
     return Outcome(staged)
 
 
-def ingest_steps(warehouse: Warehouse, landing: str, feeds: Sequence[Feed], load: Load) -> Steps:
-    """One step per feed that stages its files in the ``landing`` folder."""
-    return {f"ingest_{feed.name}": partial(stage_feed, warehouse, landing, feed, load) for feed in feeds}
+def ingest_phases(
+    warehouse: Warehouse, delivery: Delivery, feeds: Sequence[Feed], load: Load, complete: bool = True
+) -> list[Steps]:
+    """A check that the delivery is ``complete``, if it has to be, and then one step per feed that stages its files."""
+    staging = {f"ingest_{feed.name}": partial(stage_feed, warehouse, delivery, feed, load) for feed in feeds}
+    check = {"check_delivery": partial(check_delivery, warehouse, delivery, feeds, load)}
+    return [check, staging] if complete else [staging]
 
 
 def ingest_feeds(warehouse: Warehouse, landing: str, feeds: Sequence[Feed], load: Load) -> DataFrame:
-    """Stage the feeds as a logged job. Return per feed its files, its table's rows and its rejected lines."""
-    spark = warehouse.spark
-    run_steps(warehouse.log, "ingest", load.id, [ingest_steps(warehouse, landing, feeds, load)])
+    """Stage the feeds as a logged job. Return per feed its files, its table's rows and its rejected lines.
+
+    A folder of CSV files must have one for each feed. Captured lines are taken as they are.
+    """
+    delivery = Delivery(warehouse.spark, landing)
+    phases = ingest_phases(warehouse, delivery, feeds, load, complete=not delivery.captured)
+    run_steps(warehouse.log, "ingest", load.id, phases)
+
+    files = delivery.file_counts(feeds)
 
     def counts(feed: Feed) -> tuple[str, str, int, int, int]:
-        files = count_files(spark, landing, feed)
-        rejected = warehouse.audit(feed.rejects_table).rows_of(load.id)
-        return feed.name, feed.table, files, warehouse.table(feed.table).read().count(), rejected
+        written = warehouse.table(feed.table), warehouse.audit(feed.rejects_table)
+        return feed.name, feed.table, files[feed.name], *(table.rows_of(load.id) for table in written)
 
     schema = "feed string, table_name string, file_count bigint, row_count bigint, rejected_rows bigint"
-    return literal_rows(spark, side_by_side(spark, counts, feeds), schema)
+    return literal_rows(warehouse.spark, map(counts, feeds), schema)
 
 
 def quarantine_bad_lines(warehouse: Warehouse, landing: str, feeds: Sequence[Feed], load: Load) -> DataFrame:
     """Check a delivery without staging it: store the lines that would be rejected, and return them."""
-    rejected = (rejected_lines(read_landing(warehouse.spark, landing, feed), feed) for feed in feeds)
-    warehouse.record("quarantine", union_all(rejected), load.id)
+    delivery = Delivery(warehouse.spark, landing)
+    warehouse.record("quarantine", union_all(parse_lines(delivery.lines(feed), feed).rejected for feed in feeds), load.id)
     return warehouse.recorded("quarantine", load.id)

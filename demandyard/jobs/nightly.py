@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from demandyard.feeds import STAR_FEEDS
 from demandyard.jobs import dimensions, facts, ingest, quality
 from demandyard.jobs.runs import Load, Outcome, Steps, run_steps
-from demandyard.operators.frames import labelled_union, literal_rows, union_all
+from demandyard.operators.frames import literal_rows
 from demandyard.operators.quality import GATES
-from demandyard.schemas import DIMENSIONS, STAGING_TABLES, STAR_TABLES, Dimension
+from demandyard.schemas import DIMENSIONS, Dimension
+from demandyard.sources.landing import Delivery
 from demandyard.sources.warehouse import Warehouse
-from demandyard.status import OUTCOMES, SUCCESS
+from demandyard.status import FAILED, OUTCOMES, SUCCESS
 
 # The ways in which a load can take staged demand into the fact table.
 FACT_LOADS = {
@@ -36,35 +37,45 @@ _REJECTS = {
 
 @dataclass(frozen=True)
 class LoadResult:
-    """A finished load. It has not ``succeeded`` if a critical gate fired; what it loaded stays all the same."""
+    """A load that ran through to its quality gates. It is described by what they counted, without reading a fact."""
 
     warehouse: Warehouse
     load: Load
-    succeeded: bool
+
+    @cached_property
+    def counts(self) -> Row:
+        """The quality report on the warehouse as this load left it."""
+        return self.warehouse.recorded(quality.REPORTS_TABLE, self.load.id).first()
+
+    @property
+    def succeeded(self) -> bool:
+        """False if a critical gate fired. What was loaded stays all the same."""
+        return self.gate_status() != FAILED
+
+    def gate_status(self, table: str | None = None) -> str:
+        """The worst status of the gates on one table, or on all."""
+        statuses = (check.status(self.counts[check.name]) for check in GATES if table in (None, check.table))
+        return max(statuses, key=OUTCOMES.index, default=SUCCESS)
+
+    def rejected_rows(self) -> dict[str, int]:
+        """By table, the lines or staged rows that this load refused entry to it."""
+        return {name: self.warehouse.audit(rejects).rows_of(self.load.id) or 0 for name, rejects in _REJECTS.items()}
 
     def summary(self) -> DataFrame:
         """Per table, its rows and revenue, the rows that this load refused, and the worst status of its gates."""
-        stored, refused = {}, {}
-        for name in (*STAGING_TABLES, *STAR_TABLES):
-            rows = self.warehouse.table(name).read()
-            stored[name] = rows.selectExpr("1 AS stored", "revenue" if "revenue" in rows.columns else "NULL AS revenue")
-            refused[name] = self.warehouse.recorded(_REJECTS[name], self.load.id).selectExpr("1 AS refused")
-        counts = (
-            union_all(labelled_union("table_name", tables) for tables in (stored, refused))
-            .groupBy("table_name")
-            .agg(F.sum("stored"), F.sum("refused"), F.sum("revenue"))
-            .toDF("table_name", "row_count", "rejected_rows", "revenue")
-        )
-        listed = self._statuses().join(counts, "table_name", "left").fillna(0, ["row_count", "rejected_rows"])
-        return listed.select(*counts.columns, "status")
-
-    def _statuses(self) -> DataFrame:
-        results = self.warehouse.recorded(quality.GATES_TABLE, self.load.id)
-        gates = dict(results.select("check_name", "status").collect())
-        statuses = dict.fromkeys(_REJECTS, SUCCESS)
-        for check in GATES:
-            statuses[check.table] = max(statuses[check.table], gates[check.name], key=OUTCOMES.index)
-        return literal_rows(self.warehouse.spark, statuses.items(), "table_name string, status string")
+        sizes = {
+            **{feed.table: self._staged_size(feed.table) for feed in STAR_FEEDS},
+            **{dimension.table: (self.counts[f"{dimension.table}_rows"], None) for dimension in DIMENSIONS},
+            "fact_demand": (self.counts.fact_rows, self.counts.revenue),
+        }
+        rejected = self.rejected_rows()
+        rows = [(name, size, rejected[name], revenue, self.gate_status(name)) for name, (size, revenue) in sizes.items()]
+        schema = "table_name string, row_count bigint, rejected_rows bigint, revenue decimal(28,4), status string"
+        return literal_rows(self.warehouse.spark, rows, schema)
+
+    def _staged_size(self, name: str) -> Row:
+        staged = self.warehouse.table(name).read()
+        return staged.agg(F.count("*"), F.sum("revenue") if "revenue" in staged.columns else F.lit(None)).first()
 
 
 def star_phases(warehouse: Warehouse, load: Load, fact_load: str = "append") -> tuple[Steps, Steps]:
@@ -93,11 +104,24 @@ def run_nightly_load(
     """Load the files in the folder ``landing`` into the warehouse at ``location``.
 
     The load time names the run. Call again with the same one to resume after a stop: finished steps are skipped
-    and no fact is loaded twice. ``fact_load`` is one of ``FACT_LOADS``.
+    and no fact is loaded twice. ``fact_load`` is one of ``FACT_LOADS``. A folder of CSV files that lacks a feed raises
+    ``IncompleteDelivery`` before any table changes; captured lines are taken as they are.
     """
-    warehouse, load = Warehouse(spark, location), Load.at(load_time)
-    staging = ingest.ingest_steps(warehouse, landing, STAR_FEEDS, load)
-    return _run_and_check(warehouse, "nightly_load", load, staging, *star_phases(warehouse, load, fact_load))
+    delivery = Delivery(spark, landing)
+    return load_delivery(Warehouse(spark, location), delivery, Load.at(load_time), fact_load, not delivery.captured)
+
+
+def load_delivery(
+    warehouse: Warehouse, delivery: Delivery, load: Load, fact_load: str = "append", complete: bool = True
+) -> LoadResult:
+    """Stage, load and check one delivery. If it has to be ``complete``, it is refused without a file for each feed."""
+    staging = ingest.ingest_phases(warehouse, delivery, STAR_FEEDS, load, complete)
+    return _run_and_check(warehouse, "nightly_load", load, *staging, *star_phases(warehouse, load, fact_load))
+
+
+def finished_load(warehouse: Warehouse, load: Load) -> LoadResult | None:
+    """The result of a load that has already run through its gates."""
+    return LoadResult(warehouse, load) if quality.was_checked(warehouse, load) else None
 
 
 def _staged(warehouse: Warehouse, name: str, load: Load) -> DataFrame:
@@ -110,4 +134,5 @@ def _staged(warehouse: Warehouse, name: str, load: Load) -> DataFrame:
 
 def _run_and_check(warehouse: Warehouse, job_name: str, load: Load, *phases: Steps) -> LoadResult:
     checks = {"quality_gates": partial(quality.check_warehouse, warehouse, load)}
-    return LoadResult(warehouse, load, run_steps(warehouse.log, job_name, load.id, [*phases, checks]))
+    run_steps(warehouse.log, job_name, load.id, [*phases, checks])
+    return LoadResult(warehouse, load)

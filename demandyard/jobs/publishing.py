@@ -1,14 +1,17 @@
-"""The refresh after a load: datasets and summaries as tables for a BI tool to read."""
+"""The refresh after a load: datasets and reports as plain Parquet tables for a BI tool to read."""
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from demandyard.analytics import reports, summaries
-from demandyard.analytics.dashboard import PAGES, Dashboard
+from demandyard.analytics.dashboard import PAGES, Click, Dashboard, page_datasets
+from demandyard.jobs.summary import SUMMARY_TABLE, read_daily_summary, refresh_daily_summary
 from demandyard.operators.frames import literal_rows
+from demandyard.operators.slicers import Slicers
 from demandyard.operators.star import Star
 from demandyard.session import side_by_side
 from demandyard.sources.warehouse import Warehouse
@@ -16,31 +19,53 @@ from demandyard.sources.warehouse import Warehouse
 
 def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Store ``rows`` in place of the table's previous version, and return what it holds."""
-    table = warehouse.gold(name)
+    table = warehouse.published(name)
     table.replace(rows)
-    return table.read()
+    return table.read(rows.schema)
+
+
+def publish_all(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Publish several tables side by side, and return the rows that each holds."""
+    counts = side_by_side(warehouse.spark, lambda name: warehouse.published(name).replace(tables[name]), tables)
+    return dict(zip(tables, counts))
 
 
 def publish_reports(warehouse: Warehouse, star: Star, today: date) -> dict[str, int]:
-    """Publish the three standing reports and the daily aggregate, and return the rows that each holds."""
+    """Publish the three standing reports, and return the rows that each holds."""
     tables = {
         "sales_summary_by_sku": reports.sales_summary_by_sku(star),
         "regional_performance": reports.regional_performance(star),
         "category_trends": reports.category_trends(star, today),
-        "daily_aggregate": summaries.daily_aggregate(star),
     }
-    counts = side_by_side(warehouse.spark, lambda name: warehouse.gold(name).replace(tables[name]), tables)
-    return dict(zip(tables, counts))
+    return publish_all(warehouse, tables)
+
 
+def refresh_summaries(warehouse: Warehouse, now: datetime) -> dict[str, int]:
+    """Update the daily summary's changed months, and publish the datasets that need nothing but that summary.
 
-def refresh_dashboards(warehouse: Warehouse, star: Star, now: datetime) -> DataFrame:
-    """Publish every dataset of every page as its own table, and return the number of rows that each holds."""
+    Returns the rows written to each table.
+    """
+    written = {SUMMARY_TABLE: refresh_daily_summary(warehouse, now).rows}
+    return written | publish_all(warehouse, summaries.daily_datasets(read_daily_summary(warehouse), now.date()))
+
+
+def refresh_dashboards(warehouse: Warehouse, star: Star, now: datetime, skip: Collection[str] = ()) -> DataFrame:
+    """Publish each dataset of each page, but those to ``skip``, as its own table, and return the rows of each."""
+    pages = {name: page for page, names in PAGES.items() for name in names if name not in skip}
     dashboard = Dashboard(star, now)
-    dashboard.share_summaries()
-    pages = {name: page for page, names in PAGES.items() for name in names}
+    dashboard.share_summaries(pages)
 
     def refresh(name: str) -> tuple[str, str, int]:
-        return name, pages[name], publish(warehouse, name, dashboard.dataset(name)).count()
+        return name, pages[name], warehouse.published(name).replace(dashboard.dataset(name))
 
     counts = side_by_side(warehouse.spark, refresh, pages)
     return literal_rows(warehouse.spark, counts, "dataset string, page string, row_count bigint")
+
+
+def refresh_page(
+    warehouse: Warehouse, star: Star, now: datetime, page: str, slicers: Slicers, click: Click | None = None
+) -> dict[str, DataFrame]:
+    """Publish one page as a user sees it, each dataset as ``<page>_page_<dataset>``, and return what they hold."""
+    datasets = page_datasets(star.sliced(slicers), now, page, click)
+    held = side_by_side(warehouse.spark, lambda name: publish(warehouse, f"{page}_page_{name}", datasets[name]), datasets)
+    return dict(zip(datasets, held))

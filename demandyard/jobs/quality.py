@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from demandyard.jobs.runs import Load, Outcome
-from demandyard.operators.quality import compose_alerts, evaluate_gates, quality_counts
+from demandyard.operators.quality import GATES, compose_alerts, evaluate_gates, quality_counts
 from demandyard.session import side_by_side
 from demandyard.sources.warehouse import Warehouse
 from demandyard.status import OUTCOMES, SUCCESS
@@ -28,15 +28,19 @@ def record_alerts(warehouse: Warehouse, counts: DataFrame, load: Load) -> DataFr
 
 
 def check_warehouse(warehouse: Warehouse, load: Load) -> Outcome:
-    """Run all checks on the stored star. The outcome is that of the worst gate; a failure undoes nothing.
+    """Run all checks on the stored star. The outcome has the facts checked and the worst gate; it undoes nothing.
 
     A load is checked once: its report, gates and alerts describe the warehouse as that load left it.
     """
     warehouse.record(REPORTS_TABLE, quality_counts(warehouse.star()), load.id)
     counts = warehouse.recorded(REPORTS_TABLE, load.id)
-    gates, _ = side_by_side(
-        warehouse.spark, lambda record: record(warehouse, counts, load), (record_gates, record_alerts)
-    )
-    results = gates.collect()
-    findings = ", ".join(f"{gate.check_name} is {gate.observed}" for gate in results if gate.status != SUCCESS)
-    return Outcome(len(results), max((gate.status for gate in results), key=OUTCOMES.index), findings or None)
+    side_by_side(warehouse.spark, lambda record: record(warehouse, counts, load), (record_gates, record_alerts))
+    report = counts.first()
+    statuses = {check.name: check.status(report[check.name]) for check in GATES}
+    findings = ", ".join(f"{name} is {report[name]}" for name, status in statuses.items() if status != SUCCESS)
+    return Outcome(report.fact_rows, max(statuses.values(), key=OUTCOMES.index), findings or None)
+
+
+def was_checked(warehouse: Warehouse, load: Load) -> bool:
+    """Whether the gates and alerts of a load are recorded."""
+    return all(warehouse.audit(name).rows_of(load.id) is not None for name in (GATES_TABLE, ALERTS_TABLE))

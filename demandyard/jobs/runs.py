@@ -10,6 +10,7 @@ from typing import NamedTuple
 from demandyard.functions.dates import utc_now
 from demandyard.session import side_by_side
 from demandyard.sources.execution_log import ExecutionLog, LogEntry
+from demandyard.sources.tables import LoadId
 from demandyard.status import FAILED, RUNNING, SUCCESS, WARNING
 
 
@@ -20,7 +21,7 @@ class Load:
     Running a job again with the same id finishes that load. A new id is a new load.
     """
 
-    id: str
+    id: LoadId
     time: datetime
 
     @classmethod
@@ -52,25 +53,34 @@ def run_steps(log: ExecutionLog, job_name: str, run_id: str, phases: Sequence[St
     finished = {entry.step_name for entry in earlier if entry.status in (SUCCESS, WARNING)}
     attempt = 1 + max((entry.attempt for entry in earlier), default=0)
 
-    def run_logged(named_step: tuple[str, Callable[[], Outcome]]) -> str:
+    def status_of(named_step: tuple[str, Callable[[], Outcome]]) -> str:
         name, step = named_step
-        started = LogEntry(run_id, job_name, name, attempt, RUNNING, utc_now())
-        log.add(started)
-        try:
-            outcome = step()
-        except Exception as error:
-            log.add(_ended(started, Outcome(0, FAILED, f"{type(error).__name__}: {error}")))
-            raise
-        log.add(_ended(started, outcome))
-        return outcome.status
+        return _run_logged(log, LogEntry(run_id, job_name, name, attempt, RUNNING, utc_now()), step).status
 
     for steps in phases:
         pending = [(name, step) for name, step in steps.items() if name not in finished]
-        if FAILED in side_by_side(log.spark, run_logged, pending):
+        if FAILED in side_by_side(log.spark, status_of, pending):
             return False
     return True
 
 
+def run_job(log: ExecutionLog, job_name: str, step: Callable[[], Outcome]) -> Outcome:
+    """Run and log a job of one step. Each call is a new run."""
+    start = utc_now()
+    return _run_logged(log, LogEntry(f"{job_name}-{start.isoformat()}", job_name, job_name, 1, RUNNING, start), step)
+
+
+def _run_logged(log: ExecutionLog, started: LogEntry, step: Callable[[], Outcome]) -> Outcome:
+    log.add(started)
+    try:
+        outcome = step()
+    except Exception as error:
+        log.add(_ended(started, Outcome(0, FAILED, f"{type(error).__name__}: {error}")))
+        raise
+    log.add(_ended(started, outcome))
+    return outcome
+
+
 def _ended(started: LogEntry, outcome: Outcome) -> LogEntry:
     end = max(utc_now(), started.execution_start_time)
     return replace(

@@ -3,14 +3,56 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from demandyard.feeds import Feed
 from demandyard.functions.conversion import is_ordinary, is_valid, split_fields, typed
 from demandyard.operators.frames import labelled_union, literal_rows
+from demandyard.operators.joins import look_up
+from demandyard.schemas import TABLES
+from demandyard.session import materialize
+
+_BLOCK = ("file_name", "block_start")
+
+
+class ParsedLines(NamedTuple):
+    """A feed's ``typed_rows`` and ``rejected_lines``."""
+
+    rows: DataFrame
+    rejected: DataFrame
+
+
+def parse_lines(lines: DataFrame, feed: Feed) -> ParsedLines:
+    """Type or reject one feed's lines, whether they are captured or were just read from text files.
+
+    Text is read and typed in one pass, which keeps only the text of lines that are not well-formed. Only those get a
+    number. Of the others it is enough to know which come first in their files.
+    """
+    if "line_no" in lines.columns:
+        return ParsedLines(typed_rows(lines, feed), rejected_lines(lines, feed))
+    fields = f"if({_is_well_formed(feed)}, {split_fields('line_text', feed.quoted)}, NULL) AS fields"
+    parsed = materialize(
+        lines.selectExpr("*", "monotonically_increasing_id() AS position", fields).selectExpr(
+            *_BLOCK, "position", "if(fields IS NULL, line_text, NULL) AS line_text", *_typed_fields(feed)
+        )
+    )
+    shifts = _block_shifts(parsed)
+    headers = shifts.where("block_start = 0").selectExpr("1 - shift AS position")
+    rows = look_up(parsed.where("line_text IS NULL"), headers, ["position"], "left_anti")
+    malformed = parsed.where("line_text IS NOT NULL").withColumn("feed", F.lit(feed.name))
+    return ParsedLines(rows.select(*feed.columns), rejected_lines(_numbered(malformed, shifts), feed))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give all lines that were just read from text files their ``line_no``; captured lines already have one."""
+    if "line_no" in lines.columns:
+        return lines
+    positioned = materialize(lines.withColumn("position", F.monotonically_increasing_id()))
+    return _numbered(positioned, _block_shifts(positioned))
 
 
 def typed_rows(lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
@@ -18,13 +60,11 @@ def typed_rows(lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFr
 
     Fields bind by position, whatever the header says. List columns are split into their entries.
     """
-    values = {name: typed(f"get(fields, {at})", data_type) for at, (name, data_type) in enumerate(feed.columns.items())}
-    values |= {name: split_fields(values[name], quoted=False) for name in feed.lists}
     return (
         _data_lines(lines, feed)
         .where(_is_well_formed(feed))
         .selectExpr(*keep, f"{split_fields('line_text', feed.quoted)} AS fields")
-        .selectExpr(*keep, *(f"{value} AS {name}" for name, value in values.items()))
+        .selectExpr(*keep, *_typed_fields(feed))
     )
 
 
@@ -68,6 +108,32 @@ def _cells(rows: DataFrame) -> DataFrame:
     return columns.select("column_name", F.explode("entries").alias("value"))
 
 
+def _typed_fields(feed: Feed) -> list[str]:
+    values = {name: typed(f"get(fields, {at})", data_type) for at, (name, data_type) in enumerate(feed.columns.items())}
+    values |= {name: split_fields(values[name], quoted=False) for name in feed.lists}
+    return [f"{value} AS {name}" for name, value in values.items()]
+
+
+def _block_shifts(positioned: DataFrame) -> DataFrame:
+    """For each block of each file, the ``shift`` from a line's ``position`` to its number.
+
+    A large file is read in blocks by many tasks, each in file order. A line's number is its place in its block plus
+    the lines of the blocks before it, so no file has to pass through a single task. Block borders move with the size
+    of the cluster, so ``positioned`` must be stored.
+    """
+    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start")) - F.col("lines")
+    return materialize(
+        positioned.groupBy(*_BLOCK)
+        .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
+        .select(*_BLOCK, (lines_before + 1 - F.col("first_position")).alias("shift"))
+    )
+
+
+def _numbered(positioned: DataFrame, shifts: DataFrame) -> DataFrame:
+    numbered = look_up(positioned, shifts, _BLOCK).withColumn("line_no", F.col("position") + F.col("shift"))
+    return numbered.select(*TABLES["landing_lines"])
+
+
 def _data_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return lines.where(f"feed = '{feed.name}' AND line_no <> 1 AND rtrim(line_text) <> ''")
 

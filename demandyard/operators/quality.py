@@ -25,6 +25,8 @@ PRICE_TOLERANCE = Decimal("0.5")
 _MISSING_FLAGS = {PRODUCTS: "missing_sku", RETAILERS: "missing_retailer"}
 _IS_ORPHAN = "missing_sku OR missing_retailer"
 
+STAR_SIZE = ("dim_sku_rows", "dim_retailer_rows", "fact_rows", "revenue")
+
 
 class Check(NamedTuple):
     """A test on one count of ``quality_counts``: the table it is about and whether it is critical or a warning."""
@@ -38,6 +40,12 @@ class Check(NamedTuple):
         """Whether the count shows a problem."""
         return F.col(self.name) == 0 if self.fires_at_zero else F.col(self.name) > 0
 
+    def status(self, count: int) -> str:
+        """The status of a gate that has observed ``count``."""
+        if (count == 0) != self.fires_at_zero:
+            return SUCCESS
+        return FAILED if self.critical else WARNING
+
 
 # The checks that decide whether a load passes.
 GATES = (
@@ -57,29 +65,53 @@ ALERTS = (
 )
 
 
+def star_size(star: Star) -> DataFrame:
+    """One row with the rows of each table and the revenue of all facts."""
+    facts = star.fact_demand.agg(F.count("*").alias("fact_rows"), F.sum("revenue").alias("revenue"))
+    return one_row([*_dimension_counts(star), facts]).select(*STAR_SIZE)
+
+
 def gate_counts(star: Star) -> DataFrame:
-    """One row with table sizes, blank keys, orphans, negative units and the latest date: all that gates need."""
-    products = star.dim_sku.agg(F.count("*").alias("dim_sku_rows"), F.count_if(is_blank("sku")).alias("missing_sku"))
-    retailers = star.dim_retailer.agg(
-        F.count("*").alias("dim_retailer_rows"), F.count_if(is_blank("retailer_id")).alias("missing_retailer_id")
-    )
+    """One row with table sizes, blank keys, orphans and negative units: all that gates need."""
     facts = _with_missing_members(star).agg(
         F.count("*").alias("fact_rows"),
         F.count_if(F.expr(_IS_ORPHAN)).alias("orphan_facts"),
         F.count_if(F.col("units_sold") < 0).alias("negative_units"),
-        F.max("demand_date").alias("max_fact_date"),
     )
-    return one_row([products, retailers, facts])
+    return one_row([*_dimension_counts(star), facts])
 
 
 def quality_counts(star: Star) -> DataFrame:
-    """``gate_counts`` together with the duplicate product keys and price mismatches."""
+    """``gate_counts`` with duplicate product keys, price mismatches, the latest date and revenue, in one pass.
+
+    One lookup brings each fact its product's list price. The facts are then totalled per retailer, and only those
+    totals are compared with the other dimension.
+    """
+    whole = Star(star.fact_demand, star.dim_sku, star.dim_retailer)
+    priced = whole.rows("retailer_key", "demand_date", "units_sold", "avg_price", "revenue", "list_price", "in_dim_sku")
+    per_retailer = priced.groupBy("retailer_key").agg(
+        F.count("*").alias("fact_rows"),
+        F.count_if(F.isnull("in_dim_sku")).alias("orphan_facts"),
+        F.count_if(F.col("units_sold") < 0).alias("negative_units"),
+        F.count_if(_is_mispriced(PRICE_TOLERANCE)).alias("price_mismatches"),
+        F.max("demand_date").alias("max_fact_date"),
+        F.sum("revenue").alias("revenue"),
+    )
+    counts = ["fact_rows", "orphan_facts", "negative_units", "price_mismatches"]
+    facts = (
+        per_retailer.join(whole.members(RETAILERS), "retailer_key", "left")
+        .withColumn("orphan_facts", F.expr("if(in_dim_retailer, orphan_facts, fact_rows)"))
+        .agg(
+            *(or_zero(F.sum(name)).alias(name) for name in counts),
+            F.max("max_fact_date").alias("max_fact_date"),
+            F.sum("revenue").cast("decimal(28,4)").alias("revenue"),
+        )
+    )
     duplicates = duplicate_natural_keys(star.dim_sku, PRODUCTS).agg(F.count("*").alias("duplicate_sku_keys"))
-    mismatches = price_mismatches(star).agg(F.count("*").alias("price_mismatches"))
     sizes = ["dim_sku_rows", "dim_retailer_rows", "fact_rows"]
     keys = ["missing_sku", "missing_retailer_id", "duplicate_sku_keys", "orphan_facts"]
-    values = ["negative_units", "price_mismatches", "max_fact_date"]
-    return one_row([gate_counts(star), duplicates, mismatches]).select(*sizes, *keys, *values)
+    values = ["negative_units", "price_mismatches", "max_fact_date", "revenue"]
+    return one_row([*_dimension_counts(star), duplicates, facts]).select(*sizes, *keys, *values)
 
 
 def evaluate_gates(counts: DataFrame) -> DataFrame:
@@ -179,6 +211,14 @@ def completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
     return counts.withColumn("percent_non_null", mean(100 * F.col("filled_cells"), F.col("total_cells")))
 
 
+def _dimension_counts(star: Star) -> tuple[DataFrame, DataFrame]:
+    products = star.dim_sku.agg(F.count("*").alias("dim_sku_rows"), F.count_if(is_blank("sku")).alias("missing_sku"))
+    retailers = star.dim_retailer.agg(
+        F.count("*").alias("dim_retailer_rows"), F.count_if(is_blank("retailer_id")).alias("missing_retailer_id")
+    )
+    return products, retailers
+
+
 def _with_missing_members(star: Star) -> DataFrame:
     """The facts with a flag for each dimension row that they lack.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +10,16 @@ from demandyard.analytics import anomalies, elasticity, factors, kpis
 from demandyard.analytics.high_sales import fit_high_sales_model
 from demandyard.analytics.isolation_forest import fit_isolation_forest
 from demandyard.functions.dates import add_months
+from demandyard.jobs.facts import append_facts
+from demandyard.jobs.kpis import refresh_kpis, stored_alerts
 from demandyard.jobs.publishing import publish
+from demandyard.jobs.runs import Load
 from demandyard.operators.frames import literal_rows
 from demandyard.operators.slicers import Period
-from demandyard.plans.defaults import TODAY, new_warehouse
+from demandyard.plans.defaults import NEXT_LOAD, NEXT_REFRESH, NOW, TODAY, copied_warehouse, new_warehouse
+from demandyard.schemas import STAR_TABLES
 from demandyard.session import checkpoint
-from demandyard.sources.extract import read_star
+from demandyard.sources.extract import read_star, read_table
 
 
 def kpi_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +27,17 @@ def kpi_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_status(read_star(spark, data_dir))
 
 
+def kpi_alerts(
+    spark: SparkSession, data_dir: str, before: datetime = NOW, load: Load = NEXT_LOAD, after: datetime = NEXT_REFRESH
+) -> DataFrame:
+    """Refresh the KPIs before and after appending the staged demand; return each alert with its KPI's status now."""
+    warehouse = copied_warehouse(spark, data_dir, *STAR_TABLES)
+    refresh_kpis(warehouse, before)
+    append_facts(warehouse, read_table(spark, data_dir, "stg_demand"), load)
+    refresh_kpis(warehouse, after)
+    return stored_alerts(warehouse)
+
+
 def kpi_history_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's daily revenue, coloured by its place among all of that channel's days."""
     return kpis.history_band(read_star(spark, data_dir)).withColumnRenamed("total_revenue", "daily_revenue")

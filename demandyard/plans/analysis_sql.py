@@ -1,5 +1,6 @@
 """The results of the analysis queries in DuckDB's SQL. The two models have no exact statement."""
 
+from demandyard.plans.facts_sql import FACTS_AFTER_APPEND
 from demandyard.plans.measures_sql import STAR, ratio
 
 _FACTORS = ("brand", "category", "pack_type", "channel", "us_region")
@@ -85,6 +86,22 @@ KPI_STATUS = f"""
              WHEN promo_share <= 30 THEN 'target' ELSE 'watch' END
     FROM compared"""
 
+KPI_ALERTS = f"""
+    WITH appended AS MATERIALIZED ({FACTS_AFTER_APPEND}),
+    latest AS MATERIALIZED (WITH fact_demand AS (FROM appended) FROM ({KPI_STATUS})),
+    raised AS (
+        SELECT *, if(status = 'critical', 'Critical', 'Warning') AS severity
+        FROM (
+            SELECT *, TIMESTAMP '2025-06-16 03:00:00' AS raised_at FROM ({KPI_STATUS})
+            UNION ALL
+            SELECT *, TIMESTAMP '2025-10-01 03:00:00' FROM latest)
+        WHERE status IN ('critical', 'warning')
+        QUALIFY raised_at = min(raised_at) OVER (PARTITION BY us_region, demand_date, kpi, status))
+    SELECT r.us_region, r.demand_date, r.kpi, severity, r.kpi_value, r.baseline, raised_at,
+        'DW Alert: ' || severity AS subject, l.status AS current_status
+    FROM raised r
+    LEFT JOIN latest l ON r.us_region IS NOT DISTINCT FROM l.us_region AND r.demand_date = l.demand_date AND r.kpi = l.kpi"""
+
 KPI_HISTORY_BAND = f"""
     SELECT channel, demand_date, sum(revenue)::DECIMAL(28,4) AS daily_revenue,
         percent_rank() OVER (PARTITION BY channel ORDER BY sum(revenue)) AS history_rank,

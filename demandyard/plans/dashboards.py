@@ -1,4 +1,4 @@
-"""The dataset behind each dashboard visual, without slicers, and the refresh that publishes them."""
+"""The dataset behind each dashboard visual, without slicers, and the refreshes that publish them."""
 
 from __future__ import annotations
 
@@ -6,17 +6,42 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandyard.analytics.dashboard import Dashboard
-from demandyard.jobs.publishing import refresh_dashboards
+from demandyard.analytics.dashboard import Click, Dashboard
+from demandyard.jobs.publishing import refresh_dashboards, refresh_page
+from demandyard.operators.frames import labelled_union
+from demandyard.operators.slicers import Slicers
 from demandyard.plans.defaults import NOW, new_warehouse
 from demandyard.sources.extract import read_star
 
+# A category manager's view of the product page: promoted multipacks of a few categories and shelf lives.
+PROMOTED_MULTIPACKS = Slicers(
+    category=["Bakery", "Coffee", "Soft Drinks", None], pack_type=["Sleeve", "Tray", "Case"], promotion_flag=True
+)
+SHELF_LIVES = Click("shelf_life_impact", Slicers(shelf_life_days=[6, 365, 440, None]))
+_LEADING_COLUMNS = """dataset category sku brand segment avg_price shelf_life_days
+    total_revenue total_units_sold avg_price_per_unit""".split()
+
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Publish the datasets of all five pages as tables, and return the rows that each holds."""
     return refresh_dashboards(new_warehouse(spark), read_star(spark, data_dir), now)
 
 
+def sliced_dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    page: str = "sku",
+    slicers: Slicers = PROMOTED_MULTIPACKS,
+    click: Click | None = SHELF_LIVES,
+    now: datetime = NOW,
+) -> DataFrame:
+    """Publish one page under its slicers and a click, and return the rows of all its tables, named by ``dataset``."""
+    held = refresh_page(new_warehouse(spark), read_star(spark, data_dir), now, page, slicers, click)
+    rows = labelled_union("dataset", held)
+    leading = [name for name in _LEADING_COLUMNS if name in rows.columns]
+    return rows.select(*dict.fromkeys([*leading, *rows.columns]))
+
+
 def overview_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and active products over all time."""
     return _dashboard(spark, data_dir).overview_cards()

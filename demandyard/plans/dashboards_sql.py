@@ -153,3 +153,33 @@ DASHBOARD_REFRESH = " UNION ALL ".join(
     for page, datasets in _PAGES.items()
     for name, sql in datasets.items()
 )
+
+
+def _on_product_page(name: str, statement: str, flag: bool = True, clicked: bool = True) -> str:
+    return f"""
+    SELECT '{name}' AS dataset, * FROM (
+        WITH sliced AS MATERIALIZED (
+            SELECT f.* FROM fact_demand f LEFT JOIN dim_sku s USING (sku_key)
+            WHERE (category IN ('Bakery', 'Coffee', 'Soft Drinks') OR category IS NULL)
+                AND pack_type IN ('Sleeve', 'Tray', 'Case')
+                AND (promotion_flag OR NOT {flag})
+                AND (shelf_life_days IN (6, 365, 440) OR shelf_life_days IS NULL OR NOT {clicked}))
+        FROM (WITH fact_demand AS (FROM sliced) FROM ({statement})))"""
+
+
+_PRODUCT_PAGE = " UNION ALL BY NAME ".join(
+    [
+        _on_product_page("sku_revenue_matrix", SKU_REVENUE_MATRIX),
+        _on_product_page("units_vs_revenue", UNITS_VS_REVENUE),
+        _on_product_page("top_performers", TOP_PERFORMERS),
+        _on_product_page("price_vs_demand", PRICE_VS_DEMAND),
+        _on_product_page("shelf_life_impact", SHELF_LIFE_IMPACT, clicked=False),
+        _on_product_page("promotion_effectiveness", PROMOTION_EFFECTIVENESS, flag=False),
+    ]
+)
+
+SLICED_DASHBOARD_REFRESH = f"""
+    SELECT dataset, category, sku, brand, segment, avg_price, shelf_life_days, total_revenue, total_units_sold,
+        avg_price_per_unit, each_revenue, sleeve_revenue, tray_revenue, case_revenue, other_revenue,
+        promo_revenue, non_promo_revenue
+    FROM ({_PRODUCT_PAGE})"""

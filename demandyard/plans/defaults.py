@@ -14,6 +14,7 @@ from demandyard.sources.warehouse import Warehouse
 NOW = datetime(2025, 6, 16, 3)
 TODAY = NOW.date()
 NEXT_LOAD = Load.at(datetime(2025, 10, 1, 2))
+NEXT_REFRESH = datetime(2025, 10, 1, 3)
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

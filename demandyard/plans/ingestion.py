@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from demandyard import feeds
 from demandyard.jobs.ingest import ingest_feeds, quarantine_bad_lines
 from demandyard.jobs.runs import Load
-from demandyard.operators.parsing import profile_columns, typed_rows
+from demandyard.operators.parsing import parse_lines, profile_columns
 from demandyard.plans.defaults import NEXT_LOAD, new_warehouse
-from demandyard.sources.landing import read_landing
+from demandyard.sources.landing import Delivery
 
 
 def ingest_skus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +52,4 @@ def ingest_auxiliary_files(spark: SparkSession, data_dir: str, load: Load = NEXT
 
 
 def _read_feed(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
-    return typed_rows(read_landing(spark, data_dir, feed), feed)
+    return parse_lines(Delivery(spark, data_dir).lines(feed), feed).rows

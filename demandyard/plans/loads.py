@@ -1,4 +1,4 @@
-"""Whole runs: the first build, the nightly load, and a load that is resumed after a stop."""
+"""Whole runs: the first build, the nightly load, a backlog of deliveries, and a load that is resumed after a stop."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandyard.functions.keys import match_form
+from demandyard.jobs import deliveries
 from demandyard.jobs.nightly import load_from_staging, run_nightly_load, star_phases
 from demandyard.jobs.runs import Load, Outcome, Steps, run_steps
 from demandyard.operators.quality import row_counts
@@ -40,6 +41,12 @@ def nightly_warehouse_load(spark: SparkSession, data_dir: str, load: Load = NEXT
     return run_nightly_load(spark, data_dir, warehouse.root, load.time).summary()
 
 
+def load_waiting_deliveries(spark: SparkSession, data_dir: str, load: Load = NEXT_LOAD) -> DataFrame:
+    """Load the landed files month by month, refusing a month that lacks a feed; return how each delivery went."""
+    warehouse = copied_warehouse(spark, data_dir, *STAR_TABLES)
+    return deliveries.load_waiting_deliveries(spark, data_dir, warehouse.root, load.time)
+
+
 def resume_interrupted_load(spark: SparkSession, data_dir: str, load: Load = NEXT_LOAD) -> DataFrame:
     """A restart drill: stop a load at the worst moment, resume it, and return the log of its finished steps.
 

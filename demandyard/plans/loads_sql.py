@@ -16,14 +16,18 @@ INITIAL_FACTS = f"""
     JOIN skus USING (sku_key)
     JOIN retailers USING (retailer_key)"""
 
-NIGHTLY_WAREHOUSE_LOAD = f"""
+# The star after a load of the landed lines, as the tables skus, retailers and facts. New facts have no key.
+STAR_AFTER_LOAD = f"""
     WITH new_skus AS ({INGEST_SKUS}),
     new_retailers AS ({INGEST_RETAILERS}),
     new_demand AS ({INGEST_DEMAND}),
     skus AS ({merged_dimension(PRODUCTS, "dim_sku", "new_skus")}),
     retailers AS ({merged_dimension(RETAILERS, "dim_retailer", "new_retailers")}),
     added AS ({loadable("new_demand", "skus", "retailers")}),
-    facts AS (SELECT * FROM fact_demand UNION ALL BY NAME SELECT * FROM added)
+    facts AS (SELECT * FROM fact_demand UNION ALL BY NAME SELECT * FROM added)"""
+
+NIGHTLY_WAREHOUSE_LOAD = f"""
+    {STAR_AFTER_LOAD}
     SELECT table_name, row_count, rejected_rows,
         CASE WHEN table_name = 'stg_demand' THEN (SELECT sum(revenue) FROM new_demand) END::DECIMAL(28,4) AS revenue,
         'Success' AS status

@@ -19,7 +19,7 @@ from demandyard.sources.extract import read_star, read_table
 
 def quality_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All checks of the star in one row: sizes, blank and duplicate keys, orphans, anomalies and freshness."""
-    return quality.quality_counts(read_star(spark, data_dir))
+    return quality.quality_counts(read_star(spark, data_dir)).drop("revenue")
 
 
 def quality_gates(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from demandyard.analytics import reports, sketches, summaries
-from demandyard.jobs.publishing import publish
-from demandyard.plans.defaults import TODAY, new_warehouse
-from demandyard.sources.extract import read_star
+from demandyard.jobs.facts import merge_facts
+from demandyard.jobs.publishing import publish, refresh_summaries
+from demandyard.jobs.runs import Load
+from demandyard.jobs.summary import read_daily_summary
+from demandyard.plans.defaults import NEXT_LOAD, NEXT_REFRESH, NOW, TODAY, copied_warehouse, new_warehouse
+from demandyard.schemas import STAR_TABLES
+from demandyard.sources.extract import read_star, read_table
 
 
 def sales_summary_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +36,17 @@ def daily_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(new_warehouse(spark), "daily_aggregate", summaries.daily_aggregate(read_star(spark, data_dir)))
 
 
+def incremental_summary_refresh(
+    spark: SparkSession, data_dir: str, before: datetime = NOW, load: Load = NEXT_LOAD, after: datetime = NEXT_REFRESH
+) -> DataFrame:
+    """Publish the daily summary, merge the staged demand, refresh only the changed months, and return the summary."""
+    warehouse = copied_warehouse(spark, data_dir, *STAR_TABLES)
+    refresh_summaries(warehouse, before)
+    merge_facts(warehouse, read_table(spark, data_dir, "stg_demand"), load)
+    refresh_summaries(warehouse, after)
+    return read_daily_summary(warehouse).drop("month_start")
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotals for every combination of year, category, region and channel."""
     return summaries.sales_cube(read_star(spark, data_dir))

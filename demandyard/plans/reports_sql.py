@@ -1,5 +1,6 @@
 """The results of the reports and summaries in DuckDB's SQL."""
 
+from demandyard.plans.facts_sql import FACTS_AFTER_MERGE
 from demandyard.plans.measures_sql import STAR
 
 _TOTALS = "count(*) AS fact_rows, sum(units_sold)::BIGINT AS units, sum(revenue)::DECIMAL(28,4) AS revenue"
@@ -38,6 +39,16 @@ DAILY_AGGREGATE = f"""
     FROM {STAR}
     GROUP BY ALL"""
 
+INCREMENTAL_SUMMARY_REFRESH = f"""
+    WITH merged AS MATERIALIZED ({FACTS_AFTER_MERGE}),
+    changed AS (
+        SELECT date_trunc('month', coalesce(m.demand_date, f.demand_date))
+        FROM merged m FULL JOIN fact_demand f ON m.fact_key = f.fact_key
+        WHERE m.fact_key IS NULL)
+    SELECT *, if(date_trunc('month', demand_date) IN (FROM changed),
+        TIMESTAMP '2025-10-01 03:00:00', TIMESTAMP '2025-06-16 03:00:00') AS refreshed_at
+    FROM (WITH fact_demand AS (FROM merged) {DAILY_AGGREGATE})"""
+
 SALES_CUBE = f"""
     SELECT grouping(sales_year, category, us_region, channel)::INT AS rolled_up,
         sales_year, category, us_region, channel, {_TOTALS}

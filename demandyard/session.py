@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +30,8 @@ SESSION_DEFAULTS = {
 
 CONCURRENT_JOBS = 8
 
+_scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Leave ``master`` unset under ``spark-submit``."""
@@ -71,14 +75,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that later joins are planned on the real size of ``rows``.
 
-    The folder made for them is removed when the application ends.
+    The folder made for them is removed when the application ends, or the ``scratch_scope`` that it was made in.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, shared_folder(spark)).new_scratch_path()
+    folder = Folder(spark, shared_folder(spark)).new_scratch_path(_scratch_cleanup.get())
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, free what this thread has materialized inside, so that a long-running job leaves nothing behind."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scratch_cleanup.reset, _scratch_cleanup.set(cleanup))
+        yield
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

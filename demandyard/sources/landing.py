@@ -1,31 +1,71 @@
-"""The landing folder, read as numbered lines: ``file_name``, ``feed``, ``line_no`` and ``line_text``.
+"""The landing folder, read as lines with their ``file_name``, ``feed`` and ``line_text``.
 
-Deliveries land either as UTF-8 CSV files or already captured line by line in Parquet. Both give the same rows,
-so everything after this point is shared, and every rejected line can be traced to its file and number.
+Deliveries land either as UTF-8 CSV files or already captured line by line in Parquet. A captured line has its
+``line_no``, and a line of a CSV file the ``block_start`` from which that is worked out where it is needed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from dataclasses import dataclass
+from fnmatch import fnmatchcase
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from demandyard.feeds import Feed
 from demandyard.files import Folder
-from demandyard.operators.joins import look_up
+from demandyard.operators.frames import literal_rows
+from demandyard.operators.parsing import number_lines
 from demandyard.schemas import TABLES, ddl
-from demandyard.session import checkpoint, materialize
 from demandyard.sources.extract import read_table
 
 
-def read_landing(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """One feed's lines: from the folder's ``landing_lines.parquet`` if there is one, else from its CSV files."""
-    return number_lines(_as_landed(spark, folder, feed))
+@dataclass(frozen=True)
+class Delivery:
+    """The files of a landing folder that are loaded together.
 
+    These are all of them, or those that pass a SQL ``selection`` on ``file_name`` and ``feed``.
+    """
 
-def count_files(spark: SparkSession, folder: str, feed: Feed) -> int:
-    """The number of files that one feed's lines came in."""
-    return _as_landed(spark, folder, feed).select("file_name").distinct().count()
+    spark: SparkSession
+    folder: str
+    selection: str | None = None
+
+    @cached_property
+    def captured(self) -> bool:
+        """Whether the folder holds its files' lines in ``landing_lines.parquet``."""
+        return Folder(self.spark, self.folder).has("landing_lines.parquet")
+
+    def lines(self, feed: Feed) -> DataFrame:
+        """One feed's lines."""
+        if self.captured:
+            lines = read_table(self.spark, self.folder, "landing_lines").where(F.col("feed") == feed.name)
+        else:
+            lines = _located(self.spark.read.text(self.folder, pathGlobFilter=_file_pattern(feed)), feed)
+        return lines.where(self.selection or "true")
+
+    def files(self, feeds: Sequence[Feed]) -> DataFrame:
+        """The ``feed`` and ``file_name`` of each file of these feeds. CSV files are listed, not read."""
+        if self.captured:
+            lines = read_table(self.spark, self.folder, "landing_lines")
+            files = lines.where(F.col("feed").isin([feed.name for feed in feeds])).select("feed", "file_name").distinct()
+        else:
+            names = Folder(self.spark, self.folder).names()
+            listed = [(feed.name, name) for feed in feeds for name in names if fnmatchcase(name, _file_pattern(feed))]
+            files = literal_rows(self.spark, listed, "feed string, file_name string")
+        return files.where(self.selection or "true")
+
+    def file_counts(self, feeds: Sequence[Feed]) -> dict[str, int]:
+        """The number of files of each feed, by its name."""
+        return {feed.name: 0 for feed in feeds} | dict(self.files(feeds).groupBy("feed").count().collect())
+
+
+def read_landing(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """All lines of one feed, each with its number."""
+    return number_lines(Delivery(spark, folder).lines(feed))
 
 
 def watch_landing(
@@ -33,7 +73,7 @@ def watch_landing(
 ) -> DataFrame:
     """A stream of one feed's lines from newly landed CSV files, or from Parquet files if they are ``captured``.
 
-    A file is read once, so it must be whole when it gets its name. Pass each batch through ``number_lines``.
+    A file is read once, so it must be whole when it gets its name.
     """
     if captured:
         return watch_table(spark, folder, "landing_lines", files_per_batch).where(F.col("feed") == feed.name)
@@ -45,33 +85,6 @@ def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return _new_files(spark, files_per_batch).schema(ddl(TABLES[table])).parquet(folder, recursiveFileLookup=True)
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give lines that were just read from text files their ``line_no``; captured lines already have one.
-
-    A large file is read in blocks by many tasks, each in file order. A line's number is its position in its
-    block plus the lines of the blocks before it, so no file has to pass through a single task. Block borders
-    move with the size of the cluster, so the files are read once, into a checkpoint.
-    """
-    if "line_no" in lines.columns:
-        return lines
-    block = ["file_name", "block_start"]
-    positioned = checkpoint(lines.withColumn("position", F.monotonically_increasing_id()))
-    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start")) - F.col("lines")
-    shifts = materialize(
-        positioned.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
-        .select(*block, (lines_before + 1 - F.col("first_position")).alias("shift"))
-    )
-    numbered = look_up(positioned, shifts, block).withColumn("line_no", F.col("position") + F.col("shift"))
-    return numbered.select(*TABLES["landing_lines"])
-
-
-def _as_landed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    if Folder(spark, folder).has("landing_lines.parquet"):
-        return read_table(spark, folder, "landing_lines").where(F.col("feed") == feed.name)
-    return _located(spark.read.text(folder, pathGlobFilter=_file_pattern(feed)), feed)
-
-
 def _new_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark silently skips a file that was last modified a week before the newest one.
     reader = spark.readStream.option("maxFileAge", "36500d")

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,17 +28,40 @@ from demandyard.operators.frames import literal_rows
 MONTH = "month_start"
 
 
+class Batch(NamedTuple):
+    """One micro-batch of a stream, as the id of a load."""
+
+    stream: str
+    number: int
+
+    def __str__(self) -> str:
+        return f"{self.stream}#{self.number}"
+
+
+LoadId = str | Batch
+
+
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of: its schema, its folders, the loads it has taken and the highest key given out."""
+    """What a table consists of: its schema, its folders, the loads it has taken and the highest key given out.
+
+    A stream replays only its last batch, so ``batches`` has just the number and rows of that one for each stream.
+    """
 
     number: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
+    batches: dict[str, list[int]] = field(default_factory=dict)
     last_load: str | None = None
     last_key: int = 0
 
+    def having_taken(self, load_id: LoadId | None, rows: int) -> Version:
+        """This version with one more load."""
+        if isinstance(load_id, Batch):
+            return replace(self, batches=self.batches | {load_id.stream: [load_id.number, rows]}, last_load=None)
+        return replace(self, loads=self.loads if load_id is None else self.loads | {load_id: rows}, last_load=load_id)
+
 
 class Table:
     """A stored table. A ``monthly`` one is partitioned by the month of ``demand_date``.
@@ -48,7 +73,8 @@ class Table:
     adds nothing. Every change returns the number of rows that it wrote, or that the first one with its id wrote.
 
     A ``Table`` object keeps the version that it first saw, plus its own changes. If another job publishes in the
-    meantime, its next change fails rather than undo that job's work or reuse its keys.
+    meantime, its next change fails rather than undo that job's work or reuse its keys. Two jobs that publish in the
+    same instant are told apart only where a rename refuses to overwrite, as on HDFS.
     """
 
     def __init__(
@@ -76,22 +102,33 @@ class Table:
     def create_if_missing(self) -> None:
         """Create the table with its declared schema, unless it exists."""
         if not self.exists():
-            self.clear()
-
-    def clear(self) -> None:
-        """Start the table anew, with its declared schema and no rows, loads or keys."""
-        self._announce(Version(self.version().number + 1, StructType.fromDDL(self._schema).jsonValue()))
+            self._announce(Version(1, StructType.fromDDL(self._schema).jsonValue()))
 
-    def rows_of(self, load_id: str) -> int | None:
+    def rows_of(self, load_id: LoadId | None) -> int | None:
         """The number of rows that a load wrote, if the table has taken it."""
+        if isinstance(load_id, Batch):
+            number, rows = self.version().batches.get(load_id.stream, (None, None))
+            return rows if number == load_id.number else None
         return self.version().loads.get(load_id)
 
     def months(self) -> list[date]:
         """The months that a monthly table has rows of."""
-        return sorted({_month_of(folder) for folder in self.version().folders})
-
-    def read(self, months: Collection[date] | None = None, with_month: bool = False) -> DataFrame:
-        """The table's rows. A monthly table can be cut to ``months`` or show its partition column."""
+        return sorted(self.folders_by_month())
+
+    def folders_by_month(self) -> dict[date, list[str]]:
+        """The folders of a monthly table. They are never rewritten, so a month with the same ones is unchanged."""
+        by_month = defaultdict(list)
+        for folder in self.version().folders:
+            by_month[_month_of(folder)].append(folder)
+        return dict(by_month)
+
+    def read(
+        self, months: Collection[date] | None = None, with_month: bool = False, load_id: LoadId | None = None
+    ) -> DataFrame:
+        """The table's rows. A monthly table can be cut to ``months`` or show its partition column.
+
+        With a ``load_id``, the folders that other loads wrote are left out.
+        """
         version = self.version()
         if version.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
@@ -99,18 +136,20 @@ class Table:
         if with_month:
             schema.add(MONTH, DateType())
         folders = [folder for folder in version.folders if months is None or _month_of(folder) in months]
+        if load_id is not None:
+            own_or_shared = _write_prefix(load_id), _write_prefix(None)
+            folders = [folder for folder in folders if folder.startswith(own_or_shared)]
         if not folders:
             return literal_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).select(*schema.names)
 
-    def replace(self, rows: DataFrame, load_id: str | None = None) -> int:
+    def replace(self, rows: DataFrame, load_id: LoadId | None = None) -> int:
         """Make ``rows`` the table's whole content."""
-        current = self.version()
         declared = self._schema and StructType.fromDDL(self._schema).jsonValue()
-        return self._publish(rows, Version(current.number, declared, loads=current.loads), load_id)
+        return self._publish(rows, replace(self.version(), schema=declared, folders=[], last_key=0), load_id)
 
-    def append(self, rows: DataFrame, load_id: str | None = None, replacing: Collection[date] = ()) -> int:
+    def append(self, rows: DataFrame, load_id: LoadId | None = None, replacing: Collection[date] = ()) -> int:
         """Add ``rows``. The stored rows of the months in ``replacing`` leave the table in the same step."""
         current = self.version()
         kept = [folder for folder in current.folders if not replacing or _month_of(folder) not in replacing]
@@ -118,10 +157,9 @@ class Table:
 
     def compact(self) -> int:
         """Rewrite the rows that appends have scattered over several folders, month by month in a monthly table."""
-        current = self.version()
         if not self._monthly:
-            return self._publish(self.read().hint("rebalance"), replace(current, folders=[]), None)
-        scattered = [month for month, pieces in Counter(map(_month_of, current.folders)).items() if pieces > 1]
+            return self._publish(self.read().hint("rebalance"), replace(self.version(), folders=[]), None)
+        scattered = [month for month, folders in self.folders_by_month().items() if len(folders) > 1]
         return self.append(self.read(scattered).hint("rebalance", "demand_date"), replacing=scattered)
 
     def superseded_folders(self) -> list[str]:
@@ -131,13 +169,13 @@ class Table:
         stored = [folder for write in writes for folder in self._folders_of(write)]
         return [f"{self.path}/data/{folder}" for folder in stored if folder not in live]
 
-    def _publish(self, rows: DataFrame, base: Version, load_id: str | None) -> int:
-        if load_id in base.loads:
-            return base.loads[load_id]
+    def _publish(self, rows: DataFrame, base: Version, load_id: LoadId | None) -> int:
+        if (taken := self.rows_of(load_id)) is not None:
+            return taken
         if base.schema is not None:
             rows = rows.to(StructType.fromJson(base.schema))
 
-        write = f"write=w{uuid.uuid4().hex}"
+        write = _write_prefix(load_id) + uuid.uuid4().hex
         observation = Observation()
         observed = rows.observe(observation, F.count("*").alias("rows"), F.max(self._key or F.lit(0)).alias("key"))
         if self._monthly:
@@ -147,15 +185,14 @@ class Table:
         writer.parquet(f"{self.path}/data/{write}")
 
         written = observation.get
-        version = Version(
+        version = replace(
+            base,
             number=base.number + 1,
             schema=rows.schema.toNullable().jsonValue(),
             folders=base.folders + (self._folders_of(write) if written["rows"] else []),
-            loads=base.loads if load_id is None else _with_load(base.loads, load_id, written["rows"]),
-            last_load=load_id,
             last_key=max(base.last_key, written["key"] or 0),
         )
-        self._announce(version)
+        self._announce(version.having_taken(load_id, written["rows"]))
         return written["rows"]
 
     def _announce(self, version: Version) -> None:
@@ -168,10 +205,9 @@ class Table:
         return [f"{write}/{month}" for month in Folder(self.spark, f"{self.path}/data/{write}").names()]
 
 
-def _with_load(loads: dict[str, int], load_id: str, rows: int) -> dict[str, int]:
-    """Add a load. A stream replays only its last batch, so an id ``<stream>#<number>`` replaces the one before."""
-    stream = load_id.partition("#")[0]
-    return {other: count for other, count in loads.items() if not other.startswith(f"{stream}#")} | {load_id: rows}
+def _write_prefix(load_id: LoadId | None) -> str:
+    """How the names of a load's folders begin, or of those written without one."""
+    return "write=w" if load_id is None else f"write=load-{sha256(str(load_id).encode()).hexdigest()[:12]}-"
 
 
 def _month_of(folder: str) -> date:

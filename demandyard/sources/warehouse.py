@@ -1,33 +1,44 @@
-"""The warehouse: one folder with a layer each for staging, the star, published summaries and audit records."""
+"""The warehouse: one folder with a layer each for staging, the star, summaries, audit records and published tables."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandyard.files import Folder
 from demandyard.operators.star import Star
 from demandyard.schemas import STAGING_TABLES, STAR_TABLES, TABLES, ddl
 from demandyard.session import side_by_side
 from demandyard.sources.execution_log import ExecutionLog
 from demandyard.sources.extract import read_table
-from demandyard.sources.tables import Table
+from demandyard.sources.published import PublishedTable
+from demandyard.sources.tables import LoadId, Table
 
 
 class Warehouse:
-    """The tables under ``root``, which every executor must be able to reach."""
+    """The tables under ``root`` and those published to ``output``, both of which every executor must reach."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, output: str | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = ExecutionLog(spark, f"{self.root}/audit/execution_log")
+        self.output = output or f"{self.root}/published"
+        self._generations = Folder(spark, f"{self.root}/generations")
+
+    def path(self, layer: str) -> str:
+        """Where a layer lies since the warehouse was last created anew."""
+        newest = self._generations.last_name()
+        return f"{self.root}/{self._generations.read_text(newest)}/{layer}" if newest else f"{self.root}/{layer}"
+
+    @property
+    def log(self) -> ExecutionLog:
+        """The steps of all jobs."""
+        return ExecutionLog(self.spark, self.path("audit/execution_log"))
 
     def table(self, name: str) -> Table:
         """A table of the star, or else of staging."""
-        schema = ddl(TABLES[name]) if name in TABLES else None
-        if name not in STAR_TABLES:
-            return Table(self.spark, f"{self.root}/staging/{name}", schema)
-        key = next(iter(TABLES[name]))
-        return Table(self.spark, f"{self.root}/star/{name}", schema, key, monthly=name == "fact_demand")
+        return self._declared_table(self.path(_place_of(name)), name)
 
     @property
     def facts(self) -> Table:
@@ -37,36 +48,52 @@ class Warehouse:
     @property
     def archive(self) -> Table:
         """The facts that were moved out of the current table for their age."""
-        return Table(self.spark, f"{self.root}/star/fact_demand_archive", monthly=True)
+        return Table(self.spark, self.path("star/fact_demand_archive"), monthly=True)
 
     def gold(self, name: str, schema: str | None = None, monthly: bool = False) -> Table:
-        """A summary or dataset that is published for reports."""
-        return Table(self.spark, f"{self.root}/gold/{name}", schema, monthly=monthly)
+        """A summary that a job or stream keeps up to date."""
+        return Table(self.spark, self.path(f"gold/{name}"), schema, monthly=monthly)
+
+    def published(self, name: str) -> PublishedTable:
+        """A dataset for readers outside this library."""
+        return PublishedTable(self.spark, self.output, name)
 
     def audit(self, name: str, schema: str | None = None) -> Table:
         """A record of rejected input, check results or alerts."""
-        return Table(self.spark, f"{self.root}/audit/{name}", schema)
+        return Table(self.spark, self.path(f"audit/{name}"), schema)
 
-    def record(self, name: str, rows: DataFrame, load_id: str) -> int:
+    def record(self, name: str, rows: DataFrame, load_id: LoadId) -> int:
         """Add a load's rows to an audit table, once, with the load's id in a last column."""
-        return self.audit(name).append(rows.withColumn("load_id", F.lit(load_id)), load_id)
+        return self.audit(name).append(rows.withColumn("load_id", F.lit(str(load_id))), load_id)
 
-    def recorded(self, name: str, load_id: str) -> DataFrame:
-        """The rows that one load added to an audit table."""
-        return self.audit(name).read().where(F.col("load_id") == load_id).drop("load_id")
+    def recorded(self, name: str, load_id: LoadId) -> DataFrame:
+        """The rows that one load added to an audit table. The folders of other loads are not opened."""
+        return self.audit(name).read(load_id=load_id).where(F.col("load_id") == str(load_id)).drop("load_id")
 
     def star(self) -> Star:
         """The facts and dimensions as they are now."""
         return Star(self.facts.read(with_month=True), self.table("dim_sku").read(), self.table("dim_retailer").read())
 
     def create_tables(self) -> None:
-        """Create the three staging and three star tables, empty and typed, in place of any that exist.
+        """Start the warehouse anew, with three staging and three star tables that are empty and typed.
 
-        The execution log stays, so a load that it shows as finished needs a new id to run again.
+        They lie in a new generation, and so do the log, audit records, summaries and stream checkpoints from now on.
+        Nothing remembers an earlier load, so each can run again. The old generation stays where it is.
         """
+        generation = f"generation-{uuid.uuid4().hex}"
         for name in (*STAGING_TABLES, *STAR_TABLES):
-            self.table(name).clear()
+            self._declared_table(f"{self.root}/{generation}/{_place_of(name)}", name).create_if_missing()
+        self._generations.add_numbered(generation)
 
     def import_tables(self, extract: str, *names: str) -> None:
         """Fill the named staging or star tables with copies of an extract's."""
         side_by_side(self.spark, lambda name: self.table(name).replace(read_table(self.spark, extract, name)), names)
+
+    def _declared_table(self, path: str, name: str) -> Table:
+        schema = ddl(TABLES[name]) if name in TABLES else None
+        key = next(iter(TABLES[name])) if name in STAR_TABLES else None
+        return Table(self.spark, path, schema, key, monthly=name == "fact_demand")
+
+
+def _place_of(name: str) -> str:
+    return f"{'star' if name in STAR_TABLES else 'staging'}/{name}"

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from demandyard.functions.dates import utc_now
 from demandyard.jobs.runs import Load
+from demandyard.session import scratch_scope
+from demandyard.sources.tables import Batch
 from demandyard.sources.warehouse import Warehouse
 
 
@@ -26,8 +28,9 @@ def start_stream(
     """
 
     def take(batch: DataFrame, number: int) -> None:
-        take_batch(batch, Load(f"{name}#{number}", utc_now()))
+        with scratch_scope():
+            take_batch(batch, Load(Batch(name, number), utc_now()))
 
-    writer = stream.writeStream.foreachBatch(take).option("checkpointLocation", f"{warehouse.root}/streams/{name}")
+    writer = stream.writeStream.foreachBatch(take).option("checkpointLocation", warehouse.path(f"streams/{name}"))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).start()

@@ -10,9 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from demandyard.feeds import DEMAND_FEED
 from demandyard.jobs.facts import append_facts
 from demandyard.jobs.runs import Load
-from demandyard.operators.parsing import rejected_lines, typed_rows
-from demandyard.session import checkpoint
-from demandyard.sources.landing import number_lines
+from demandyard.operators.parsing import parse_lines
 from demandyard.sources.warehouse import Warehouse
 from demandyard.streaming.batches import start_stream
 
@@ -27,6 +25,6 @@ def stream_facts(warehouse: Warehouse, lines: DataFrame, interval: str | None =
 
 def load_demand_lines(warehouse: Warehouse, lines: DataFrame, load: Load) -> int:
     """Append one batch of lines, keep what is rejected, and return the number of facts."""
-    lines = number_lines(lines)
-    warehouse.record(DEMAND_FEED.rejects_table, rejected_lines(lines, DEMAND_FEED), load.id)
-    return append_facts(warehouse, checkpoint(typed_rows(lines, DEMAND_FEED)), load)
+    rows, rejected = parse_lines(lines, DEMAND_FEED)
+    warehouse.record(DEMAND_FEED.rejects_table, rejected, load.id)
+    return append_facts(warehouse, rows, load)

@@ -12,9 +12,8 @@ from demandyard.feeds import RETAILER_FEED
 from demandyard.functions.keys import has_natural_key, match_key
 from demandyard.jobs.runs import Load
 from demandyard.operators.dimensions import member_keys, merge_members
-from demandyard.operators.parsing import rejected_lines, typed_rows
+from demandyard.operators.parsing import number_lines, rejected_lines, typed_rows
 from demandyard.schemas import RETAILER_COLUMNS, RETAILERS
-from demandyard.sources.landing import number_lines
 from demandyard.sources.warehouse import Warehouse
 from demandyard.streaming.batches import start_stream
 
@@ -39,7 +38,7 @@ def merge_retailer_lines(warehouse: Warehouse, lines: DataFrame, load: Load) ->
     dimension = warehouse.table(RETAILERS.table)
     stored = dimension.read()
     newest = _remember_newest_lines(warehouse, lines, stored, load)
-    winners = newest.where(F.col("line.load_id") == load.id).select("line.member.*", "brought_in")
+    winners = newest.where(F.col("line.load_id") == str(load.id)).select("line.member.*", "brought_in")
     merged = merge_members(stored, winners, RETAILERS, load.time, dimension.version().last_key, respell="brought_in")
     dimension.replace(merged.drop("action"), load.id)
 
@@ -53,7 +52,7 @@ def _remember_newest_lines(warehouse: Warehouse, lines: DataFrame, stored: DataF
         .where(has_natural_key(RETAILERS))
         .withColumns(match_key(RETAILERS))
         .groupBy(*match)
-        .agg(F.max(F.struct("file_name", "line_no", F.lit(load.id).alias("load_id"), member)).alias("line"))
+        .agg(F.max(F.struct("file_name", "line_no", F.lit(str(load.id)).alias("load_id"), member)).alias("line"))
         .join(member_keys(stored, RETAILERS), match, "left")
         .select(*match, "line", F.isnull(RETAILERS.key).alias("brought_in"))
     )

@@ -11,11 +11,17 @@ from pyspark.sql import DataFrame
 from demandyard.schemas import TABLES
 
 
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A connection with a view for each of an extract's tables."""
+    connection = duckdb.connect()
+    for name in TABLES:
+        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    return connection
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of ``sql`` over an extract's tables."""
-    with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    with connect(data_dir) as connection:
         return connection.sql(sql).to_arrow_table()
 
 

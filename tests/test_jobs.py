@@ -1,17 +1,25 @@
 """Jobs on a stored warehouse: what a second run, a crash and a resumed run leave behind."""
 
 from datetime import date, datetime
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from demandyard import Load, run_nightly_load
+from demandyard.analytics.health import job_health
 from demandyard.cli import main
 from demandyard.feeds import STAR_FEEDS
 from demandyard.jobs import facts
+from demandyard.jobs.deliveries import load_waiting_deliveries
 from demandyard.jobs.dimensions import upsert_dimension
 from demandyard.jobs.ingest import ingest_feeds
+from demandyard.jobs.night import NIGHT_JOBS
+from demandyard.jobs.nightly import FACT_LOADS
 from demandyard.jobs.runs import Outcome, run_steps
-from demandyard.schemas import RETAILERS
+from demandyard.operators.facts import FACT_CONTENT, new_facts
+from demandyard.schemas import RETAILERS, STAGING_TABLES, STAR_TABLES
+from demandyard.sources.execution_log import LogEntry
 from tests.comparing import tuples
 from tests.crashing import Crash, crash_on
 from tests.extracts import frame, records
@@ -147,6 +155,7 @@ def test_nightly_load_resumes_after_a_crash_without_loading_twice(spark, warehou
         ("stg_skus", 1, 1, None, "Success"),
     ]
     assert tuples(warehouse.log.read().where("status <> 'Running'"), "attempt step_name status") == [
+        (1, "check_delivery", "Success"),
         (1, "ingest_demand", "Success"),
         (1, "ingest_retailers", "Success"),
         (1, "ingest_skus", "Success"),
@@ -171,6 +180,97 @@ def test_a_load_is_not_resumed_from_the_staging_of_a_later_one(spark, warehouse,
         run_nightly_load(spark, landing, warehouse.root, FIRST.time)
 
 
+def test_a_recreated_warehouse_takes_the_same_load_again(spark, warehouse, landing):
+    run_nightly_load(spark, landing, warehouse.root, FIRST.time)
+    built = tuples(warehouse.facts.read())
+    warehouse.create_tables()
+    assert warehouse.facts.read().isEmpty()
+    assert run_nightly_load(spark, landing, warehouse.root, FIRST.time).succeeded
+    assert len(built) == 2 and tuples(warehouse.facts.read()) == built
+
+
+@pytest.mark.parametrize("mode", FACT_LOADS)
+def test_a_delivery_without_its_demand_file_changes_nothing(stocked, landing, mode):
+    def versions():
+        return [stocked.table(name).version() for name in (*STAGING_TABLES, *STAR_TABLES)]
+
+    demand_file = Path(landing, "demand_20250701_site00.csv")
+    demand_file.rename(demand_file.with_suffix(".csv.part"))
+    before = versions()
+
+    assert main(["load", "--warehouse", stocked.root, "--landing", landing, "--facts", mode, "--time", "2025-07-01"]) == 1
+
+    assert versions() == before
+    ended = stocked.log.read().where("status <> 'Running'")
+    assert tuples(ended, "step_name status error_message") == [
+        ("check_delivery", "Failed", "IncompleteDelivery: no file arrived for: demand")
+    ]
+
+
+def test_waiting_deliveries_load_once_each_and_an_incomplete_one_later(spark, warehouse, landing):
+    def catch_up():
+        return tuples(load_waiting_deliveries(spark, landing, warehouse.root, FIRST.time))
+
+    Path(landing, "demand_20250601_site00.csv").write_text("header\n2025-05-30,A,Each,R1,,,1,,,,,,100,,")
+    Path(landing, "skus_7.csv").write_text("header")
+    july = ("202507", 3, None, True, 2, "Warning", 1, 1, 2, 7.5)
+    assert catch_up() == [
+        ("202506", 1, "retailers,skus", False, None, None, 0, 0, 0, None),
+        july,
+        (None, 1, "demand,retailers", False, None, None, 1, 1, 2, 7.5),
+    ]
+
+    for feed in ("retailers", "skus"):
+        Path(landing, f"{feed}_20250602_site00.csv").touch()
+    assert catch_up()[:2] == [("202506", 3, None, True, 0, "Warning", 1, 1, 3, 107.5), july]
+    assert warehouse.facts.read().count() == 3
+    assert tuples(warehouse.audit("delivery_alerts").read(), "load_id missing_feeds") == [
+        ("delivery-202506", "retailers,skus"),
+        ("delivery-undated", "demand,retailers"),
+    ]
+
+
+def test_a_night_logs_its_six_jobs_and_one_without_files_only_the_first(warehouse, landing, tmp_path):
+    night = ["night", "--warehouse", warehouse.root, "--landing"]
+    assert main([*night, str(tmp_path), "--time", "2025-07-01"]) == 1
+    assert main([*night, landing, "--time", "2025-07-02"]) == 0
+    assert tuples(job_health(warehouse.log.read(), NIGHT_JOBS), "job_name total_runs last_status total_rows") == [
+        ("archive_old_facts", 1, "Success", 0),
+        ("daily_aggregate", 1, "Success", 1),
+        ("ingest_to_staging", 2, "Success", 5),
+        ("load_facts", 1, "Success", 2),
+        ("quality_gates", 1, "Warning", 2),
+        ("upsert_dimensions", 1, "Success", 2),
+    ]
+
+
+def test_health_counts_each_attempt_by_its_worst_step(warehouse):
+    def log(job, day, step, status, seconds, rows):
+        start = datetime(2025, 7, day)
+        warehouse.log.add(LogEntry(f"day {day}", job, step, 1, "Running", start))
+        if status:
+            end = start.replace(second=seconds)
+            warehouse.log.add(LogEntry(f"day {day}", job, step, 1, status, start, end, seconds, rows))
+
+    log("load", 1, "a", "Success", 2, 10)
+    log("load", 1, "b", "Failed", 5, 0)
+    log("load", 2, "a", "Success", 1, 20)
+    log("load", 3, "a", "Warning", 2, 30)
+    log("stuck", 1, "a", None, None, None)
+    assert tuples(job_health(warehouse.log.read(), ["idle", "load"])) == [
+        ("idle", 0, 0, 0, 0, "Never Run", 0, None, None, None),
+        ("load", 3, 2, 1, Decimal("66.67"), "Warning", 60, 1, 2, 5),
+        ("stuck", 1, 0, 0, 0, "Running", 0, None, None, None),
+    ]
+
+
+def test_fact_keys_from_many_tasks_are_unique_and_use_up_few_numbers(spark, stocked):
+    content = stocked.facts.read().select(*FACT_CONTENT).limit(1).drop("sku_key")
+    many = spark.range(0, 8000, numPartitions=8).toDF("sku_key").join(content)
+    keys = [key for (key,) in tuples(new_facts(many, FIRST.time, last_key=50), "fact_key")]
+    assert len(set(keys)) == 8000 and 50 < keys[0] and keys[-1] < 16_000
+
+
 def test_a_reported_failure_ends_the_run_and_is_tried_again(warehouse):
     later = {"later": lambda: Outcome(2)}
     assert not run_steps(warehouse.log, "job", "run", [{"gate": lambda: Outcome(0, "Failed", "no rows")}, later])
@@ -192,10 +292,13 @@ def test_command_line_from_an_empty_folder_to_published_datasets(tmp_path, landi
     assert main(["refresh", *location, "--time", "2025-07-01T03:00"]) == 0
     assert main(["archive", *location, "--time", "2025-08-31", "--months", "1"]) == 0
     assert main(["compact", *location]) == 0
+    assert main(["health", *location]) == 0
     printed = capsys.readouterr().out
     assert "Load time: 2025-07-01T02:00:00\n" in printed and printed.count("No longer in use") == 1
     for line in ("Created: nothing", "data_completeness: 3 rows", "daily_aggregate: 1 rows", "Archived facts: 2"):
         assert line in printed
+    for job in ("quality_gates", "nightly_load", "refresh", "archive_old_facts", "compact_facts"):
+        assert f"|{job}" in printed
 
 
 def test_command_line_stores_the_result_of_a_ready_made_query(spark, tmp_path, landing):

@@ -1,7 +1,8 @@
 """Reading real CSV files from a landing folder."""
 
 from demandyard.feeds import DEMAND_FEED, SKU_FEED
-from demandyard.sources.landing import read_landing
+from demandyard.operators.parsing import parse_lines
+from demandyard.sources.landing import Delivery, read_landing
 from tests.comparing import tuples
 
 
@@ -32,3 +33,18 @@ def test_only_the_files_of_the_feed_are_read(spark, tmp_path):
 
 def test_a_feed_without_files_has_no_lines(spark, tmp_path):
     assert read_landing(spark, str(tmp_path), SKU_FEED).count() == 0
+
+
+def test_good_lines_are_never_stored_as_text_and_rejected_ones_keep_their_numbers(spark, tmp_path):
+    lines = [f"2025-06-30,A,Each,R1,,,{'n/a' if at % 100 == 0 else at},,,,,,,," for at in range(1, 501)]
+    (tmp_path / "demand_20250101_a.csv").write_text("\n".join(lines))
+    (tmp_path / "demand_20250102_a.csv").write_text("\n".join(["", *lines[1:4], "  "]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+
+    rows, rejected = parse_lines(Delivery(session, str(tmp_path)).lines(DEMAND_FEED), DEMAND_FEED)
+
+    assert tuples(rows, "units_sold") == sorted((at,) for at in [*range(2, 501), 2, 3, 4] if at % 100)
+    assert tuples(rejected, "line_no line_text") == [(at, lines[at - 1]) for at in range(100, 501, 100)]
+    stored = session.read.schema("line_text string").parquet(*rows.inputFiles())
+    assert stored.where("trim(line_text) <> ''").count() == 5

@@ -12,6 +12,7 @@ from demandyard.analytics.elasticity import price_elasticity
 from demandyard.analytics.high_sales import ATTRIBUTES, fit_high_sales_model
 from demandyard.analytics.isolation_forest import fit_isolation_forest
 from demandyard.operators.frames import literal_rows
+from demandyard.plans import analysis
 from tests.comparing import tuples
 from tests.extracts import records, star_of
 
@@ -43,6 +44,31 @@ def test_high_sales_model_beats_the_pack_type_alone_on_later_facts(spark, sample
     assert influences.keys() == set(ATTRIBUTES) and all(influence >= 0 for influence in influences.values())
 
 
+@pytest.mark.parametrize("promotion_matters", [False, True], ids=["only the pack type", "also the promotion"])
+def test_every_one_of_hundreds_of_pack_types_counts(spark, promotion_matters):
+    random, count = np.random.default_rng(0), 12_000
+    sales = pd.DataFrame({"sku_key": random.integers(300, size=count), "promotion_flag": random.random(count) < 0.5})
+    driven = (sales.sku_key % 12 == 0) & (sales.promotion_flag | (not promotion_matters))
+    high = random.random(count) < np.where(driven, 0.9, 0.01)
+    sales = sales.assign(fact_key=range(count), revenue=np.where(high, 100, 1), retailer_key=random.integers(5, size=count))
+    skus = records("sku_key pack_type category", *((key, f"pack {key}", f"kind {key % 7}") for key in range(300)))
+    retailers = records("retailer_key channel n_stores", *((key, f"channel {key}", key) for key in range(5)))
+    earlier, later = (star_of(spark, half.to_dict("records"), skus, retailers) for half in (sales[::2], sales[1::2]))
+
+    scored = fit_high_sales_model(earlier).score(later).toPandas().sort_values("fact_key", ignore_index=True)
+
+    shares = (sales[::2].revenue > 1).groupby(sales.sku_key).mean()
+    baseline = area_under_curve(sales[1::2].sku_key.map(shares).fillna(0).reset_index(drop=True), scored.is_high)
+    assert area_under_curve(scored.probability, scored.is_high) >= baseline > 0.85
+
+
+def test_the_influences_are_stored(spark, sample_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(analysis, "new_warehouse", lambda _: warehouse)
+    analysis.high_sales_model(spark, sample_dir)
+    influences = dict(warehouse.published("high_sales_influences").read().collect())
+    assert influences.keys() == set(ATTRIBUTES) and influences["list_price"] > influences["us_region"] > 0
+
+
 def test_without_any_high_fact_the_chance_is_zero(spark):
     star = star_of(spark, records("fact_key revenue", (1, 5), (2, 5)))
     model = fit_high_sales_model(star)

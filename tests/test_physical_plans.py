@@ -8,13 +8,13 @@ import pytest
 
 from demandyard import Dashboard, Period, Slicers, evaluate_measures
 from demandyard.analytics.reports import category_trends
-from demandyard.operators.joins import fits_broadcast
+from demandyard.operators.joins import KeyProbe, fits_broadcast
 from demandyard.operators.quality import orphan_facts
 from demandyard.plans import dashboards, facts, ingestion, measures, quality, reports
 from demandyard.plans.defaults import NOW, TODAY, copied_warehouse
 from demandyard.schemas import STAR_TABLES
 from tests.comparing import tuples
-from tests.extracts import records, star_of
+from tests.extracts import records, star_of, write_extract
 
 
 @pytest.fixture
@@ -43,9 +43,31 @@ def explain(capsys):
 def test_large_tables_are_never_broadcast_multiplied_or_sent_to_python(shuffling_spark, sample_dir, explain, query):
     plan = explain(query(shuffling_spark, sample_dir), "simple")
     assert not re.search("NestedLoop|Cartesian|Python", plan)
-    # All that is broadcast is a dimension cut down to the hashes of its frequent keys.
-    for broadcast in re.findall("BroadcastExchange.*?Scan", plan, re.DOTALL):
-        assert re.search(r"Filter .*xxhash64\(", broadcast) and "NOT " not in broadcast
+    # All that is broadcast is the short list of frequent keys with their salts.
+    for broadcast in re.findall(r"BroadcastExchange.*?Scan[^\n]*", plan, re.DOTALL):
+        assert re.search(r"LocalTableScan \[_look_up_hash#\d+L, _look_up_salts#\d+\]$", broadcast)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "salted_joins"),
+    [
+        (reports.sales_cube, "fact_demand", 2),
+        (facts.resolve_fact_keys, "stg_demand", 2),
+        (quality.quality_check_report, "fact_demand", 1),
+    ],
+)
+def test_hot_keys_in_large_dimensions_cost_one_scan_and_one_probe(
+    shuffling_spark, tmp_path, explain, monkeypatch, query, table, salted_joins
+):
+    hot = {"demand_date": TODAY, "sku_key": 1, "sku": "A", "pack_type": "Each", "retailer_key": 1, "retailer_id": "R"}
+    extract = write_extract(tmp_path, dim_sku=[hot], dim_retailer=[hot], **{table: [hot] * 5000})
+    probes, search = [], KeyProbe._search
+    monkeypatch.setattr(KeyProbe, "_search", lambda probe: probes.append(probe) or search(probe))
+
+    plan = explain(query(shuffling_spark, extract))
+
+    assert len(re.findall(f"Location: .*{table}", plan)) == len(probes) == 1
+    assert len(re.findall("Left keys .*_look_up_salt#", plan)) == salted_joins
 
 
 def test_only_the_needed_columns_and_dimensions_are_read(spark, sample_dir, explain):

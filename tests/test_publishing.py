@@ -1,10 +1,49 @@
 """What a refresh leaves in the published tables."""
 
-from demandyard import read_star
-from demandyard.jobs.publishing import refresh_dashboards
+from datetime import date, datetime
+
+import pyarrow.parquet as pq
+import pytest
+
+from demandyard import Click, Dashboard, Load, Period, Slicers, read_star
+from demandyard.analytics.summaries import daily_aggregate
+from demandyard.jobs.facts import append_facts, archive_facts, merge_facts
+from demandyard.jobs.kpis import refresh_kpis, stored_alerts
+from demandyard.jobs.publishing import refresh_dashboards, refresh_page, refresh_summaries
+from demandyard.jobs.summary import SUMMARY_TABLE, read_daily_summary, refresh_daily_summary
 from demandyard.plans import dashboards_sql
 from demandyard.plans.defaults import NOW
-from tests.comparing import assert_same_rows, run_sql
+from demandyard.sources.published import PublishedTable
+from tests.comparing import assert_same_rows, run_sql, tuples
+from tests.crashing import Crash
+from tests.extracts import frame, records, star_of
+
+MARCH, APRIL, MAY, JUNE = (date(2025, month, 1) for month in (3, 4, 5, 6))
+LATER = datetime(2025, 6, 17, 3)
+
+
+@pytest.fixture
+def stocked(spark, warehouse):
+    """Two products and a fact each in April, May and June, of which only April's is of the second product."""
+    skus = records("sku_key sku pack_type category", (1, "A", "Each", "Bakery"), (2, "B", "Each", "Coffee"))
+    facts = [(1, APRIL, 2, 9, 10, 1), (2, MAY, 1, 9, 20, 4), (3, JUNE, 1, 9, 30, 9)]
+    tables = {
+        "dim_sku": skus,
+        "dim_retailer": records("retailer_key retailer_id", (9, "R1")),
+        "fact_demand": records("fact_key demand_date sku_key retailer_key revenue avg_delivery_days", *facts),
+    }
+    for name, rows in tables.items():
+        warehouse.table(name).replace(frame(spark, name, rows))
+    return warehouse
+
+
+def demand(spark, *sales):
+    rows = [("A", "Each", "R1", *sale) for sale in sales]
+    return frame(spark, "stg_demand", records("sku pack_type retailer_id demand_date revenue avg_delivery_days", *rows))
+
+
+def as_outside_reader(warehouse, name):
+    return pq.read_table(warehouse.published(name).path)
 
 
 def test_a_refresh_replaces_every_dataset_by_its_whole_new_content(spark, warehouse, sample_dir, awkward_dir):
@@ -14,4 +53,85 @@ def test_a_refresh_replaces_every_dataset_by_its_whole_new_content(spark, wareho
 
     assert len(datasets) == 21
     for name, _, _ in datasets:
-        assert_same_rows(warehouse.gold(name).read(), run_sql(awkward_dir, getattr(dashboards_sql, name.upper())))
+        expected = run_sql(awkward_dir, getattr(dashboards_sql, name.upper()))
+        assert_same_rows(as_outside_reader(warehouse, name), expected)
+
+
+def test_a_second_refresh_rewrites_only_changed_months_and_equals_a_full_one(spark, stocked):
+    refresh_summaries(stocked, NOW)
+    files = set(read_daily_summary(stocked).inputFiles())
+    late_resent_and_corrected = demand(spark, (MARCH, 5, 1), (MAY, 20, 4), (JUNE, 31, 9))
+
+    merge_facts(stocked, late_resent_and_corrected, Load.at(LATER))
+    written = refresh_summaries(stocked, LATER)
+
+    summary = read_daily_summary(stocked)
+    assert tuples(summary, "demand_date revenue refreshed_at") == [
+        (MARCH, 5, LATER),
+        (APRIL, 10, NOW),
+        (MAY, 20, NOW),
+        (JUNE, 31, LATER),
+    ]
+    assert len(files & set(summary.inputFiles())) == written.pop(SUMMARY_TABLE) == 2
+    outside = as_outside_reader(stocked, SUMMARY_TABLE).drop_columns(["refreshed_at", "month_start"])
+    assert_same_rows(outside, daily_aggregate(stocked.star()))
+    for name in written:
+        assert_same_rows(as_outside_reader(stocked, name), Dashboard(stocked.star(), LATER).dataset(name))
+
+    merge_facts(stocked, late_resent_and_corrected, Load("again", LATER))
+    assert refresh_daily_summary(stocked, datetime.max).months == []
+
+
+def test_moved_products_and_archived_months_are_refreshed_even_after_a_crash(stocked, monkeypatch):
+    def crash(*_):
+        raise Crash
+
+    refresh_daily_summary(stocked, NOW)
+    products = stocked.table("dim_sku")
+    products.replace(products.read().replace("Coffee", "Tea"))
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(PublishedTable, "replace_months", crash)
+        refresh_daily_summary(stocked, LATER)
+
+    assert refresh_daily_summary(stocked, LATER) == ([APRIL], 1)
+    assert tuples(read_daily_summary(stocked), "demand_date category")[0] == (APRIL, "Tea")
+    archive_facts(stocked, JUNE, months=1)
+    assert refresh_daily_summary(stocked, LATER) == ([APRIL], 0)
+    assert as_outside_reader(stocked, SUMMARY_TABLE)["demand_date"].to_pylist() == [MAY, JUNE]
+
+
+def test_a_bad_grade_raises_one_alert_per_severity_and_the_alert_outlives_it(spark, stocked):
+    refresh_kpis(stocked, NOW)
+    append_facts(stocked, demand(spark, (MAY, 1, 8), (JUNE, 1, -7)), Load.at(LATER))
+    refresh_kpis(stocked, LATER)
+
+    assert refresh_kpis(stocked, datetime.max)["kpi_alerts"] == 0
+    alerts = stored_alerts(stocked).where("kpi = 'delivery_days' AND us_region IS NULL")
+    assert tuples(alerts, "demand_date raised_at subject kpi_value current_status") == [
+        (MAY, NOW, "DW Alert: Warning", 4, "critical"),
+        (MAY, LATER, "DW Alert: Critical", 6, "critical"),
+        (JUNE, NOW, "DW Alert: Critical", 9, "target"),
+    ]
+    assert as_outside_reader(stocked, "kpi_status").num_rows == 3 * 6
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_a_page_follows_its_slicers_and_a_click_on_null(request, session, warehouse):
+    skus = [(1, "A", "Bakery", 6), (2, "B", None, None), (3, "C", "Bakery", 30), (4, "D", "Coffee", None)]
+    sales = [(1, True, 1), (1, False, 2), (2, None, 4), (3, True, 8), (4, True, 16), (99, True, 32)]
+    facts, skus = records("sku_key promotion_flag revenue", *sales), records("sku_key sku category shelf_life_days", *skus)
+    star = star_of(request.getfixturevalue(session), facts, skus)
+    slicers = Slicers(category=["Bakery", None], promotion_flag=True)
+
+    page = refresh_page(warehouse, star, NOW, "sku", slicers, Click("shelf_life_impact", Slicers(shelf_life_days=[6, None])))
+
+    assert tuples(page["shelf_life_impact"]) == [(6, 1), (30, 8), (None, 32)]
+    assert tuples(page["units_vs_revenue"], "sku total_revenue") == [("A", 1), (None, 32)]
+    assert tuples(page["promotion_effectiveness"]) == [("A", 1, 2), ("B", None, 4), (None, 32, None)]
+
+
+def test_a_click_narrows_the_slicer_on_its_own_column():
+    page = Slicers(Period(MARCH, MAY), True, channel=["Online", None, "Vending"])
+    narrowed = page.narrowed(Slicers(Period(first=APRIL), channel=[None, "Kiosk"], brand="Alder"))
+    assert narrowed == Slicers(Period(APRIL, MAY), True, channel=[None], brand=["Alder"])
+    assert page.narrowed(Slicers(promotion_flag=False)).demand_date == Period(date.max, date.min)

@@ -15,7 +15,9 @@ import pytest
 
 from demandyard.plans import analysis_sql, facts_sql, loads_sql, reports_sql, streams_sql
 from demandyard.plans.listing import ready_made_queries
-from tests.comparing import assert_same_rows, run_sql
+from demandyard.schemas import TABLES
+from demandyard.status import OUTCOMES
+from tests.comparing import assert_same_rows, connect, run_sql
 
 QUERIES = ready_made_queries()
 STATEMENTS = {
@@ -83,6 +85,33 @@ def test_resumed_load(result, data_dir):
     assert_same_rows(untimed, run_sql(data_dir, loads_sql.RESUMED_STEPS))
 
 
+def test_waiting_deliveries_equal_one_nightly_load_after_another(result, data_dir):
+    report = result("load_waiting_deliveries").to_pylist()
+    with connect(data_dir) as tables:
+        tables.execute("""
+            CREATE TABLE landed AS SELECT *, regexp_extract(file_name, '[0-9]{6}') AS delivery
+            FROM landing_lines WHERE feed IN ('skus', 'retailers', 'demand')""")
+        waiting = "SELECT delivery, count(DISTINCT file_name), count(DISTINCT feed) = 3 FROM landed GROUP BY 1 ORDER BY 1"
+        assert [(row["delivery"], row["file_count"], row["loaded"]) for row in report] == tables.sql(waiting).fetchall()
+
+        for row in filter(lambda row: row["loaded"], report):
+            month = row["delivery"]
+            tables.execute(f"CREATE OR REPLACE VIEW landing_lines AS FROM landed WHERE delivery = '{month}'")
+            loaded = {name: rest for name, *rest in tables.sql(loads_sql.NIGHTLY_WAREHOUSE_LOAD).fetchall()}
+            sizes = [loaded[name][0] for name in ("dim_sku", "dim_retailer", "fact_demand")]
+            assert [row["dim_sku_rows"], row["dim_retailer_rows"], row["fact_rows"]] == sizes
+            assert row["rejected_rows"] == sum(rejected for _, rejected, _, _ in loaded.values())
+            assert row["revenue"] == loaded["fact_demand"][2]
+            assert row["gate_status"] == max((status for *_, status in loaded.values()), key=OUTCOMES.index)
+
+            after = {"dim_sku": "skus", "dim_retailer": "retailers", "fact_demand": "facts"}
+            for name, step in after.items():
+                columns = ", ".join(TABLES[name])
+                tables.execute(f"CREATE TABLE {name}_{month} AS {loads_sql.STAR_AFTER_LOAD} SELECT {columns} FROM {step}")
+            for name in after:
+                tables.execute(f"CREATE OR REPLACE VIEW {name} AS FROM {name}_{month}")
+
+
 def test_streamed_facts(result, data_dir):
     facts = result("stream_fact_load")
     assert len(pc.unique(facts["fact_key"])) == facts.num_rows and facts["load_date"].null_count == 0

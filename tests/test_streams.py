@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from demandyard import Load
 from demandyard.feeds import DEMAND_FEED, RETAILER_FEED
+from demandyard.files import Folder
+from demandyard.session import shared_folder
 from demandyard.sources.landing import watch_landing, watch_table
 from demandyard.streaming.alerts import alerts_table, stream_failure_alerts
 from demandyard.streaming.facts import stream_facts
@@ -78,7 +80,22 @@ def test_a_running_stream_takes_a_backlog_in_batches_of_the_given_size(spark, wa
     finally:
         stream.stop()
     assert tuples(warehouse.facts.read().groupBy("load_date").count(), "count") == [(1,), (1,)]
-    assert warehouse.facts.version().loads == {"fact_load#1": 1}
+    assert warehouse.facts.version().batches == {"fact_load": [1, 1]}
+
+
+def test_a_stream_refills_a_recreated_warehouse_and_leaves_no_scratch_folders(spark, warehouse, inbox):
+    (inbox / "demand_20250701_a.csv").write_text("header\n2025-06-30,A,Each,R1,,,5,,,,,,,,")
+    scratch = set(Folder(spark, shared_folder(spark)).names())
+    stream_facts(warehouse, watch_landing(spark, str(inbox), DEMAND_FEED)).awaitTermination()
+    assert not [name for name in set(Folder(spark, shared_folder(spark)).names()) - scratch if "scratch" in name]
+
+    dimensions = {name: warehouse.table(name).read() for name in ("dim_sku", "dim_retailer")}
+    warehouse.create_tables()
+    assert warehouse.facts.read().isEmpty()
+    for name, rows in dimensions.items():
+        warehouse.table(name).replace(rows)
+    stream_facts(warehouse, watch_landing(spark, str(inbox), DEMAND_FEED)).awaitTermination()
+    assert tuples(warehouse.facts.read(), "units_sold") == [(5,)]
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)], ids=["in order", "older file last"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from demandyard.files import Folder
 from demandyard.operators.frames import literal_rows
-from demandyard.sources.tables import Table
+from demandyard.sources.tables import Batch, Table
 from tests.comparing import tuples
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
@@ -55,12 +55,26 @@ def test_a_load_is_taken_once(table, rows):
 
 
 def test_only_the_last_batch_of_each_stream_is_remembered(table, rows):
-    for load_id in ("night-1", "files#0", "other#0", "files#1", "files#1"):
+    for load_id in ("night-1", Batch("files", 0), Batch("other", 0), Batch("files", 1), Batch("files", 1)):
         table.append(rows((6, MARCH)), load_id)
-    assert table.version().loads == {"night-1": 1, "other#0": 1, "files#1": 1}
+    assert (table.version().loads, table.version().batches) == ({"night-1": 1}, {"other": [0, 1], "files": [1, 1]})
     assert table.read([MARCH]).count() == 4
 
 
+def test_a_load_id_that_looks_like_a_batch_is_still_taken_once(spark, table, rows):
+    for load_id in ("run#1", "run#2", "run#1"):
+        Table(spark, table.path, key="id", monthly=True).append(rows((6, MARCH)), load_id)
+    assert Table(spark, table.path).read([MARCH]).count() == 2
+
+
+def test_the_records_of_one_load_are_read_from_its_own_folder(warehouse, rows):
+    for night in range(3):
+        warehouse.record("notes", rows((night, MARCH)), f"night-{night}")
+    assert len(warehouse.recorded("notes", "night-1").inputFiles()) == 1
+    warehouse.audit("notes").compact()
+    assert tuples(warehouse.recorded("notes", "night-1")) == [(1, MARCH)]
+
+
 @pytest.mark.parametrize("change", [Table.append, Table.replace])
 def test_a_failed_write_changes_nothing(spark, table, change):
     before = table.version()
