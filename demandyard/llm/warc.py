@@ -24,7 +24,7 @@ from demandyard.llm.columns import text_of
 from demandyard.llm.warc_records import Page, Record, format_record, parse_record, payload_digest
 from demandyard.llm.workers import BATCH_BYTES, prepare_workers
 from demandyard.operators.joins import KeyProbe, look_up
-from demandyard.session import materialize
+from demandyard.session import materialize, shuffle_partitions
 
 # The records in such a stretch of a file are fetched by one task, in file order.
 _STRETCH_BYTES = 1 << 18
@@ -117,8 +117,9 @@ def fetch_captures(urls: DataFrame, folder: str, match: str = "exact", url_col:
     places = search_index(prefixes, f"{uri}/index").select(
         *(fields[3 + at].cast("long" if at % 3 else "string").alias(name) for at, name in enumerate(names))
     )
+    # The number of tasks is fixed, as Spark would size them by these short rows and not by the records behind them.
     return (
-        places.repartition("file", F.expr(f"offset div {_STRETCH_BYTES}"))
+        places.repartition(shuffle_partitions(urls.sparkSession), "file", F.expr(f"offset div {_STRETCH_BYTES}"))
         .sortWithinPartitions("file", "offset")
         .mapInArrow(read, from_arrow_schema(_FETCHED))
     )
