@@ -18,16 +18,24 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def once(value: Column) -> Column:
+    """A costly column that later filters read, where Spark would otherwise copy its expression into each of them."""
+    return F.explode(F.array(value))
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """``rows`` with each field of the struct ``result`` as a column."""
-    return unpacked(rows.select(F.struct("*").alias("row"), result.alias("result")))
+    return restored(rows.select(*carried(rows), result.alias("result")), rows, F.col("result"))
+
 
+def carried(rows: DataFrame) -> list[Column]:
+    """An operator's input columns under numbered names, so that none can be mistaken for one of its own."""
+    return [F.col(f"`{name.replace('`', '``')}`").alias(f"input_{at}") for at, name in enumerate(rows.columns)]
 
-def unpacked(packed: DataFrame) -> DataFrame:
-    """The fields of the struct ``row`` and then those of the struct ``result``, which win where names clash.
 
-    Operators carry their input in ``row``, so that no input column can be mistaken for one of their own.
-    """
-    added = packed.schema["result"].dataType.names
-    kept = [name for name in packed.schema["row"].dataType.names if name.lower() not in added]
-    return packed.select(*(F.col("row")[name].alias(name) for name in kept), "result.*")
+def restored(worked: DataFrame, rows: DataFrame, result: Column) -> DataFrame:
+    """The ``carried`` columns of ``rows`` and then the fields of the struct ``result``, which win where names clash."""
+    worked = worked.withColumn("result", result)
+    added = worked.schema["result"].dataType.names
+    kept = [F.col(f"input_{at}").alias(name) for at, name in enumerate(rows.columns) if name.lower() not in added]
+    return worked.select(*kept, "result.*")

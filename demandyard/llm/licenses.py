@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandyard.llm.columns import let, text_of, with_fields
+from demandyard.llm.columns import let, once, text_of, with_fields
 from demandyard.llm.license_rules import RULES, Rule
 
 # Runs of digits, lower-case ASCII letters and anything beyond ASCII.
@@ -37,7 +37,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str
             _matches(words, rules), lambda matches: let(_resolved(matches), lambda kept: _summary(words, matches, kept))
         )
 
-    return with_fields(docs, let(F.regexp_extract_all(F.lower(text_of(text_col)), F.lit(WORD), 0), scan))
+    return with_fields(docs, once(let(F.regexp_extract_all(F.lower(text_of(text_col)), F.lit(WORD), 0), scan)))
 
 
 def _summary(words: Column, matches: Column, detections: Column) -> Column:

@@ -19,7 +19,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandyard.llm.columns import unpacked
+from demandyard.llm.columns import carried, restored
 from demandyard.operators.frames import literal_rows
 from demandyard.operators.joins import fits_broadcast
 from demandyard.session import materialize, shuffle_partitions
@@ -101,7 +101,7 @@ def mix_sources(
         "slot",
         "position",
     )
-    return unpacked(placed.select("row", result.alias("result")))
+    return restored(placed, docs, result)
 
 
 def period_slots(shares: Sequence[int]) -> list[list[int]]:
@@ -146,7 +146,7 @@ def _drawn(docs: DataFrame, seed: int, id_col: str, source_col: str, size_col: s
     bits = (shuffle_partitions(docs.sparkSession) * _BUCKETS_PER_TASK).bit_length()
     size = F.greatest(F.col(size_col), F.lit(1)) if size_col else F.lit(1)
     return docs.select(
-        F.struct("*").alias("row"),
+        *carried(docs),
         F.struct(F.col(source_col).cast("string").alias("name")).alias("source"),
         F.col(id_col).alias("id"),
         size.cast("long").alias("size"),

@@ -2,7 +2,7 @@
 
 Lines are normalised and hashed, and the distinct documents with each line are counted per host. Lines above the
 limits are removed, and a document that has little left is rejected. All of it is built-in Spark functions, and only
-hashes and line numbers are shuffled to find the lines.
+hashes, line numbers and counts are shuffled to reach the verdicts.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandyard.llm.columns import let, text_of, unpacked
-from demandyard.llm.text_statistics import text_statistics, words_of
+from demandyard.llm.columns import carried, let, once, restored, text_of
+from demandyard.llm.text_statistics import text_statistics
 from demandyard.operators.joins import KeyProbe, look_up
 from demandyard.session import materialize
 
@@ -45,30 +45,33 @@ def apply_quality_rules(
     is a host like any other. A null text is empty, has no words and fails. A count exactly at a limit passes. Ids play
     no part, and no rows give no rows.
     """
-    keyed = docs.select(
-        F.struct("*").alias("row"), F.xxhash64(host_col).alias("host"), text_of(text_col).alias("text")
-    ).withColumn("document", F.unhex(F.md5(F.concat_ws(" ", "host", "text"))))
+    keyed = docs.select(*carried(docs), F.xxhash64(host_col).alias("host"), text_of(text_col).alias("text"))
+    keyed = keyed.withColumn("document", F.unhex(F.md5(F.concat_ws(" ", "host", "text"))))
     hashed = materialize(keyed.select("host", "document", _line_hashes(F.col("text")).alias("lines")))
     marks = materialize(_boilerplate_marks(hashed, limits))
 
-    measured = keyed.withColumn("own", text_statistics(F.col("text")))
-    marked = look_up(measured, marks, ["document"], probe=KeyProbe(hashed, ["document"]))
-    marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
-    cut = marked.select("*", F.size(words_of(_removed_text())).cast("long").alias("n_removed_words"))
+    measured = keyed.withColumn("own", once(text_statistics(F.col("text"))))
+    removed_words = F.aggregate("removed", F.lit(0), lambda total, number: total + F.col("own.line_words")[number])
+    marked = (
+        look_up(measured, marks, ["document"], probe=KeyProbe(hashed, ["document"]))
+        .withColumn("removed", F.coalesce("removed", F.array()))
+        .withColumn("n_removed_words", removed_words.cast("long"))
+    )
 
-    words, left = F.col("own.n_words"), F.col("own.n_words") - F.col("n_removed_words")
-    failed = (words < limits.min_words) | (100 * F.col("own.n_repeat_words") > limits.max_repeat_percent * words)
+    words, repeated = F.col("own.counts.n_words"), F.col("own.counts.n_repeat_words")
+    left = words - F.col("n_removed_words")
+    failed = (words < limits.min_words) | (100 * repeated > limits.max_repeat_percent * words)
     depleted = (left < words) & ((left < limits.min_left_words) | (100 * left < limits.min_left_percent * words))
     result = F.struct(
-        "own.*",
+        "own.counts.*",
         failed.alias("base_failed"),
-        _clean_text().alias("clean_text"),
+        _without_removed_lines(F.col("text")).alias("clean_text"),
         F.size("removed").cast("long").alias("n_removed_lines"),
         "n_removed_words",
         depleted.alias("depleted"),
         (~failed & ~depleted).alias("kept"),
     )
-    return unpacked(cut.select("row", result.alias("result")))
+    return restored(marked, docs, result)
 
 
 def _line_hashes(text: Column) -> Column:
@@ -96,14 +99,9 @@ def _boilerplate_marks(hashed: DataFrame, limits: Limits) -> DataFrame:
     return found.groupBy("document").agg(F.sort_array(F.collect_list("number")).alias("removed"))
 
 
-def _removed_text() -> Column:
-    picked = let(F.split("text", "\n"), lambda lines: F.transform("removed", lambda number: lines[number]))
-    return F.when(F.size("removed") > 0, F.array_join(picked, "\n")).otherwise("")
-
-
-def _clean_text() -> Column:
+def _without_removed_lines(text: Column) -> Column:
     def others(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    return F.when(F.size("removed") > 0, let(F.split("text", "\n"), others)).otherwise(F.col("text"))
+    return F.when(F.size("removed") > 0, let(F.split(text, "\n"), others)).otherwise(text)

@@ -14,30 +14,29 @@ SYMBOLS = r"[#*$%&|<>]+"
 PHRASE_WORDS = 3
 
 
-def words_of(text: Column) -> Column:
-    """The runs without ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
-
-
 def text_statistics(text: Column) -> Column:
-    """A struct of five counts over a whole text, which must not be null.
+    """A struct of five ``counts`` over a whole text, which must not be null, and the ``line_words`` of each line.
 
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``; ``n_dup_lines``, the lines with a word that
     equal an earlier line; and ``n_repeat_words``, the words inside any three-word phrase that occurs more than once.
     """
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.split(text, "\n")
+    worded = F.filter(lines, lambda line: line.rlike(WORD))
 
     def counts(words: Column) -> Column:
         values = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOLS, "")),
-            "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+            "n_dup_lines": let(worded, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             "n_repeat_words": F.when(F.size(words) > PHRASE_WORDS, _repeated_words(words)).otherwise(0),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 
-    return let(words_of(text), counts)
+    def summary(by_line: Column) -> Column:
+        return F.struct(let(F.flatten(by_line), counts).alias("counts"), F.transform(by_line, F.size).alias("line_words"))
+
+    return let(F.transform(lines, lambda line: F.regexp_extract_all(line, F.lit(WORD), 0)), summary)
 
 
 def _repeated_words(words: Column) -> Column:

@@ -29,8 +29,9 @@ def test_counts_of_odd_repetitive_and_long_texts(spark):
     noise = ["".join(random.choices("aab<é👩   \n\r", k=random.randrange(60))) for _ in range(300)]
     texts = [*ODD_TEXTS, *noise, "a a a", "a a a a", "a b c x a b c", f"{prose(0, 40_000)}\n" * 2]
     counted = documents(spark, texts).repartition(4).select("text", text_statistics(text_of("text")))
-    for text, counts in counted.collect():
+    for text, (counts, line_words) in counted.collect():
         assert counts == plain_statistics(text or "")
+        assert line_words == [len(line.split()) for line in (text or "").encode().split(b"\n")]
 
 
 @pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
@@ -61,3 +62,13 @@ def test_a_line_must_also_exceed_its_share_of_a_large_host(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert apply_quality_rules(documents(spark, [])).collect() == []
+
+
+def test_filtering_on_the_verdict_shuffles_no_text_and_counts_once(shuffling_spark, tmp_path, capsys):
+    documents(shuffling_spark, [prose(0)]).write.parquet(str(tmp_path / "docs"))
+    apply_quality_rules(shuffling_spark.read.parquet(str(tmp_path / "docs"))).where("kept").select("doc_id").explain(
+        "formatted"
+    )
+    plan = capsys.readouterr().out
+    shuffled = " ".join(re.findall(r"Exchange\nInput.*", plan))
+    assert "document#" in shuffled and not re.search("text#|input_1#", shuffled) and plan.count("crc32") == 1
