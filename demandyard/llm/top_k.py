@@ -8,6 +8,7 @@ that a query gets from all shards are then merged in a tree, a few at a time.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ from pyspark.sql.types import IntegralType
 from demandyard.llm.arrays import lists, offsets_of
 from demandyard.llm.workers import prepare_workers
 
-_LARGEST_SCORE = 2**63 - 1
+# One below the largest long, which is the loss that marks a query's own row.
+_LARGEST_SCORE = 2**63 - 2
 # Doubles hold every whole number below this one.
 _EXACT_IN_DOUBLES = 2**53
 
@@ -91,13 +93,14 @@ def _shape(rows: DataFrame) -> tuple[int, int]:
 
 
 def _dealt(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
-    """Each row in one part of its own side, once for every part of the other side."""
-    return rows.select(
-        F.col("id").alias("id"),
-        F.col("vector").alias("vector"),
-        F.pmod(F.xxhash64("id"), F.lit(own_parts)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))).alias(other),
-    )
+    """Each row in one part of its own side, once for every part of the other side.
+
+    The part also depends on the partition that a row comes from, so even copies of one row are spread.
+    """
+    part = F.pmod(F.xxhash64("id", F.spark_partition_id()), F.lit(own_parts)).cast("int")
+    # The aliases let Spark tell the two sides apart where both come from one table.
+    placed = rows.select(F.col("id").alias("id"), F.col("vector").alias("vector"), part.alias(own))
+    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
 
 
 def _search_shard(
@@ -107,18 +110,23 @@ def _search_shard(
     query_ids, candidate_ids = block["id"].to_numpy(), shard["id"].to_numpy()
     kind = np.int64 if whole else np.float64
     queries, candidates = _matrix(block, width, kind), _matrix(shard, width, kind)
-    # Enough are kept for k to remain after the rows with the query's own id have gone.
-    own_rows = np.searchsorted(candidate_ids, query_ids, "right") - np.searchsorted(candidate_ids, query_ids)
-    depth = min(len(shard), k + (own_rows.max(initial=0) if exclude_own else 0))
+    depth, worst = min(len(shard), k), _LARGEST_SCORE + 1 if whole else np.inf
+
+    def tiles(rows: slice) -> Iterator[np.ndarray]:
+        for start in range(0, len(shard), tile[1]):
+            columns = slice(start, start + tile[1])
+            tile_losses = -_products(queries[rows], candidates[columns])
+            if exclude_own:
+                tile_losses[query_ids[rows, None] == candidate_ids[columns]] = worst
+            yield tile_losses
 
     losses, places = np.empty((len(block), depth), kind), np.empty((len(block), depth), np.int64)
     for start in range(0, len(block), tile[0]):
         rows = slice(start, start + tile[0])
-        losses[rows], places[rows] = _best_of_tiles(queries[rows], candidates, depth, tile[1])
+        losses[rows], places[rows] = _best_of_tiles(tiles(rows), losses[rows, :0], depth)
 
     ids = candidate_ids[places]
     listed = (ids != query_ids[:, None]) | (not exclude_own)
-    listed &= listed.cumsum(axis=1) <= k
     entries = pa.StructArray.from_arrays([losses[listed], ids[listed]], ["loss", "id"])
     return lists(offsets_of(listed.sum(axis=1)), entries)
 
@@ -130,16 +138,16 @@ def _matrix(rows: pa.Table, width: int, kind: type) -> np.ndarray:
     return matrix
 
 
-def _best_of_tiles(queries: np.ndarray, candidates: np.ndarray, depth: int, step: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``depth`` lowest losses of each query in rising order, and the places of their candidates."""
-    losses, places = np.empty((len(queries), 0), queries.dtype), np.empty((len(queries), 0), np.int64)
-    for start in range(0, len(candidates), step):
-        tile = -_products(queries, candidates[start : start + step])
+def _best_of_tiles(tiles: Iterator[np.ndarray], none: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``depth`` lowest losses of each row of tiles that stand side by side, rising, and their columns."""
+    losses, places, start = none, none.astype(np.int64), 0
+    for tile in tiles:
         chosen = _lowest(tile, min(depth, tile.shape[1]))
         losses = np.hstack([losses, np.take_along_axis(tile, chosen, axis=1)])
         places = np.hstack([places, chosen + start])
         order = np.argsort(losses, axis=1, kind="stable")[:, :depth]
         losses, places = np.take_along_axis(losses, order, axis=1), np.take_along_axis(places, order, axis=1)
+        start += tile.shape[1]
     return losses, places
 
 
