@@ -152,7 +152,7 @@ def encode(docs: DataFrame, vocabulary: ByteBpe, text_col: str = "text", with_of
 
     With offsets, ``token_starts`` and ``token_ends`` give the code points that each token covers, from 0 and with
     the end excluded. A character that is split over several tokens is covered by each of them. Equal texts get equal
-    ids, no rows give no rows, and nothing is shuffled.
+    ids and no rows give no rows. Every row and column stays, but for columns of these names. Nothing is shuffled.
     """
     return _with_tokens(docs, vocabulary, ByteBpe.encode, text_col, with_offsets)
 

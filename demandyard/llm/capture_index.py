@@ -69,8 +69,8 @@ def write_index(lines: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -
             directory = [(block[0], *shard.append("\n".join(block).encode())) for block in chain([first], blocks)]
             offset, length = shard.append(json.dumps(directory).encode())
             shard.finish()
-            listed = {"first_line": first[0], "file": shard.name, "directory_offset": offset, "directory_length": length}
-            yield pa.RecordBatch.from_pylist([listed])
+            place = {"file": shard.name, "directory_offset": offset, "directory_length": length}
+            yield pa.RecordBatch.from_pylist([{"first_line": first[0], **place}])
 
     ordered = lines.select("line").repartitionByRange("line").sortWithinPartitions("line")
     ordered.mapInArrow(write_shard, _SHARD_SCHEMA).write.parquet(f"{folder}/shards")

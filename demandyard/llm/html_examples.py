@@ -89,7 +89,8 @@ class _Page:
         return self._region("nav", "breadcrumbs", f"<div>{self._random.choice([' ', ' | ']).join(links)}</div>")
 
     def _cookie_notice(self) -> str:
-        return self._region("dialog", "cookie-notice", f"<p>We use cookies. {self._aside(5, 35)} {self._link(1, 2)}</p>")
+        notice = f"<p>We use cookies. {self._aside(5, 35)} {self._link(1, 2)}</p>"
+        return self._region("dialog", "cookie-notice", notice)
 
     def _advert(self) -> str:
         label = "Advertisement: " if self._style == "flat" or self._random.random() < 0.3 else ""

@@ -29,7 +29,8 @@ def extract_main_text(pages: DataFrame, tree: DecisionTree | None = None, html_c
     """Add ``text``: the article's blocks in page order, one a line, from the whole page.
 
     Character references are decoded, and white space within a block becomes one space. A page that is null, empty or
-    all furniture has an empty text. Equal pages give equal texts, no rows give no rows, and nothing is shuffled.
+    all furniture has an empty text. Equal pages give equal texts and no rows give no rows. Every row and column
+    stays, but for a column named ``text``. Nothing is shuffled.
     """
     prepare_workers(pages.sparkSession)
     tree = tree or default_tree()

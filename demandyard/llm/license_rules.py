@@ -23,11 +23,9 @@ class Rule(NamedTuple):
 
 def _rules(confidence: float, table: str) -> list[Rule]:
     """One rule for each line of label, keyword and pattern. ``VERSION`` is any way to lead up to a number."""
-    rows = (line.split(maxsplit=2) for line in table.strip().splitlines())
-    return [
-        Rule(None if label == "-" else label, keyword, pattern.replace("VERSION ", "(?:version |ver |v ?)?"), confidence)
-        for label, keyword, pattern in rows
-    ]
+    lines = table.replace("VERSION ", "(?:version |ver |v ?)?").strip().splitlines()
+    rows = (line.split(maxsplit=2) for line in lines)
+    return [Rule(None if label == "-" else label, keyword, pattern, confidence) for label, keyword, pattern in rows]
 
 
 _FALSE_FRIENDS = """

@@ -28,8 +28,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str
     ``matches`` has every place where a rule matches, in text order: its ``first_word`` and ``last_word``, counted from
     0, and the ``rule``'s number, ``label`` and ``confidence``. ``detections`` has those that are not suppressed,
     ``licenses`` their sorted distinct labels, and ``score`` their highest confidence. Of two matches of the same words,
-    the earlier rule wins. A null or empty text has no words, no matches and a score of 0. No rows give no rows, and
-    nothing is shuffled.
+    the earlier rule wins. A null or empty text has no words, no matches and a score of 0. No rows give no rows. Every
+    row and column stays, repeated rows too, but for columns of these names. Nothing is shuffled.
     """
 
     def scan(words: Column) -> Column:

@@ -54,7 +54,8 @@ def mix_sources(
 
     Adds ``weight`` (the source's share of the mixture), ``epoch``, ``block``, ``release``, ``deadline``, ``slot`` and
     ``position``, which orders the mixture. Texts play no part. Repeated rows and null ids each get a place of their
-    own, and no rows give no rows. More than ``MAX_SOURCES`` sources are refused.
+    own, and no rows give no rows. Input columns with these names are replaced and all others kept. More than
+    ``MAX_SOURCES`` sources are refused.
     """
     if block_size < 1 or max_epochs < 1 or min([default_weight, *weights.values()]) < 0:
         raise ValueError("block_size and max_epochs must be positive, and no weight may be negative")

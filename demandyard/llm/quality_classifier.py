@@ -37,7 +37,7 @@ def score_quality(docs: DataFrame, model: ByteNetwork, text_col: str = "text") -
     """Add ``score``, the probability that a text is good. It depends on all of the text and on nothing else.
 
     Equal texts score equally, and a null text scores as the empty one, which is one chunk of padding. No rows give
-    no rows. Nothing is shuffled.
+    no rows. Every row and column stays, but for a column named ``score``. Nothing is shuffled.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -43,7 +43,7 @@ def apply_quality_rules(
     Lines compare by their letters alone, in lower case, so a line without letters is never removed. Copies of one text
     on a host, repeated rows among them, count as one document: they are left for deduplication, which keeps one. Null
     is a host like any other. A null text is empty, has no words and fails. A count exactly at a limit passes. Ids play
-    no part, and no rows give no rows.
+    no part, and no rows give no rows. Every row and column stays, but for columns with the names of the added ones.
     """
     keyed = docs.select(*carried(docs), F.xxhash64(host_col).alias("host"), text_of(text_col).alias("text"))
     keyed = keyed.withColumn("document", F.unhex(F.md5(F.concat_ws(" ", "host", "text"))))

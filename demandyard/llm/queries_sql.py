@@ -37,7 +37,9 @@ LICENSE_FAMILY_PLACES = r"""
 ARCHIVE_RECORD_TYPES = """
     SELECT page_id, strlen(payload) AS payload_bytes, if(page_id = stored, 'response', 'revisit') AS record_type,
         nullif(stored, page_id) AS refers_to
-    FROM (SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY payload) AS stored FROM pages)"""
+    FROM (
+        SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY payload) AS stored
+        FROM pages)"""
 
 # The columns of the quality rule verdicts that depend on one text alone.
 TEXT_STATISTICS = r"""

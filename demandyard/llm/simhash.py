@@ -53,7 +53,8 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, directly or through others.
     Words are runs without ASCII white space, with A-Z in lower case. A text with fewer words than a shingle is one
     shingle. A null or blank text has fingerprint 0, which links like any other. Repeated rows each keep a row. A
-    null id is linked too, but names a component only if it has no other. Other columns are ignored.
+    null id is linked too, but names a component only if it has no other. Other columns are ignored, and no rows
+    give no rows.
     """
     members = _members(docs, F.col(id_col), text_col, shingle_words, max_distance)
     groups = members.groupBy("root").agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
@@ -70,7 +71,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One whole row of each of the ``near_duplicate_groups``, even where rows or ids repeat: that of the smallest id.
 
-    A row with a null id stays only if its group has no other.
+    A row with a null id stays only if its group has no other. All columns are kept, and no rows give no rows.
     """
     identity = F.struct(
         F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("name"), F.xxhash64(text_of(text_col)).alias("text")

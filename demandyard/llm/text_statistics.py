@@ -34,7 +34,8 @@ def text_statistics(text: Column) -> Column:
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 
     def summary(by_line: Column) -> Column:
-        return F.struct(let(F.flatten(by_line), counts).alias("counts"), F.transform(by_line, F.size).alias("line_words"))
+        line_words = F.transform(by_line, F.size).alias("line_words")
+        return F.struct(let(F.flatten(by_line), counts).alias("counts"), line_words)
 
     return let(F.transform(lines, lambda line: F.regexp_extract_all(line, F.lit(WORD), 0)), summary)
 

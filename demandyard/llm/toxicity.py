@@ -126,7 +126,8 @@ def fit_toxicity_model(
     choices = np.array([_telling_words(counts, toxic, rows, words_per_example, min_association) for rows in teachers])
     used = choices.any(axis=0)
     counts = counts.where(used[counts.terms])
-    counts, words, choices = counts._replace(terms=used.cumsum()[counts.terms] - 1), words.filter(used), choices[:, used]
+    counts = counts._replace(terms=used.cumsum()[counts.terms] - 1)
+    words, choices = words.filter(used), choices[:, used]
     idf = _inverse_document_frequencies(docs, words, text_col)
     if len(words) > 1:
         idf[ANY_WORD] = idf[counts.terms[counts.terms != ANY_WORD]].mean()
@@ -147,7 +148,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     The evidence lists the nearest examples with their ``example_id``, ``label`` and ``cosine``. Equally near ones
     come in an order fixed by their texts. A text without words, such as a null or empty one, has no
-    evidence and the lowest score. Equal texts score equally, no rows give no rows, and nothing is shuffled.
+    evidence and the lowest score. Equal texts score equally and no rows give no rows. Every row and column stays,
+    but for columns of these names. Nothing is shuffled.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

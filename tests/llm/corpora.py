@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from demandyard.operators.frames import literal_rows
 
-WORDS = ["".join(parts) for size in (1, 2, 3) for parts in product("ta re mi lo su an el or ké ni".split(), repeat=size)]
+SYLLABLES = "ta re mi lo su an el or ké ni".split()
+WORDS = ["".join(parts) for size in (1, 2, 3) for parts in product(SYLLABLES, repeat=size)]
 INSULTS = ["dolt", "nitwit", "dunce", "oaf", "ninny"]
 ODD_TEXTS = [
     None,

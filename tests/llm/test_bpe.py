@@ -42,7 +42,8 @@ def test_any_batch_encodes_as_whole_texts_do_and_decodes_again(vocabulary, expec
     encoded = vocabulary.encode(pa.array(texts, pa.string()), with_offsets=True)
     for text, tokens in zip(texts, encoded.to_pylist(), strict=True):
         assert tokens["token_ids"] == expected_ids(text)
-        assert list(zip(tokens["token_starts"], tokens["token_ends"])) == vocabulary.tokenizer.encode(text or "").offsets
+        spans = list(zip(tokens["token_starts"], tokens["token_ends"]))
+        assert spans == vocabulary.tokenizer.encode(text or "").offsets
     assert vocabulary.decode(encoded.field("token_ids")).to_pylist() == [(text or "").encode() for text in texts]
 
 

@@ -63,7 +63,8 @@ def test_prefilter_and_neighbourhood_lose_nothing_against_all_rules_and_all_pair
     random, examples = Random(0), [example_of(rule.pattern) for rule in RULES]
     texts = examples + [random.choice([" ", ",\n"]).join(random.choices(examples, k=25)) for _ in range(40)]
     for row in scan_licenses(documents(spark, texts)).collect():
-        assert ([match[:3] for match in row.matches], [match[:3] for match in row.detections]) == by_brute_force(row.text)
+        found = [match[:3] for match in row.matches], [match[:3] for match in row.detections]
+        assert found == by_brute_force(row.text)
 
 
 @pytest.mark.parametrize(("text", "labels"), [("a b c", ["first"]), ("b c", ["second"]), ("z a b c", ["long"])])

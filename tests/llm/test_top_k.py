@@ -50,6 +50,5 @@ def test_large_whole_numbers_stay_exact(spark, size):
 
 def test_nothing_to_find(spark):
     one, none = vectors(spark, [(1, [1])]), vectors(spark, [])
-    assert [top_k(queries, candidates, 3).count() for queries, candidates in [(one, one), (one, none), (none, one)]] == [
-        0
-    ] * 3
+    for queries, candidates in [(one, one), (one, none), (none, one)]:
+        assert top_k(queries, candidates, 3).collect() == []

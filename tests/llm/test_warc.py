@@ -52,7 +52,7 @@ def archive(shuffling_spark, tmp_path_factory):
 def test_every_page_comes_back_with_its_whole_payload(spark, archive):
     fetched = fetch_captures(pages_of(spark, PAGES), archive)
     rows = tuples(fetched, "page_id record_type refers_to payload payload_digest url")
-    assert [row[:3] for row in rows if row[1] == "revisit"] == [(1, "revisit", 3), (5, "revisit", 6), (None, "revisit", 3)]
+    assert [(row[0], row[2]) for row in rows if row[1] == "revisit"] == [(1, 3), (5, 6), (None, 3)]
     for (page_id, url, html), row in zip(PAGES, rows, strict=True):
         payload = (html or "").encode()
         escaped = url and url.replace(" ", "%20").replace("\r\n", "%0D%0A")
@@ -123,7 +123,8 @@ def test_a_hot_key_spans_shards_and_a_search_reads_only_its_blocks(spark, tmp_pa
 def test_small_payloads_are_all_responses_and_an_archive_is_never_overwritten(spark, tmp_path):
     pages = pages_of(spark, [(number, "u", "abcde"[: 4 + number % 2]) for number in range(4)])
     write_archive(pages, str(tmp_path), NOON, min_revisit_bytes=5)
-    assert tuples(fetch_captures(pages, str(tmp_path)), "page_id refers_to") == [(0, None), (1, 3), (2, None), (3, None)]
+    fetched = fetch_captures(pages, str(tmp_path))
+    assert tuples(fetched, "page_id refers_to") == [(0, None), (1, 3), (2, None), (3, None)]
     with pytest.raises(FileExistsError):
         write_archive(pages, str(tmp_path), NOON)
 
