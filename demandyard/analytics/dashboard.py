@@ -245,7 +245,8 @@ def page_datasets(star: Star, now: datetime, page: str, click: Click | None = No
         raise KeyError(f"page {page!r} has no visual named {click.visual!r}")
     by_slicers = defaultdict(list)
     for name in PAGES[page]:
-        by_slicers[star.slicers.narrowed(click.members) if click and name != click.visual else star.slicers].append(name)
+        filtered = click and name != click.visual
+        by_slicers[star.slicers.narrowed(click.members) if filtered else star.slicers].append(name)
 
     datasets = {}
     for slicers, names in by_slicers.items():

@@ -100,8 +100,8 @@ def _refresh(options: Namespace) -> int:
 
 def _archive(options: Namespace) -> int:
     """Move old facts to the archive table."""
-    warehouse, today = _warehouse(options), options.time.date()
-    moved = run_job(warehouse.log, "archive_old_facts", lambda: Outcome(archive_facts(warehouse, today, options.months)))
+    warehouse, today, months = _warehouse(options), options.time.date(), options.months
+    moved = run_job(warehouse.log, "archive_old_facts", lambda: Outcome(archive_facts(warehouse, today, months)))
     print(f"Archived facts: {moved.row_count}")
     return 0
 

@@ -27,7 +27,7 @@ def check_delivery(warehouse: Warehouse, delivery: Delivery, feeds: Sequence[Fee
     missing = ",".join(sorted(name for name, files in delivery.file_counts(feeds).items() if not files))
     if missing:
         message = f"no file arrived for: {missing}"
-        alert = (missing, "Critical", "DW Alert: Critical", f"Load {load.id} failed: {message}", load.time, str(load.id))
+        alert = (missing, "Critical", "DW Alert: Critical", message, load.time, str(load.id))
         warehouse.audit(ALERTS_TABLE).append(literal_rows(warehouse.spark, [alert], _ALERT), f"{load.id}: {message}")
         raise IncompleteDelivery(message)
     return Outcome(0)
@@ -72,5 +72,6 @@ def ingest_feeds(warehouse: Warehouse, landing: str, feeds: Sequence[Feed], load
 def quarantine_bad_lines(warehouse: Warehouse, landing: str, feeds: Sequence[Feed], load: Load) -> DataFrame:
     """Check a delivery without staging it: store the lines that would be rejected, and return them."""
     delivery = Delivery(warehouse.spark, landing)
-    warehouse.record("quarantine", union_all(parse_lines(delivery.lines(feed), feed).rejected for feed in feeds), load.id)
+    rejected = (parse_lines(delivery.lines(feed), feed).rejected for feed in feeds)
+    warehouse.record("quarantine", union_all(rejected), load.id)
     return warehouse.recorded("quarantine", load.id)

@@ -41,7 +41,7 @@ def run_night(warehouse: Warehouse, delivery: Delivery, load: Load, today: date)
         [{"refresh_daily_summary": lambda: Outcome(refresh_daily_summary(warehouse, load.time).rows)}],
     )
     try:
-        succeeded = [run_steps(warehouse.log, job, load.id, steps) for job, steps in zip(NIGHT_JOBS, phases, strict=True)]
+        succeeded = [run_steps(warehouse.log, job, load.id, steps) for job, steps in zip(NIGHT_JOBS, phases)]
     except IncompleteDelivery:
         return False
     return all(succeeded)

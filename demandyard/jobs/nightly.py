@@ -68,8 +68,8 @@ class LoadResult:
             **{dimension.table: (self.counts[f"{dimension.table}_rows"], None) for dimension in DIMENSIONS},
             "fact_demand": (self.counts.fact_rows, self.counts.revenue),
         }
-        rejected = self.rejected_rows()
-        rows = [(name, size, rejected[name], revenue, self.gate_status(name)) for name, (size, revenue) in sizes.items()]
+        refused = self.rejected_rows()
+        rows = [(name, size, refused[name], revenue, self.gate_status(name)) for name, (size, revenue) in sizes.items()]
         schema = "table_name string, row_count bigint, rejected_rows bigint, revenue decimal(28,4), status string"
         return literal_rows(self.warehouse.spark, rows, schema)
 

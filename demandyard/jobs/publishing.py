@@ -67,5 +67,8 @@ def refresh_page(
 ) -> dict[str, DataFrame]:
     """Publish one page as a user sees it, each dataset as ``<page>_page_<dataset>``, and return what they hold."""
     datasets = page_datasets(star.sliced(slicers), now, page, click)
-    held = side_by_side(warehouse.spark, lambda name: publish(warehouse, f"{page}_page_{name}", datasets[name]), datasets)
-    return dict(zip(datasets, held))
+
+    def refresh(name: str) -> DataFrame:
+        return publish(warehouse, f"{page}_page_{name}", datasets[name])
+
+    return dict(zip(datasets, side_by_side(warehouse.spark, refresh, datasets)))

@@ -82,7 +82,9 @@ class _Grouping:
             return set()
         both = self.members.union(self._remembered.read())
         moved = materialize(both.groupBy(*both.columns).count().where("count = 1").select(self._key).distinct())
-        return set() if moved.isEmpty() else set(months_of(look_up(facts.read(months), moved, [self._key], "left_semi")))
+        if moved.isEmpty():
+            return set()
+        return set(months_of(look_up(facts.read(months), moved, [self._key], "left_semi")))
 
     def remember(self) -> None:
         """Keep the values for the next refresh to compare with."""

@@ -8,7 +8,6 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandyard.operators.frames import literal_rows
 from demandyard.session import materialize, shuffle_partitions
 
 PROBE_FRACTION = 0.01
@@ -106,7 +105,8 @@ def look_up(
     if not salts:
         return rows.join(members, list(keys), how)
 
-    table = F.broadcast(literal_rows(rows.sparkSession, salts.items(), f"{_KEY_HASH} long, {_SALTS} array<int>"))
+    listed = ", ".join(f"({key_hash}L, array({', '.join(map(str, own))}))" for key_hash, own in salts.items())
+    table = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS frequent({_KEY_HASH}, {_SALTS})"))
     choices = F.coalesce(_SALTS, F.array(F.lit(0)))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -100,7 +100,8 @@ KPI_ALERTS = f"""
     SELECT r.us_region, r.demand_date, r.kpi, severity, r.kpi_value, r.baseline, raised_at,
         'DW Alert: ' || severity AS subject, l.status AS current_status
     FROM raised r
-    LEFT JOIN latest l ON r.us_region IS NOT DISTINCT FROM l.us_region AND r.demand_date = l.demand_date AND r.kpi = l.kpi"""
+    LEFT JOIN latest l
+        ON r.us_region IS NOT DISTINCT FROM l.us_region AND r.demand_date = l.demand_date AND r.kpi = l.kpi"""
 
 KPI_HISTORY_BAND = f"""
     SELECT channel, demand_date, sum(revenue)::DECIMAL(28,4) AS daily_revenue,

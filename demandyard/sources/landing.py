@@ -50,8 +50,8 @@ class Delivery:
     def files(self, feeds: Sequence[Feed]) -> DataFrame:
         """The ``feed`` and ``file_name`` of each file of these feeds. CSV files are listed, not read."""
         if self.captured:
-            lines = read_table(self.spark, self.folder, "landing_lines")
-            files = lines.where(F.col("feed").isin([feed.name for feed in feeds])).select("feed", "file_name").distinct()
+            lines = read_table(self.spark, self.folder, "landing_lines").select("feed", "file_name")
+            files = lines.where(F.col("feed").isin([feed.name for feed in feeds])).distinct()
         else:
             names = Folder(self.spark, self.folder).names()
             listed = [(feed.name, name) for feed in feeds for name in names if fnmatchcase(name, _file_pattern(feed))]

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandyard.files import Folder
+from demandyard.operators.numbering import in_ranges
 from demandyard.operators.star import Star
-from demandyard.schemas import STAGING_TABLES, STAR_TABLES, TABLES, ddl
+from demandyard.schemas import FACT_GRAIN, STAGING_TABLES, STAR_TABLES, TABLES, ddl
 from demandyard.session import side_by_side
 from demandyard.sources.execution_log import ExecutionLog
 from demandyard.sources.extract import read_table
 from demandyard.sources.published import PublishedTable
 from demandyard.sources.tables import LoadId, Table
 
+_FEW_FILES_PER_MONTH = 8
+
 
 class Warehouse:
     """The tables under ``root`` and those published to ``output``, both of which every executor must reach."""
@@ -86,8 +89,17 @@ class Warehouse:
         self._generations.add_numbered(generation)
 
     def import_tables(self, extract: str, *names: str) -> None:
-        """Fill the named staging or star tables with copies of an extract's."""
-        side_by_side(self.spark, lambda name: self.table(name).replace(read_table(self.spark, extract, name)), names)
+        """Fill the named staging or star tables with copies of an extract's.
+
+        Facts that many tasks read are first gathered by date, or each task would write a small file to each month.
+        """
+
+        def fill(name: str) -> None:
+            rows = read_table(self.spark, extract, name)
+            scattered = name == "fact_demand" and rows.rdd.getNumPartitions() > _FEW_FILES_PER_MONTH
+            self.table(name).replace(in_ranges(rows, FACT_GRAIN) if scattered else rows)
+
+        side_by_side(self.spark, fill, names)
 
     def _declared_table(self, path: str, name: str) -> Table:
         schema = ddl(TABLES[name]) if name in TABLES else None

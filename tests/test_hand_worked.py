@@ -44,7 +44,7 @@ ROWS = {
         (None, "Jar", None, None, None, None),
     ),
     "stg_demand": records("demand_date sku pack_type retailer_id", (None, "A", "SLV ", "r1"), (MAY, "B", None, "R9")),
-    "etl_jobs": records("job_id job_name enabled", (1, "ETL_load", True), (2, "ETL-idle", False), (3, "etl_other", True)),
+    "etl_jobs": records("job_id job_name enabled", (1, "ETL_load", True), (2, "ETL-idle", False), (3, "etl_x", True)),
     "job_history": records(
         "instance_id job_id step_id step_name run_status run_date run_time duration_seconds message",
         (1, 1, 1, "Copy", 0, 20250614, 235959, 4, "old"),

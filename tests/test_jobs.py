@@ -198,7 +198,8 @@ def test_a_delivery_without_its_demand_file_changes_nothing(stocked, landing, mo
     demand_file.rename(demand_file.with_suffix(".csv.part"))
     before = versions()
 
-    assert main(["load", "--warehouse", stocked.root, "--landing", landing, "--facts", mode, "--time", "2025-07-01"]) == 1
+    options = ["--warehouse", stocked.root, "--landing", landing, "--facts", mode, "--time", "2025-07-01"]
+    assert main(["load", *options]) == 1
 
     assert versions() == before
     ended = stocked.log.read().where("status <> 'Running'")

@@ -50,7 +50,8 @@ def test_every_one_of_hundreds_of_pack_types_counts(spark, promotion_matters):
     sales = pd.DataFrame({"sku_key": random.integers(300, size=count), "promotion_flag": random.random(count) < 0.5})
     driven = (sales.sku_key % 12 == 0) & (sales.promotion_flag | (not promotion_matters))
     high = random.random(count) < np.where(driven, 0.9, 0.01)
-    sales = sales.assign(fact_key=range(count), revenue=np.where(high, 100, 1), retailer_key=random.integers(5, size=count))
+    sales = sales.assign(fact_key=range(count), revenue=np.where(high, 100, 1))
+    sales["retailer_key"] = random.integers(5, size=count)
     skus = records("sku_key pack_type category", *((key, f"pack {key}", f"kind {key % 7}") for key in range(300)))
     retailers = records("retailer_key channel n_stores", *((key, f"channel {key}", key) for key in range(5)))
     earlier, later = (star_of(spark, half.to_dict("records"), skus, retailers) for half in (sales[::2], sales[1::2]))

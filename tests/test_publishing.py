@@ -119,11 +119,13 @@ def test_a_bad_grade_raises_one_alert_per_severity_and_the_alert_outlives_it(spa
 def test_a_page_follows_its_slicers_and_a_click_on_null(request, session, warehouse):
     skus = [(1, "A", "Bakery", 6), (2, "B", None, None), (3, "C", "Bakery", 30), (4, "D", "Coffee", None)]
     sales = [(1, True, 1), (1, False, 2), (2, None, 4), (3, True, 8), (4, True, 16), (99, True, 32)]
-    facts, skus = records("sku_key promotion_flag revenue", *sales), records("sku_key sku category shelf_life_days", *skus)
+    facts = records("sku_key promotion_flag revenue", *sales)
+    skus = records("sku_key sku category shelf_life_days", *skus)
     star = star_of(request.getfixturevalue(session), facts, skus)
     slicers = Slicers(category=["Bakery", None], promotion_flag=True)
+    click = Click("shelf_life_impact", Slicers(shelf_life_days=[6, None]))
 
-    page = refresh_page(warehouse, star, NOW, "sku", slicers, Click("shelf_life_impact", Slicers(shelf_life_days=[6, None])))
+    page = refresh_page(warehouse, star, NOW, "sku", slicers, click)
 
     assert tuples(page["shelf_life_impact"]) == [(6, 1), (30, 8), (None, 32)]
     assert tuples(page["units_vs_revenue"], "sku total_revenue") == [("A", 1), (None, 32)]

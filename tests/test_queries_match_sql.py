@@ -91,7 +91,8 @@ def test_waiting_deliveries_equal_one_nightly_load_after_another(result, data_di
         tables.execute("""
             CREATE TABLE landed AS SELECT *, regexp_extract(file_name, '[0-9]{6}') AS delivery
             FROM landing_lines WHERE feed IN ('skus', 'retailers', 'demand')""")
-        waiting = "SELECT delivery, count(DISTINCT file_name), count(DISTINCT feed) = 3 FROM landed GROUP BY 1 ORDER BY 1"
+        waiting = """
+            SELECT delivery, count(DISTINCT file_name), count(DISTINCT feed) = 3 FROM landed GROUP BY 1 ORDER BY 1"""
         assert [(row["delivery"], row["file_count"], row["loaded"]) for row in report] == tables.sql(waiting).fetchall()
 
         for row in filter(lambda row: row["loaded"], report):
@@ -106,8 +107,8 @@ def test_waiting_deliveries_equal_one_nightly_load_after_another(result, data_di
 
             after = {"dim_sku": "skus", "dim_retailer": "retailers", "fact_demand": "facts"}
             for name, step in after.items():
-                columns = ", ".join(TABLES[name])
-                tables.execute(f"CREATE TABLE {name}_{month} AS {loads_sql.STAR_AFTER_LOAD} SELECT {columns} FROM {step}")
+                rows = f"{loads_sql.STAR_AFTER_LOAD} SELECT {', '.join(TABLES[name])} FROM {step}"
+                tables.execute(f"CREATE TABLE {name}_{month} AS {rows}")
             for name in after:
                 tables.execute(f"CREATE OR REPLACE VIEW {name} AS FROM {name}_{month}")
 
