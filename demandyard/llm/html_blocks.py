@@ -41,6 +41,9 @@ _NOTICE_WORDS = re.compile(
     r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)|advertisement|sponsored|newsletter"
 )
 _LONGEST_NOTICE = 60
+_MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
+# A character number with more digits than Python converts.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{600,};?")
 
 
 @dataclass(slots=True, eq=False)
@@ -69,7 +72,7 @@ class _Block(NamedTuple):
 
 
 class BlockFeatures(NamedTuple):
-    """What is known of a block. The core holds most of the running text, and a flat page does not set it apart."""
+    """What is known of a block. The core holds most of the running text, and a flat page sets nothing apart."""
 
     words: int
     link_density: float
@@ -90,12 +93,14 @@ class BlockFeatures(NamedTuple):
 def page_blocks(html: str) -> tuple[list[str], list[BlockFeatures]]:
     """The text and the features of each block of a page, in page order. Broken markup is read leniently."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     blocks, elements = reader.blocks, reader.elements
     _inherit_roles(blocks, elements)
     headline = _headline(blocks)
     core = _core(blocks, elements, headline)
+    marked = core.article or any(block.element.furniture for block in blocks)
+    flat = core.end_block - core.first_block == len(blocks) and not marked
 
     edge = _Block("", 0, 0.0, core)
     features = [
@@ -112,7 +117,7 @@ def page_blocks(html: str) -> tuple[list[str], list[BlockFeatures]]:
             block.element.article,
             block.element.furniture and number != headline,
             core.holds(number),
-            core.end_block - core.first_block == len(blocks) and not core.article,
+            flat,
             block.words <= _LONGEST_NOTICE and bool(_NOTICE_WORDS.search(block.text.lower())),
         )
         for number, (before, block, after) in enumerate(zip([edge, *blocks], blocks, [*blocks[1:], edge]))
@@ -171,7 +176,14 @@ class _BlockReader(HTMLParser):
             if self._open_tags["a"]:
                 self._linked_words += len(data.split())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![`` as a comment, as browsers do. Some versions of the base class raise on it."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
+        """End the page. A tag or comment that it breaks off in is no text."""
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         while self._open:
             self._close_innermost()
@@ -233,7 +245,7 @@ def _headline(blocks: list[_Block]) -> int:
 
 
 def _core(blocks: list[_Block], elements: list[_Element], headline: int) -> _Element:
-    """The element with the most running text of its own, widened to its ``article`` or to take in the headline."""
+    """The element with the most running text of its own, widened to its ``article``, headline or ``main``."""
     page = elements[0]
     holder = {page: page}
     for element in elements[1:]:
@@ -255,7 +267,8 @@ def _core(blocks: list[_Block], elements: list[_Element], headline: int) -> _Ele
     while wider is not None:
         if wider.tag == "article":
             return wider
-        if wider.holds(headline) and not core.holds(headline) and not is_whole_page(wider):
+        completes = wider.holds(headline) or wider.tag == "main"
+        if completes and not core.holds(headline) and (wider.article or not is_whole_page(wider)):
             core = wider
         wider = wider.parent
     return core

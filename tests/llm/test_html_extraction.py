@@ -5,6 +5,8 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from demandyard.llm import queries
 from demandyard.llm.decision_tree import DecisionTree
@@ -18,6 +20,8 @@ from tests.llm.corpora import prose, with_clashes
 FIRST, SECOND, OTHER = (prose(seed, 45).replace("\n", " ") for seed in range(3))
 LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "Sport", "About"))
 ARTICLE = f"<h1>Piers mended</h1><p>{FIRST}</p><h2>Costs</h2><p>{SECOND}</p>"
+SCRAPS = """word < > </ <! <![ <![CDATA[ ]]> <? <!-- --> & &#x0; &#xD800; " = <p> </p> <a href <li> <td> </tr> <br> <hr>
+    <h1> <article> </article> <nav> <svg> </svg> <script> </script> <div hidden> </body> </> \x00""".split()
 LAYOUTS = {
     "tags": f"""<header><h1>The Gazette</h1><p>{OTHER}</p></header><nav><ul>{LINKS}</ul></nav><main><article>{ARTICLE}
         <aside>{OTHER}</aside><form><p>{OTHER}</p></form></article><section id="comments"><article><p>{OTHER} {OTHER}
@@ -28,6 +32,8 @@ LAYOUTS = {
         <div><div><b>Ann</b></div><p>{OTHER}</p></div><div>Harbour Press, Quay Street</div>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<tr><td colspan=2>&copy; Harbour Press</table>""",
     "one form": f"""<form id="page"><div class="menu"><ul>{LINKS}</ul></div><div>{ARTICLE}</div></form>""",
+    "unwrapped": f"""<nav>{LINKS}</nav>{ARTICLE}<aside><p>{OTHER}</p><ul>{LINKS}</ul></aside>""",
+    "sections": f"""<main><h1>Piers mended</h1><div><p>{FIRST}</div><div><h2>Costs</h2><p>{SECOND}</div></main>""",
     "flat": f"""<ul>{LINKS}</ul>{ARTICLE}<ul>{LINKS}</ul><p>&copy; Harbour Press. All rights reserved.</p>""",
 }
 
@@ -45,10 +51,17 @@ def test_the_article_alone_is_kept(layout):
 def test_markup_references_and_white_space():
     page = """<article><h1> Fish &amp;\n chips </h1><script>var end = "</p>";</script><style>p {}</style><!-- <p>no -->
         <p><b>Un<i>closed</i> &lt;b&gt; &#233;&#x20AC;<br>same block<br> <br>next block<p hidden>unseen
-        <ul><li>one<li title="a>b">two</ul>loose <span style="display: none">unseen</span>end"""
+        <ul><li>one<li title="a>b">two</ul>loose <span style="display: none">unseen</span>end<![><a hre"""
     assert main_text(page) == "Fish & chips\nUnclosed <b> é€ same block\nnext block\none\ntwo\nloose end"
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*SCRAPS, " ", "&#" + "9" * 5000]), max_size=25))
+def test_any_tag_soup_gives_trimmed_lines(scraps):
+    text = main_text("".join(scraps))
+    assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
+
+
 def test_features_count_the_words_and_links_of_neighbours():
     _, features = page_blocks('<p><a href="/">one two</a></p><p>one <a href="/">two</a> three four</p><p>one</p>')
     assert [block[:6] for block in features] == [(2, 1, 0, 0, 4, 0.25), (4, 0.25, 2, 1, 1, 0), (1, 0, 4, 0.25, 0, 0)]
