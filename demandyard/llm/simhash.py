@@ -78,8 +78,9 @@ def drop_near_duplicates(
     )
     members = _members(docs, identity, text_col, shingle_words, max_distance)
     keepers = members.groupBy("root").agg(F.min("id").alias("id"))
+    # With exactly the stored type on both sides, one shuffle of the texts serves the window and the join.
     return (
-        docs.select(F.struct("*").alias("row"), identity.alias("id"))
+        docs.select(F.struct("*").alias("row"), identity.cast(keepers.schema["id"].dataType).alias("id"))
         .withColumn("copy", F.row_number().over(Window.partitionBy("id").orderBy(F.lit(0))))
         .where("copy = 1")
         .join(keepers, "id", "left_semi")

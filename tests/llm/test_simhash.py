@@ -1,5 +1,6 @@
 """Fingerprints, links and components against plain Python that compares all pairs."""
 
+import re
 from itertools import combinations
 from random import Random
 
@@ -100,6 +101,11 @@ def test_exactly_one_whole_row_of_each_group_stays(odd_rows):
     assert [row[0] for row in rows] == [2, 4, 5, None, None] and rows[2][1] == prose(2)
 
 
+def test_texts_are_shuffled_once(shuffling_spark, capsys):
+    drop_near_duplicates(documents(shuffling_spark, ["a", "b"])).explain("formatted")
+    assert len(re.findall(r"Exchange\nInput.*row#", capsys.readouterr().out)) == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
