@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -18,14 +19,16 @@ BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = __name__.partition(".")[0]
 _ARCHIVE = f"{_PACKAGE}-modules.zip"
+_SHIPPING = Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send this package to the executors, and keep Arrow batches small unless the session sets their size."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-    if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        _ship_package(spark)
+    with _SHIPPING:
+        if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            _ship_package(spark)
 
 
 def _ship_package(spark: SparkSession) -> None:
