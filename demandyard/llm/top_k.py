@@ -121,9 +121,9 @@ def _search_shard(
             yield tile_losses
 
     losses, places = np.empty((len(block), depth), kind), np.empty((len(block), depth), np.int64)
-    for start in range(0, len(block), tile[0]):
+    for start in range(0, len(block) if depth else 0, tile[0]):
         rows = slice(start, start + tile[0])
-        losses[rows], places[rows] = _best_of_tiles(tiles(rows), losses[rows, :0], depth)
+        losses[rows], places[rows] = _best_of_tiles(tiles(rows), depth)
 
     ids = candidate_ids[places]
     listed = (ids != query_ids[:, None]) | (not exclude_own)
@@ -138,17 +138,16 @@ def _matrix(rows: pa.Table, width: int, kind: type) -> np.ndarray:
     return matrix
 
 
-def _best_of_tiles(tiles: Iterator[np.ndarray], none: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def _best_of_tiles(tiles: Iterator[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``depth`` lowest losses of each row of tiles that stand side by side, rising, and their columns."""
-    losses, places, start = none, none.astype(np.int64), 0
+    selections, start = [], 0
     for tile in tiles:
         chosen = _lowest(tile, min(depth, tile.shape[1]))
-        losses = np.hstack([losses, np.take_along_axis(tile, chosen, axis=1)])
-        places = np.hstack([places, chosen + start])
-        order = np.argsort(losses, axis=1, kind="stable")[:, :depth]
-        losses, places = np.take_along_axis(losses, order, axis=1), np.take_along_axis(places, order, axis=1)
+        selections.append((np.take_along_axis(tile, chosen, axis=1), chosen + start))
         start += tile.shape[1]
-    return losses, places
+    losses, places = map(np.hstack, zip(*selections))
+    order = np.argsort(losses, axis=1, kind="stable")[:, :depth]
+    return np.take_along_axis(losses, order, axis=1), np.take_along_axis(places, order, axis=1)
 
 
 def _products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
