@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from demandyard import Warehouse
 from demandyard.files import Folder
 from demandyard.operators.frames import literal_rows
 from demandyard.sources.tables import Batch, Table
@@ -118,6 +119,16 @@ def test_compacting_gathers_scattered_months_and_remembers_their_loads(table, ro
     assert table.read([JANUARY]).inputFiles() == january_files
 
 
+def test_facts_that_many_tasks_import_are_gathered_into_few_files(spark, warehouse, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "24")
+    facts = session.range(0, 240, numPartitions=24).toDF("fact_key")
+    dated = facts.withColumn("demand_date", F.add_months(F.lit(JANUARY), (F.col("fact_key") % 3).cast("int")))
+    dated.write.parquet(str(tmp_path / "fact_demand.parquet"))
+    Warehouse(session, warehouse.root).import_tables(str(tmp_path), "fact_demand")
+    assert warehouse.facts.read().count() == 240 and len(warehouse.facts.read().inputFiles()) == 3
+
+
 def test_rows_are_written_in_the_declared_schema(spark, tmp_path):
     table = Table(spark, str(tmp_path / "declared"), "amount decimal(8,2), id bigint")
     table.replace(spark.range(1).selectExpr("int(id) AS id", "5 AS amount"))
