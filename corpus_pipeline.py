@@ -1,4 +1,4 @@
-"""From raw documents to token ids in training order: two filters, deduplication, mixing and encoding.
+"""From raw documents to the token ids of a training mixture: two filters, deduplication, mixing and encoding.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before kept and ``sf_dir`` is the folder
 with ``documents.parquet`` and ``labels.parquet``, from which the two classifiers learn. All stages but the last return
@@ -38,7 +38,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """As many documents as came in, in training order, with the sources at their target weights.
+    """As many documents as came in, sorted into the mixture's order, with the sources at their target weights.
 
     A source above its target loses documents and one below it repeats some. Null is a source like any other.
     """
