@@ -15,7 +15,7 @@ from demandyard.files import Folder
 from demandyard.session import shared_folder
 
 # Texts differ in length by orders of magnitude, so only a bound in bytes bounds a worker's memory.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = __name__.partition(".")[0]
 _ARCHIVE = f"{_PACKAGE}-modules.zip"
