@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def once(value: Column) -> Column:
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """``rows`` with each field of the struct ``result`` as a column."""
-    return restored(rows.select(*carried(rows), result.alias("result")), rows, F.col("result"))
+    return restored(rows.select(*carried(rows), result.alias("result")), rows, ["result.*"])
 
 
 def carried(rows: DataFrame) -> list[Column]:
@@ -33,9 +33,8 @@ def carried(rows: DataFrame) -> list[Column]:
     return [F.col(f"`{name.replace('`', '``')}`").alias(f"input_{at}") for at, name in enumerate(rows.columns)]
 
 
-def restored(worked: DataFrame, rows: DataFrame, result: Column) -> DataFrame:
-    """The ``carried`` columns of ``rows`` and then the fields of the struct ``result``, which win where names clash."""
-    worked = worked.withColumn("result", result)
-    added = worked.schema["result"].dataType.names
+def restored(worked: DataFrame, rows: DataFrame, results: Sequence[Column | str]) -> DataFrame:
+    """The ``carried`` columns of ``rows`` and then the ``results``, which win where names clash."""
+    added = worked.select(*results).columns
     kept = [F.col(f"input_{at}").alias(name) for at, name in enumerate(rows.columns) if name.lower() not in added]
-    return worked.select(*kept, "result.*")
+    return worked.select(*kept, *results)

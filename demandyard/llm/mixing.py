@@ -93,7 +93,7 @@ def mix_sources(
         .withColumn("position", F.expr(f"slot * {block_size} + offset % {block_size}"))
         .where(F.col("position") < budget)
     )
-    result = F.struct(
+    results = (
         (F.col("share") / period).alias("weight"),
         "epoch",
         "block",
@@ -102,7 +102,7 @@ def mix_sources(
         "slot",
         "position",
     )
-    return restored(placed, docs, result)
+    return restored(placed, docs, results)
 
 
 def period_slots(shares: Sequence[int]) -> list[list[int]]:

@@ -62,7 +62,7 @@ def apply_quality_rules(
     left = words - F.col("n_removed_words")
     failed = (words < limits.min_words) | (100 * repeated > limits.max_repeat_percent * words)
     depleted = (left < words) & ((left < limits.min_left_words) | (100 * left < limits.min_left_percent * words))
-    result = F.struct(
+    results = (
         "own.counts.*",
         failed.alias("base_failed"),
         _without_removed_lines(F.col("text")).alias("clean_text"),
@@ -71,7 +71,7 @@ def apply_quality_rules(
         depleted.alias("depleted"),
         (~failed & ~depleted).alias("kept"),
     )
-    return restored(marked, docs, result)
+    return restored(marked, docs, results)
 
 
 def _line_hashes(text: Column) -> Column:

@@ -67,7 +67,7 @@ def test_no_rows_give_no_rows(spark):
 def test_filtering_on_the_verdict_shuffles_no_text_and_counts_once(shuffling_spark, tmp_path, capsys):
     documents(shuffling_spark, [prose(0)]).write.parquet(str(tmp_path / "docs"))
     judged = apply_quality_rules(shuffling_spark.read.parquet(str(tmp_path / "docs")))
-    judged.where("kept").select("doc_id").explain("formatted")
+    judged.where("kept").select("doc_id", "n_words", "n_removed_words", "depleted").explain("formatted")
     plan = capsys.readouterr().out
     shuffled = " ".join(re.findall(r"Exchange\nInput.*", plan))
     assert "document#" in shuffled and not re.search("text#|input_1#", shuffled) and plan.count("crc32") == 1
