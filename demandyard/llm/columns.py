@@ -36,5 +36,5 @@ def carried(rows: DataFrame) -> list[Column]:
 def restored(worked: DataFrame, rows: DataFrame, results: Sequence[Column | str]) -> DataFrame:
     """The ``carried`` columns of ``rows`` and then the ``results``, which win where names clash."""
     added = worked.select(*results).columns
-    kept = [F.col(f"input_{at}").alias(name) for at, name in enumerate(rows.columns) if name.lower() not in added]
-    return worked.select(*kept, *results)
+    kept = {f"input_{at}": name for at, name in enumerate(rows.columns) if name.lower() not in added}
+    return worked.select(*kept, *results).toDF(*kept.values(), *added)
