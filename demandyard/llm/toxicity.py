@@ -2,10 +2,10 @@
 
 Texts are compared by the exact cosine of their TF-IDF vectors. A toxic text differs from a clean one in a few words
 out of hundreds, which a cosine over all words does not see. So the vectors keep the words that the labels depend on,
-as is usual for nearest neighbours on text (Yang and Pedersen, 1997). One more term stands for all other words and
-weighs as much as a typical telling one. That makes clean texts neighbours of each other, without letting a long text
-water its insults down. The neighbours vote, the near ones most, and a logistic curve fitted on left-out examples turns
-the vote into a probability (Platt, 1999).
+as is usual for nearest neighbours on text (Yang and Pedersen, 1997). One more term stands for all words of a text. That
+makes clean texts neighbours of each other, and lets one telling word say less in a long text, where it may stand by
+chance. Its count saturates, so padding cannot water insults down further. The neighbours vote, the near ones most, and
+a logistic curve fitted on left-out examples turns the vote into a probability (Platt, 1999).
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ from demandyard.llm.columns import text_of, with_fields
 from demandyard.llm.labelled import labelled_sample, sigmoid
 from demandyard.llm.workers import prepare_workers
 
-# The first term of every vocabulary is the empty word. Each text with any word has it once.
+# The first term of every vocabulary is the empty word, whose count grows with a text's number of words.
 ANY_WORD = 0
+# It weighs as much as a typical telling word in a text of the first length, and saturates at the second.
+TYPICAL_WORDS, SATURATING_WORDS = 500, 2000
 _FOLDS = 5
 _TEXTS_AT_ONCE = 500
 # Added to each distance, so that an identical example has a large vote but not the only one.
@@ -130,7 +132,7 @@ def fit_toxicity_model(
     words, choices = words.filter(used), choices[:, used]
     idf = _inverse_document_frequencies(docs, words, text_col)
     if len(words) > 1:
-        idf[ANY_WORD] = idf[counts.terms[counts.terms != ANY_WORD]].mean()
+        idf[ANY_WORD] = idf[counts.terms[counts.terms != ANY_WORD]].mean() / (1 + np.log(TYPICAL_WORDS))
 
     shares = np.zeros(len(toxic))
     for teaches, chosen in zip(teachers[1:], choices[1:]):
@@ -169,7 +171,9 @@ def term_counts(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
     known, width = terms >= 0, len(vocabulary)
     found = [owners(offsets)[known] * width + terms[known], np.flatnonzero(np.diff(offsets)) * width + ANY_WORD]
     cells, counts = np.unique(np.concatenate(found), return_counts=True)
-    return SparseRows(len(texts), *(part.astype(np.int32) for part in (*np.divmod(cells, width), counts)))
+    rows, terms = np.divmod(cells, width)
+    counts = np.where(terms == ANY_WORD, np.minimum(np.diff(offsets), SATURATING_WORDS)[rows], counts)
+    return SparseRows(len(texts), *(part.astype(np.int32) for part in (rows, terms, counts)))
 
 
 def unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
@@ -209,8 +213,13 @@ def _telling_words(
 
 
 def _association(toxic_texts: np.ndarray, clean_texts: np.ndarray) -> np.ndarray:
-    """The G statistic of each word's toxic share against that of all words, or 0 if it leans to clean texts."""
-    usual = (toxic_texts.sum() + 1) / (toxic_texts.sum() + clean_texts.sum() + 2)
+    """The G statistic of each word's toxic share against the usual one, or 0 if it leans to clean texts.
+
+    By chance, a rare word has the toxic share of all words and a common one that of all texts. These differ where toxic
+    texts are shorter or longer than clean ones, so a word must beat the higher.
+    """
+    totals = [(toxic_texts.sum(), clean_texts.sum()), (toxic_texts[ANY_WORD], clean_texts[ANY_WORD])]
+    usual = max((toxic + 1) / (toxic + clean + 2) for toxic, clean in totals)
     own = np.clip(toxic_texts / np.maximum(1, toxic_texts + clean_texts), 1e-12, 1 - 1e-12)
     statistic = 2 * (toxic_texts * np.log(own / usual) + clean_texts * np.log((1 - own) / (1 - usual)))
     return np.where(own > usual, statistic, 0)

@@ -59,6 +59,19 @@ def test_unseen_texts_are_told_apart_wherever_the_insults_stand(model):
     assert max(model.assess(pa.array(clean)).field("score").to_pylist()) < 0.3
 
 
+def test_a_rare_word_in_a_long_text_counts_for_less_than_several_in_a_short_one(spark):
+    # Made-up slurs that are also rare ordinary words: toxic texts have several, and long clean ones one by chance.
+    def text(seed):
+        slurs = np.random.default_rng(seed).choice([f"slur{number}" for number in range(30)], 4, replace=False)
+        words, n_slurs = {0: (60, 4), 1: (2000, 1)}.get(seed % 6, (120, 0))
+        return " ".join([prose(seed, words), *slurs[:n_slurs]])
+
+    labels = labels_of(spark, [(seed, int(seed % 6 == 0)) for seed in range(600)])
+    model = fit_toxicity_model(documents(spark, map(text, range(600))), labels)
+    scores = model.assess(pa.array(map(text, range(600, 720)))).field("score").to_pylist()
+    assert [score >= 0.3 for score in scores] == [seed % 6 == 0 for seed in range(600, 720)]
+
+
 def test_evidence_has_the_highest_cosines_with_frequencies_from_all_documents(model):
     vocabulary = {word.decode() for word, idf in zip(model.vocabulary.to_pylist(), model.idf) if idf}
     counts = [Counter(re.findall(r"\w+", text.lower())) for text in [*LABELLED, *UNLABELLED, insulting(999)]]
@@ -68,7 +81,7 @@ def test_evidence_has_the_highest_cosines_with_frequencies_from_all_documents(mo
         weights = {
             word: (1 + math.log(words[word])) * (1 + math.log(len(counts) / (1 + frequencies[word])))
             for word in vocabulary & words.keys()
-        } | {"": model.idf[ANY_WORD]}
+        } | {"": (1 + math.log(words.total())) * model.idf[ANY_WORD]}
         return Counter({word: weight / math.hypot(*weights.values()) for word, weight in weights.items()})
 
     query = vector(counts[-1])
