@@ -14,7 +14,7 @@ from demandyard.streaming.alerts import alerts_table, stream_failure_alerts
 from demandyard.streaming.facts import stream_facts
 from demandyard.streaming.replay import replay
 from demandyard.streaming.retailers import stream_retailers
-from demandyard.streaming.summary import stream_daily_summary, summary_table
+from demandyard.streaming.summary import SUMMARY_INPUTS, stream_daily_summary, summary_table
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def stream_daily_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the facts, in the order they were loaded, into the daily summary, and return it."""
     warehouse = copied_warehouse(spark, data_dir, "dim_sku", "dim_retailer")
     replay(
-        read_table(spark, data_dir, "fact_demand"),
+        read_table(spark, data_dir, "fact_demand").select("fact_key", *SUMMARY_INPUTS),
         F.col("fact_key"),
         lambda inbox: stream_daily_summary(warehouse, watch_table(spark, inbox, "fact_demand")),
     )

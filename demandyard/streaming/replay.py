@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandyard.files import Folder
-from demandyard.session import new_folder
+from demandyard.session import shared_folder
 
 DELIVERIES = 3
 
@@ -17,22 +18,21 @@ DELIVERIES = 3
 def replay(
     rows: DataFrame, arrival: Column, start: Callable[[str], StreamingQuery], deliveries: int = DELIVERIES
 ) -> None:
-    """Deliver all ``rows`` as Parquet files to a new inbox folder, in ``deliveries`` spans of the number ``arrival``.
+    """Deliver all ``rows`` as Parquet files, in ``deliveries`` spans of the number ``arrival``.
 
-    ``start(inbox)`` starts the stream on what has arrived. It runs to its end after every delivery, so each
-    delivery but the first is taken up from the checkpoint.
+    ``start(files)`` starts the stream on the path pattern of what has arrived. It runs to its end after every delivery,
+    so each delivery but the first is taken up from the checkpoint. The files are written once and never moved, which
+    would copy them on an object store, and they are removed when the last delivery is done.
     """
     spark = rows.sparkSession
-    outbox, inbox = (Folder(spark, new_folder(spark, purpose)) for purpose in ("outbox", "inbox"))
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     span = F.width_bucket(arrival, F.lit(first or 0), F.lit(last or 0), deliveries)
     delivery = F.least(F.coalesce(span, F.lit(1)), F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox.path)
-
-    inbox.create()
-    names = sorted(outbox.names(), key=lambda name: int(name.partition("=")[2]))
-    for name in names:
-        inbox.move_in(f"{outbox.path}/{name}", name.replace("=", "-"))
-        start(inbox.path).awaitTermination()
-    if not names:
-        start(inbox.path).awaitTermination()
+
+    with ExitStack() as cleanup:
+        inbox = Folder(spark, Folder(spark, shared_folder(spark)).new_scratch_path(cleanup))
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(inbox.path)
+        names = sorted(inbox.names(), key=lambda name: int(name.partition("=")[2]))
+        patterns = ["{" + ",".join(names[: at + 1]) + "}" for at in range(len(names))]
+        for arrived in patterns or ["delivery=*"]:
+            start(f"{inbox.path}/{arrived}").awaitTermination()

@@ -18,6 +18,8 @@ from demandyard.sources.tables import Table
 from demandyard.sources.warehouse import Warehouse
 from demandyard.streaming.batches import start_stream
 
+# The columns of a fact that the summary depends on.
+SUMMARY_INPUTS = ("demand_date", "sku_key", "retailer_key", "units_sold", "revenue", "stock_available")
 _COUNTERS = {name: MEASURES[name].aggregate for name in ("negative_units_count", "zero_stock_days_count")}
 _TOTALS = {**SALES_TOTALS, **_COUNTERS}
 _SCHEMA = """demand_date date, category string, us_region string, fact_rows bigint, units bigint,

@@ -14,6 +14,7 @@ from demandyard.session import shared_folder
 from demandyard.sources.landing import watch_landing, watch_table
 from demandyard.streaming.alerts import alerts_table, stream_failure_alerts
 from demandyard.streaming.facts import stream_facts
+from demandyard.streaming.replay import replay
 from demandyard.streaming.retailers import merge_retailer_lines, stream_retailers
 from demandyard.streaming.summary import stream_daily_summary, summary_table
 from tests.comparing import tuples
@@ -150,3 +151,20 @@ def test_a_failed_run_raises_one_alert_across_a_crash(spark, warehouse, inbox, m
 
     crash_then_restart(monkeypatch, start, "append", alerts_table(warehouse))
     assert tuples(alerts_table(warehouse).read(), "instance_id") == [(2,)]
+
+
+@pytest.mark.parametrize(("n_rows", "batches"), [(9, [[0, 1, 2], [3, 4, 5], [6, 7, 8]]), (1, [[0]]), (0, [])])
+def test_a_backfill_gives_each_delivery_once_and_leaves_no_files(spark, tmp_path, n_rows, batches):
+    taken, inboxes = [], set()
+
+    def start(files):
+        inboxes.add(files.rpartition("/")[0])
+        keys = watch_table(spark, files, "fact_demand").select("fact_key")
+        writer = keys.writeStream.foreachBatch(lambda batch, _: taken.append(sorted(key for (key,) in batch.collect())))
+        return writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path))
+
+    rows = spark.range(n_rows).toDF("fact_key")
+    replay(rows, rows.fact_key, start)
+
+    assert taken == batches
+    assert [Folder(spark, inbox).names() for inbox in inboxes] == [[]]
