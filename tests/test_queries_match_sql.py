@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,15 +34,19 @@ def data_dir(request):
 
 
 @pytest.fixture(scope="module")
-def result(data_dir, awkward_dir, spark, shuffling_spark):
+def result(request, data_dir, awkward_dir, spark, shuffling_spark):
+    """Each query's rows by its name. All start side by side, unless ``-k`` selects some of the tests."""
     session = shuffling_spark if data_dir == awkward_dir else spark
 
     def run(query):
         return query(session, data_dir).toArrow()
 
     with ThreadPoolExecutor(6) as pool:
-        running = {name: pool.submit(run, query) for name, query in QUERIES.items()}
-        yield lambda name: running[name].result()
+        start = cache(lambda name: pool.submit(run, QUERIES[name]))
+        if not request.config.option.keyword:
+            for name in QUERIES:
+                start(name)
+        yield lambda name: start(name).result()
 
 
 def without_new_keys(table: pa.Table, key: str, stored_in: str, data_dir: str) -> pa.Table:
