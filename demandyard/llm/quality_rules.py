@@ -1,7 +1,7 @@
 """Quality rules that look across documents: lines that a host repeats are boilerplate.
 
 Lines are normalised and hashed, and the distinct documents with each line are counted per host. Lines above the
-limits are removed, and a document that has little left is rejected. All of it is built-in Spark functions, and only
+limit are removed, and a document that has little left is rejected. All of it is built-in Spark functions, and only
 hashes, line numbers and counts are shuffled to reach the verdicts.
 """
 
@@ -24,9 +24,8 @@ class Limits:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    # A line goes if it is in more than this many documents of a host, and in more than this share of them.
+    # A line goes if it is in more than this many documents of a host, however large the host is.
     max_line_documents: int = 5
-    max_line_share: float = 0.001
     # A document goes if fewer words than this are left, or less than this percentage of its words.
     min_left_words: int = 20
     min_left_percent: int = 25
@@ -82,16 +81,11 @@ def _line_hashes(text: Column) -> Column:
 def _boilerplate_marks(hashed: DataFrame, limits: Limits) -> DataFrame:
     """``removed``, the sorted numbers from 0 of the boilerplate lines, for each distinct document that has any."""
     distinct = materialize(hashed.dropDuplicates(["document"]))
-    hosts = materialize(distinct.groupBy("host").agg(F.count("*").alias("host_documents")))
-    repeated = materialize(
+    frequent = materialize(
         distinct.select("host", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("documents"))
         .where(F.col("documents") > limits.max_line_documents)
-    )
-    frequent = materialize(
-        look_up(repeated, hosts, ["host"], "inner")
-        .where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
         .select("host", "line")
     )
     lines = distinct.select("host", "document", F.posexplode("lines").alias("number", "line"))

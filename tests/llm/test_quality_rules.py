@@ -54,10 +54,20 @@ def test_lines_go_only_above_the_limit_of_their_own_host(request, session):
     assert rejected == {20: (False, True), 31: (True, False), None: (True, False)}
 
 
-def test_a_line_must_also_exceed_its_share_of_a_large_host(spark):
+@pytest.mark.parametrize("unrelated", [0, 7000])
+def test_unrelated_documents_of_a_host_do_not_change_which_lines_go(spark, unrelated):
+    above, at_limit = (prose(seed, 100).replace("\n", " ") for seed in (98, 99))
+    texts = [f"{above if n < 6 else at_limit}\n{prose(n, 10)}" for n in range(11)]
+    texts += [prose(100 + n, 10) for n in range(unrelated)]
+    judged = apply_quality_rules(documents(spark, texts)).where((F.col("n_removed_lines") > 0) | F.col("kept"))
+    expected = [(n, 1, False) for n in range(6)] + [(n, 0, True) for n in range(6, 11)]
+    assert tuples(judged, "doc_id n_removed_lines kept") == expected
+
+
+def test_every_line_above_a_given_limit_goes(spark):
     texts = [f"{'common' if n < 5 else 'rare' if n < 9 else ''}\n{prose(n, 20)}" for n in range(16)]
-    judged = apply_quality_rules(documents(spark, texts), Limits(max_line_documents=1, max_line_share=0.25))
-    assert tuples(judged.where(F.col("n_removed_lines") > 0), "doc_id") == list(zip(range(5)))
+    judged = apply_quality_rules(documents(spark, texts), Limits(max_line_documents=1))
+    assert tuples(judged.where(F.col("n_removed_lines") > 0), "doc_id") == list(zip(range(9)))
 
 
 def test_no_rows_give_no_rows(spark):
