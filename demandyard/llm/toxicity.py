@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from xxhash import xxh64_intdigest
 
-from demandyard.llm.arrays import flat_bytes, lists, offsets_of, owners, split_words
+from demandyard.llm.arrays import flat_bytes, lists, offsets_of, owners, run_offsets, split_words
 from demandyard.llm.block_max import BlockMaxIndex, SparseRows
 from demandyard.llm.columns import text_of, with_fields
 from demandyard.llm.labelled import labelled_sample, sigmoid
@@ -33,6 +34,8 @@ ANY_WORD = 0
 TYPICAL_WORDS, SATURATING_WORDS = 500, 2000
 _FOLDS = 5
 _TEXTS_AT_ONCE = 500
+# Near copies agree in at least half of their MinHashes, taken over runs of this many words.
+_MIN_HASHES, _SHINGLE_WORDS = 64, 3
 # Added to each distance, so that an identical example has a large vote but not the only one.
 _DISTANCE_FLOOR = 0.25
 _IN_WORD = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
@@ -71,6 +74,7 @@ class ToxicityModel:
 
     vocabulary: pa.Array
     idf: np.ndarray
+    weak: np.ndarray
     index: BlockMaxIndex
     ids: pa.Array
     labels: np.ndarray
@@ -80,7 +84,7 @@ class ToxicityModel:
 
     def assess(self, texts: pa.Array) -> pa.StructArray:
         """The score of each text, with the examples and words behind it."""
-        vectors = unit_vectors(term_counts(texts, self.vocabulary), self.idf)
+        vectors = unit_vectors(term_counts(texts, self.vocabulary), self.idf, self.weak)
         near = Neighbours.find(self.index, vectors, self.k)
         found, telling = near.cosines > 0, vectors.where(vectors.terms != ANY_WORD)
         examples = near.examples[found]
@@ -102,17 +106,16 @@ def fit_toxicity_model(
     k: int = 15,
     max_examples: int = 6000,
     max_bytes: int = 32 << 20,
-    words_per_example: int = 3,
     min_association: float = 8.0,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
     """Index the documents that ``labels`` marks with 1 for toxic or 0 for clean.
 
-    The examples are a ``labelled_sample`` of at most ``max_examples`` texts and ``max_bytes`` bytes. Each toxic one
-    names its ``words_per_example`` most telling words, of those whose likelihood-ratio statistic against the label
-    reaches ``min_association``. That bounds the model, and keeps near copies from bringing in all their words.
-    Document frequencies are counted over all of ``docs``.
+    The examples are a ``labelled_sample`` of at most ``max_examples`` texts and ``max_bytes`` bytes. The vocabulary
+    has every word whose likelihood-ratio statistic against the label reaches ``min_association``. Near copies with
+    the same label count once in that statistic, so they cannot bring in all their words; each stays an example.
+    A word that may have passed by chance weighs less. Document frequencies are counted over all of ``docs``.
 
     If the sample lacks either label, every text gets the smoothed share of toxic ones, or 0 without any labels.
     """
@@ -125,7 +128,8 @@ def fit_toxicity_model(
     # The first vocabulary is that of all examples. Each other leaves out the fold that it is then tried on.
     folds = np.where(toxic, toxic.cumsum(), (~toxic).cumsum()) % _FOLDS
     teachers = [folds != fold for fold in range(-1, _FOLDS)]
-    choices = np.array([_telling_words(counts, toxic, rows, words_per_example, min_association) for rows in teachers])
+    groups = _near_copy_groups(sample.texts, toxic)
+    choices = np.array([_telling_words(counts, toxic, groups, rows, min_association) for rows in teachers])
     used = choices.any(axis=0)
     counts = counts.where(used[counts.terms])
     counts = counts._replace(terms=used.cumsum()[counts.terms] - 1)
@@ -136,13 +140,14 @@ def fit_toxicity_model(
 
     shares = np.zeros(len(toxic))
     for teaches, chosen in zip(teachers[1:], choices[1:]):
-        vectors = unit_vectors(counts, idf * chosen)
+        vectors = unit_vectors(counts, idf * chosen, chosen < 1)
         index = BlockMaxIndex(vectors.where(teaches[vectors.rows]), len(words))
         shares += Neighbours.find(index, vectors.where(~teaches[vectors.rows]), k).toxic_share(sample.labels)
 
-    index = BlockMaxIndex(unit_vectors(counts, idf * choices[0]), len(words))
+    idf, weak = idf * choices[0], choices[0] < 1
+    index = BlockMaxIndex(unit_vectors(counts, idf, weak), len(words))
     curve = _calibration(shares, toxic, sample.weights)
-    return ToxicityModel(words, idf * choices[0], index, sample.ids, sample.labels, k, *curve)
+    return ToxicityModel(words, idf, weak, index, sample.ids, sample.labels, k, *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -172,14 +177,21 @@ def term_counts(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
     found = [owners(offsets)[known] * width + terms[known], np.flatnonzero(np.diff(offsets)) * width + ANY_WORD]
     cells, counts = np.unique(np.concatenate(found), return_counts=True)
     rows, terms = np.divmod(cells, width)
-    counts = np.where(terms == ANY_WORD, np.minimum(np.diff(offsets), SATURATING_WORDS)[rows], counts)
+    counts = np.where(terms == ANY_WORD, np.diff(offsets)[rows], counts)
     return SparseRows(len(texts), *(part.astype(np.int32) for part in (rows, terms, counts)))
 
 
-def unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """TF-IDF vectors of length 1, with the count of a word damped to ``1 + log(count)``."""
+def unit_vectors(counts: SparseRows, idf: np.ndarray, weak: np.ndarray) -> SparseRows:
+    """TF-IDF vectors of length 1, with the count of a word damped to ``1 + log(count)``.
+
+    A ``weak`` word may be an ordinary one, which piles up in a long text. There it is counted as ``ANY_WORD`` is, per
+    ``SATURATING_WORDS`` words, but at least once.
+    """
+    lengths = np.bincount(counts.rows, counts.values * (counts.terms == ANY_WORD))
     counts = counts.where(idf[counts.terms] > 0)
-    values = (1 + np.log(counts.values)) * idf[counts.terms]
+    saturated = np.clip(SATURATING_WORDS * (counts.values / lengths[counts.rows]), 1, counts.values)
+    repeats = np.where(weak[counts.terms] | (counts.terms == ANY_WORD), saturated, counts.values)
+    values = (1 + np.log(repeats)) * idf[counts.terms]
     return counts._replace(values=values / np.sqrt(np.bincount(counts.rows, values**2))[counts.rows])
 
 
@@ -196,20 +208,55 @@ def _sample_counts(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
     return SparseRows(len(texts), *map(np.concatenate, zip(*cells)))
 
 
+def _min_hashes(texts: pa.Array) -> np.ndarray:
+    """A row of MinHashes for each text (Broder, 1997). A shingle ends at each word, so short texts have some too."""
+    words, offsets = _words(texts)
+    coded = words.dictionary_encode()
+    hashes = np.array(list(map(xxh64_intdigest, coded.dictionary.to_pylist())), np.uint64)[coded.indices.to_numpy()]
+    factors = [np.uint64(xxh64_intdigest(b"", seed) | 1) for seed in range(_MIN_HASHES)]
+    worded = np.flatnonzero(np.diff(offsets))
+    starts, shingles = offsets[worded], hashes
+    for _ in range(1, _SHINGLE_WORDS):
+        before = np.roll(shingles, 1)
+        before[starts] = 0
+        shingles = before * factors[0] + hashes
+    minima = np.zeros((len(texts), _MIN_HASHES), np.uint64)
+    minima[worded] = np.column_stack([np.minimum.reduceat(shingles * factor, starts) for factor in factors])
+    return minima
+
+
+def _near_copy_groups(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """For each text, the first one that it is linked to by a chain of near copies with the same label."""
+    minima = np.zeros((len(texts), _MIN_HASHES), np.uint64)
+    for start in range(0, len(texts), _TEXTS_AT_ONCE):
+        minima[start : start + _TEXTS_AT_ONCE] = _min_hashes(texts[start : start + _TEXTS_AT_ONCE])
+    groups = np.arange(len(texts))
+    for row in range(len(texts)):
+        agreeing = np.count_nonzero(minima[: row + 1] == minima[row], axis=1)
+        linked = groups[: row + 1][(2 * agreeing >= _MIN_HASHES) & (toxic[: row + 1] == toxic[row])]
+        groups[np.isin(groups, linked)] = linked.min()
+    return groups
+
+
 def _telling_words(
-    counts: SparseRows, toxic: np.ndarray, teaches: np.ndarray, per_example: int, min_association: float
+    counts: SparseRows, toxic: np.ndarray, groups: np.ndarray, teaches: np.ndarray, min_association: float
 ) -> np.ndarray:
-    """Mark the words that the toxic examples among those marked ``teaches`` name as their most telling."""
+    """Each word's weight by the examples marked ``teaches``, a group counting once; 0 below ``min_association``.
+
+    Among ``n`` words, chance alone gives statistics up to about ``2 log(n)`` (Foster and George, 1994). A word above
+    that has weight 1, and a weaker one its part of it.
+    """
     n_words = counts.terms.max(initial=ANY_WORD) + 1
-    in_toxic = counts.where((teaches & toxic)[counts.rows])
-    toxic_texts = np.bincount(in_toxic.terms, minlength=n_words)
-    clean_texts = np.bincount(counts.terms[(teaches & ~toxic)[counts.rows]], minlength=n_words)
-    strength = _association(toxic_texts, clean_texts)
-
-    named = in_toxic.where(strength[in_toxic.terms] >= min_association)
-    strongest_first = named.terms[np.lexsort((-strength[named.terms], named.rows))]
-    ranks = np.arange(len(named.rows)) - named.offsets()[named.rows]
-    return np.bincount(np.append(strongest_first[ranks < per_example], ANY_WORD), minlength=n_words) > 0
+
+    def groups_with_word(examples: np.ndarray) -> np.ndarray:
+        cells = counts.where(examples[counts.rows])
+        pairs = np.sort(groups[cells.rows] * n_words + cells.terms)
+        return np.bincount(pairs[run_offsets(pairs)[:-1]] % n_words, minlength=n_words)
+
+    strength = _association(groups_with_word(teaches & toxic), groups_with_word(teaches & ~toxic))
+    weights = (strength >= min_association) * np.minimum(1, strength / (2 * np.log(max(2, n_words))))
+    weights[ANY_WORD] = 1
+    return weights
 
 
 def _association(toxic_texts: np.ndarray, clean_texts: np.ndarray) -> np.ndarray:

@@ -72,14 +72,42 @@ def test_a_rare_word_in_a_long_text_counts_for_less_than_several_in_a_short_one(
     assert [score >= 0.3 for score in scores] == [seed % 6 == 0 for seed in range(600, 720)]
 
 
+def test_a_telling_word_counts_even_if_every_example_has_stronger_ones(spark):
+    # The insults are made up for the test. The last one is only ever seen beside four more frequent ones.
+    toxic = [" ".join([prose(seed), *INSULTS[: 4 + seed % 2]]) for seed in range(40)]
+    labels = labels_of(spark, [(seed, int(seed < 40)) for seed in range(200)])
+    model = fit_toxicity_model(documents(spark, [*toxic, *map(prose, range(40, 200))]), labels)
+    insulted, clean = model.assess(pa.array([f"{prose(999)} {INSULTS[4]}", prose(999)])).to_pylist()
+    assert set(insulted["matched_words"]) - set(clean["matched_words"]) == {INSULTS[4]}
+
+
+def test_near_copies_count_once_in_the_choice_of_words(spark):
+    # Made up for the test: thirty edits of one insulting text, whose harmless words stand nowhere else.
+    harmless = [f"plain{number}" for number in range(60)]
+    copies = [" ".join([*harmless[:edit], "dolt", *harmless[edit + 1 :]]) for edit in range(0, 60, 2)]
+    labels = labels_of(spark, [(seed, int(seed % 5 == 0 or seed >= 200)) for seed in range(230)])
+    model = fit_toxicity_model(documents(spark, LABELLED + copies), labels)
+    clean, insulted = model.assess(pa.array([" ".join(harmless), " ".join(INSULTS)])).to_pylist()
+    assert clean["matched_words"] == [] and clean["score"] < 0.3
+    assert insulted["matched_words"] == sorted(INSULTS) and len(model.ids) == 230
+
+
 def test_evidence_has_the_highest_cosines_with_frequencies_from_all_documents(model):
     vocabulary = {word.decode() for word, idf in zip(model.vocabulary.to_pylist(), model.idf) if idf}
     counts = [Counter(re.findall(r"\w+", text.lower())) for text in [*LABELLED, *UNLABELLED, insulting(999)]]
     frequencies = Counter(word for words in counts[:-1] for word in words)
+    in_toxic, in_labelled = (Counter(word for words in counts[:200:step] for word in ["", *words]) for step in (5, 1))
+    usual = max(41 / 202, (in_toxic.total() + 1) / (sum(in_labelled[word] for word in in_toxic) + 2))
+
+    def trust(word):
+        cells = [(in_toxic[word], usual), (in_labelled[word] - in_toxic[word], 1 - usual)]
+        statistic = 2 * sum(seen * math.log(seen / (share * in_labelled[word])) for seen, share in cells if seen)
+        telling = statistic >= 8 and in_toxic[word] > usual * in_labelled[word]
+        return min(1, statistic / (2 * math.log(len(in_toxic)))) if telling else 0
 
     def vector(words):
         weights = {
-            word: (1 + math.log(words[word])) * (1 + math.log(len(counts) / (1 + frequencies[word])))
+            word: trust(word) * (1 + math.log(words[word])) * (1 + math.log(len(counts) / (1 + frequencies[word])))
             for word in vocabulary & words.keys()
         } | {"": (1 + math.log(words.total())) * model.idf[ANY_WORD]}
         return Counter({word: weight / math.hypot(*weights.values()) for word, weight in weights.items()})
@@ -87,6 +115,7 @@ def test_evidence_has_the_highest_cosines_with_frequencies_from_all_documents(mo
     query = vector(counts[-1])
     cosines = [sum(weight * query[word] for word, weight in vector(words).items()) for words in counts[:200]]
     [result] = model.assess(pa.array([insulting(999)])).to_pylist()
+    assert vocabulary == {"", *filter(trust, in_toxic)}
     assert set(INSULTS) <= vocabulary and result["matched_words"] == sorted(query)[1:]
     assert [near["cosine"] for near in result["evidence"]] == pytest.approx(sorted(cosines, reverse=True)[: model.k])
     assert all(near["cosine"] == pytest.approx(cosines[near["example_id"]]) for near in result["evidence"])
