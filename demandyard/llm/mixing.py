@@ -38,7 +38,7 @@ def mix_sources(
     default_weight: float = 1,
     block_size: int = 4,
     budget: int | None = None,
-    max_epochs: int = 8,
+    max_epochs: int | None = None,
     seed: int = 0,
     id_col: str = "doc_id",
     source_col: str = "source",
@@ -48,16 +48,17 @@ def mix_sources(
 
     ``weights`` are relative. A source that they do not name has ``default_weight``, null being a source like any
     other, and a weight of 0 leaves a source out. A source with more documents than its share gives a random part of
-    them. One with fewer repeats, in the same order; if that would take over ``max_epochs`` passes, its share is
-    lowered to what those can fill. With ``size_col``, such as a token count, blocks and budget are measured in it.
-    A document then belongs to the block in which it starts, and a size that is null or below 1 counts as 1.
+    them. One with fewer repeats, in the same order, as often as its share takes. Only if ``max_epochs`` is given is
+    a share lowered to what that many passes can fill. With ``size_col``, such as a token count, blocks and budget are
+    measured in it. A document then belongs to the block in which it starts, and a size that is null or below 1 counts
+    as 1.
 
     Adds ``weight`` (the source's share of the mixture), ``epoch``, ``block``, ``release``, ``deadline``, ``slot`` and
     ``position``, which orders the mixture. Texts play no part. Repeated rows and null ids each get a place of their
     own, and no rows give no rows. Input columns with these names are replaced and all others kept. More than
     ``MAX_SOURCES`` sources are refused.
     """
-    if block_size < 1 or max_epochs < 1 or min([default_weight, *weights.values()]) < 0:
+    if block_size < 1 or (max_epochs is not None and max_epochs < 1) or min([default_weight, *weights.values()]) < 0:
         raise ValueError("block_size and max_epochs must be positive, and no weight may be negative")
     spark = docs.sparkSession
     drawn = _drawn(docs, seed, id_col, source_col, size_col)
@@ -66,7 +67,11 @@ def mix_sources(
     wanted = {source: weight for source in sizes if (weight := weights.get(source, default_weight)) > 0}
     budget = sum(sizes[source] for source in wanted) if budget is None else budget
 
-    shares = whole_shares(_reachable_weights(wanted, sizes, Fraction(max_epochs, max(budget, 1))))
+    exact = {source: Fraction(weight).limit_denominator(10**15) for source, weight in wanted.items()}
+    if max_epochs is None:
+        shares = whole_shares(list(exact.values()))
+    else:
+        shares = whole_shares(_reachable_weights(exact, sizes, Fraction(max_epochs, max(budget, 1))))
     period = max(1, sum(shares))
     whole_periods, last_slots = divmod(-(-budget // block_size), period)
     plans, turns = [], []
@@ -130,16 +135,17 @@ def whole_shares(weights: Sequence[Fraction]) -> list[int]:
     return [max(1, round(part * period)) for part in parts]
 
 
-def _reachable_weights(weights: Mapping[Source, float], sizes: Mapping[Source, int], reach: Fraction) -> list[Fraction]:
+def _reachable_weights(
+    exact: Mapping[Source, Fraction], sizes: Mapping[Source, int], reach: Fraction
+) -> list[Fraction]:
     """The weights as parts of 1, none above ``reach`` times its source's size. The others take up what is cut."""
-    exact = {source: Fraction(weight).limit_denominator(10**15) for source, weight in weights.items()}
     open_part, open_weight = Fraction(1), sum(exact.values())
     parts = {}
     for source in sorted(exact, key=lambda source: sizes[source] / exact[source]):
         parts[source] = min(open_part * exact[source] / open_weight, reach * sizes[source])
         open_part -= parts[source]
         open_weight -= exact[source]
-    return [parts[source] for source in weights]
+    return [parts[source] for source in exact]
 
 
 def _drawn(docs: DataFrame, seed: int, id_col: str, source_col: str, size_col: str | None) -> DataFrame:

@@ -62,6 +62,12 @@ def test_mixture_follows_the_schedule_over_many_periods_in_any_partitioning(spar
     assert tuples(mix_sources(corpus(wide, sizes).repartition(3), weights, block_size=4)) == tuples(mixed)
 
 
+def test_a_tiny_source_repeats_as_often_as_its_target_takes(spark):
+    mixed = mix_sources(corpus(spark, {"a": 198, "tiny": 2}), {"a": 3}, block_size=1)
+    assert tuples(mixed.groupBy("source", "weight").count()) == [("a", 0.75, 150), ("tiny", 0.25, 50)]
+    assert tuples(mixed.where("source = 'tiny'").groupBy("doc_id").count()) == [(198, 25), (199, 25)]
+
+
 def test_a_tiny_source_repeats_only_up_to_the_limit_and_weight_zero_leaves_out(spark):
     mixed = mix_sources(corpus(spark, {"a": 98, "tiny": 2, "off": 9}), {"off": 0}, block_size=1, max_epochs=5)
     assert tuples(mixed.groupBy("source", "weight").count()) == [("a", 0.9, 90), ("tiny", 0.1, 10)]

@@ -47,6 +47,12 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, corpus_dir):
     assert kept["byte_bpe"] == mixed and docs.where("NOT decodes_to_text OR n_tokens <> size(token_ids)").isEmpty()
 
 
+def test_mixing_brings_a_scarce_source_up_to_its_target(spark, corpus_dir):
+    docs = document_rows(spark, [(n, "text", "src0" if n < 2 else "web") for n in range(200)])
+    mixed = corpus_pipeline.mix_to_target_weights(spark, docs, corpus_dir)
+    assert Counter(row.source for row in mixed.collect()) == {"src0": 160, "web": 40}
+
+
 def test_a_whole_run_keeps_only_clean_documents(spark, corpus_dir):
     encoded = corpus_pipeline.run(spark, corpus_dir).collect()
     assert len(encoded) == len(CLEAN) + 1 and {row.doc_id for row in encoded} <= {*CLEAN, 300}
